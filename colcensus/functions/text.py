@@ -72,6 +72,7 @@ def _floating_text(value: Column, dtype: T.DataType) -> Column:
     if isinstance(dtype, T.DoubleType):
         through_decimal = value.cast("decimal(38,12)").cast("string")
         text = text.when(size.between(1, 2**53), _without_trailing_zeros(through_decimal))
+        text = text.when(size.between(2**53, 9.2e18), _roundest_integer(value).cast("string"))
     return text.when(size > 0, expanded)
 
 
@@ -83,5 +84,11 @@ def _shortest_scientific(size: Column, dtype: T.DataType) -> Column:
     return F.coalesce(*faithful, F.format_string(f"%.{longest - 1}e", size))
 
 
+def _roundest_integer(value: Column) -> Column:
+    """The nearest integer with the most final zeros that reads back as ``value``."""
+    attempts = [F.round(value.cast("bigint"), -zeros) for zeros in (4, 3, 2, 1, 0)]
+    return F.coalesce(*(F.when(attempt.cast("double") == value, attempt) for attempt in attempts))
+
+
 def _without_trailing_zeros(fractional: Column) -> Column:
     return F.rtrim(F.rtrim(fractional, F.lit("0")), F.lit("."))

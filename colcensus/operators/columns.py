@@ -218,7 +218,7 @@ class ColumnSet:
         """
         numeric = {dtype: slot for dtype, slot in self._slots.items() if isinstance(dtype, T.NumericType)}
         if T.DoubleType() in numeric or T.FloatType() in numeric:
-            return _first_of([_read_number(slot, dtype) for dtype, slot in numeric.items()], "double")
+            return F.coalesce(*(_if_finite(f"double({slot})") for slot in numeric.values()))
         whole_digits = max((_whole_digits(column.dtype) for column in self), default=1)
         common = f"decimal({min(38, whole_digits + self.scale)},{self.scale})"
         return _first_of([F.expr(f"CAST({slot} AS {common})") for slot in numeric.values()], common)
@@ -304,13 +304,18 @@ def _first_of(readings: Iterable[Column | None], sql_type: str) -> Column:
 def _read_number(slot: str, dtype: T.DataType) -> Column | None:
     if isinstance(dtype, T.StringType):
         return as_number(slot)
-    if isinstance(dtype, (T.FloatType, T.DoubleType)):
-        # A float is widened through its text, so that 1.33 does not become 1.3300000429.
-        widened = slot if isinstance(dtype, T.DoubleType) else f"double(string({slot}))"
-        return F.expr(f"if(abs({slot}) < double('Infinity'), {widened}, NULL)")
+    if isinstance(dtype, T.FloatType):
+        # Widened through its text, so that 1.33 does not become 1.3300000429.
+        return _if_finite(f"double(string({slot}))")
+    if isinstance(dtype, T.DoubleType):
+        return _if_finite(slot)
     return F.expr(f"double({slot})") if isinstance(dtype, T.NumericType) else None
 
 
+def _if_finite(number: str) -> Column:
+    return F.expr(f"if(abs({number}) < double('Infinity'), {number}, NULL)")
+
+
 def _read_timestamp(slot: str, dtype: T.DataType, lenient: bool) -> Column | None:
     if isinstance(dtype, T.StringType):
         return as_timestamp(slot, lenient)

@@ -7,7 +7,6 @@ from collections.abc import Callable, Iterator, Sequence
 import numpy as np
 import pyarrow as pa
 from pyspark.sql import DataFrame
-from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
 from colcensus.functions import named
@@ -69,7 +68,7 @@ def _correlate(table_name: str, table: DataFrame, digits: int) -> DataFrame:
 def _near_zero(table: DataFrame, fields: Sequence[T.StructField]) -> DataFrame:
     """The columns as doubles. Exact ones first lose their minimum, so a large offset costs no digits."""
     if not fields:
-        return table.select(F.lit(0.0)).limit(0)
+        return table.selectExpr("0D AS c0").limit(0)
     names = [f"c{position}" for position in range(len(fields))]
     numbers = table.select(*(quoted(field.name) for field in fields)).toDF(*names)
     exact = [name for name, field in zip(names, fields) if isinstance(field.dataType, (T.LongType, T.DecimalType))]

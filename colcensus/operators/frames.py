@@ -16,6 +16,8 @@ from colcensus.workspace import materialize
 BROADCAST_BYTES = "spark.colcensus.broadcastBytes"
 ROWS_PER_TASK = "spark.colcensus.rowsPerTask"
 
+_MAX_HOT_KEYS = 100_000
+
 
 def broadcast_limit(spark: SparkSession) -> int:
     """The largest table, in uncompressed bytes, that is sent to every executor."""
@@ -77,14 +79,17 @@ def lookup(rows: DataFrame, table: DataFrame, keys: Sequence[str], how: str = "l
     if fits_broadcast(table):
         return join_on(rows, F.broadcast(table), keys, how)
 
+    # Hot keys are known by hash and bounded in number, so their list can always be broadcast. A
+    # key that misses the list is still joined, and holds at most one row in _MAX_HOT_KEYS.
+    key_hash = F.xxhash64(*map(quoted, keys))
     shares = F.expr(f"int(ceil(count(1) / {rows_per_task(rows.sparkSession)})) AS _shares")
-    hot = materialize(rows.groupBy(*map(quoted, keys)).agg(shares).where("_shares > 1"))
-    if fits_broadcast(hot):
-        hot = F.broadcast(hot)
-    dealt = join_on(rows, hot, keys, "left").withColumn(
-        "_salt", F.expr("nvl(spark_partition_id() % _shares, 0)")
-    )
-    copied = join_on(table, hot, keys, "left").withColumn(
-        "_salt", F.expr("explode(sequence(0, nvl(_shares, 1) - 1))")
-    )
-    return join_on(dealt.drop("_shares"), copied.drop("_shares"), [*keys, "_salt"], how).drop("_salt")
+    crowded = rows.groupBy(key_hash.alias("_key_hash")).agg(shares).where("_shares > 1")
+    hot = F.broadcast(materialize(crowded.orderBy(F.desc("_shares")).limit(_MAX_HOT_KEYS)))
+
+    def salted(side: DataFrame, salt: str) -> DataFrame:
+        marked = side.withColumn("_key_hash", key_hash).join(hot, "_key_hash", "left")
+        return marked.withColumn("_salt", F.expr(salt)).drop("_key_hash", "_shares")
+
+    dealt = salted(rows, "spark_partition_id() % nvl(_shares, 1)")
+    copied = salted(table, "explode(sequence(0, nvl(_shares, 1) - 1))")
+    return join_on(dealt, copied, [*keys, "_salt"], how).drop("_salt")

@@ -58,12 +58,7 @@ def _members(value: Column, path: str, dtype: T.DataType) -> Iterator[tuple[Colu
 def leaf_profile(tables: Tables) -> DataFrame:
     """Counts, cardinality and finite numeric range of every leaf of every nested column."""
     leaves = leaf_columns(tables)
-    numeric = [leaf.id for leaf in leaves if isinstance(leaf.dtype, T.NumericType)]
-    readings = {
-        "filled": leaves.filled,
-        "present": leaves.present,
-        "num": F.when(F.col("column_id").isin(numeric), leaves.number),
-    }
+    readings = {"filled": leaves.filled, "present": leaves.present, "num": leaves.numeric_value.cast("double")}
     figures = named(
         value_count="sum(freq)",
         fill_count="sum(if(filled, freq, 0))",

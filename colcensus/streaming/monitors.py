@@ -8,10 +8,9 @@ unfinished batch, and every write here gives the same table when it is repeated.
 
 from __future__ import annotations
 
-from collections.abc import Callable, Iterator, Mapping
-from contextlib import contextmanager
+from collections.abc import Callable, Mapping
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql.streaming import DataStreamWriter, StreamingQuery
 
@@ -22,6 +21,7 @@ from colcensus.operators.frames import fits_broadcast
 from colcensus.options import ProfileOptions
 from colcensus.plans.running_profile import RunningProfile
 from colcensus.schema import PROFILE_KEY
+from colcensus.session import session_settings
 from colcensus.sinks import Store
 
 # Rows are combined in the tasks that read them, so a few partitions hold all of a small state.
@@ -196,26 +196,11 @@ def _start_aggregation(
     every: str | None,
 ) -> StreamingQuery:
     writer = totals.writeStream.outputMode(output_mode).foreachBatch(lambda rows, _: publish(rows))
-    with _settings(totals.sparkSession, state_settings):
+    # A query copies the session's settings as it starts, so they need to hold only until then.
+    with session_settings(totals.sparkSession, state_settings):
         return _start(writer, checkpoint, every)
 
 
 def _start(writer: DataStreamWriter, checkpoint: str, every: str | None) -> StreamingQuery:
     timed = writer.trigger(processingTime=every) if every else writer.trigger(availableNow=True)
     return timed.option("checkpointLocation", checkpoint).start()
-
-
-@contextmanager
-def _settings(spark: SparkSession, settings: Mapping[str, str]) -> Iterator[None]:
-    """A query copies the session's settings as it starts, so they need to hold only until then."""
-    before = {name: spark.conf.get(name, None) for name in settings}
-    try:
-        for name, value in settings.items():
-            spark.conf.set(name, value)
-        yield
-    finally:
-        for name, value in before.items():
-            if value is None:
-                spark.conf.unset(name)
-            else:
-                spark.conf.set(name, value)
