@@ -18,7 +18,7 @@ class HadoopPath:
         return self._fs.exists(self._path)
 
     def is_folder(self) -> bool:
-        return self._fs.getFileStatus(self._path).isDirectory()
+        return self.exists() and self._fs.getFileStatus(self._path).isDirectory()
 
     def size(self) -> int:
         return self._fs.getFileStatus(self._path).getLen()

@@ -57,37 +57,40 @@ def render_text(value: Column, dtype: T.DataType) -> Column:
 
 def _floating_text(value: Column, dtype: T.DataType) -> Column:
     size = F.abs(value)
-    scientific = _shortest_scientific(size, dtype)
-    digits = F.regexp_replace(scientific, "[.]|0*e.*", "")
-    exponent = F.substring_index(scientific, "e", -1).cast("int")
-    tiny = F.concat(F.lit("0."), F.repeat(F.lit("0"), -1 - exponent), digits)
-    whole = F.rpad(digits, exponent + 1, "0")
-    expanded = F.concat(F.when(value < 0, "-").otherwise(""), F.when(size < 1, tiny).otherwise(whole))
-
-    text = (
+    return (
         F.when(size.between(1e-3, 9_999_999), _without_trailing_zeros(value.cast("string")))
         .when(size == 0, "0")
         .when(size >= float("inf"), value.cast("string"))
+        .when(value.isNotNull(), F.concat(F.when(value < 0, "-").otherwise(""), _extreme_text(size, dtype)))
     )
-    if isinstance(dtype, T.DoubleType):
-        through_decimal = value.cast("decimal(38,12)").cast("string")
-        text = text.when(size.between(1, 2**53), _without_trailing_zeros(through_decimal))
-        text = text.when(size.between(2**53, 9.2e18), _roundest_integer(value).cast("string"))
-    return text.when(size > 0, expanded)
 
 
-def _shortest_scientific(size: Column, dtype: T.DataType) -> Column:
-    """The fewest digits that read back as ``size``; the JVM prints more for extreme numbers."""
-    *shorter, longest = (1, 15, 16, 17) if isinstance(dtype, T.DoubleType) else (1, 6, 7, 8, 9)
-    attempts = [F.format_string(f"%.{digits - 1}e", size) for digits in shorter]
-    faithful = [F.when(attempt.try_cast(dtype.simpleString()) == size, attempt) for attempt in attempts]
-    return F.coalesce(*faithful, F.format_string(f"%.{longest - 1}e", size))
+def _extreme_text(size: Column, dtype: T.DataType) -> Column:
+    """A positive number that the JVM prints with an exponent, and at times with needless digits."""
+
+    def reads_back(attempt: Column) -> Column:
+        return attempt.try_cast(dtype.simpleString()) == size
+
+    is_double = isinstance(dtype, T.DoubleType)
+    precisions = (1, 15, 16, 17) if is_double else (1, 6, 7, 8, 9)
+    attempts = F.array(*(F.format_string(f"%.{digits - 1}e", size) for digits in precisions))
+    text = F.transform(F.slice(F.filter(attempts, reads_back), 1, 1), _without_exponent)[0]
+    if not is_double:
+        return text
+    roundings = F.array(*(F.round(size.cast("bigint"), -zeros) for zeros in (4, 3, 2, 1, 0)))
+    return (
+        F.when(size.between(1, 2**53), _without_trailing_zeros(size.cast("decimal(38,12)").cast("string")))
+        .when(size.between(2**53, 9.2e18), F.filter(roundings, reads_back)[0].cast("string"))
+        .otherwise(text)
+    )
 
 
-def _roundest_integer(value: Column) -> Column:
-    """The nearest integer with the most final zeros that reads back as ``value``."""
-    attempts = [F.round(value.cast("bigint"), -zeros) for zeros in (4, 3, 2, 1, 0)]
-    return F.coalesce(*(F.when(attempt.cast("double") == value, attempt) for attempt in attempts))
+def _without_exponent(scientific: Column) -> Column:
+    """Spell out a whole number, or one below 1."""
+    digits = F.regexp_replace(scientific, "[.]|0*e.*", "")
+    exponent = F.substring_index(scientific, "e", -1).cast("int")
+    fraction = F.concat(F.lit("0."), F.repeat(F.lit("0"), -1 - exponent), digits)
+    return F.when(exponent < 0, fraction).otherwise(F.rpad(digits, exponent + 1, "0"))
 
 
 def _without_trailing_zeros(fractional: Column) -> Column:

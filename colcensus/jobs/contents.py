@@ -56,6 +56,11 @@ def infer_column_kinds(spark: SparkSession, data_dir: str) -> DataFrame:
     return inference.column_kinds(all_columns(spark, data_dir, "till_imports", "member_surveys"))
 
 
+def recommend_column_types(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Propose the narrowest lossless SQL type for each column of the till import, members and salaries."""
+    return inference.recommended_types(all_columns(spark, data_dir, "till_imports", "members", "salaries"))
+
+
 def disguised_missing_values(spark: SparkSession, data_dir: str) -> DataFrame:
     """Show the blanks and placeholders that fill rates hide in members and the till import."""
     return missing.disguised_missing(all_columns(spark, data_dir, "members", "till_imports").strings())

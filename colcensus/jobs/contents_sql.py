@@ -66,6 +66,28 @@ COLUMN_KINDS = f"""
             WHEN loose_timestamp_count = fill_count THEN 'timestamp' ELSE 'other' END AS lenient_kind
     FROM {EVERY_FIELD} GROUP BY table_name, field"""
 
+NARROWEST_TYPES = f"""
+    WITH {long_form("till_imports", "members", "salaries")},
+    measured AS (
+        SELECT table_name, field, count(cell) AS rec_count, count(text) AS fill_count,
+            max(len(regexp_extract(text, '^[-+]?0*([0-9]*)', 1))) AS whole,
+            max(len(split_part(text, '.', 2))) AS scale,
+            bool_and(regexp_full_match(text, '[-+]?(0|[1-9][0-9]*)([.][0-9]+)?')) AND whole + scale <= 38 AS is_number,
+            count(try_cast(text AS TINYINT)) AS tiny, count(try_cast(text AS SMALLINT)) AS small,
+            count(try_cast(text AS INT)) AS medium,
+            bool_and({LOOSE_TIMESTAMP}) FILTER (text IS NOT NULL) AS is_time,
+            bool_or(regexp_matches(text[11:], '[1-9]')) AS has_clock,
+            min(len(text)) AS shortest, max(len(text)) AS longest
+        FROM (SELECT * REPLACE (nullif(text, '') AS text) FROM {EVERY_FIELD}) GROUP BY table_name, field)
+    SELECT table_name, field, fill_count,
+        CASE WHEN is_number AND (scale > 0 OR whole > 18) THEN 'decimal(' || whole + scale || ',' || scale || ')'
+            WHEN is_number THEN CASE fill_count
+                WHEN tiny THEN 'tinyint' WHEN small THEN 'smallint' WHEN medium THEN 'int' ELSE 'bigint' END
+            WHEN is_time THEN if(has_clock, 'timestamp', 'date')
+            ELSE if(shortest = longest, 'char(', 'varchar(') || longest || ')' END AS sql_type,
+        rec_count > 0 AND fill_count = rec_count AS is_required
+    FROM measured"""
+
 DISGUISED_MISSING = rf"""
     WITH {long_form("members", "till_imports")}
     SELECT table_name, field, count(cell) - count(text) AS null_count, count(*) FILTER (text = '') AS empty_count,

@@ -8,6 +8,7 @@ from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from colcensus.operators.columns import ColumnSet
+from colcensus.session import open_together
 from colcensus.sinks import FolderStore
 from colcensus.sources import ParquetSource
 from colcensus.workspace import scratch_folder
@@ -33,7 +34,7 @@ def read_table(spark: SparkSession, data_dir: str, name: str) -> DataFrame:
 
 
 def read_tables(spark: SparkSession, data_dir: str, *names: str) -> dict[str, DataFrame]:
-    return {name: read_table(spark, data_dir, name) for name in names}
+    return open_together(lambda name: read_table(spark, data_dir, name), names)
 
 
 def all_columns(spark: SparkSession, data_dir: str, *names: str) -> ColumnSet:
@@ -59,4 +60,4 @@ class Output:
         return f"{self._folder}/{name}"
 
     def table(self, name: str) -> FolderStore:
-        return FolderStore(self._spark, self.path(name))
+        return FolderStore(self._spark, self.path(name), keep=2)

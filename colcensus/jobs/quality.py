@@ -16,7 +16,7 @@ from colcensus.plans.verdicts import judge_columns, judge_table
 def check_unique(spark: SparkSession, data_dir: str) -> DataFrame:
     """Test payment ids, rental ids and emails for uniqueness; log the verdicts and list the repeats."""
     columns = some_columns(spark, data_dir, payments=["payment_id"], rentals=["rental_id"], members=["email"])
-    return judge_columns("unique", columns, checks.repeated_values(columns)).rows
+    return judge_columns("unique", columns.names, checks.repeated_values(columns)).rows
 
 
 def check_not_null(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -24,7 +24,7 @@ def check_not_null(spark: SparkSession, data_dir: str) -> DataFrame:
     columns = some_columns(
         spark, data_dir, payments=["amount", "pay_method"], members=["first_name", "email"], salaries=["to_date"]
     )
-    return judge_columns("not_null", columns, checks.null_cells(columns)).rows
+    return judge_columns("not_null", columns.names, checks.null_cells(columns)).rows
 
 
 def check_unique_combination(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -34,6 +34,21 @@ def check_unique_combination(spark: SparkSession, data_dir: str) -> DataFrame:
     return judge_table("unique_combination", "salaries", key, repeated).rows
 
 
+def check_foreign_keys(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Test that rentals, payments and salaries point to rows that exist, and list the ids that don't."""
+    foreign_keys = [
+        checks.ForeignKey("rentals", "member_id", "members", "member_id"),
+        checks.ForeignKey("rentals", "film_id", "films", "film_id"),
+        checks.ForeignKey("payments", "member_id", "members", "member_id"),
+        checks.ForeignKey("payments", "rental_id", "rentals", "rental_id"),
+        checks.ForeignKey("salaries", "emp_no", "employees", "emp_no"),
+        checks.ForeignKey("employees", "manager_no", "employees", "emp_no"),
+    ]
+    tables = read_tables(spark, data_dir, "members", "films", "rentals", "payments", "employees", "salaries")
+    tested = [(key.table_name, key.field) for key in foreign_keys]
+    return judge_columns("foreign_key", tested, checks.dangling_values(tables, foreign_keys)).rows
+
+
 def check_catalog_rules(spark: SparkSession, data_dir: str, output: str | None = None) -> DataFrame:
     """Test the rental and HR schemas against the keys, required columns and widths in their catalog."""
     catalog = read_table(spark, data_dir, "catalog_columns")

@@ -21,6 +21,21 @@ REPEATED_PAY_PERIODS = """
     SELECT emp_no, from_date, count(*) AS freq, count(DISTINCT salaries) AS versions
     FROM salaries GROUP BY ALL HAVING freq > 1"""
 
+DANGLING_IDS = " UNION ALL ".join(
+    f"""SELECT '{table}' AS table_name, '{field}' AS field, '{parent}' AS parent_table, '{key}' AS parent_field,
+        child.{field}::VARCHAR AS value_text, count(*) AS freq
+    FROM {table} child ANTI JOIN {parent} parent ON child.{field} = parent.{key}
+    WHERE child.{field} IS NOT NULL GROUP BY ALL"""
+    for table, field, parent, key in [
+        ("rentals", "member_id", "members", "member_id"),
+        ("rentals", "film_id", "films", "film_id"),
+        ("payments", "member_id", "members", "member_id"),
+        ("payments", "rental_id", "rentals", "rental_id"),
+        ("salaries", "emp_no", "employees", "emp_no"),
+        ("employees", "manager_no", "employees", "emp_no"),
+    ]
+)
+
 DECLARED_RULE_OUTCOMES = f"""
     WITH {long_form("branches", "members", "rentals", "payments", "employees", "salaries")},
     declared AS (

@@ -5,11 +5,13 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 
 from colcensus.jobs.estate import Output, before_cutoff, estate, read_table
+from colcensus.operators.drift import profile_changes
 from colcensus.operators.profile import table_overview
 from colcensus.operators.summary import SIZE_FIELDS
 from colcensus.options import ProfileOptions
 from colcensus.plans.profile_run import check_profile_keys, read_profile, run_profile
 from colcensus.schema import PROFILE_KEY
+from colcensus.sinks import Store
 from colcensus.sources import FrameSource, Selection
 
 
@@ -29,12 +31,9 @@ def profile_upsert(spark: SparkSession, data_dir: str, output: str | None = None
 
 def profile_append(spark: SparkSession, data_dir: str, output: str | None = None) -> DataFrame:
     """Keep a history of the rentals profile: one version as of 2023 and one as of 2024."""
-    target = Output(spark, output).table("profile")
     rentals = read_table(spark, data_dir, "rentals")
-    for version, rows in {"2023": rentals.where(before_cutoff("rented_at")), "2024": rentals}.items():
-        options = ProfileOptions(version=version)
-        run_profile(FrameSource({"rentals": rows}), Selection("rental"), target, mode="append", options=options)
-    return read_profile(target).select("ver", *PROFILE_KEY, *SIZE_FIELDS)
+    history = _yearly_history("rentals", rentals, "rented_at", Output(spark, output).table("profile"))
+    return history.select("ver", *PROFILE_KEY, *SIZE_FIELDS)
 
 
 def profile_replace(spark: SparkSession, data_dir: str, output: str | None = None) -> DataFrame:
@@ -62,3 +61,17 @@ def stored_profile_report(spark: SparkSession, data_dir: str, output: str | None
     for table_schema in ("hr", "landing"):
         run_profile(source, Selection(table_schema), target)
     return table_overview(read_profile(target)).drop("table_schema")
+
+
+def compare_profile_versions(spark: SparkSession, data_dir: str, output: str | None = None) -> DataFrame:
+    """Store the payments profile as of 2023 and as of 2024, and say from those alone what changed."""
+    payments = read_table(spark, data_dir, "payments")
+    history = _yearly_history("payments", payments, "last_update", Output(spark, output).table("profile"))
+    return profile_changes(history, "2023", "2024")
+
+
+def _yearly_history(table_name: str, table: DataFrame, time_column: str, target: Store) -> DataFrame:
+    for version, rows in {"2023": table.where(before_cutoff(time_column)), "2024": table}.items():
+        options = ProfileOptions(version=version)
+        run_profile(FrameSource({table_name: rows}), Selection("rental"), target, mode="append", options=options)
+    return read_profile(target)

@@ -1,6 +1,6 @@
 """What the jobs in ``storage`` return, in DuckDB SQL."""
 
-from colcensus.jobs.sql_parts import CUTOFF, figures, long_form, size_profile
+from colcensus.jobs.sql_parts import CUTOFF, figures, full_profile, long_form, size_profile
 
 _PAST_PAYMENTS = f"SELECT * EXCLUDE (amount, pay_method) FROM payments WHERE last_update < {CUTOFF}"
 
@@ -39,3 +39,21 @@ TABLE_OVERVIEW = f"""
         count(*) FILTER (cardinality = 1) AS constant_columns,
         count(*) FILTER (rec_count > 0 AND cardinality = rec_count) AS unique_columns
     FROM flags GROUP BY table_name, rec_count"""
+
+_KIND = "CASE WHEN is_numeric = 1 THEN 'numeric' WHEN is_timestamp = 1 THEN 'timestamp' ELSE 'other' END AS kind"
+_PROFILE_OF_2023 = full_profile("rental", long_form(payments=f"SELECT * FROM payments WHERE last_update < {CUTOFF}"))
+
+PROFILE_CHANGES = f"""
+    SELECT table_schema, table_name, field,
+        concat_ws(',',
+            if(n.kind != o.kind, 'kind', NULL),
+            if(abs(round(10000 * n.fill_rate) - round(10000 * o.fill_rate)) > 100, 'fill_rate', NULL),
+            if(o.cardinality = o.rec_count AND n.cardinality < n.rec_count, 'no_longer_unique', NULL),
+            if(n.max_length > o.max_length, 'longer', NULL),
+            if(n.numeric_min < o.numeric_min OR n.numeric_max > o.numeric_max, 'wider_range', NULL),
+            if(n.popular_patterns != o.popular_patterns, 'patterns', NULL)) AS changes,
+        o.kind AS old_kind, n.kind AS new_kind, o.rec_count AS old_rec_count, n.rec_count AS new_rec_count,
+        o.fill_rate AS old_fill_rate, n.fill_rate AS new_fill_rate
+    FROM (SELECT *, {_KIND} FROM ({_PROFILE_OF_2023})) o
+    JOIN (SELECT *, {_KIND} FROM ({full_profile("rental", long_form("payments"))})) n
+    USING (table_schema, table_name, field)"""

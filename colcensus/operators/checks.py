@@ -3,6 +3,7 @@
 from __future__ import annotations
 
 from collections.abc import Sequence
+from typing import NamedTuple
 
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
@@ -11,8 +12,16 @@ from colcensus.functions import column_named, first_column, named
 from colcensus.functions.names import quoted
 from colcensus.functions.text import is_plain, plain_value
 from colcensus.operators.columns import Carried, ColumnSet, Tables
-from colcensus.operators.frames import union_all
+from colcensus.operators.frames import local_table, union_all
 from colcensus.schema import PROFILE_KEY
+from colcensus.workspace import materialize
+
+
+class ForeignKey(NamedTuple):
+    table_name: str
+    field: str
+    parent_table: str
+    parent_field: str
 
 
 def repeated_values(columns: ColumnSet) -> DataFrame:
@@ -38,6 +47,26 @@ def repeated_combinations(table: DataFrame, key: Sequence[str]) -> DataFrame:
     return combinations.agg(*named(freq="sum(_copies)", versions="count(1)")).where("freq > 1")
 
 
+def dangling_values(tables: Tables, foreign_keys: Sequence[ForeignKey]) -> DataFrame:
+    """The relationship test: every non-null value that its parent column lacks, compared as text.
+
+    Each table is scanned once for all keys, and values are counted before they are matched, so a
+    value that holds most rows is one row in the join.
+    """
+    fields: dict[str, list[str]] = {}
+    for key in foreign_keys:
+        fields.setdefault(key.table_name, []).append(key.field)
+        fields.setdefault(key.parent_table, []).append(key.parent_field)
+    columns = ColumnSet.of(tables, fields)
+    counts = columns.counts().where(columns.present).selectExpr("column_id", "text AS value_text", "freq")
+    values = columns.label(materialize(counts))
+
+    keys = local_table(columns.spark, foreign_keys, ", ".join(f"{name} string" for name in ForeignKey._fields))
+    parents = values.selectExpr("table_name AS parent_table", "field AS parent_field", "value_text")
+    children = values.join(F.broadcast(keys), ["table_name", "field"])
+    return children.join(parents, parents.columns, "left_anti").select(*ForeignKey._fields, "value_text", "freq")
+
+
 def row_copies(table: DataFrame) -> DataFrame:
     """Each different row once, with its number of ``_copies``. Strings compare bytewise."""
     comparable = {f.name: plain_value(column_named(f.name), f.dataType) for f in table.schema if not is_plain(f.dataType)}

@@ -12,18 +12,14 @@ from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
-from colcensus.filesystem import HadoopPath
 from colcensus.functions import as_number, as_timestamp, column_named, looks_numeric, named, render_text
 from colcensus.functions.text import is_plain, plain_type, plain_value
-from colcensus.operators.frames import local_table, union_all
+from colcensus.operators.frames import local_table, spread, union_all
 
 Tables = Mapping[str, DataFrame]
 Carried = Column | Callable[[DataFrame], Column]
 
 _DIGEST_LENGTH = 64
-_SPREAD_FROM_BYTES = 400 << 10
-_SPREAD_TO_BYTES = 64 << 20
-_SPREAD_MAX_FILES = 4
 
 
 @dataclass(frozen=True)
@@ -94,6 +90,10 @@ class ColumnSet:
     def spark(self) -> SparkSession:
         return self._frames[0].sparkSession
 
+    @property
+    def names(self) -> list[tuple[str, str]]:
+        return [(column.table, column.name) for column in self]
+
     def where(self, keep: Callable[[SourceColumn], bool]) -> ColumnSet:
         """The columns that pass ``keep``, with their ids unchanged. The others are never read."""
         return ColumnSet(self._frames, filter(keep, self._columns))
@@ -123,7 +123,7 @@ class ColumnSet:
 
     def complete(self, *figures: DataFrame) -> DataFrame:
         """One labelled row per column with its ``figures``, which are null for an empty table."""
-        result = self.labels
+        result = self.labels.coalesce(1)
         for per_column in figures:
             result = result.join(per_column, "column_id", "left")
         return result
@@ -259,12 +259,9 @@ class ColumnSet:
                 value = f"c{column.position}" if dtype == _slot_type(column.dtype) else "NULL"
                 arguments.append(f"CAST({value} AS {dtype.simpleString()})")
         stack = f"stack({', '.join(arguments)}) AS (column_id, {', '.join(self._slots.values())})"
-
-        rows = self._prepared(table, columns, carried)
-        if _needs_spreading(table, len(columns) / len(table.columns)):
-            cores = self.spark.sparkContext.defaultParallelism
-            rows = rows.repartition(cores, F.expr(f"hash({', '.join(f'c{c.position}' for c in columns)})"))
-        return rows.selectExpr(*carried, stack)
+        selected = [f"c{column.position}" for column in columns]
+        rows = self._prepared(table, columns, carried).selectExpr(*selected, *carried)
+        return spread(rows, len(columns) / len(table.columns)).selectExpr(*carried, stack)
 
     @staticmethod
     def _prepared(table: DataFrame, columns: Sequence[SourceColumn], carried: Mapping[str, Carried]) -> DataFrame:
@@ -325,12 +322,3 @@ def _read_timestamp(slot: str, dtype: T.DataType, lenient: bool) -> Column | Non
     if not lenient:
         valid += f" AND extract(SECOND FROM {slot}) = second({slot})"
     return F.expr(f"if({valid}, CAST({slot} AS timestamp_ntz), NULL)")
-
-
-def _needs_spreading(table: DataFrame, share_of_columns: float) -> bool:
-    """Whether a table is too small to be split for reading, yet too large to stack on one core."""
-    files = [] if table.isStreaming else table.inputFiles()
-    if not 0 < len(files) <= _SPREAD_MAX_FILES:
-        return False
-    size = sum(HadoopPath(table.sparkSession, file, url_encoded=True).size() for file in files)
-    return size * share_of_columns >= _SPREAD_FROM_BYTES and size <= _SPREAD_TO_BYTES

@@ -18,7 +18,8 @@ def functional_dependencies(columns: ColumnSet) -> DataFrame:
 
     It starts from the worst case, in which every determinant value keeps one row, and credits the
     rows that agree on both columns. A value that occurs once agrees with nothing, so only
-    repeated values are paired up, as integer codes: keys and free text cost next to nothing.
+    repeated values are paired up, as integer codes: keys and free text cost next to nothing. Rows
+    are told apart by their position, so the tables must be stored ones, whose order is repeatable.
     """
     counts = materialize(columns.counts().selectExpr("column_id", "text", "freq", "monotonically_increasing_id() AS code"))
     groups = counts.groupBy("column_id").agg(

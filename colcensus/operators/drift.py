@@ -7,10 +7,24 @@ from pyspark.sql import functions as F
 
 from colcensus.functions import named, pattern_mask
 from colcensus.operators.columns import Carried, ColumnSet
+from colcensus.operators.inference import route_by_type
 from colcensus.operators.ranks import running_totals
 from colcensus.operators.summary import SIZE_FIELDS, sizes
+from colcensus.schema import PROFILE_KEY
 from colcensus.workspace import materialize
 
+_PROFILE_CHANGES = {
+    "added": "old IS NULL",
+    "removed": "new IS NULL",
+    "kind": "new.kind != old.kind",
+    "fewer_rows": "new.rec_count < old.rec_count",
+    "fill_rate": "round(abs(new.fill_rate - old.fill_rate), 12) > tolerance",
+    "no_longer_unique": "old.cardinality = old.rec_count AND new.cardinality < new.rec_count",
+    "longer": "new.max_length > old.max_length",
+    "wider_range": "new.numeric_min < old.numeric_min OR new.numeric_max > old.numeric_max",
+    "patterns": "new.popular_patterns != old.popular_patterns",
+}
+
 
 def profile_by_period(columns: ColumnSet, period: Carried) -> DataFrame:
     """Counts, lengths and the commonest value of each column in each ``period`` that has rows."""
@@ -76,3 +90,19 @@ def pattern_drift(columns: ColumnSet, is_old: Column) -> DataFrame:
         "try_divide(old_freq, old_rows) AS old_share",
         "try_divide(new_freq, new_rows) AS new_share",
     )
+
+
+def profile_changes(history: DataFrame, old_version: str, new_version: str, fill_tolerance: float = 0.01) -> DataFrame:
+    """What changed for each column between two versions of a stored profile, without reading a source."""
+
+    def version(label: str, name: str) -> DataFrame:
+        rows = route_by_type(history.where(F.col("ver") == label))
+        return rows.selectExpr(*PROFILE_KEY, f"struct(*) AS {name}")
+
+    pairs = version(old_version, "old").join(version(new_version, "new"), list(PROFILE_KEY), "full")
+    changes = ", ".join(f"if({test}, '{name}', NULL)" for name, test in _PROFILE_CHANGES.items())
+    return pairs.withColumn("tolerance", F.lit(fill_tolerance)).selectExpr(
+        *PROFILE_KEY,
+        f"concat_ws(',', {changes}) AS changes",
+        *(f"{side}.{name} AS {side}_{name}" for name in ("kind", "rec_count", "fill_rate") for side in ("old", "new")),
+    )

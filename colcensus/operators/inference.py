@@ -20,6 +20,11 @@ _CELL_COUNTS = {
     "timestamp_count": "count(ts)",
     "loose_timestamp_count": "count(loose_ts)",
 }
+_WHOLE_PART = "substring_index(text, '.', 1)"
+_DIGIT_COUNTS = {
+    "whole_digits": f"max(if(num IS NULL, 0, octet_length(trim(LEADING '+-0' FROM {_WHOLE_PART}))))",
+    "decimals": f"max(if(num IS NULL, 0, greatest(octet_length(text) - octet_length({_WHOLE_PART}) - 1, 0)))",
+}
 
 
 def route_by_type(profile: DataFrame) -> DataFrame:
@@ -44,6 +49,35 @@ def column_kinds(columns: ColumnSet) -> DataFrame:
     return counts.withColumns(verdicts).drop("column_id")
 
 
+def recommended_types(columns: ColumnSet) -> DataFrame:
+    """The narrowest SQL type that holds each column's filled values, for sizing a table definition.
+
+    Numbers with leading zeros stay text, since they are codes. A column without any value gets
+    no type. ``is_required`` says that no row is null or empty. No value is shuffled.
+    """
+    figures = _count_forms(
+        columns,
+        **_DIGIT_COUNTS,
+        padded="bool_or(num IS NOT NULL AND text RLIKE '^[-+]?0[0-9]')",
+        reach="max(greatest(num, -num - 1))",
+        has_clock="bool_or(loose_ts != CAST(date(loose_ts) AS timestamp_ntz))",
+        shortest="min(nullif(length(text), 0))",
+        longest="max(length(text))",
+    )
+    is_number = "numeric_count = fill_count AND NOT padded AND whole_digits + decimals <= 38"
+    sql_type = f"""CASE
+        WHEN fill_count = 0 THEN NULL
+        WHEN {is_number} THEN CASE
+            WHEN decimals > 0 OR whole_digits > 18 THEN printf('decimal(%d,%d)', whole_digits + decimals, decimals)
+            WHEN reach < {2**7} THEN 'tinyint' WHEN reach < {2**15} THEN 'smallint' WHEN reach < {2**31} THEN 'int'
+            ELSE 'bigint' END
+        WHEN loose_timestamp_count = fill_count THEN if(has_clock, 'timestamp', 'date')
+        ELSE printf('%s(%d)', if(shortest = longest, 'char', 'varchar'), longest) END"""
+    complete = columns.complete(figures).fillna(0, ["rec_count", "fill_count"])
+    verdicts = named(sql_type=sql_type, is_required="fill_count = rec_count AND rec_count > 0")
+    return complete.select("table_name", "field", "fill_count", *verdicts)
+
+
 def type_blockers(columns: ColumnSet, row_id: Carried = first_column) -> DataFrame:
     """The values that keep a column from being numeric or timestamp although most rows are."""
     likely = _count_forms(columns).selectExpr(
@@ -85,13 +119,8 @@ def infer_types(table: DataFrame, min_share: float = 0.95) -> dict[str, Inferred
     if not 0.5 < min_share <= 1:
         raise ValueError("min_share must be above 0.5 and at most 1")
     columns = ColumnSet.of({"table": table}).strings()
-    whole_part = "substring_index(text, '.', 1)"
-    counts = _count_forms(
-        columns,
-        whole_digits=f"max(if(num IS NULL, 0, octet_length(trim(LEADING '+-0' FROM {whole_part}))))",
-        decimals=f"max(if(num IS NULL, 0, greatest(octet_length(text) - octet_length({whole_part}) - 1, 0)))",
-    )
-    found = {row.column_id: row for row in counts.drop("loose_timestamp_count").where("fill_count > 0").collect()}
+    counts = _count_forms(columns, **_DIGIT_COUNTS).drop("loose_timestamp_count")
+    found = {row.column_id: row for row in counts.where("fill_count > 0").collect()}
 
     types = {}
     for column in columns:

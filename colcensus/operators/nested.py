@@ -74,16 +74,18 @@ def json_key_profile(columns: ColumnSet) -> DataFrame:
     """For columns of JSON text: how often each top-level key occurs with each type of value.
 
     String values also get a cardinality and a greatest length. Texts that are no JSON object are
-    counted under a null key, as ``missing`` (null or empty) or ``invalid``.
+    counted under a null key, as ``missing`` (null or empty) or ``invalid``. Of a repeated key the
+    last value counts. Each distinct text is parsed once.
     """
     flaw = F.when(is_filled("text"), "invalid").otherwise("missing")
     flawed = F.array(F.struct(F.lit(None).cast("string").alias("key"), flaw.alias("value")))
     members = (
-        columns.cells()
-        .select("column_id", F.coalesce(_marked_members("text"), flawed).alias("members"))
-        .selectExpr("column_id", "members", "reverse(members.key) AS keys_from_last")
+        columns.counts()
+        .select("column_id", "freq", F.coalesce(_marked_members("text"), flawed).alias("members"))
+        .selectExpr("*", "reverse(members.key) AS keys_from_last")
         .selectExpr(
             "column_id",
+            "freq",
             """inline(if(
                 size(array_distinct(keys_from_last)) = size(members),
                 members,
@@ -98,10 +100,10 @@ def json_key_profile(columns: ColumnSet) -> DataFrame:
             json_type=_JSON_TYPE,
             string_value="if(left(value, 1) = 's', substring(value, 2), NULL)",
         ),
-    ).count()
+    ).agg(*named(freq="sum(freq)"))
     keys = values.groupBy("column_id", "json_key", "json_type").agg(
         *named(
-            freq="sum(count)",
+            freq="sum(freq)",
             cardinality="nullif(count(string_value), 0)",
             max_length="bigint(max(octet_length(string_value)))",
         )

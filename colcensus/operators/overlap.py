@@ -29,10 +29,11 @@ def shared_values(columns: ColumnSet) -> DataFrame:
         f"id -> bit_get(array({', '.join(words)})[int(id div 64)], id % 64) = 1) AS holders"
     )
     combinations = columns.cells().where(columns.filled).groupBy("text").agg(*named(**words)).groupBy(*words).count()
+    # A plain explode implies a filter for empty lists, which Spark would push down to every text.
     shared = materialize(
         combinations.selectExpr("count", holders)
-        .selectExpr("count", "holders", "explode(holders) AS column_id")
-        .selectExpr("count", "column_id", "explode(holders) AS other_id")
+        .selectExpr("count", "holders", "explode_outer(holders) AS column_id")
+        .selectExpr("count", "column_id", "explode_outer(holders) AS other_id")
         .groupBy("column_id", "other_id")
         .agg(*named(shared_values="sum(count)"))
     )
@@ -88,13 +89,15 @@ def value_domains(columns: ColumnSet, min_jaccard: float = 0.5) -> DataFrame:
 def _components(links: DataFrame) -> DataFrame:
     """Give each linked column the smallest id that it can reach; links are listed both ways.
 
-    In each step a column takes the smallest label among its neighbours and the column that its
-    own label names. That second hop halves long chains.
+    In each step, a smaller label across a link is offered to the column and to the column that
+    its label names, and every column also follows its label one hop. So long chains fold quickly.
     """
     labels = materialize(links.groupBy("column_id").agg(*named(component="least(column_id, min(other_id))")))
     while True:
-        offered = F.broadcast(labels.selectExpr("column_id AS other_id", "component AS offer"))
-        if links.join(F.broadcast(labels), "column_id").join(offered, "other_id").where("offer < component").isEmpty():
+        offered = F.broadcast(labels.toDF("other_id", "offer"))
+        crossing = links.join(F.broadcast(labels), "column_id").join(offered, "other_id").where("offer < component")
+        if crossing.isEmpty():
             return labels
-        hops = links.unionByName(labels.selectExpr("column_id", "component AS other_id"))
-        labels = materialize(hops.join(offered, "other_id").groupBy("column_id").agg(*named(component="min(offer)")))
+        hops = crossing.selectExpr("explode(array(column_id, component))", "offer").union(labels)
+        followed = hops.toDF("column_id", "other_id").join(offered, "other_id")
+        labels = materialize(followed.groupBy("column_id").agg(*named(component="min(offer)")))

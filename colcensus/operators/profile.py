@@ -23,7 +23,7 @@ from colcensus.operators.summary import (
     typed_statistics,
     value_summary,
 )
-from colcensus.operators.toplists import join_ranked, ranked_entries
+from colcensus.operators.toplists import commonest_entries, join_ranked, ranked_entries
 from colcensus.options import ProfileOptions
 from colcensus.schema import (
     FIRST_STAGE_SCHEMA,
@@ -71,7 +71,7 @@ def first_stage(summary: DataFrame, columns: ColumnSet, table_schema: str, optio
         shown = clip_value("text", options.max_char_length)
         modes = ranked_entries(groups, options.max_modes).withColumn("text", shown)
     else:
-        modes = ranked_entries(clipped_frequencies(summary, options.max_char_length), options.max_modes)
+        modes = commonest_entries(clipped_frequencies(summary, options.max_char_length), options.max_modes)
     patterns = masked_frequencies(summary, options.max_char_length)
     lists = {
         "modes": modes,

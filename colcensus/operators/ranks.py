@@ -42,7 +42,8 @@ def percentiles(counts: DataFrame, percents: Mapping[str, float]) -> DataFrame:
     if not all(0 <= percent <= 100 for percent in percents.values()):
         raise ValueError("percentiles must lie between 0 and 100")
     spark = counts.sparkSession
-    limit = rows_per_task(spark)
+    # Another pass costs less than a large sort, so narrow down well below what a task could take.
+    limit = rows_per_task(spark) // 10
     counts = counts.select("column_id", "num", "freq")
     ranges = (
         counts.groupBy("column_id")

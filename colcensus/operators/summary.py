@@ -61,7 +61,10 @@ def clipped_frequencies(summary: DataFrame, max_length: int) -> DataFrame:
 
 def masked_frequencies(summary: DataFrame, max_length: int) -> DataFrame:
     """``(column_id, text, freq)`` by character pattern."""
-    pattern = pattern_mask("text", max_length).alias("text")
+    # Timestamps are many and long but all look alike, so one stands in for them.
+    is_timestamp = F.expr("ts IS NOT NULL AND byte_length = 19 AND contains(text, ' ')")
+    alike = F.when(is_timestamp, pattern_mask(F.lit("1970-01-01 00:00:00"), max_length))
+    pattern = alike.otherwise(pattern_mask("text", max_length)).alias("text")
     return summary.groupBy("column_id", pattern).agg(*named(freq="sum(freq)"))
 
 

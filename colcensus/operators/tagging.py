@@ -4,9 +4,10 @@ The model is a table of rules, each giving the commonest training tag for one *c
 The most specific context that has a rule decides:
 
 1. ``ending``: the shape and the last four characters, which tell a town from a surname;
-2. ``shape``: each run of ASCII digits, capitals or lowercase as one symbol;
-3. ``outline``: the shape regardless of case, script, padding and the number of words;
-4. ``any``: every text.
+2. ``length``: the shape and the length, which tell a postal code from a phone number;
+3. ``shape``: each run of ASCII digits, capitals or lowercase as one symbol;
+4. ``outline``: the shape regardless of case, script, padding and the number of words;
+5. ``any``: every text.
 
 Training is counting, so it takes one scan, is deterministic and can be read with SQL.
 """
@@ -20,90 +21,108 @@ from pyspark.sql import functions as F
 
 from colcensus.functions import column_named, named, shape_mask
 from colcensus.operators.columns import ColumnSet
-from colcensus.operators.frames import lookup
+from colcensus.operators.frames import lookup, spread
 
-PERSONAL_TAGS = ("person", "email", "phone", "street", "city", "postal_code")
+# Tags that identify a person even in a handful of rows, and those that do only among many values.
+CONTACT_TAGS = ("email", "phone", "street")
+NAME_TAGS = ("person", "city", "postal_code")
 
 
 def train_tagger(examples: DataFrame, text: str, tag: str) -> DataFrame:
-    """The rules ``(level, context, tag, support, confidence)`` learned from the rows that have a tag."""
-    contexts = {**_contexts(column_named(text)), "any": F.lit(0).cast("bigint")}
+    """Learn ``(level, context, tag, support, confidence, shortest, longest)`` from the tagged rows."""
+    tagged = spread(examples.select(_text_of(text), column_named(tag)).toDF("text", "tag")).where("tag IS NOT NULL")
+    contexts = {**_contexts(F.col("text")), "any": F.lit(0).cast("bigint")}
     votes = (
-        examples.select(column_named(tag).alias("tag"), *(context.alias(level) for level, context in contexts.items()))
-        .where("tag IS NOT NULL")
-        .unpivot("tag", list(contexts), "level", "context")
+        tagged.withColumns({**contexts, "characters": F.length("text")})
+        .unpivot(["tag", "characters"], list(contexts), "level", "context")
         .groupBy("level", "context", "tag")
-        .count()
+        .agg(*named(votes="count(1)", shortest="min(characters)", longest="max(characters)"))
     )
-    rules = votes.groupBy("level", "context").agg(*named(best="min(struct(-count AS rank, tag))", support="sum(count)"))
-    # Endings are many and each is rarely seen, so one must lead by two votes to overrule a shape.
-    return rules.where("level != 'ending' OR -2 * best.rank - support >= 2").selectExpr(
-        "level", "context", "best.tag AS tag", "support", "-best.rank / support AS confidence"
+    rules = votes.groupBy("level", "context").agg(
+        *named(best="min(struct(-votes, tag, votes, shortest, longest))", support="sum(votes)")
+    )
+    # The finer contexts are many and each is rarely seen, so they need a clear lead to overrule a shape.
+    return rules.where("level NOT IN ('ending', 'length') OR 2 * best.votes - support >= 2").selectExpr(
+        "level", "context", "best.tag", "support", "best.votes / support AS confidence", "best.shortest", "best.longest"
     )
 
 
 def predict_tags(rows: DataFrame, text: str, model: DataFrame) -> DataFrame:
-    """Add ``predicted_tag`` from a stored model, and ``recognized``: whether it is more than a guess."""
-    contexts = _contexts(column_named(text))
-    keys, tags = [f"_{level}" for level in contexts], [f"_{level}_tag" for level in contexts]
+    """Add ``predicted_tag`` from a stored model, and whether the text is ``recognized``.
+
+    It is if the deciding rule was learned from texts of such a length; otherwise the tag is a guess.
+    """
+    contexts = _contexts(_text_of(text))
+    keys, matches = [f"_{level}" for level in contexts], [f"_{level}_rule" for level in contexts]
     rows = rows.withColumns(dict(zip(keys, contexts.values())))
-    for level, key, tag in zip(contexts, keys, tags):
-        rows = lookup(rows, model.where(f"level = '{level}'").selectExpr(f"context AS {key}", f"tag AS {tag}"), [key])
+    for level, key, match in zip(contexts, keys, matches):
+        rules = model.where(f"level = '{level}'").selectExpr("context", "struct(tag, shortest, longest)")
+        rows = lookup(rows, rules.toDF(key, match), [key])
+
     commonest = model.where("level = 'any'").agg(F.min("tag")).first()[0]
-    ruled = F.coalesce(*tags)
-    verdict = {"predicted_tag": F.coalesce(ruled, F.lit(commonest)), "recognized": ruled.isNotNull()}
-    return rows.withColumns(verdict).drop(*keys, *tags)
+    rule = F.coalesce(*matches)
+    verdict = {
+        "predicted_tag": F.coalesce(rule["tag"], F.lit(commonest)),
+        "recognized": F.length(_text_of(text)).between(rule["shortest"], rule["longest"]).eqNullSafe(True),
+    }
+    return rows.withColumns(verdict).drop(*keys, *matches)
 
 
 def tag_columns(
     columns: ColumnSet,
     model: DataFrame,
-    personal_tags: Collection[str] = PERSONAL_TAGS,
+    contact_tags: Collection[str] = CONTACT_TAGS,
+    name_tags: Collection[str] = NAME_TAGS,
     min_share: float = 0.5,
-    min_distinct: int = 25,
+    min_distinct: int = 50,
 ) -> DataFrame:
     """Each column's dominant tag, and whether it holds personal data.
 
-    It does if ``min_share`` of its filled cells get one of the ``personal_tags``, and those have
-    ``min_distinct`` values or hardly repeat: a short list of choices identifies nobody, even if
-    its entries look like names. The model is applied once per distinct value.
+    It does if ``min_share`` of its filled cells are recognized as contact details or names. Names
+    count only from ``min_distinct`` different ones on: a short list of choices identifies nobody,
+    even if its entries look like names. The model is applied once per distinct value.
     """
-    values = predict_tags(columns.counts().where(columns.filled).select("column_id", "text", "freq"), "text", model)
+    values = columns.counts().where(columns.filled).select("column_id", "text", "freq")
     tags = (
-        values.groupBy("column_id", F.expr("if(recognized, predicted_tag, NULL) AS tag"))
+        predict_tags(values, "text", model)
+        .groupBy("column_id", F.expr("if(recognized, predicted_tag, NULL) AS tag"))
         .agg(*named(cells="sum(freq)", distinct_values="count(1)"))
-        .withColumn("personal", F.col("tag").isin(list(personal_tags)))
+        .withColumn("is_contact", F.col("tag").isin(list(contact_tags)))
+        .withColumn("is_name", F.col("tag").isin(list(name_tags)))
     )
+    names = f"if(sum(if(is_name, distinct_values, 0)) >= {min_distinct}, sum(if(is_name, cells, 0)), 0)"
     figures = tags.groupBy("column_id").agg(
         *named(
             fill_count="sum(cells)",
             cardinality="sum(distinct_values)",
-            best="min(if(tag IS NULL, NULL, struct(-cells AS rank, tag)))",
-            personal_cells="sum(if(personal, cells, 0))",
-            personal_values="sum(if(personal, distinct_values, 0))",
+            best="min(if(tag IS NULL, NULL, struct(-cells, tag, cells)))",
+            personal_cells=f"sum(if(is_contact, cells, 0)) + {names}",
         )
     )
-    identifying = f"personal_values >= least({min_distinct}, personal_cells / 2)"
     return columns.complete(figures).selectExpr(
         "table_name",
         "field",
         "nvl(fill_count, 0) AS fill_count",
         "nvl(cardinality, 0) AS cardinality",
         "best.tag AS top_tag",
-        "-best.rank / fill_count AS top_tag_share",
+        "best.cells / fill_count AS top_tag_share",
         "personal_cells / fill_count AS personal_share",
-        f"nvl(personal_cells >= {min_share} * fill_count AND {identifying}, false) AS is_sensitive",
+        f"nvl(personal_cells >= {min_share} * fill_count, false) AS is_sensitive",
     )
 
 
+def _text_of(name: str) -> Column:
+    return F.coalesce(column_named(name), F.lit(""))
+
+
 def _contexts(text: Column) -> dict[str, Column]:
     """A text's contexts from specific to general, hashed so that rules have a fixed size."""
-    text = F.coalesce(text, F.lit(""))
     shape = F.xxhash64(shape_mask(text))
     trimmed = F.trim(text)
     words = F.regexp_replace(F.regexp_replace(trimmed, r"[\p{L}\p{M}]+", "a"), r"\p{Nd}+", "9")
     return {
-        "ending": F.xxhash64(shape, F.lower(F.substring(trimmed, -4, 4))),
+        "ending": F.xxhash64(shape, F.substring(trimmed, -4, 4)),
+        "length": F.xxhash64(shape, F.length(text)),
         "shape": shape,
         "outline": F.xxhash64(F.regexp_replace(words, "a a a(?: a)++", "a a a a")),
     }

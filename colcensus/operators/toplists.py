@@ -8,6 +8,7 @@ from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 LIST_SEPARATOR = ", "
+_BAR_SHARE = 0.01
 
 
 def top_rows(rows: DataFrame, keys: Sequence[str], order: Sequence[Column | str], limit: int) -> DataFrame:
@@ -32,6 +33,22 @@ def ranked_entries(frequencies: DataFrame, limit: int, rarest: bool = False) ->
     return top_rows(frequencies, ["column_id"], ["freq" if rarest else F.desc("freq"), "text"], limit)
 
 
+def commonest_entries(frequencies: DataFrame, limit: int) -> DataFrame:
+    """The same as :func:`ranked_entries`, for a stored table with a row for every distinct value.
+
+    The last of the leaders among any part of the entries sets a bar that all true leaders reach.
+    Taking it from a small part spares nearly all entries the sort, and cannot change the result.
+    """
+    bar = (
+        ranked_entries(frequencies.sample(_BAR_SHARE, seed=0), limit)
+        .where(f"place = {limit}")
+        .selectExpr("column_id", "freq AS bar_freq", "text AS bar_text")
+    )
+    below_bar = "freq < bar_freq OR (freq = bar_freq AND text > bar_text)"
+    contenders = frequencies.join(F.broadcast(bar), "column_id", "left").where(f"({below_bar}) IS NOT TRUE")
+    return ranked_entries(contenders.drop("bar_freq", "bar_text"), limit)
+
+
 def join_ranked(ranked: DataFrame, name: str) -> DataFrame:
     """Each column's ranked texts as one list. Null holds its place but is not printed."""
     listed = F.expr(f"listagg(text, '{LIST_SEPARATOR}') WITHIN GROUP (ORDER BY place) AS {name}")

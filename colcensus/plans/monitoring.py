@@ -36,10 +36,9 @@ def refresh_monthly_profile(
     outdated = F.col("table_name") == table_name
     if month is not None:
         table = _in_months(table, event_time, month.year, month.month, months=1)
-        outdated &= F.expr(f"month_start <=> make_date({month.year}, {month.month}, 1)")
+        outdated &= F.expr(f"month_start = make_date({month.year}, {month.month}, 1)")
     fresh = profile_by_period(ColumnSet.of({table_name: table}), month_of(event_time))
-    fresh = fresh.withColumnRenamed("period", "month_start")
-    target.replace(fresh.unionByName(target.read().where(~outdated)) if target.exists() else fresh)
+    target.replace_where(fresh.withColumnRenamed("period", "month_start"), outdated)
     return target.read()
 
 
@@ -50,7 +49,8 @@ def record_batch(running: RunningProfile, batch_name: str, batch: ColumnSet, his
     """
     running.add(batch_name, batch)
     if running.latest_batch() == batch_name:
-        history.upsert(running.statistics(batch).withColumn("batch", F.lit(batch_name)), ["batch"])
+        figures = running.statistics(batch).withColumn("batch", F.lit(batch_name))
+        history.replace_where(figures, F.col("batch") == batch_name)
 
 
 def record_yearly_batches(

@@ -13,7 +13,7 @@ from colcensus.operators.frames import conform
 from colcensus.operators.profile import first_stage, second_stage, second_stage_from_source
 from colcensus.operators.summary import value_summary
 from colcensus.options import ProfileOptions
-from colcensus.plans.verdicts import CheckReport, judge_table
+from colcensus.plans.verdicts import CheckReport, Verdict, announce
 from colcensus.schema import FIRST_STAGE_SCHEMA, PROFILE_KEY, PROFILE_SCHEMA
 from colcensus.sinks.store import Store, check_write_mode
 from colcensus.sources.catalog import listed_tables, stale_entries
@@ -106,7 +106,8 @@ def read_profile(store: Store) -> DataFrame:
 
 def check_profile_keys(store: Store) -> CheckReport:
     """Test that schema, table and field are unique and never null in a stored profile."""
-    return judge_table("unique_key", "profile", PROFILE_KEY, broken_profile_keys(read_profile(store)))
+    broken = broken_profile_keys(read_profile(store))
+    return announce([Verdict("unique_key", "profile", ",".join(PROFILE_KEY), broken.count())], broken)
 
 
 def run_catalog_profile(

@@ -8,7 +8,6 @@ from dataclasses import dataclass
 
 from pyspark.sql import DataFrame
 
-from colcensus.operators.columns import ColumnSet
 from colcensus.workspace import materialize
 
 log = logging.getLogger(__name__)
@@ -58,11 +57,11 @@ def announce(verdicts: Iterable[Verdict], rows: DataFrame) -> CheckReport:
     return report
 
 
-def judge_columns(rule_name: str, columns: ColumnSet, violations: DataFrame) -> CheckReport:
-    """A verdict for each tested column, from violations labelled with table and field."""
+def judge_columns(rule_name: str, tested: Sequence[tuple[str, str]], violations: DataFrame) -> CheckReport:
+    """A verdict for each tested ``(table_name, field)``, from violations that are labelled with both."""
     stored = materialize(violations)
-    found = {(table, field): count for table, field, count in stored.groupBy("table_name", "field").count().collect()}
-    return announce((Verdict(rule_name, c.table, c.name, found.get((c.table, c.name), 0)) for c in columns), stored)
+    found = {row[:2]: row["count"] for row in stored.groupBy("table_name", "field").count().collect()}
+    return announce((Verdict(rule_name, *column, found.get(column, 0)) for column in tested), stored)
 
 
 def judge_table(rule_name: str, table_name: str, fields: Sequence[str], violations: DataFrame) -> CheckReport:

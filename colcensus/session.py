@@ -1,11 +1,13 @@
-"""A Spark session for the command line. The library itself works in any session."""
+"""Working with Spark sessions. The library runs in any session; the command line builds its own."""
 
 from __future__ import annotations
 
-from collections.abc import Iterator, Mapping
+from collections.abc import Callable, Iterator, Mapping, Sequence
+from concurrent.futures import ThreadPoolExecutor
 from contextlib import contextmanager
 
-from pyspark.sql import SparkSession
+from pyspark import inheritable_thread_target
+from pyspark.sql import DataFrame, SparkSession
 
 _DEFAULTS = {
     "spark.ui.enabled": "false",
@@ -39,3 +41,12 @@ def session_settings(spark: SparkSession, settings: Mapping[str, str]) -> Iterat
                 spark.conf.unset(name)
             else:
                 spark.conf.set(name, value)
+
+
+def open_together(open_table: Callable[[str], DataFrame], names: Sequence[str]) -> dict[str, DataFrame]:
+    """Open several tables at once, since each waits for a file listing or a database round trip."""
+    if len(names) < 2:
+        return {name: open_table(name) for name in names}
+    with ThreadPoolExecutor(max_workers=8) as pool:
+        opening = {name: pool.submit(inheritable_thread_target(SparkSession.active())(open_table), name) for name in names}
+        return {name: table.result() for name, table in opening.items()}

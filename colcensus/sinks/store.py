@@ -5,7 +5,7 @@ from __future__ import annotations
 from abc import ABC, abstractmethod
 from collections.abc import Sequence
 
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 
 from colcensus.functions.names import quoted
 from colcensus.operators.frames import join_on
@@ -46,6 +46,10 @@ class Store(ABC):
             kept = join_on(self.read(), fresh.select(*map(quoted, keys)), keys, "left_anti")
             self.replace(fresh.unionByName(kept))
 
+    def replace_where(self, rows: DataFrame, outdated: Column) -> None:
+        """Add ``rows`` in place of the stored ones for which ``outdated`` is true, and keep the rest."""
+        self.replace(rows.unionByName(self.read().where(~outdated.eqNullSafe(True))) if self.exists() else rows)
+
     def write(self, rows: DataFrame, mode: str, keys: Sequence[str]) -> None:
         """Upsert by ``keys`` (``incremental``), replace everything (``table``) or ``append``."""
         check_write_mode(mode)

@@ -30,21 +30,23 @@ class ParquetSource:
     evolving: bool = False
 
     def table_names(self, table_schema: str) -> list[str]:
-        return list(self._paths(table_schema))
+        if self.schemas is not None:
+            return [name for name in self.schemas.get(table_schema, ()) if self._path(table_schema, name)]
+        entries = HadoopPath(self.spark, f"{self.root}/{table_schema}").children()
+        names = {entry.removesuffix(".parquet") for entry in entries if not entry.startswith(("_", "."))}
+        return [name for name in sorted(names) if self._path(table_schema, name)]
 
     def read(self, table_schema: str, table_name: str) -> DataFrame:
-        return self.spark.read.parquet(self._paths(table_schema)[table_name], mergeSchema=self.evolving)
-
-    def _paths(self, table_schema: str) -> dict[str, str]:
-        folder = f"{self.root}/{table_schema}" if self.schemas is None else self.root
-        paths = {}
-        for entry in HadoopPath(self.spark, folder).children():
-            name, path = entry.removesuffix(".parquet"), f"{folder}/{entry}"
-            in_schema = self.schemas is None or name in self.schemas.get(table_schema, ())
-            if in_schema and not entry.startswith(("_", ".")):
-                if name != entry or HadoopPath(self.spark, path).is_folder():
-                    paths[name] = path
-        return paths
+        path = self._path(table_schema, table_name)
+        if path is None:
+            raise LookupError(f"schema {table_schema!r} has no table {table_name!r}")
+        return self.spark.read.parquet(path, mergeSchema=self.evolving)
+
+    def _path(self, table_schema: str, table_name: str) -> str | None:
+        stem = f"{self.root}/{table_schema}/{table_name}" if self.schemas is None else f"{self.root}/{table_name}"
+        if HadoopPath(self.spark, f"{stem}.parquet").exists():
+            return f"{stem}.parquet"
+        return stem if HadoopPath(self.spark, stem).is_folder() else None
 
 
 def absent_counts(table: DataFrame) -> DataFrame:

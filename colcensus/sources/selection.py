@@ -9,6 +9,7 @@ from typing import Protocol
 from pyspark.sql import DataFrame
 
 from colcensus.functions.names import quoted
+from colcensus.session import open_together
 
 
 class Source(Protocol):
@@ -66,7 +67,7 @@ class Selection:
             names = [self.table_name]
         if not names:
             raise LookupError(f"schema {self.table_schema!r} has no tables")
-        tables = {name: source.read(self.table_schema, name) for name in names}
+        tables = open_together(lambda name: source.read(self.table_schema, name), names)
         if not (wanted := self.column_names):
             return tables
         tables = keep_columns(tables, dict.fromkeys(tables, wanted))

@@ -5,6 +5,7 @@ from __future__ import annotations
 import math
 from collections.abc import Iterable, Sequence
 
+import pyarrow as pa
 from pyspark.sql import DataFrame, SparkSession
 
 from colcensus import ColumnSet
@@ -23,8 +24,9 @@ def column_of(spark: SparkSession, sql_type: str, **columns: Sequence) -> Column
     return ColumnSet.of({name: table(spark, f"{name} {sql_type}", zip(values)) for name, values in columns.items()})
 
 
-def rows_of(result: DataFrame) -> list[tuple]:
-    return list(zip(*(column.to_pylist() for column in result.toArrow().columns)))
+def rows_of(result: DataFrame | pa.Table) -> list[tuple]:
+    fetched = result.toArrow() if isinstance(result, DataFrame) else result
+    return list(zip(*(column.to_pylist() for column in fetched.columns)))
 
 
 def by_field(result: DataFrame, *names: str) -> dict[str, tuple]:
@@ -43,9 +45,9 @@ def assert_same_rows(actual: Iterable[Sequence], expected: Iterable[Sequence]) -
     assert len(actual) == len(expected)
 
 
-def assert_matches_sql(result: DataFrame, duck, sql: str) -> None:
+def assert_matches_sql(result: pa.Table, duck, sql: str) -> None:
     expected = duck.sql(sql)
-    assert result.columns == expected.columns
+    assert result.column_names == expected.columns
     assert_same_rows(rows_of(result), expected.fetchall())
 
 

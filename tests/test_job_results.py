@@ -1,5 +1,7 @@
 """Each job against the DuckDB statement of its result, on the sample tables."""
 
+from concurrent.futures import ThreadPoolExecutor
+
 import pytest
 
 from colcensus.jobs import (
@@ -40,6 +42,7 @@ STATEMENTS = {
     storage.profile_append: storage_sql.APPENDED_PROFILES,
     storage.profile_replace: storage_sql.REPLACED_PROFILE,
     storage.profile_key_check: storage_sql.REPEATED_PROFILE_KEYS,
+    storage.compare_profile_versions: storage_sql.PROFILE_CHANGES,
     storage.stored_profile_report: storage_sql.TABLE_OVERVIEW,
     contents.render_text: contents_sql.FILM_CELL_TEXTS,
     contents.stack_columns: contents_sql.STACKED_CELLS,
@@ -49,6 +52,7 @@ STATEMENTS = {
     contents.cardinality_breakdown: contents_sql.FEW_VALUED_COLUMNS,
     contents.repeated_modes: contents_sql.REPEATED_MODES,
     contents.infer_column_kinds: contents_sql.COLUMN_KINDS,
+    contents.recommend_column_types: contents_sql.NARROWEST_TYPES,
     contents.disguised_missing_values: contents_sql.DISGUISED_MISSING,
     contents.missing_value_combinations: contents_sql.MISSING_COMBINATIONS,
     contents.nested_leaf_profile: contents_sql.LEAF_PROFILE,
@@ -62,6 +66,7 @@ STATEMENTS = {
     quality.check_unique: quality_sql.REPEATED_VALUES,
     quality.check_not_null: quality_sql.NULL_CELLS,
     quality.check_unique_combination: quality_sql.REPEATED_PAY_PERIODS,
+    quality.check_foreign_keys: quality_sql.DANGLING_IDS,
     quality.check_catalog_rules: quality_sql.DECLARED_RULE_OUTCOMES,
     quality.suggest_and_check_rules: quality_sql.SUGGESTED_RULE_OUTCOMES,
     quality.duplicate_row_counts: quality_sql.DUPLICATE_ROWS,
@@ -85,6 +90,19 @@ STATEMENTS = {
 }
 
 
+@pytest.fixture(scope="module")
+def results(request, spark, data_dir):
+    """Starts the selected jobs a few at a time, each in its own session; alone they leave most cores idle."""
+
+    def run(job):
+        return job(spark.newSession(), data_dir).toArrow()
+
+    selected = [item.callspec.params["job"] for item in request.session.items if item.module is request.module]
+    with ThreadPoolExecutor(max_workers=4) as pool:
+        yield {job: pool.submit(run, job) for job in selected}
+        pool.shutdown(cancel_futures=True)
+
+
 @pytest.mark.parametrize("job", STATEMENTS, ids=lambda job: job.__name__)
-def test_job_returns_what_its_statement_does(spark, duck, data_dir, job):
-    assert_matches_sql(job(spark, data_dir), duck, STATEMENTS[job])
+def test_job_returns_what_its_statement_does(results, duck, job):
+    assert_matches_sql(results[job].result(), duck, STATEMENTS[job])

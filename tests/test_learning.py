@@ -45,8 +45,8 @@ def test_the_most_specific_context_decides(spark, store):
     examples = [("Ann Lee", "person"), ("Bo Ray", "person"), ("Cy Fox", "person"), ("Elm Cross", "city")]
     examples += [("Oak Cross", "city"), ("ann@mail.example", "email"), ("", "blank"), ("12", None)]
     store().replace(train_tagger(table(spark, "text string, tag string", examples), "text", "tag"))
-    expected = [("Ash Cross", "city", True), ("Di Kay", "person", True), (" ZOË@POST.EXAMPLE", "email", True)]
-    expected += [(None, "blank", True), ("34", "person", False)]
+    expected = [("Ash Cross", "city", True), ("Di Kay", "person", True), ("ZOË@POST.EXAMPLE", "email", True)]
+    expected += [(None, "blank", True), ("a@b.c", "email", False), ("34", "person", False)]
     rows = table(spark, "text string", [row[:1] for row in expected])
     assert set(rows_of(predict_tags(rows, "text", store().read()))) == set(expected)
 

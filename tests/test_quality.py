@@ -15,7 +15,7 @@ from tests.support import assert_same_rows, by_field, column_of, rows_of, table
 def test_each_tested_column_gets_a_verdict(spark, caplog):
     columns = column_of(spark, "string", sound=["a", "A", "a ", None, None], broken=["", "", "x"])
     with caplog.at_level(logging.INFO, "colcensus"):
-        report = judge_columns("unique", columns, checks.repeated_values(columns))
+        report = judge_columns("unique", columns.names, checks.repeated_values(columns))
     assert rows_of(report.rows) == [("broken", "broken", "", 2)]
     assert caplog.messages == ["PASS unique sound(sound)", "FAIL unique broken(broken): 1 violations"]
     with pytest.raises(CheckFailed, match="broken"):
@@ -29,6 +29,16 @@ def test_whole_rows_compare_with_null_equal_to_null_but_not_to_empty(spark):
     assert_same_rows(rows_of(counts), [("t", 5, 3, 2, 2), ("vacant", 0, 0, 0, 0)])
 
 
+def test_dangling_values_are_those_that_their_own_parent_lacks(spark):
+    staff = table(spark, "id bigint, boss int", [(1, None), (2, 1), (3, 9), (4, 9)])
+    tills = table(spark, "clerk string", zip(["1", "01", "9", None]))
+    keys = [checks.ForeignKey("staff", "boss", "staff", "id"), checks.ForeignKey("tills", "clerk", "staff", "id")]
+    assert_same_rows(
+        rows_of(checks.dangling_values({"staff": staff, "tills": tills}, keys)),
+        [(*keys[0], "9", 2), (*keys[1], "01", 1), (*keys[1], "9", 1)],
+    )
+
+
 def test_a_profile_key_with_a_null_is_broken(spark):
     schema = "table_schema string, table_name string, field string, rec_count int, cardinality int"
     profile = table(spark, schema, [("s", "t", "a", 1, 1), ("s", "u", "a", 1, 1), ("s", "t", None, 1, 1)])
@@ -106,6 +116,31 @@ def test_a_typed_load_keeps_every_digit_and_quarantines_misfits_unchanged(spark,
     }
 
 
+def test_recommended_types_are_narrow_but_lose_nothing(spark):
+    columns = column_of(
+        spark,
+        "string",
+        tiny=["-128", "127", ""],
+        small=["128"],
+        price=["0.5", "-12.25"],
+        code=["007", "120"],
+        midnight=["2024-01-31 00:00:00", "2024-02-01"],
+        moment=["2024-01-31T00:00:00.5"],
+        word=["é", "éé"],
+        unused=[None],
+    )
+    assert by_field(inference.recommended_types(columns), "sql_type", "is_required") == {
+        "tiny": ("tinyint", False),
+        "small": ("smallint", True),
+        "price": ("decimal(4,2)", True),
+        "code": ("char(3)", True),
+        "midnight": ("date", True),
+        "moment": ("timestamp", True),
+        "word": ("varchar(2)", True),
+        "unused": (None, False),
+    }
+
+
 def test_blockers_need_a_strict_majority(spark):
     rows = table(spark, "id int, most string, half string", [(4, "1", "1"), (3, "2", "2"), (2, "3", "x"), (1, None, "y")])
     assert rows_of(inference.type_blockers(ColumnSet.of({"t": rows}).strings())) == [("t", "most", "numeric", None, 1, 1)]
