@@ -136,7 +136,7 @@ def _parser() -> argparse.ArgumentParser:
         added.set_defaults(run=run)
         return added
 
-    profile = command("profile", _profile, "profile columns and store the result", source, selection, options, target, mode)
+    profile = command("profile", _profile, "profile and store columns", source, selection, options, target, mode)
     profile.add_argument("--stage", help="also store the first stage here, so that the run can be resumed")
     stage = command("stage", _stage, "store the first stage alone", source, selection, options)
     stage.add_argument("--stage", required=True, help=_STORE_HELP)

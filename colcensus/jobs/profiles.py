@@ -97,13 +97,14 @@ def profile_warehouse(spark: SparkSession, data_dir: str, output: str | None = N
 
 def profile_lenient(spark: SparkSession, data_dir: str) -> DataFrame:
     """Give numeric and time statistics also for columns with gaps, bare dates or mixed time formats."""
-    return statistics_profile(all_columns(spark, data_dir, "till_imports", "rentals"), ProfileOptions(inference="lenient"))
+    columns = all_columns(spark, data_dir, "till_imports", "rentals")
+    return statistics_profile(columns, ProfileOptions(inference="lenient"))
 
 
 def profile_long_text(spark: SparkSession, data_dir: str) -> DataFrame:
     """Profile the four columns of very long text, and show how much clipping hides."""
-    texts = some_columns(spark, data_dir, documents=["text"], pages=["html"], conversations=["text"], films=["synopsis"])
-    return long_text_profile(texts)
+    fields = {"documents": ["text"], "pages": ["html"], "conversations": ["text"], "films": ["synopsis"]}
+    return long_text_profile(some_columns(spark, data_dir, **fields))
 
 
 def profile_mixed_types(spark: SparkSession, data_dir: str) -> DataFrame:

@@ -59,9 +59,10 @@ def check_catalog_rules(spark: SparkSession, data_dir: str, output: str | None =
 def suggest_and_check_rules(spark: SparkSession, data_dir: str, output: str | None = None) -> DataFrame:
     """Derive tests from past payments, store them, and run them on the payments that came later."""
     payments, is_past = read_table(spark, data_dir, "payments"), before_cutoff("last_update")
+    past, later = (ColumnSet.of({"payments": payments.where(period)}) for period in (is_past, ~is_past))
     stored = Output(spark, output).table("rules")
-    stored.replace(rules.suggest_rules(ColumnSet.of({"payments": payments.where(is_past)}), ranged=["amount", "tax", "points"]))
-    return rules.check_rules(ColumnSet.of({"payments": payments.where(~is_past)}), stored.read()).drop("table_name")
+    stored.replace(rules.suggest_rules(past, ranged=["amount", "tax", "points"]))
+    return rules.check_rules(later, stored.read()).drop("table_name")
 
 
 def duplicate_row_counts(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -73,7 +74,9 @@ def validated_load(spark: SparkSession, data_dir: str, output: str | None = None
     """Load payments behind the uniqueness and not-null tests, and reconcile the two written tables."""
     out = Output(spark, output)
     accepted, quarantine = out.table("accepted"), out.table("quarantine")
-    loads.validated_load(read_table(spark, data_dir, "payments"), accepted, quarantine, key=["payment_id"], required=["pay_method"])
+    payments = read_table(spark, data_dir, "payments")
+    loads.validated_load(payments, accepted, quarantine, key=["payment_id"], required=["pay_method"])
+
     passed = accepted.read().selectExpr("*", "'accepted' AS destination", "'' AS failed_checks")
     failed = quarantine.read().selectExpr("*", "'quarantine' AS destination")
     totals = named(

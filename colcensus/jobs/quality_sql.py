@@ -112,7 +112,8 @@ TYPED_LOAD_REPORT = f"""
             WHEN count(*) FILTER (form = 'timestamp') >= 0.95 * count(form) THEN 'timestamp' ELSE 'other' END AS kind
         FROM judged GROUP BY field),
     tested AS (
-        SELECT *, (kind != 'other' AND form != kind) IS TRUE AS bad, NOT bool_or(bad) OVER (PARTITION BY cell) AS loaded,
+        SELECT *, (kind != 'other' AND form != kind) IS TRUE AS bad,
+            NOT bool_or(bad) OVER (PARTITION BY cell) AS loaded,
             if(loaded AND kind = 'numeric', nullif(text, ''), NULL)::DOUBLE AS num,
             if(loaded AND kind = 'timestamp', nullif(text, ''), NULL)::TIMESTAMP AS ts
         FROM judged JOIN kinds USING (field))

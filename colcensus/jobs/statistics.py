@@ -25,7 +25,8 @@ def exact_percentiles(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def numeric_histograms(spark: SparkSession, data_dir: str) -> DataFrame:
     """Show the shape of six measures, each in twenty bins over its range."""
-    columns = some_columns(spark, data_dir, payments=["amount", "tax", "points"], salaries=["salary", "bonus", "pay_periods"])
+    fields = {"payments": ["amount", "tax", "points"], "salaries": ["salary", "bonus", "pay_periods"]}
+    columns = some_columns(spark, data_dir, **fields)
     return _as_decimals(measures.histograms(columns, bins=20), 4, "bin_start", "bin_end")
 
 

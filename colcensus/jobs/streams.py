@@ -42,7 +42,8 @@ def stream_daily_fill(spark: SparkSession, data_dir: str, output: str | None = N
     target = Output(spark, output).table("daily_fill")
 
     def start(stream: DataFrame, checkpoint: str) -> StreamingQuery:
-        return monitors.stream_daily_fill(ColumnSet.of({"payments": stream}), "paid_at", "last_update", target, checkpoint)
+        columns = ColumnSet.of({"payments": stream})
+        return monitors.stream_daily_fill(columns, "paid_at", "last_update", target, checkpoint)
 
     replay(read_table(spark, data_dir, "payments"), start)
     return target.read().drop("table_name").withColumnRenamed("day", "paid_day")

@@ -9,40 +9,51 @@ from pyspark.sql import functions as F
 
 from colcensus.functions import column_named, named
 from colcensus.operators.columns import ColumnSet
+from colcensus.workspace import materialize
 
 WHOLE_TABLE = "*"
 
+_HISTORY = ["table_name", "field", "metric", "day", "value", "sample_size", "sample_std_dev"]
 # The interquartile range of a normal distribution, in deviations.
 _IQR_IN_DEVIATIONS = 1.349
 
 
 def daily_history(table_name: str, table: DataFrame, event_time: str, measures: Sequence[str] = ()) -> DataFrame:
-    """``(table_name, field, metric, day, value, sample_size, sample_std_dev)`` from one scan.
+    """The value of each metric on each day of ``event_time``, from one scan.
 
     The metrics are the table's ``volume``, each column's ``fill_rate`` and the ``mean`` of each of
     ``measures``. A day without rows between the first and the last has a volume of 0.
     """
-    columns = ColumnSet.of({table_name: table})
     if unknown := set(measures) - set(table.columns):
         raise LookupError(f"no such columns: {sorted(unknown)}")
-    is_measure = F.col("column_id").isin([column.id for column in columns if column.name in measures])
-    days = columns.label(
+    columns = ColumnSet.of({table_name: table})
+    is_measure = columns.where(lambda column: column.name in measures).includes_row
+    figures = named(rows="count(1)", filled="count_if(filled)", numbers="count(num)", mean="avg(num)", sd="stddev(num)")
+    per_day = (
         columns.cells(day=column_named(event_time).cast("date"))
         .where("day IS NOT NULL")
         .withColumns({"filled": columns.filled, "num": F.when(is_measure, columns.number)})
         .groupBy("column_id", "day")
-        .agg(*named(rows="count(1)", filled="count_if(filled)", numbers="count(num)", mean="avg(num)", sd="stddev(num)"))
+        .agg(*figures)
+    )
+    days = materialize(columns.label(per_day))
+
+    fill_rates = days.selectExpr("table_name", "field", "'fill_rate'", "day", "filled / rows", "rows", "double(NULL)")
+    means = days.where("numbers > 0").selectExpr("table_name", "field", "'mean'", "day", "mean", "numbers", "sd")
+    volumes = _every_day(days.where("column_id = 0")).selectExpr(
+        "table_name", f"'{WHOLE_TABLE}'", "'volume'", "day", "double(rows)", "rows", "double(NULL)"
+    )
+    return volumes.union(fill_rates).union(means).toDF(*_HISTORY)
+
+
+def _every_day(days: DataFrame) -> DataFrame:
+    """Add the days that have no rows. The window holds one row per calendar day."""
+    last_quiet_day = "nvl(lead(day) OVER (PARTITION BY table_name ORDER BY day) - 1, day) AS last_quiet_day"
+    return (
+        days.selectExpr("table_name", "day AS busy_day", "rows", last_quiet_day)
+        .selectExpr("*", "explode(sequence(busy_day, last_quiet_day)) AS day")
+        .selectExpr("table_name", "day", "if(day = busy_day, rows, 0) AS rows")
     )
-    until_next = "nvl(lead(day) OVER (PARTITION BY column_id ORDER BY day) - 1, day) AS last_day"
-    volumes = f"""transform(
-        if(column_id = 0, sequence(day, last_day), array()),
-        d -> ('{WHOLE_TABLE}' AS field, 'volume' AS metric, d AS day, double(if(d = day, rows, 0)) AS value,
-              if(d = day, rows, 0) AS sample_size, double(NULL) AS sample_std_dev))"""
-    of_column = """array(
-        (field, 'fill_rate' AS metric, day, filled / rows AS value, rows AS sample_size, double(NULL) AS sample_std_dev),
-        (field, 'mean' AS metric, day, mean AS value, numbers AS sample_size, sd AS sample_std_dev))"""
-    metrics = days.selectExpr("*", until_next).selectExpr("table_name", f"inline(concat({volumes}, {of_column}))")
-    return metrics.where("value IS NOT NULL")
 
 
 def flag_anomalies(history: DataFrame, window_days: int = 84, min_days: int = 8, threshold: float = 5) -> DataFrame:

@@ -69,8 +69,8 @@ def dangling_values(tables: Tables, foreign_keys: Sequence[ForeignKey]) -> DataF
 
 def row_copies(table: DataFrame) -> DataFrame:
     """Each different row once, with its number of ``_copies``. Strings compare bytewise."""
-    comparable = {f.name: plain_value(column_named(f.name), f.dataType) for f in table.schema if not is_plain(f.dataType)}
-    rows = table.withColumns(comparable) if comparable else table
+    special = [field for field in table.schema if not is_plain(field.dataType)]
+    rows = table.withColumns({field.name: plain_value(column_named(field.name), field.dataType) for field in special})
     return rows.groupBy(*map(quoted, rows.columns)).agg(*named(_copies="count(1)"))
 
 

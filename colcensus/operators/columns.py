@@ -90,6 +90,10 @@ class ColumnSet:
     def spark(self) -> SparkSession:
         return self._frames[0].sparkSession
 
+    @property
+    def ids(self) -> list[int]:
+        return [column.id for column in self]
+
     @property
     def names(self) -> list[tuple[str, str]]:
         return [(column.table, column.name) for column in self]
@@ -102,7 +106,7 @@ class ColumnSet:
         return self.where(lambda column: column.is_string)
 
     def numbers(self) -> ColumnSet:
-        return self.where(lambda column: isinstance(column.dtype, T.NumericType))
+        return self._of_type(T.NumericType)
 
     def in_rows_where_any(self, test: Callable[[Column], Column]) -> ColumnSet:
         """The same columns over the rows in which one of them passes ``test``, filtered at the scan."""
@@ -171,9 +175,14 @@ class ColumnSet:
         byte_length = self._raw_length(F.expr("nvl(long_bytes, octet_length(text))"))
         return self._counted(cells, ["long_bytes"]).withColumn("byte_length", byte_length)
 
+    @property
+    def includes_row(self) -> Column:
+        """Whether a row of a long table belongs to one of these columns."""
+        return F.col("column_id").isin(self.ids)
+
     @property
     def present(self) -> Column:
-        """Whether a row of a long table holds a value other than null."""
+        """Whether it holds a value other than null."""
         return F.expr(" OR ".join(f"{slot} IS NOT NULL" for slot in self._slots.values()))
 
     @property
@@ -197,8 +206,8 @@ class ColumnSet:
         """Its value as a double, if its text looks numeric."""
         readings = [_read_number(slot, dtype) for dtype, slot in self._slots.items()]
         number = _first_of(readings, "double")
-        opaque = self._ids_of(T.BinaryType, T.VariantType)
-        return F.when(~F.col("column_id").isin(opaque), number) if opaque else number
+        opaque = self._of_type(T.BinaryType, T.VariantType)
+        return F.when(~opaque.includes_row, number) if opaque else number
 
     def timestamp(self, lenient: bool = False) -> Column:
         """Its value as a timestamp, if its text is one."""
@@ -227,13 +236,13 @@ class ColumnSet:
     def _text(self) -> Column:
         return F.coalesce(*(render_text(F.col(slot), dtype) for dtype, slot in self._slots.items()))
 
-    def _ids_of(self, *types: type[T.DataType]) -> list[int]:
-        return [column.id for column in self if isinstance(column.dtype, types)]
+    def _of_type(self, *types: type[T.DataType]) -> ColumnSet:
+        return self.where(lambda column: isinstance(column.dtype, types))
 
     def _raw_length(self, text_length: Column) -> Column:
-        if hexadecimal := self._ids_of(T.BinaryType):
+        if hexadecimal := self._of_type(T.BinaryType):
             halved = F.shiftright(text_length, 1)
-            text_length = F.when(F.col("column_id").isin(hexadecimal), halved).otherwise(text_length)
+            text_length = F.when(hexadecimal.includes_row, halved).otherwise(text_length)
         return text_length.cast("bigint")
 
     def _counted(self, cells: DataFrame, groups: Iterable[str]) -> DataFrame:

@@ -29,9 +29,10 @@ def correlations(tables: Tables, digits: int = 6) -> DataFrame:
 
 def _correlate(table_name: str, table: DataFrame, digits: int) -> DataFrame:
     fields = sorted((f for f in table.schema if isinstance(f.dataType, T.NumericType)), key=lambda f: f.name)
-    names = local_table(table.sparkSession, [(table_name, [f.name for f in fields])], "table_name string, names array<string>")
+    names = [(table_name, [field.name for field in fields])]
     pairs = (
-        names.selectExpr("*", "posexplode(names) AS (a, field_a)")
+        local_table(table.sparkSession, names, "table_name string, names array<string>")
+        .selectExpr("*", "posexplode(names) AS (a, field_a)")
         .selectExpr("table_name", "a", "field_a", "posexplode(names) AS (b, field_b)")
         .where("a < b")
     )
@@ -87,11 +88,16 @@ def _pair_moments(width: int) -> Callable[[Iterator[pa.RecordBatch]], Iterator[p
     def of_batch(values: np.ndarray) -> tuple[np.ndarray, ...]:
         present = np.isfinite(values)
         weights = present.astype(float)
-        centre = np.where(present, values, 0).sum(axis=1, keepdims=True) / np.maximum(weights.sum(axis=1, keepdims=True), 1)
+        centre = (np.where(present, values, 0).sum(axis=1) / np.maximum(weights.sum(axis=1), 1))[:, None]
         centred = np.where(present, values - centre, 0)
-        n, sums, raw_squares = weights @ weights.T, centred @ weights.T, centred**2 @ weights.T
+        n = weights @ weights.T
+        sums = centred @ weights.T
+        raw_squares = centred**2 @ weights.T
+
         shift = sums / np.maximum(n, 1)
-        mean, squares, products = centre + shift, raw_squares - sums * shift, centred @ centred.T - sums * shift.T
+        mean = centre + shift
+        squares = raw_squares - sums * shift
+        products = centred @ centred.T - sums * shift.T
         # Where a pair's rows hardly vary, that subtraction leaves only rounding noise: redo those.
         for a, b in zip(*np.nonzero((n > 0) & (raw_squares > 0) & (squares < 1e-6 * raw_squares))):
             x, y = (values[column, present[a] & present[b]] for column in (a, b))

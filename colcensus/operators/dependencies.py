@@ -21,7 +21,8 @@ def functional_dependencies(columns: ColumnSet) -> DataFrame:
     repeated values are paired up, as integer codes: keys and free text cost next to nothing. Rows
     are told apart by their position, so the tables must be stored ones, whose order is repeatable.
     """
-    counts = materialize(columns.counts().selectExpr("column_id", "text", "freq", "monotonically_increasing_id() AS code"))
+    coded = columns.counts().selectExpr("column_id", "text", "freq", "monotonically_increasing_id() AS code")
+    counts = materialize(coded)
     groups = counts.groupBy("column_id").agg(
         *named(group_count="count(1)", repeated_groups="count_if(freq > 1)", surplus_rows="sum(freq - 1)")
     )

@@ -114,10 +114,9 @@ def approximate_similarity(columns: ColumnSet) -> DataFrame:
     sketches = materialize(
         columns.label(per_column).selectExpr("column_id", "concat(table_name, '.', field) AS name", "sketch")
     )
-    later = F.filter(F.lit([column.id for column in columns]).cast("array<int>"), lambda other: other > F.col("column_id"))
-    pairs = sketches.withColumn("other_id", F.explode(later)).join(
-        sketches.toDF("other_id", "other_name", "other_sketch"), "other_id"
-    )
+    later = F.filter(F.lit(columns.ids).cast("array<int>"), lambda other: other > F.col("column_id"))
+    others = sketches.toDF("other_id", "other_name", "other_sketch")
+    pairs = sketches.withColumn("other_id", F.explode(later)).join(others, "other_id")
     # Judging the intersection by the union's own sample keeps the ratio within 1, and 1 for equal sets.
     shared = "theta_intersection(either, theta_intersection(sketch, other_sketch))"
     return pairs.selectExpr("*", "theta_union(sketch, other_sketch) AS either").selectExpr(

@@ -60,10 +60,10 @@ def minimal_unique_keys(table: DataFrame) -> DataFrame:
 
 def _comparable(table: DataFrame) -> DataFrame:
     """The columns by position, in forms on whose equality Spark and Arrow agree."""
-    values = [
-        (render_text if isinstance(f.dataType, (T.FloatType, T.DoubleType)) else plain_value)(column_named(f.name), f.dataType)
-        for f in table.schema
-    ]
+    values = []
+    for field in table.schema:
+        convert = render_text if isinstance(field.dataType, (T.FloatType, T.DoubleType)) else plain_value
+        values.append(convert(column_named(field.name), field.dataType))
     return table.select(*values).toDF(*(f"c{position}" for position in range(len(values))))
 
 
@@ -92,10 +92,10 @@ def _repeated_sets(rows: DataFrame, masks: Sequence[int]) -> set[int]:
     repeated = set()
     for start in range(0, len(masks), _SETS_PER_JOB):
         batch = masks[start : start + _SETS_PER_JOB]
-        masked = [
-            F.when(F.col("probe").isin([probe for probe, mask in enumerate(batch) if mask >> position & 1]), F.col(name))
-            for position, name in enumerate(rows.columns)
-        ]
+        masked = []
+        for position, name in enumerate(rows.columns):
+            users = [probe for probe, mask in enumerate(batch) if position in _positions(mask)]
+            masked.append(F.when(F.col("probe").isin(users), F.col(name)))
         probes = rows.select("*", *named(probe=f"explode(sequence(0, {len(batch) - 1}))"))
         failed = probes.groupBy("probe", *masked).count().where("count > 1").select("probe").distinct()
         repeated |= {batch[row.probe] for row in failed.collect()}

@@ -75,7 +75,8 @@ def outlier_rows(columns: ColumnSet, row_id: Carried = first_column, reach: floa
         "column_id", f"lower - {margin} AS lower_fence", f"upper + {margin} AS upper_fence"
     )
     cells = columns.cells(row_id=row_id).withColumn("num", columns.numeric_value)
-    outliers = cells.join(F.broadcast(columns.label(fences)), "column_id").where("num < lower_fence OR num > upper_fence")
+    fenced = cells.join(F.broadcast(columns.label(fences)), "column_id")
+    outliers = fenced.where("num < lower_fence OR num > upper_fence")
     return outliers.select("table_name", "field", "row_id", "num", "lower_fence", "upper_fence")
 
 
@@ -99,9 +100,9 @@ def decimal_statistics(columns: ColumnSet) -> DataFrame:
     # Taking out two trillion less than possible leaves a remainder with the sign of the whole
     # sum, so that rounding it away from zero rounds the mean away from zero.
     quotient = "trillions div nullif(number_count, 0)"
-    divided = figures.selectExpr("*", f"bigint(sign({quotient})) * greatest(abs({quotient}) - 2, 0) AS taken").selectExpr(
-        "*", "(trillions - CAST(taken AS decimal(13,0)) * number_count) * 1E12BD + rest AS remainder"
-    )
+    taken = f"bigint(sign({quotient})) * greatest(abs({quotient}) - 2, 0) AS taken"
+    remainder = "(trillions - CAST(taken AS decimal(13,0)) * number_count) * 1E12BD + rest AS remainder"
+    divided = figures.selectExpr("*", taken).selectExpr("*", remainder)
     mean = F.expr("CAST(taken * 1E12BD AS decimal(25,0))") + exact_ratio("remainder", "number_count", 4)
     medians = percentiles(counts.where("num IS NOT NULL"), {"numeric_median": 50})
 

@@ -57,11 +57,8 @@ def missing_combinations(tables: Tables) -> DataFrame:
 def _combinations(name: str, table: DataFrame) -> DataFrame:
     """Count rows by a bit per missing column, and spell out the names once per combination."""
     fields = sorted(table.schema, key=lambda field: field.name)
-    words = [
-        " | ".join(f"if({_is_missing(field)}, shiftleft(1L, {bit}), 0L)" for bit, field in enumerate(fields[start:][:64]))
-        for start in range(0, len(fields), 64)
-    ]
-    masks = {f"word_{number}": word for number, word in enumerate(words)}
+    bits = [f"if({_is_missing(field)}, shiftleft(1L, {index % 64}), 0L)" for index, field in enumerate(fields)]
+    masks = {f"word_{start // 64}": " | ".join(bits[start : start + 64]) for start in range(0, len(bits), 64)}
 
     def is_set(_: Column, index: Column) -> Column:
         return F.bit_get(F.array(*masks)[F.shiftright(index, 6)], index % 64) == 1

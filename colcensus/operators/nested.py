@@ -39,7 +39,9 @@ def leaf_columns(tables: Tables) -> ColumnSet:
 
 def _flatten(table: DataFrame) -> Iterator[DataFrame]:
     """One flat table for the leaves at this level, and further ones for each list below it."""
-    members = [member for field in table.schema for member in _members(column_named(field.name), field.name, field.dataType)]
+    members = []
+    for field in table.schema:
+        members += _members(column_named(field.name), field.name, field.dataType)
     yield table.select(*(value.alias(path) for value, path, dtype in members if not isinstance(dtype, _CONTAINERS)))
     for value, path, dtype in members:
         if isinstance(dtype, _CONTAINERS):

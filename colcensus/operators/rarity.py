@@ -42,7 +42,8 @@ def unusual_row_scores(columns: ColumnSet, row_id: Carried = first_column) -> Da
     surprises = (
         _pattern_counts(cells)
         .join(F.broadcast(places), "column_id")
-        .selectExpr(*_PATTERN_KEY, "ln(cell_count / pattern_freq) AS surprise", f"pattern_freq * {width} + place AS rarity")
+        .withColumn("rarity", F.expr(f"pattern_freq * {width} + place"))
+        .selectExpr(*_PATTERN_KEY, "rarity", "ln(cell_count / pattern_freq) AS surprise")
     )
     rows = lookup(cells, materialize(surprises), _PATTERN_KEY, "inner").groupBy("row_id")
     names = F.lit([column.name for column in by_name]).cast("array<string>")

@@ -30,8 +30,8 @@ def suggest_rules(baseline: ColumnSet, ranged: Collection[str] = (), max_values:
     texts = baseline.strings()
     values = materialize(few_valued_counts(texts, max_values).where("text IS NOT NULL").select("column_id", "text"))
     listed = {row.column_id for row in values.select("column_id").distinct().collect()}
-    patterned = F.col("column_id").isin([column.id for column in texts if column.id not in listed])
-    bounded = F.col("column_id").isin([column.id for column in baseline if column.name in ranged])
+    patterned = texts.where(lambda column: column.id not in listed).includes_row
+    bounded = baseline.where(lambda column: column.name in ranged).includes_row
 
     readings = {
         "allowed": F.when(patterned, pattern_mask("text")),
@@ -124,8 +124,10 @@ def check_declared_rules(tables: Tables, entries: DataFrame) -> DataFrame:
 
 
 def _row_rules(table: DataFrame, entries: Sequence[Row]) -> list[DataFrame]:
-    broken = {(entry.field, "not_null"): f"{quoted(entry.field)} IS NULL" for entry in entries if entry.is_nullable == "NO"}
+    broken = {}
     for entry in entries:
+        if entry.is_nullable == "NO":
+            broken[entry.field, "not_null"] = f"{quoted(entry.field)} IS NULL"
         if entry.character_maximum_length is not None and isinstance(table.schema[entry.field].dataType, T.StringType):
             broken[entry.field, "max_length"] = f"length({quoted(entry.field)}) > {entry.character_maximum_length}"
     if not broken:
@@ -139,7 +141,8 @@ def _row_rules(table: DataFrame, entries: Sequence[Row]) -> list[DataFrame]:
 def _key_rules(table: DataFrame, entries: Sequence[Row]) -> list[DataFrame]:
     def count_repeats(rows: DataFrame, key: Sequence[str], rule_name: str) -> DataFrame:
         repeated = row_copies(rows.select(*map(quoted, key))).where("_copies > 1")
-        return repeated.agg(F.lit(",".join(key)).alias("field"), *named(rule_name=f"'{rule_name}'", violations="count(1)"))
+        labels = {"field": F.lit(",".join(key)), "rule_name": F.lit(rule_name)}
+        return repeated.selectExpr("count(1) AS violations").withColumns(labels)
 
     findings = [
         count_repeats(table.where(column_named(entry.field).isNotNull()), [entry.field], "unique")

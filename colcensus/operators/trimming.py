@@ -3,6 +3,7 @@
 from __future__ import annotations
 
 import math
+from collections.abc import Sequence
 from dataclasses import dataclass
 from decimal import Decimal
 from fractions import Fraction
@@ -57,28 +58,40 @@ def trimmed_statistics(columns: ColumnSet, deviations: float = 3) -> DataFrame:
         raise ValueError("trimming at less than one deviation could drop every value")
     if not all(column.is_exact_number for column in columns):
         raise TypeError("trimming takes integer and decimal columns")
-    limit, unit = Fraction(str(deviations)), 10**columns.scale
-
+    unit = 10**columns.scale
     with scratch_scope():
         counts = number_counts(columns)
         digits = counts.schema["num"].dataType.precision
         units = counts.selectExpr("column_id", f"CAST(num * {unit}BD AS decimal({digits},0)) AS num", "freq")
-        initial = _measure(units, digits)
-        kept, steps = dict(initial), dict.fromkeys(initial, 0)
-        while narrower := {key: m.bounds(limit) for key, m in kept.items() if m.bounds(limit) != (m.low, m.high)}:
-            rows = [(key, Decimal(low), Decimal(high)) for key, (low, high) in narrower.items()]
-            ranges = local_table(columns.spark, rows, f"column_id int, low decimal({digits},0), high decimal({digits},0)")
-            kept |= _measure(units.join(F.broadcast(ranges), "column_id").where("num BETWEEN low AND high"), digits)
-            steps |= {key: steps[key] + 1 for key in narrower}
-
-    def describe(key: int) -> tuple:
-        if key not in kept:
-            return 0, 0, 0, None, None, None, None
-        m = kept[key]
-        mean, deviation = m.total / (m.count * unit), math.sqrt(m.scatter) / (m.count * unit)
-        return steps[key], m.count, initial[key].count - m.count, m.low / unit, m.high / unit, mean, deviation
-
-    return local_table(columns.spark, [(column.table, column.name, *describe(column.id)) for column in columns], _RESULT)
+        steps = _trim(units, digits, Fraction(str(deviations)))
+    rows = [(column.table, column.name, *_describe(steps.get(column.id, []), unit)) for column in columns]
+    return local_table(columns.spark, rows, _RESULT)
+
+
+def _trim(units: DataFrame, digits: int, deviations: Fraction) -> dict[int, list[_Moments]]:
+    """Each column's moments at the start and after every step that dropped some of its values."""
+    steps: dict[int, list[_Moments]] = {}
+    range_schema = f"column_id int, low decimal({digits},0), high decimal({digits},0)"
+    kept = units
+    while True:
+        narrower = []
+        for column_id, moments in _measure(kept, digits).items():
+            steps.setdefault(column_id, []).append(moments)
+            low, high = moments.bounds(deviations)
+            if (low, high) != (moments.low, moments.high):
+                narrower.append((column_id, Decimal(low), Decimal(high)))
+        if not narrower:
+            return steps
+        ranges = F.broadcast(local_table(units.sparkSession, narrower, range_schema))
+        kept = units.join(ranges, "column_id").where("num BETWEEN low AND high")
+
+
+def _describe(steps: Sequence[_Moments], unit: int) -> tuple:
+    if not steps:
+        return 0, 0, 0, None, None, None, None
+    kept = steps[-1]
+    mean, deviation = (figure / (kept.count * unit) for figure in (kept.total, math.sqrt(kept.scatter)))
+    return len(steps) - 1, kept.count, steps[0].count - kept.count, kept.low / unit, kept.high / unit, mean, deviation
 
 
 def _measure(units: DataFrame, digits: int) -> dict[int, _Moments]:

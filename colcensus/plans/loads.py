@@ -52,12 +52,11 @@ def typed_load(feed: DataFrame, target: Store, quarantine: Store, *, min_share:
 
 def _typed_load_report(types: Mapping[str, InferredType], loaded: DataFrame, rejected: DataFrame) -> DataFrame:
     columns = ColumnSet.of({"loaded": loaded}, {"loaded": list(types)})
-    converted = F.col("column_id").isin([column.id for column in columns if not column.is_string])
+    converted = ~columns.strings().includes_row
+    readings = {"num": F.when(converted, columns.number), "ts": F.when(converted, columns.timestamp())}
     figures = (
         columns.cells()
-        .withColumns(
-            {"present": columns.present, "num": F.when(converted, columns.number), "ts": F.when(converted, columns.timestamp())}
-        )
+        .withColumns({"present": columns.present, **readings})
         .groupBy("column_id")
         .agg(
             *named(

@@ -149,7 +149,8 @@ def run_delimited_profile(
     quarantine.replace(parsed.malformed)
     source = FrameSource({selection.table_name: parsed.rows})
     profile = run_profile(source, selection, target, mode=mode, options=options)
-    return _of_table(profile, selection).withColumn("malformed_records", F.lit(quarantine.read().count()).cast("bigint"))
+    malformed = F.lit(quarantine.read().count()).cast("bigint")
+    return _of_table(profile, selection).withColumn("malformed_records", malformed)
 
 
 def run_evolving_profile(

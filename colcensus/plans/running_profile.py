@@ -55,7 +55,7 @@ class RunningProfile:
     def statistics(self, columns: ColumnSet) -> DataFrame:
         """Counts and lengths so far and, for numeric types, the unrounded mean, deviation and median."""
         summary = self._summary(columns)
-        numbers = summary.where(F.col("column_id").isin([column.id for column in columns.numbers()])).where("num IS NOT NULL")
+        numbers = summary.where(columns.numbers().includes_row).where("num IS NOT NULL")
         figures = columns.complete(
             sizes(summary), typed_statistics(numbers, precision=None), percentiles(numbers, {"numeric_median": 50})
         )

@@ -47,6 +47,7 @@ def open_together(open_table: Callable[[str], DataFrame], names: Sequence[str])
     """Open several tables at once, since each waits for a file listing or a database round trip."""
     if len(names) < 2:
         return {name: open_table(name) for name in names}
+    spark = SparkSession.active()
     with ThreadPoolExecutor(max_workers=8) as pool:
-        opening = {name: pool.submit(inheritable_thread_target(SparkSession.active())(open_table), name) for name in names}
+        opening = {name: pool.submit(inheritable_thread_target(spark)(open_table), name) for name in names}
         return {name: table.result() for name, table in opening.items()}

@@ -141,7 +141,7 @@ def stream_check_unique(
     ``values_differ`` tells a correction of the ``compared`` column from a plain repeat. The state
     is one row of fixed size per key, and is never expired.
     """
-    rows = stream.selectExpr(f"{quoted(key)} AS id", f"{quoted(arrival_time)} AS arrival", f"{quoted(compared)} AS value")
+    rows = stream.select(*map(quoted, (key, arrival_time, compared))).toDF("id", "arrival", "value")
     figures = named(
         freq="count(1)",
         first_seen="min(arrival)",

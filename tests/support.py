@@ -19,7 +19,7 @@ def table(spark: SparkSession, schema: str, rows: Iterable[Sequence]) -> DataFra
     return local_table(spark, rows, schema)
 
 
-def column_of(spark: SparkSession, sql_type: str, **columns: Sequence) -> ColumnSet:
+def column_of(spark: SparkSession, sql_type: str, **columns: Iterable) -> ColumnSet:
     """Columns of one type and any lengths, each in a table of its own that has the same name."""
     return ColumnSet.of({name: table(spark, f"{name} {sql_type}", zip(values)) for name, values in columns.items()})
 

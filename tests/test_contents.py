@@ -10,7 +10,7 @@ from colcensus.jobs import contents
 from colcensus.operators import distributions, missing, nested
 from tests.support import assert_same_rows, by_field, column_of, rows_of, table
 
-JSON_TYPES = {str: "string", int: "number", float: "number", bool: "boolean", type(None): "null", list: "array", dict: "object"}
+JSON_TYPES = {str: "string", float: "number", bool: "boolean", type(None): "null", list: "array", dict: "object"}
 
 
 def json_keys_by_hand(texts):
@@ -20,7 +20,7 @@ def json_keys_by_hand(texts):
     found = defaultdict(list)
     for text in texts:
         try:
-            document = json.loads(text or "", parse_constant=refuse)
+            document = json.loads(text or "", parse_int=float, parse_constant=refuse)
         except ValueError:
             document = None
         if not isinstance(document, dict):
@@ -28,10 +28,9 @@ def json_keys_by_hand(texts):
             continue
         for key, value in document.items():
             found[key, JSON_TYPES[type(value)]].append(value)
-    return [
-        (key, kind, len(values), *((len(set(values)), max(len(v.encode()) for v in values)) if kind == "string" else (None, None)))
-        for (key, kind), values in found.items()
-    ]
+    for (key, kind), values in found.items():
+        sizes = (len(set(values)), max(len(value.encode()) for value in values)) if kind == "string" else (None, None)
+        yield key, kind, len(values), *sizes
 
 
 def test_json_keys_agree_with_a_strict_parser(spark):
@@ -40,7 +39,8 @@ def test_json_keys_agree_with_a_strict_parser(spark):
     sound += [json.dumps({"long": '\\"' * 50_000, "emoji": "😀", "big": 10**50})]
     # Made up for the test: documents broken in the ways that lenient parsers let through.
     broken = ['{"a": 1', '{"a": 1} x', '{"a": 1}]', '{"a": 1},{"b": 2}', "{},{}]", "{'a': 1}", "{a: 1}", '{"a": NaN}']
-    broken += ['{"a": 01}', '{"a": 1,}', '{"a": "x\ny"}', '{"a": "x', '[{"a": 1}]', "[]", "null", "7", '"text"', '""', " "]
+    broken += ['{"a": 01}', '{"a": 1,}', '{"a": "x\ny"}', '{"a": "x']
+    broken += ['[{"a": 1}]', "[]", "null", "7", '"text"', '""', " "]
     texts = [*sound, *broken, "", None]
     result = nested.json_key_profile(column_of(spark, "string", doc=texts))
     assert_same_rows(rows_of(result.drop("table_name", "field")), json_keys_by_hand(texts))
@@ -77,7 +77,8 @@ def test_leaves_are_found_at_any_depth(spark):
 
 def test_collation_ignores_case_accents_and_composition_but_not_spaces(spark):
     names = ["Zoë", "Zoë", "ZOE", "zoe ", "Straße", "strasse", "O'Neil", "ONeil", "", None]
-    result = distributions.collated_modes(column_of(spark, "string", name=names, vacant=[]), ProfileOptions(collation="UNICODE_CI_AI"))
+    columns = column_of(spark, "string", name=names, vacant=[])
+    result = distributions.collated_modes(columns, ProfileOptions(collation="UNICODE_CI_AI"))
     assert by_field(result, "cardinality", "binary_cardinality", "modes") == {
         "name": (6, 9, "ZOE, Straße, , O'Neil"),
         "vacant": (0, 0, None),
@@ -86,9 +87,11 @@ def test_collation_ignores_case_accents_and_composition_but_not_spaces(spark):
 
 def test_collated_names_of_the_sample_tables(spark, duck, data_dir):
     def folded(name):
-        return name and "".join(c for c in unicodedata.normalize("NFKD", name.casefold()) if not unicodedata.combining(c))
+        letters = unicodedata.normalize("NFKD", (name or "").casefold())
+        return name and "".join(letter for letter in letters if not unicodedata.combining(letter))
 
-    for name, field, cardinality, binary_cardinality, modes in rows_of(contents.collated_cardinality_modes(spark, data_dir)):
+    result = contents.collated_cardinality_modes(spark, data_dir)
+    for name, field, cardinality, binary_cardinality, modes in rows_of(result):
         groups = defaultdict(list)
         for (value,) in duck.table(name).select(field).fetchall():
             groups[folded(value)].append(value)

@@ -10,7 +10,7 @@ from colcensus.jobs import discovery
 from colcensus.operators.dependencies import functional_dependencies
 from colcensus.operators.keys import minimal_unique_keys
 from colcensus.operators.overlap import column_overlap, value_domains
-from tests.support import assert_same_rows, column_of, rows_of, settings, table
+from tests.support import assert_same_rows, rows_of, settings, table
 
 
 def random_rows(seed, size):
@@ -30,10 +30,9 @@ def keys_by_hand(names, rows):
             if not any(set(smaller) <= set(key) for smaller in keys):
                 if len({tuple(row[i] for i in key) for row in rows}) == len(rows):
                     keys.append(key)
-    return [
-        (",".join(sorted(names[i] for i in key)), len(key), len(rows), sum(any(row[i] is None for i in key) for row in rows))
-        for key in keys
-    ]
+    for key in keys:
+        with_null = sum(any(row[i] is None for i in key) for row in rows)
+        yield ",".join(sorted(names[i] for i in key)), len(key), len(rows), with_null
 
 
 @pytest.mark.parametrize("size, batch_rows", [(0, 100), (1, 100), (60, 100), (60, 1)])
@@ -63,7 +62,8 @@ def test_dependencies_equal_those_counted_by_hand(spark):
         for row in rows:
             groups[row[i]][row[j]] += 1
         surplus = [group.total() - max(group.values()) for group in groups.values()]
-        expected.append(("t", determinant, dependent, len(groups), sum(map(bool, surplus)), sum(surplus), not any(surplus)))
+        conflicts = sum(map(bool, surplus))
+        expected.append(("t", determinant, dependent, len(groups), conflicts, sum(surplus), conflicts == 0))
         expected.append(("vacant", determinant, dependent, 0, 0, 0, True))
     columns = ColumnSet.of({"t": table(spark, SCHEMA, rows), "vacant": table(spark, SCHEMA, [])})
     assert_same_rows(rows_of(functional_dependencies(columns)), expected)

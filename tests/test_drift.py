@@ -22,7 +22,8 @@ def test_a_shifted_distribution(spark):
 def test_a_period_without_rows_has_no_rates_or_distances(spark):
     columns = periods(spark, "int", old=[], new=[1, None])
     assert rows_of(value_drift(columns, F.expr(IS_OLD))) == [("t", "v", None, 0.5, 1, 0, 0, None, None)]
-    assert by_field(pattern_drift(columns, F.expr(IS_OLD)), "status", "old_share", "new_share") == {"v": ("new", None, 1.0)}
+    patterns = pattern_drift(columns, F.expr(IS_OLD))
+    assert by_field(patterns, "status", "old_share", "new_share") == {"v": ("new", None, 1.0)}
 
 
 def test_formats_come_and_go(spark):

@@ -39,7 +39,7 @@ def test_approximate_profile(spark, duck, data_dir):
 
 
 def test_the_empty_string_is_a_value_and_null_is_none(spark):
-    columns = column_of(spark, "string", blank=["", ""], unfilled=[None], vacant=[], unique=list(map(str, range(30_000))))
+    columns = column_of(spark, "string", blank=["", ""], unfilled=[None], vacant=[], unique=map(str, range(30_000)))
     found = by_field(estimates.approximate_profile(columns), "approx_cardinality")
     assert (found["blank"], found["unfilled"], found["vacant"]) == ((1,), (0,), (0,))
     assert 28_500 <= found["unique"][0] <= 30_000
@@ -57,7 +57,7 @@ def test_approximate_quartiles(spark, duck, data_dir):
 
 
 def test_approximate_modes(spark, duck, data_dir):
-    found = {(field, value): (rows, freq) for field, value, rows, freq in rows_of(previews.approx_modes(spark, data_dir))}
+    found = {row[:2]: row[2:] for row in rows_of(previews.approx_modes(spark, data_dir))}
     for (_, field), texts in texts_by_column(duck, "payments").items():
         for value, freq in Counter(texts).items():
             if (field, value) in found:
@@ -79,7 +79,8 @@ def test_cardinality_rollup(spark, duck, data_dir):
     spans = "[strftime(paid_at, '%Y-%m'), strftime(paid_at, '%Y'), 'all']"
     exact = duck.sql(
         f"""WITH {long_form("payments", carry=spans)}
-        SELECT span, field, count(*), count(DISTINCT text) FROM (SELECT unnest(carried) AS span, * FROM cells) GROUP BY ALL"""
+        SELECT span, field, count(*), count(DISTINCT text)
+        FROM (SELECT unnest(carried) AS span, * FROM cells) GROUP BY ALL"""
     ).fetchall()
     found = rows_of(previews.approx_cardinality_rollup(spark, data_dir))
     assert_same_rows([row[:3] for row in found], [row[:3] for row in exact])
@@ -88,7 +89,8 @@ def test_cardinality_rollup(spark, duck, data_dir):
 
 
 def test_approximate_similarity(spark, duck, data_dir):
-    columns = texts_by_column(duck, "members", "employees", "branches", "till_imports", where=f"{STRING} AND text != ''")
+    tables = ["members", "employees", "branches", "till_imports"]
+    columns = texts_by_column(duck, *tables, where=f"{STRING} AND text != ''")
     sets = {".".join(column): set(texts) for column, texts in columns.items()}
     found = {(a, b): jaccard for a, b, jaccard in rows_of(previews.approx_column_similarity(spark, data_dir))}
     exact = {(a, b): len(sets[a] & sets[b]) / len(sets[a] | sets[b]) for a, b in combinations(sorted(sets), 2)}
@@ -111,7 +113,10 @@ def test_sampled_profile(spark, duck, data_dir):
         texts = columns["payments", field]
         assert rows == len(texts)
         assert abs(sampled - rows / 10) <= 1.5 * math.sqrt(rows) + 1
-        assert fill_rate == (pytest.approx(sum(map(bool, texts)) / rows, abs=2.5 / math.sqrt(sampled)) if sampled else None)
+        if sampled:
+            assert fill_rate == pytest.approx(sum(map(bool, texts)) / rows, abs=2.5 / math.sqrt(sampled))
+        else:
+            assert fill_rate is None
         if ("payments", field) in numeric and filled:
             ordered = sorted(float(text) for text in texts if text)
             assert_near_rank(median, ordered, len(ordered) / 2, 2.5 * len(ordered) / math.sqrt(filled))

@@ -59,7 +59,8 @@ def test_without_examples_nothing_is_predicted(spark):
 def test_personal_columns_are_flagged_and_others_are_not(spark, data_dir):
     result = tags.tag_sensitive_columns(spark, data_dir).where("is_sensitive")
     assert {f"{name}.{field}" for name, field in rows_of(result.select("table_name", "field"))} == {
-        *(f"members.{field}" for field in ("first_name", "last_name", "email", "phone", "street", "city", "postal_code")),
+        *(f"members.{field}" for field in ("first_name", "last_name", "email", "phone")),
+        *(f"members.{field}" for field in ("street", "city", "postal_code")),
         "employees.first_name",
         "employees.last_name",
         "till_imports.cashier",
@@ -86,7 +87,8 @@ def test_planted_incidents_are_flagged_and_weekly_rhythm_is_not(spark):
 
 
 def test_the_sample_history_covers_every_row_and_flags_few_days(spark, duck, data_dir):
-    days = rows_of(history.detect_profile_anomalies(spark, data_dir).select("table_name", "metric", "value", "is_anomaly"))
+    scored = history.detect_profile_anomalies(spark, data_dir)
+    days = rows_of(scored.select("table_name", "metric", "value", "is_anomaly"))
     for name in ("payments", "rentals"):
         assert sum(row[2] for row in days if row[:2] == (name, "volume")) == len(duck.table(name))
     assert sum(row[3] for row in days) <= 0.01 * len(days)

@@ -17,8 +17,9 @@ from tests.support import assert_same_rows, by_field, column_of, rows_of, settin
 
 def test_histograms_of_spread_constant_and_empty_columns(spark):
     columns = column_of(spark, "int", spread=[-10, -6, -5, 10, None], constant=[3, 3], unfilled=[None])
+    bins = measures.histograms(columns, bins=4)
     assert_same_rows(
-        rows_of(measures.histograms(columns, bins=4).selectExpr("field", "bin_no", "int(bin_start)", "int(bin_end)", "freq")),
+        rows_of(bins.selectExpr("field", "bin_no", "int(bin_start)", "int(bin_end)", "freq")),
         [
             ("spread", 0, -10, -5, 2),
             ("spread", 1, -5, 0, 1),
@@ -47,8 +48,8 @@ def test_decimal_statistics_lose_no_digit(spark):
         "spellings": ["+3", "003", "3.0", "1e3", "0.00001", "9" * 25, "", None],
         "no_number": ["n/a"],
     }
-    found = by_field(measures.decimal_statistics(column_of(spark, "string", **cases)), "skipped_count", "distinct_numbers", "numeric_mean")
-    assert found == {
+    result = measures.decimal_statistics(column_of(spark, "string", **cases))
+    assert by_field(result, "skipped_count", "distinct_numbers", "numeric_mean") == {
         "huge": (0, 2, Decimal(f"{big}.9999")),
         "huge_negative": (0, 2, Decimal(f"-{big}.9999")),
         "mixed_signs": (0, 2, Decimal("4000000000000")),
@@ -61,7 +62,8 @@ def test_decimal_statistics_lose_no_digit(spark):
 @pytest.mark.usefixtures("any_capacity")
 def test_a_hot_group_is_profiled_like_any_other(spark):
     groups = {1: [number * number % 997 - 300 for number in range(600)], 2: [5], 3: [4, 4], None: [2, 1, 2, 1]}
-    rows = table(spark, "`the key` int, amount int", [(key, value) for key, values in groups.items() for value in [*values, None]])
+    amounts = [(key, value) for key, values in groups.items() for value in [*values, None]]
+    rows = table(spark, "`the key` int, amount int", amounts)
     expected = []
     for key, values in groups.items():
         ranked = [None, *sorted(values)]
@@ -82,7 +84,8 @@ def trim_by_hand(values):
         if len(near) == len(kept):
             break
         kept = near
-    return steps, len(kept), len(present) - len(kept), float(min(kept)), float(max(kept)), float(mean), math.sqrt(variance)
+    figures = map(float, (min(kept), max(kept), mean, math.sqrt(variance)))
+    return steps, len(kept), len(present) - len(kept), *figures
 
 
 def test_trimming_is_exact(spark):

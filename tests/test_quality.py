@@ -23,7 +23,8 @@ def test_each_tested_column_gets_a_verdict(spark, caplog):
 
 
 def test_whole_rows_compare_with_null_equal_to_null_but_not_to_empty(spark):
-    rows = table(spark, "k int, v string, m map<string,int>", [(1, None, [])] * 2 + [(1, "", []), *[(None, "x", None)] * 2])
+    repeats = [(1, None, []), (None, "x", None)] * 2
+    rows = table(spark, "k int, v string, m map<string,int>", [*repeats, (1, "", [])])
     assert_same_rows(rows_of(checks.repeated_combinations(rows, ["k"])), [(1, 3, 2), (None, 2, 1)])
     counts = checks.duplicate_rows({"t": rows, "vacant": rows.limit(0)})
     assert_same_rows(rows_of(counts), [("t", 5, 3, 2, 2), ("vacant", 0, 0, 0, 0)])
@@ -46,7 +47,8 @@ def test_a_profile_key_with_a_null_is_broken(spark):
 
 
 def test_declared_rules(spark, store):
-    people = table(spark, "a int, b int, mail string", [(1, None, "éé"), (1, None, "éé"), (2, 1, "abc"), *[(3, 1, None), (3, 2, None)]])
+    rows = [(1, None, "éé"), (1, None, "éé"), (2, 1, "abc"), (3, 1, None), (3, 2, None)]
+    people = table(spark, "a int, b int, mail string", rows)
     catalog = table(
         spark,
         "table_schema string, table_name string, column_name string, is_nullable string, "
@@ -63,14 +65,21 @@ def test_declared_rules(spark, store):
     assert not report.passed
     assert_same_rows(
         rows_of(store().read().select("field", "rule_name", "violations")),
-        [("a", "not_null", 0), ("b", "not_null", 2), ("a,b", "primary_key", 1), ("mail", "max_length", 1), ("mail", "unique", 1)],
+        [
+            ("a", "not_null", 0),
+            ("b", "not_null", 2),
+            ("a,b", "primary_key", 1),
+            ("mail", "max_length", 1),
+            ("mail", "unique", 1),
+        ],
     )
 
 
 def test_rules_from_the_past_are_run_on_later_rows(spark, store):
     schema = "amount int, method string, code string, unused string"
     past = table(spark, schema, [(1, "cash", "A1", None), (5, "", "B2", None), (3, None, "c", None)])
-    later = table(spark, schema, [(5, "Cash", "Z9", "x"), (6, None, "99", None), (None, "", None, None), (0, "cash", "", None)])
+    arrivals = [(5, "Cash", "Z9", "x"), (6, None, "99", None), (None, "", None, None), (0, "cash", "", None)]
+    later = table(spark, schema, arrivals)
     store().replace(rules.suggest_rules(ColumnSet.of({"t": past}), ranged=["amount"], max_values=2))
     expected = {
         ("amount", "not_null"): 1,
@@ -91,7 +100,8 @@ def test_a_validated_load_sends_each_row_to_one_table_however_often_it_runs(spar
         loads.validated_load(feed, store("accepted"), store("quarantine"), key=["id"], required=["method"])
     assert_same_rows(rows_of(store("accepted").read()), [(3, ""), (4, "cash")])
     assert_same_rows(
-        rows_of(store("quarantine").read()), [(1, "", "unique")] * 20 + [(1, None, "not_null,unique"), (2, None, "not_null")]
+        rows_of(store("quarantine").read()),
+        [(1, "", "unique")] * 20 + [(1, None, "not_null,unique"), (2, None, "not_null")],
     )
 
 
@@ -105,7 +115,8 @@ def test_a_typed_load_keeps_every_digit_and_quarantines_misfits_unchanged(spark,
     loaded = store().read()
     assert dict(loaded.dtypes) == {"qty": "bigint", "code": "decimal(23,1)", "at": "timestamp_ntz", "note": "string"}
     noon = datetime(2024, 1, 31, 12)
-    expected = [(7, Decimal(f"{barcode}.0"), noon, "1")] * 18 + [(0, Decimal("-0.5"), noon, "x"), (None, None, None, "")]
+    expected = [(7, Decimal(f"{barcode}.0"), noon, "1")] * 18
+    expected += [(0, Decimal("-0.5"), noon, "x"), (None, None, None, "")]
     assert_same_rows(rows_of(loaded), expected)
     assert rows_of(store("quarantine").read()) == [(*misfit, ["qty", "at"])]
     assert by_field(report, "kind", "bad_values", "loaded_values") == {
@@ -142,8 +153,10 @@ def test_recommended_types_are_narrow_but_lose_nothing(spark):
 
 
 def test_blockers_need_a_strict_majority(spark):
-    rows = table(spark, "id int, most string, half string", [(4, "1", "1"), (3, "2", "2"), (2, "3", "x"), (1, None, "y")])
-    assert rows_of(inference.type_blockers(ColumnSet.of({"t": rows}).strings())) == [("t", "most", "numeric", None, 1, 1)]
+    values = [(4, "1", "1"), (3, "2", "2"), (2, "3", "x"), (1, None, "y")]
+    rows = table(spark, "id int, most string, half string", values)
+    blockers = inference.type_blockers(ColumnSet.of({"t": rows}).strings())
+    assert rows_of(blockers) == [("t", "most", "numeric", None, 1, 1)]
     assert inference.type_blockers(ColumnSet.of({"t": rows.drop("most")}).strings()).isEmpty()
 
 

@@ -79,7 +79,8 @@ def test_top_rows_of_any_length(spark, limit):
 def test_lookup_equals_a_plain_join(spark, how):
     keys = ["hot"] * 60 + ["unknown hot"] * 30 + [None] * 10 + ["cold", "unknown"]
     labels = {"hot": 1, "cold": 2, None: 3, "unused": 4}
-    result = lookup(table(spark, "key string", zip(keys)), table(spark, "key string, label int", labels.items()), ["key"], how)
+    rows = table(spark, "key string", zip(keys))
+    result = lookup(rows, table(spark, "key string, label int", labels.items()), ["key"], how)
     assert_same_rows(rows_of(result), [(key, labels.get(key)) for key in keys if how == "left" or key in labels])
 
 

@@ -77,7 +77,8 @@ def test_command_line(spark, sales, tmp_path, store, capsys):
     source, target = ["--source", f"{tmp_path}/lake"], ["--target", store().path]
     profile = ["profile", *source, *target, "--table-schema", "shop"]
 
-    assert main([*profile, "--table-columns", "id,price", "--max-modes", "1", "--precision", "1", "--version", "7"]) == 0
+    options = ["--max-modes", "1", "--precision", "1", "--version", "7"]
+    assert main([*profile, "--table-columns", "id,price", *options]) == 0
     assert by_field(store().read(), "ver", "modes", "numeric_mean") == {"id": ("7", "2", 2.3), "price": ("7", "9", 6.4)}
     assert main(["show", *target, "--tables"]) == 0
     assert "sales" in capsys.readouterr().out

@@ -28,9 +28,9 @@ def test_columns_are_a_list_or_a_comma_separated_string(shop):
 def test_a_selection_that_matches_nothing_is_refused(shop):
     with pytest.raises(ValueError, match="required"):
         Selection("")
-    for selection in (Selection("s", "T"), Selection("s", "%"), Selection("s", table_columns="A"), Selection("s", "t", "d")):
+    for table_name, columns in [("T", ""), ("%", ""), ("", "A"), ("t", "d")]:
         with pytest.raises(LookupError):
-            selection.open(shop)
+            Selection("s", table_name, columns).open(shop)
 
 
 def test_a_parquet_schema_is_discovered_and_unselected_tables_are_not_opened(spark, tmp_path):
@@ -79,7 +79,8 @@ def test_a_database_table_is_split_so_that_each_row_is_read_once(spark):
 def test_connection_settings_come_from_the_environment_and_are_not_printed():
     # The host and the credentials are made up for the test.
     database = Database.from_environment({"MYSQL_HOST": "db.example", "MYSQL_USER": "reader", "MYSQL_PWD": "made-up"})
-    assert (database.url, database.options) == ("jdbc:mysql://db.example:3306/", {"user": "reader", "password": "made-up"})
+    assert database.url == "jdbc:mysql://db.example:3306/"
+    assert database.options == {"user": "reader", "password": "made-up"}
     assert database.identifier("a", "b`c") == "`a`.`b``c`"
     assert "made-up" not in repr(database)
     assert Database.from_environment({"JDBC_URL": "jdbc:postgresql://db.example/x"}).identifier("a") == '"a"'
@@ -90,7 +91,7 @@ def test_connection_settings_come_from_the_environment_and_are_not_printed():
 def test_delimited_text_survives_a_round_trip(spark, tmp_path):
     texts = [None, "", " padded ", "a,b", '"', '""', 'say "hi"', "back\\", '\\"', "a\nb", "a\r\nb", "a\rb", "\n", "#x"]
     texts += ["\\N", "null", "日本語 😀", "\t", "x" * 100_000]
-    rows = table(spark, "id bigint, first string, last string", [(number, text, text) for number, text in enumerate(texts)])
+    rows = table(spark, "id bigint, first string, last string", zip(range(len(texts)), texts, texts))
     rows.write.options(**CSV_DIALECT).csv(f"{tmp_path}/files")
     parsed = read_delimited(spark, f"{tmp_path}/files", rows.schema)
     assert_same_rows(rows_of(parsed.rows), rows_of(rows))
@@ -115,4 +116,5 @@ def test_absent_columns_are_told_from_null_ones(spark, tmp_path, store):
     table(spark, "id int, new string", [(4, "x"), (5, "y")]).write.parquet(f"{folder}/year=2023")
     source = ParquetSource(spark, f"{tmp_path}/the lake", evolving=True)
     profile = run_evolving_profile(source, Selection("s", "t"), store())
-    assert by_field(profile, "absent_count", "fill_count") == {"id": (0, 5), "old": (3, 1), "new": (2, 2), "year": (0, 5)}
+    found = by_field(profile, "absent_count", "fill_count")
+    assert found == {"id": (0, 5), "old": (3, 1), "new": (2, 2), "year": (0, 5)}

@@ -74,8 +74,11 @@ def test_rows_that_come_months_late_correct_their_own_day(run_with_a_stop):
 
 
 def test_keys_that_come_again_months_later_are_caught(spark, run_with_a_stop):
+    def start(stream, *output):
+        return monitors.stream_check_unique(stream, "id", "arrived", "code", *output)
+
     before = spark.conf.getAll
-    result = run_with_a_stop(lambda stream, *output: monitors.stream_check_unique(stream, "id", "arrived", "code", *output))
+    result = run_with_a_stop(start)
     assert_same_rows(rows_of(result), [(1, 2, NEW_YEAR, SUMMER, False), (2, 2, NEXT_DAY, SUMMER, True)])
     assert spark.conf.getAll == before
 
