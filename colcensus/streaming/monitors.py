@@ -9,6 +9,7 @@ unfinished batch, and every write here gives the same table when it is repeated.
 from __future__ import annotations
 
 from collections.abc import Callable, Mapping
+from functools import partial
 
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
@@ -134,12 +135,14 @@ def stream_check_unique(
     target: Store,
     checkpoint: str,
     *,
+    state_partitions: int | None = None,
     every: str | None = None,
 ) -> StreamingQuery:
     """Merge every non-null ``key`` seen more than once into ``target``, however far apart.
 
     ``values_differ`` tells a correction of the ``compared`` column from a plain repeat. The state
-    is one row of fixed size per key, and is never expired.
+    is one row of fixed size per key, and is never expired. It is hashed into ``state_partitions``,
+    by default one per core of the cluster; that number is fixed by the first start.
     """
     rows = stream.select(*map(quoted, (key, arrival_time, compared))).toDF("id", "arrival", "value")
     figures = named(
@@ -149,9 +152,9 @@ def stream_check_unique(
         values_differ="count(value) > 0 AND (min(value) < max(value) OR count(value) < count(1))",
     )
     repeated = rows.where("id IS NOT NULL").groupBy("id").agg(*figures).where("freq > 1").withColumnRenamed("id", key)
-    return _start_aggregation(
-        repeated, "update", lambda changed: target.upsert(changed, [key]), _LARGE_STATE, checkpoint, every
-    )
+    partitions = state_partitions or stream.sparkSession.sparkContext.defaultParallelism
+    state = {**_LARGE_STATE, "spark.sql.shuffle.partitions": str(partitions)}
+    return _start_aggregation(repeated, "update", partial(target.upsert, keys=[key]), state, checkpoint, every)
 
 
 def baseline_patterns(columns: ColumnSet) -> DataFrame:
