@@ -1,6 +1,7 @@
-"""Jobs that backfill a streaming monitor by replaying a table through it, and return its final table.
+"""Jobs that backfill a streaming monitor from a table, and return the table that the monitor keeps.
 
-A replay stops and resumes the monitor between deliveries. Give each replay a new ``output`` folder.
+Each stops and resumes its monitor between deliveries. Run again with the same ``output`` folder, a
+job continues from its checkpoint and also takes in new files in ``<output>/feed/inbox``.
 """
 
 from __future__ import annotations
@@ -12,40 +13,43 @@ from colcensus.jobs.estate import Output, before_cutoff, read_table
 from colcensus.operators.columns import ColumnSet
 from colcensus.plans.profile_run import read_profile
 from colcensus.streaming import monitors
-from colcensus.streaming.feeds import replay
+from colcensus.streaming.feeds import backfill
 
 
 def stream_profile(spark: SparkSession, data_dir: str, output: str | None = None) -> DataFrame:
     """Keep the full stored profile of rentals current while its rows stream in."""
-    target = Output(spark, output).table("profile")
+    out = Output(spark, output)
+    target = out.table("profile")
 
     def start(stream: DataFrame, checkpoint: str) -> StreamingQuery:
         return monitors.stream_profile(stream, "rental", "rentals", target, checkpoint)
 
-    replay(read_table(spark, data_dir, "rentals"), start)
+    backfill(read_table(spark, data_dir, "rentals"), out.path("feed"), start)
     return read_profile(target)
 
 
 def stream_column_stats(spark: SparkSession, data_dir: str, output: str | None = None) -> DataFrame:
     """Keep running counts, lengths and type verdicts for the till feed, with state that doesn't grow."""
-    target = Output(spark, output).table("column_stats")
+    out = Output(spark, output)
+    target = out.table("column_stats")
 
     def start(stream: DataFrame, checkpoint: str) -> StreamingQuery:
         return monitors.stream_column_stats(ColumnSet.of({"till_imports": stream}).strings(), target, checkpoint)
 
-    replay(read_table(spark, data_dir, "till_imports"), start)
+    backfill(read_table(spark, data_dir, "till_imports"), out.path("feed"), start)
     return target.read().drop("table_name")
 
 
 def stream_daily_fill(spark: SparkSession, data_dir: str, output: str | None = None) -> DataFrame:
     """Monitor the completeness of payments per day, correcting earlier days when late rows arrive."""
-    target = Output(spark, output).table("daily_fill")
+    out = Output(spark, output)
+    target = out.table("daily_fill")
 
     def start(stream: DataFrame, checkpoint: str) -> StreamingQuery:
         columns = ColumnSet.of({"payments": stream})
         return monitors.stream_daily_fill(columns, "paid_at", "last_update", target, checkpoint)
 
-    replay(read_table(spark, data_dir, "payments"), start)
+    backfill(read_table(spark, data_dir, "payments"), out.path("feed"), start)
     return target.read().drop("table_name").withColumnRenamed("day", "paid_day")
 
 
@@ -61,16 +65,17 @@ def stream_new_patterns(spark: SparkSession, data_dir: str, output: str | None =
         columns, identifiers = ColumnSet.of({"payments": stream}, watched), ["payment_id", "last_update"]
         return monitors.stream_new_patterns(columns, baseline.read(), identifiers, out.path("alerts"), checkpoint)
 
-    replay(payments.where(~is_past), start)
+    backfill(payments.where(~is_past), out.path("feed"), start)
     return spark.read.parquet(out.path("alerts"))
 
 
 def stream_check_unique(spark: SparkSession, data_dir: str, output: str | None = None) -> DataFrame:
     """Test payment ids for uniqueness continuously, catching those that come again weeks later."""
-    target = Output(spark, output).table("repeated_payments")
+    out = Output(spark, output)
+    target = out.table("repeated_payments")
 
     def start(stream: DataFrame, checkpoint: str) -> StreamingQuery:
         return monitors.stream_check_unique(stream, "payment_id", "last_update", "amount", target, checkpoint)
 
-    replay(read_table(spark, data_dir, "payments"), start)
+    backfill(read_table(spark, data_dir, "payments"), out.path("feed"), start)
     return target.read().withColumnRenamed("values_differ", "amounts_differ")

@@ -14,7 +14,8 @@ from pyspark.sql import types as T
 
 from colcensus.functions import as_number, as_timestamp, column_named, looks_numeric, named, render_text
 from colcensus.functions.text import is_plain, plain_type, plain_value
-from colcensus.operators.frames import local_table, spread, union_all
+from colcensus.operators.frames import local_table, union_all
+from colcensus.operators.parallelism import spread
 
 Tables = Mapping[str, DataFrame]
 Carried = Column | Callable[[DataFrame], Column]
@@ -57,7 +58,7 @@ class ColumnSet:
     def __init__(self, frames: Sequence[DataFrame], columns: Iterable[SourceColumn]) -> None:
         if not frames:
             raise ValueError("there are no tables to work on")
-        self._frames = frames
+        self.frames = frames
         self._columns = list(columns)
         slot_types = dict.fromkeys(_slot_type(column.dtype) for column in self._columns) or [T.StringType()]
         self._slots = {dtype: f"slot_{number}" for number, dtype in enumerate(slot_types)}
@@ -88,7 +89,7 @@ class ColumnSet:
 
     @property
     def spark(self) -> SparkSession:
-        return self._frames[0].sparkSession
+        return self.frames[0].sparkSession
 
     @property
     def ids(self) -> list[int]:
@@ -100,7 +101,7 @@ class ColumnSet:
 
     def where(self, keep: Callable[[SourceColumn], bool]) -> ColumnSet:
         """The columns that pass ``keep``, with their ids unchanged. The others are never read."""
-        return ColumnSet(self._frames, filter(keep, self._columns))
+        return ColumnSet(self.frames, filter(keep, self._columns))
 
     def strings(self) -> ColumnSet:
         return self.where(lambda column: column.is_string)
@@ -110,7 +111,7 @@ class ColumnSet:
 
     def in_rows_where_any(self, test: Callable[[Column], Column]) -> ColumnSet:
         """The same columns over the rows in which one of them passes ``test``, filtered at the scan."""
-        frames = list(self._frames)
+        frames = list(self.frames)
         for frame, columns in groupby(self._columns, key=lambda column: column.frame):
             frames[frame] = frames[frame].where(reduce(or_, (test(column_named(c.name)) for c in columns)))
         return ColumnSet(frames, self._columns)
@@ -136,7 +137,7 @@ class ColumnSet:
         """``(table_name, rec_count)``, for which no column is read."""
         names = {column.frame: column.table for column in self}
         counts = [
-            self._frames[frame].agg(F.lit(name).alias("table_name"), *named(rec_count="count(1)"))
+            self.frames[frame].agg(F.lit(name).alias("table_name"), *named(rec_count="count(1)"))
             for frame, name in names.items()
         ]
         return union_all(counts or [local_table(self.spark, [], "table_name string, rec_count bigint")])
@@ -251,10 +252,10 @@ class ColumnSet:
 
     def _stacked(self, carried: Mapping[str, Carried]) -> DataFrame:
         if not self._columns:
-            blank = self._prepared(self._frames[0], [], carried).limit(0)
+            blank = self._prepared(self.frames[0], [], carried).limit(0)
             return blank.selectExpr(*carried, "0 AS column_id", "string(NULL) AS slot_0")
         return union_all(
-            self._stack_table(self._frames[frame], list(columns), carried)
+            self._stack_table(self.frames[frame], list(columns), carried)
             for frame, columns in groupby(self._columns, key=lambda column: column.frame)
         )
 
@@ -270,7 +271,7 @@ class ColumnSet:
         stack = f"stack({', '.join(arguments)}) AS (column_id, {', '.join(self._slots.values())})"
         selected = [f"c{column.position}" for column in columns]
         rows = self._prepared(table, columns, carried).selectExpr(*selected, *carried)
-        return spread(rows, len(columns) / len(table.columns)).selectExpr(*carried, stack)
+        return spread(rows).selectExpr(*carried, stack)
 
     @staticmethod
     def _prepared(table: DataFrame, columns: Sequence[SourceColumn], carried: Mapping[str, Carried]) -> DataFrame:

@@ -7,7 +7,7 @@ from pyspark.sql import functions as F
 
 from colcensus.functions import clip_value, first_column, named, pattern_mask, rounded_ratio
 from colcensus.operators.columns import Carried, ColumnSet
-from colcensus.operators.summary import COUNT_FIELDS, clipped_frequencies, collated_frequencies, sizes
+from colcensus.operators.summary import COUNT_FIELDS, clipped_frequencies, collated_frequencies, sizes, stored_summary
 from colcensus.operators.toplists import join_ranked, ranked_entries
 from colcensus.options import DEFAULT_CLIP_LENGTH, ProfileOptions
 from colcensus.workspace import materialize
@@ -108,7 +108,7 @@ def collated_modes(columns: ColumnSet, options: ProfileOptions) -> DataFrame:
 def long_text_profile(columns: ColumnSet, options: ProfileOptions = ProfileOptions()) -> DataFrame:
     """Profile long texts on their whole values, and show how many and how much clipping hides."""
     limit = options.max_char_length
-    summary = materialize(columns.compact_counts(limit).select("column_id", "text", "byte_length", "freq"))
+    summary = stored_summary(columns, options)
     figures = sizes(
         summary,
         marked_count=f"sum(if(byte_length > {limit}, freq, 0))",

@@ -10,7 +10,6 @@ from pyspark.sql import functions as F
 from pyspark.sql import types as T
 from pyspark.sql.pandas.types import to_arrow_schema
 
-from colcensus.filesystem import HadoopPath
 from colcensus.functions.names import quoted
 from colcensus.workspace import materialize
 
@@ -18,9 +17,6 @@ BROADCAST_BYTES = "spark.colcensus.broadcastBytes"
 ROWS_PER_TASK = "spark.colcensus.rowsPerTask"
 
 _MAX_HOT_KEYS = 100_000
-_SPREAD_FROM_BYTES = 400 << 10
-_SPREAD_TO_BYTES = 64 << 20
-_SPREAD_MAX_FILES = 4
 
 
 def broadcast_limit(spark: SparkSession) -> int:
@@ -59,22 +55,6 @@ def conform(rows: DataFrame, schema: T.StructType) -> DataFrame:
     )
 
 
-def spread(rows: DataFrame, share_of_columns: float = 1) -> DataFrame:
-    """Deal flat rows over all cores if their few files are too small to be split for reading.
-
-    Tables large enough to be read in parallel, and those that one core finishes at once, are
-    returned as they are. ``share_of_columns`` is the part of the files that ``rows`` reads.
-    """
-    spark = rows.sparkSession
-    files = [] if rows.isStreaming else rows.inputFiles()
-    if not 0 < len(files) <= _SPREAD_MAX_FILES:
-        return rows
-    size = sum(HadoopPath(spark, file, url_encoded=True).size() for file in files)
-    if size * share_of_columns < _SPREAD_FROM_BYTES or size > _SPREAD_TO_BYTES:
-        return rows
-    return rows.repartition(spark.sparkContext.defaultParallelism, *map(quoted, rows.columns[:4]))
-
-
 def join_on(left: DataFrame, right: DataFrame, keys: Sequence[str], how: str = "inner") -> DataFrame:
     """Join on equally named keys, with null matching null. Only the left keys are kept."""
     renamed = {key: f"_other_{position}" for position, key in enumerate(keys)}

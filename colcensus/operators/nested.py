@@ -14,7 +14,7 @@ from colcensus.operators.columns import ColumnSet, Tables
 
 _CONTAINERS = (T.StructType, T.ArrayType, T.MapType)
 
-_JSON_STRING = r'"((?:[^"\\]++|\\.)*+)"'
+_JSON_STRING = r'"((?:[^"\\]++|\\.)*+"?)'
 _STRICT_JSON = {"allowSingleQuotes": "false", "allowNonNumericNumbers": "false"}
 _JSON_TYPE = """
     CASE WHEN key IS NULL THEN value WHEN value IS NULL THEN 'null' ELSE
@@ -121,7 +121,7 @@ def _marked_members(text: str) -> Column:
     the text is parsed as the head of a list whose only other element must be our own.
     """
     seal = uuid.uuid4().hex
-    marked = F.regexp_replace(text, _JSON_STRING, '"s$1"')
+    marked = F.regexp_replace(text, _JSON_STRING, '"s$1')
     sealed = F.concat(F.lit("["), marked, F.lit(f',{{"{seal}":0}}]'))
 
     def first_if_sealed(objects: Column) -> Column:

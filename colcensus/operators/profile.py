@@ -20,8 +20,8 @@ from colcensus.operators.summary import (
     collated_frequencies,
     masked_frequencies,
     sizes,
+    stored_summary,
     typed_statistics,
-    value_summary,
 )
 from colcensus.operators.toplists import commonest_entries, join_ranked, ranked_entries
 from colcensus.options import ProfileOptions
@@ -33,7 +33,6 @@ from colcensus.schema import (
     QUARTILES,
     TIMESTAMP_FIELDS,
 )
-from colcensus.workspace import materialize
 
 
 def profile_tables(tables: Tables, table_schema: str, options: ProfileOptions = ProfileOptions()) -> DataFrame:
@@ -42,7 +41,7 @@ def profile_tables(tables: Tables, table_schema: str, options: ProfileOptions =
     Returns one row per column, also for empty tables, ordered by schema, table and field.
     """
     columns = ColumnSet.of(tables)
-    summary = materialize(value_summary(columns, options))
+    summary = stored_summary(columns, options)
     return profile_of_summary(summary, columns, table_schema, options).orderBy(*PROFILE_KEY)
 
 
@@ -55,7 +54,7 @@ def profile_of_summary(
 
 def statistics_profile(columns: ColumnSet, options: ProfileOptions = ProfileOptions()) -> DataFrame:
     """Only the counts, type flags and numeric and time statistics, which spares the lists' cost."""
-    summary = materialize(value_summary(columns, options))
+    summary = stored_summary(columns, options)
     statistics = _with_statistics(_figures(summary, columns, options), summary, columns, options)
     fields = ["rec_count", "fill_count", "is_numeric", "is_timestamp", *NUMERIC_FIELDS, *QUARTILES, *TIMESTAMP_FIELDS]
     return statistics.select("table_name", "field", *fields)

@@ -66,7 +66,7 @@ def percentiles(counts: DataFrame, percents: Mapping[str, float]) -> DataFrame:
         same_number = candidates.groupBy("column_id", "value_count", "rows_before", "num")
         candidates = same_number.agg(*named(freq="sum(freq)"))
     wanted = {name: value_at(percent, "value_count") for name, percent in percents.items()}
-    ranked = candidates.withColumn("cum_freq", _rows_through("num"))
+    ranked = candidates.repartition("column_id").withColumn("cum_freq", _rows_through("num"))
     return ranked.groupBy("column_id").agg(*named(value_count="max(value_count)", **wanted))
 
 

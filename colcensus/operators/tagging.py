@@ -21,7 +21,8 @@ from pyspark.sql import functions as F
 
 from colcensus.functions import column_named, named, shape_mask
 from colcensus.operators.columns import ColumnSet
-from colcensus.operators.frames import lookup, spread
+from colcensus.operators.frames import lookup
+from colcensus.operators.parallelism import spread
 
 # Tags that identify a person even in a handful of rows, and those that do only among many values.
 CONTACT_TAGS = ("email", "phone", "street")

@@ -7,8 +7,12 @@ from collections.abc import Sequence
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
+from colcensus.operators.frames import rows_per_task
+from colcensus.operators.parallelism import estimated_bytes
+
 LIST_SEPARATOR = ", "
 _BAR_SHARE = 0.01
+_STORED_ENTRY_BYTES = 16
 
 
 def top_rows(rows: DataFrame, keys: Sequence[str], order: Sequence[Column | str], limit: int) -> DataFrame:
@@ -39,6 +43,8 @@ def commonest_entries(frequencies: DataFrame, limit: int) -> DataFrame:
     The last of the leaders among any part of the entries sets a bar that all true leaders reach.
     Taking it from a small part spares nearly all entries the sort, and cannot change the result.
     """
+    if estimated_bytes(frequencies) < rows_per_task(frequencies.sparkSession) * _STORED_ENTRY_BYTES:
+        return ranked_entries(frequencies, limit)
     bar = (
         ranked_entries(frequencies.sample(_BAR_SHARE, seed=0), limit)
         .where(f"place = {limit}")

@@ -11,7 +11,7 @@ from colcensus.operators.checks import broken_profile_keys
 from colcensus.operators.columns import ColumnSet
 from colcensus.operators.frames import conform
 from colcensus.operators.profile import first_stage, second_stage, second_stage_from_source
-from colcensus.operators.summary import value_summary
+from colcensus.operators.summary import stored_summary
 from colcensus.options import ProfileOptions
 from colcensus.plans.verdicts import CheckReport, Verdict, announce
 from colcensus.schema import FIRST_STAGE_SCHEMA, PROFILE_KEY, PROFILE_SCHEMA
@@ -20,7 +20,7 @@ from colcensus.sources.catalog import listed_tables, stale_entries
 from colcensus.sources.delimited import ParsedFolder
 from colcensus.sources.parquet import absent_counts
 from colcensus.sources.selection import FrameSource, Selection, Source
-from colcensus.workspace import materialize, scratch_scope
+from colcensus.workspace import scratch_scope
 
 log = logging.getLogger(__name__)
 
@@ -44,7 +44,7 @@ def run_profile(
     columns = ColumnSet.of(selection.open(source))
     log.info("profiling %d columns of schema %s", len(columns), selection.table_schema)
     with scratch_scope():
-        summary = materialize(value_summary(columns, options))
+        summary = stored_summary(columns, options)
         base = first_stage(summary, columns, selection.table_schema, options)
         if stage is not None:
             stage.replace(base)
@@ -59,7 +59,7 @@ def run_first_stage(
     """Rebuild ``stage`` so that it holds the first stage of this selection alone, and return it."""
     columns = ColumnSet.of(selection.open(source))
     with scratch_scope():
-        summary = materialize(value_summary(columns, options))
+        summary = stored_summary(columns, options)
         stage.replace(first_stage(summary, columns, selection.table_schema, options))
     return conform(stage.read(), FIRST_STAGE_SCHEMA).orderBy(*PROFILE_KEY)
 

@@ -9,6 +9,7 @@ from pyspark.sql import functions as F
 
 from colcensus.functions import named
 from colcensus.operators.columns import ColumnSet
+from colcensus.operators.parallelism import shuffles_sized_for
 from colcensus.operators.profile import profile_of_summary
 from colcensus.operators.ranks import percentiles
 from colcensus.operators.summary import COUNT_FIELDS, SIZE_FIELDS, sizes, typed_statistics, value_summary
@@ -39,10 +40,12 @@ class RunningProfile:
             log.info("batch %s is already in the summary", batch_name)
             return False
         summary = batch.label(value_summary(batch, self._options)).drop("column_id")
-        if included:
+        earlier = [self._store.read()] if included else []
+        if earlier:
             value = [name for name in summary.columns if name != "freq"]
-            summary = summary.unionByName(self._store.read()).groupBy(*value).agg(*named(freq="sum(freq)"))
-        self._store.replace(summary, [*included, batch_name])
+            summary = summary.unionByName(*earlier).groupBy(*value).agg(*named(freq="sum(freq)"))
+        with shuffles_sized_for(batch.spark, [*batch.frames, *earlier]):
+            self._store.replace(summary, [*included, batch_name])
         return True
 
     def latest_batch(self) -> str | None:

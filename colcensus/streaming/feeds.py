@@ -1,7 +1,8 @@
-"""File feeds, and replaying a stored table through a streaming job to backfill it."""
+"""File feeds, and backfilling a streaming job from a stored table."""
 
 from __future__ import annotations
 
+import uuid
 from collections.abc import Callable
 
 from pyspark.sql import DataFrame, SparkSession
@@ -10,7 +11,8 @@ from pyspark.sql import types as T
 from pyspark.sql.streaming import StreamingQuery
 
 from colcensus.filesystem import HadoopPath
-from colcensus.workspace import scratch_folder
+
+_DELIVERY = "backfill_delivery"
 
 
 def file_feed(spark: SparkSession, path: str, schema: T.StructType, max_batch_bytes: int | None = None) -> DataFrame:
@@ -21,23 +23,41 @@ def file_feed(spark: SparkSession, path: str, schema: T.StructType, max_batch_by
     return reader.parquet(path)
 
 
-def replay(table: DataFrame, start: Callable[[DataFrame, str], StreamingQuery], deliveries: int = 3) -> None:
-    """Feed all rows of ``table`` to a streaming job, in several deliveries of files.
+def backfill(
+    table: DataFrame, folder: str, start: Callable[[DataFrame, str], StreamingQuery], deliveries: int = 3
+) -> None:
+    """Bring a streaming job up to date with all rows of ``table``, a share of them at a time.
 
-    ``start`` is given the stream and a checkpoint folder that is new to this replay. The job
-    stops when it has drained a delivery and resumes from its checkpoint for the next, as one run
-    by a scheduler does.
+    The job's feed is ``<folder>/inbox`` and its checkpoint ``<folder>/checkpoint``; ``start`` is
+    given the stream and that checkpoint. The job stops when it has drained a delivery and resumes
+    for the next. Called again on the same folder, this carries on where it stopped, and takes in
+    any files that have since been put into the inbox.
     """
     spark = table.sparkSession
-    folder = scratch_folder(spark)
     waiting, inbox = f"{folder}/waiting", f"{folder}/inbox"
-    delivery = F.floor(F.rand(seed=0) * deliveries)
-    table.withColumn("delivery", delivery).write.partitionBy("delivery").parquet(waiting)
+    if not HadoopPath(spark, waiting).exists():
+        _write_deliveries(table, waiting, deliveries)
     HadoopPath(spark, inbox).make_folder()
 
-    names = [name for name in HadoopPath(spark, waiting).children() if name.startswith("delivery=")]
-    if not names:
-        table.write.parquet(f"{waiting}/empty")
-    for number, name in enumerate(names or ["empty"]):
-        HadoopPath(spark, f"{waiting}/{name}").move_to(f"{inbox}/{number}")
+    def drain() -> None:
         start(file_feed(spark, inbox, table.schema), f"{folder}/checkpoint").awaitTermination()
+
+    outstanding = _deliveries_in(spark, waiting)
+    for name in outstanding:
+        HadoopPath(spark, f"{waiting}/{name}").move_to(f"{inbox}/{name.replace('=', '-')}")
+        drain()
+    if not outstanding:
+        drain()
+
+
+def _write_deliveries(table: DataFrame, waiting: str, deliveries: int) -> None:
+    spark, draft = table.sparkSession, f"{waiting}-{uuid.uuid4().hex}"
+    table.withColumn(_DELIVERY, F.floor(F.rand(seed=0) * deliveries)).write.partitionBy(_DELIVERY).parquet(draft)
+    if not _deliveries_in(spark, draft):
+        # One empty file makes the job run once, and so create its table.
+        table.write.parquet(f"{draft}/{_DELIVERY}=0")
+    HadoopPath(spark, draft).move_to(waiting)
+
+
+def _deliveries_in(spark: SparkSession, folder: str) -> list[str]:
+    return [name for name in HadoopPath(spark, folder).children() if name.startswith(f"{_DELIVERY}=")]

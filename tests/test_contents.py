@@ -1,5 +1,6 @@
 import json
 import math
+import random
 import unicodedata
 from collections import Counter, defaultdict
 
@@ -46,6 +47,20 @@ def test_json_keys_agree_with_a_strict_parser(spark):
     assert_same_rows(rows_of(result.drop("table_name", "field")), json_keys_by_hand(texts))
 
 
+def test_json_keys_of_randomly_damaged_documents(spark):
+    # Made up for the test: one sound document, with characters inserted and removed.
+    sound = r'{"a": "x\"y", "b": [1, {"c": null}], "a": -1.5e3, "d": {"e": "\u00e9"}, "f": true}'
+    draw, texts = random.Random(2), []
+    for _ in range(5000):
+        text = sound
+        for _ in range(draw.randint(1, 2)):
+            at = draw.randint(0, len(text))
+            text = text[:at] + draw.choice(["", *'{}[]",:\\ 0e.-+/tn\t']) + text[at + draw.randint(0, 3) :]
+        texts.append(text)
+    result = nested.json_key_profile(column_of(spark, "string", doc=texts))
+    assert_same_rows(rows_of(result.drop("table_name", "field")), json_keys_by_hand(texts))
+
+
 def test_json_keys_of_the_sample_tables(spark, duck, data_dir):
     expected = [
         (name, field, *row)

@@ -7,9 +7,9 @@ import pytest
 from colcensus import ColumnSet, ProfileOptions
 from colcensus.jobs.estate import all_columns, some_columns
 from colcensus.operators import checks, distributions, inference
+from colcensus.operators.parallelism import shuffles_sized_for, spread
 from colcensus.operators.profile import profile_of_summary
-from colcensus.operators.summary import value_summary
-from colcensus.workspace import materialize
+from colcensus.operators.summary import stored_summary, value_summary
 from tests.support import plan_of, settings
 
 JIT_METHOD_LIMIT = 8000
@@ -28,7 +28,7 @@ def test_a_summary_scans_each_table_once_and_shuffles_once_however_wide_they_are
 
 def test_a_profile_reads_only_its_summary_and_gathers_no_column_in_one_task(spark, data_dir):
     columns = all_columns(spark, data_dir, "branches")
-    profile = profile_of_summary(materialize(value_summary(columns)), columns, "rental", ProfileOptions())
+    profile = profile_of_summary(stored_summary(columns), columns, "rental", ProfileOptions())
     plan = plan_of(profile)
     assert not any("branches" in file for file in profile.inputFiles())
     assert set(needed_shuffles(plan)) == {"hashpartitioning"}
@@ -57,3 +57,21 @@ def test_whole_documents_are_not_kept_in_a_summary(spark):
     documents = spark.range(3).selectExpr("concat(repeat('x', 100000), id) AS text")
     summary = value_summary(ColumnSet.of({"documents": documents}))
     assert summary.selectExpr("count(1)", "max(length(text)) < 200", "min(byte_length)").first() == (3, True, 100_001)
+
+
+def test_shuffles_grow_with_the_input_and_the_session_is_restored(spark):
+    def partitions(rows):
+        return int(re.search(r"hashpartitioning\(.*, (\d+)\)", plan_of(rows.selectExpr("id % 7").distinct()))[1])
+
+    terabyte, small = spark.range(2**37), spark.range(10)
+    with shuffles_sized_for(spark, [terabyte]):
+        assert partitions(terabyte) == 8192
+    with shuffles_sized_for(spark, [small]):
+        assert partitions(small) == 8
+
+
+def test_only_a_file_too_small_to_split_but_worth_sharing_is_spread(spark, tmp_path):
+    for size, files, is_spread in [(100, 1, False), (200_000, 1, True), (200_000, 8, False)]:
+        path = f"{tmp_path}/{size}-{files}"
+        spark.range(size, numPartitions=files).write.parquet(path)
+        assert ("Exchange" in plan_of(spread(spark.read.parquet(path)))) == is_spread

@@ -12,7 +12,7 @@ from pyspark.sql import functions as F
 
 from colcensus.operators.frames import BROADCAST_BYTES, ROWS_PER_TASK, lookup
 from colcensus.operators.ranks import percentiles, running_totals
-from colcensus.operators.toplists import top_rows
+from colcensus.operators.toplists import commonest_entries, top_rows
 from tests.support import assert_same_rows, rows_of, settings, table
 
 _random = random.Random(7)
@@ -74,6 +74,19 @@ def test_top_rows_of_any_length(spark, limit):
     assert_same_rows(rows_of(top_rows(rows, ["parity"], ["id"], limit)), expected)
 
 
+@pytest.mark.usefixtures("any_capacity")
+def test_commonest_entries_equal_those_of_a_full_sort(spark):
+    columns = [[(None, 1), *((str(number), 1 + number % spread) for number in range(5000))] for spread in (1, 3, 4000)]
+    entries = [(key, *entry) for key, column in enumerate(columns) for entry in column]
+    expected = [
+        (key, *entry, place)
+        for key, column in enumerate(columns)
+        for place, entry in enumerate(sorted(column, key=lambda entry: (-entry[1], entry[0] or ""))[:5], start=1)
+    ]
+    frequencies = table(spark, "column_id int, text string, freq bigint", entries)
+    assert_same_rows(rows_of(commonest_entries(frequencies, 5)), expected)
+
+
 @pytest.mark.usefixtures("any_capacity")
 @pytest.mark.parametrize("how", ["left", "inner"])
 def test_lookup_equals_a_plain_join(spark, how):

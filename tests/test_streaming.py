@@ -7,7 +7,7 @@ from pyspark.errors import StreamingQueryException
 
 from colcensus import ColumnSet, FolderStore, profile_tables
 from colcensus.streaming import monitors
-from colcensus.streaming.feeds import file_feed
+from colcensus.streaming.feeds import backfill, file_feed
 from tests.support import assert_same_rows, by_field, rows_of, table
 
 SCHEMA = "id int, code string, at timestamp_ntz, arrived timestamp_ntz"
@@ -92,3 +92,18 @@ def test_each_unknown_format_alerts_once_across_restarts(spark, deliver, store,
         alerts, checkpoint = f"{tmp_path}/alerts", f"{tmp_path}/checkpoint"
         monitors.stream_new_patterns(columns, store().read(), ["id"], alerts, checkpoint).awaitTermination()
     assert_same_rows(rows_of(spark.read.parquet(alerts)), [(1, "code", "10", "99")] * 2 + [(2, "code", "", "")])
+
+
+def test_a_stopped_backfill_carries_on_and_then_takes_in_live_files(spark, store, tmp_path):
+    def run(target):
+        def start(stream, checkpoint):
+            return monitors.stream_column_stats(ColumnSet.of({"t": stream}), target, checkpoint)
+
+        backfill(spark.range(100), f"{tmp_path}/job", start, deliveries=2)
+        return by_field(target.read(), "rec_count", "numeric_max")["id"]
+
+    with pytest.raises(StreamingQueryException, match="stopped"):
+        run(StoreThatStops(spark, store().path))
+    assert run(store()) == (100, 99)
+    spark.range(100, 105).write.parquet(f"{tmp_path}/job/inbox/live")
+    assert run(store()) == (105, 104)
