@@ -1,15 +1,17 @@
-"""The command line: profile a schema, resume a stopped run, and test or show a stored profile."""
+"""The command line: profile a schema, resume a stopped run, test or show a stored profile, or run a job."""
 
 from __future__ import annotations
 
 import argparse
+import inspect
 import logging
 import sys
 from collections.abc import Sequence
 from dataclasses import fields
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import SparkSession
 
+from colcensus.jobs.listing import all_jobs
 from colcensus.operators.profile import table_overview
 from colcensus.options import INFERENCE_MODES, ProfileOptions
 from colcensus.plans.profile_run import check_profile_keys, read_profile, resume_profile, run_first_stage, run_profile
@@ -30,9 +32,8 @@ def main(argv: Sequence[str] | None = None) -> int:
     arguments = _parser().parse_args(argv)
     logging.basicConfig(format="%(levelname)s %(message)s")
     logging.getLogger("colcensus").setLevel(logging.INFO)
-    spark = SparkSession.getActiveSession() or build_session()
     try:
-        arguments.run(spark, arguments)
+        arguments.run(arguments)
     except CheckFailed:
         return EXIT_CHECK_FAILED
     except (FileNotFoundError, LookupError, ValueError) as refusal:
@@ -41,64 +42,84 @@ def main(argv: Sequence[str] | None = None) -> int:
     return 0
 
 
-def _profile(spark: SparkSession, arguments: argparse.Namespace) -> None:
-    target = _store(spark, arguments.target)
+def _profile(arguments: argparse.Namespace) -> None:
+    target = _store(arguments.target)
     run_profile(
-        _source(spark, arguments),
+        _source(arguments),
         _selection(arguments),
         target,
         mode=arguments.mode,
         options=_options(arguments),
-        stage=_store(spark, arguments.stage) if arguments.stage else None,
+        stage=_store(arguments.stage) if arguments.stage else None,
     )
     if arguments.mode != "append":
         check_profile_keys(target).require_pass()
 
 
-def _stage(spark: SparkSession, arguments: argparse.Namespace) -> None:
-    stage = _store(spark, arguments.stage)
-    run_first_stage(_source(spark, arguments), _selection(arguments), stage, options=_options(arguments))
+def _stage(arguments: argparse.Namespace) -> None:
+    stage = _store(arguments.stage)
+    run_first_stage(_source(arguments), _selection(arguments), stage, options=_options(arguments))
 
 
-def _resume(spark: SparkSession, arguments: argparse.Namespace) -> None:
-    stage, target = _store(spark, arguments.stage), _store(spark, arguments.target)
-    resume_profile(_source(spark, arguments), stage, target, mode=arguments.mode, options=_options(arguments))
+def _resume(arguments: argparse.Namespace) -> None:
+    stage, target = _store(arguments.stage), _store(arguments.target)
+    resume_profile(_source(arguments), stage, target, mode=arguments.mode, options=_options(arguments))
 
 
-def _test(spark: SparkSession, arguments: argparse.Namespace) -> None:
-    check_profile_keys(_store(spark, arguments.target)).require_pass()
+def _test(arguments: argparse.Namespace) -> None:
+    check_profile_keys(_store(arguments.target)).require_pass()
 
 
-def _check_catalog(spark: SparkSession, arguments: argparse.Namespace) -> None:
-    catalog, report = spark.read.parquet(arguments.catalog), _store(spark, arguments.target)
-    run_catalog_checks(_source(spark, arguments), catalog, arguments.table_schema, report).require_pass()
+def _check_catalog(arguments: argparse.Namespace) -> None:
+    catalog, report = _spark().read.parquet(arguments.catalog), _store(arguments.target)
+    run_catalog_checks(_source(arguments), catalog, arguments.table_schema, report).require_pass()
 
 
-def _show(spark: SparkSession, arguments: argparse.Namespace) -> None:
-    rows: DataFrame = read_profile(_store(spark, arguments.target))
+def _show(arguments: argparse.Namespace) -> None:
+    rows = read_profile(_store(arguments.target))
     if arguments.tables:
         rows = table_overview(rows).orderBy("table_schema", "table_name")
     rows.show(arguments.rows, truncate=False, vertical=not arguments.tables)
 
 
-def _source(spark: SparkSession, arguments: argparse.Namespace) -> Source:
+def _list_jobs(_: argparse.Namespace) -> None:
+    for name, job in all_jobs().items():
+        print(f"{name:28}{inspect.getdoc(job).splitlines()[0]}")
+
+
+def _job(arguments: argparse.Namespace) -> None:
+    job = all_jobs()[arguments.name]
+    publishes = "output" in inspect.signature(job).parameters
+    result = job(_spark(), arguments.data, **({"output": arguments.output} if publishes else {}))
+    if arguments.output:
+        stored = FolderStore(_spark(), f"{arguments.output}/result")
+        stored.replace(result)
+        result = stored.read()
+    result.show(arguments.rows)
+
+
+def _spark() -> SparkSession:
+    return SparkSession.getActiveSession() or build_session()
+
+
+def _source(arguments: argparse.Namespace) -> Source:
     if arguments.source == "catalog":
-        return CatalogSource(spark)
+        return CatalogSource(_spark())
     if arguments.source == "jdbc":
-        return DatabaseSource(spark, Database.from_environment(), arguments.connections)
-    return ParquetSource(spark, arguments.source, evolving=arguments.evolving)
+        return DatabaseSource(_spark(), Database.from_environment(), arguments.connections)
+    return ParquetSource(_spark(), arguments.source, evolving=arguments.evolving)
 
 
-def _store(spark: SparkSession, location: str) -> Store:
+def _store(location: str) -> Store:
     kind, _, name = location.partition(":")
     if kind == "catalog":
-        return CatalogStore(spark, name)
+        return CatalogStore(_spark(), name)
     if kind == "jdbc":
         table_schema, _, table_name = name.partition(".")
         if not table_name:
             raise ValueError("a database target is written as jdbc:<schema>.<table>")
-        return DatabaseStore(spark, Database.from_environment(), table_schema, table_name)
-    return FolderStore(spark, location)
+        return DatabaseStore(_spark(), Database.from_environment(), table_schema, table_name)
+    return FolderStore(_spark(), location)
 
 
 def _selection(arguments: argparse.Namespace) -> Selection:
@@ -149,4 +170,10 @@ def _parser() -> argparse.ArgumentParser:
     show = command("show", _show, "print a stored profile", target)
     show.add_argument("--tables", action="store_true", help="one line per table instead of each column")
     show.add_argument("--rows", type=int, default=100, help="the most rows to print")
+    command("jobs", _list_jobs, "list the ready-made jobs and what each does")
+    job = command("job", _job, "run a ready-made job")
+    job.add_argument("name", choices=all_jobs(), metavar="name")
+    job.add_argument("--data", required=True, help="the folder that holds the chain's tables")
+    job.add_argument("--output", help="keep the job's tables, and its result, under this folder")
+    job.add_argument("--rows", type=int, default=20, help="the most rows to print")
     return parser

@@ -16,6 +16,7 @@ from colcensus.workspace import materialize
 BROADCAST_BYTES = "spark.colcensus.broadcastBytes"
 ROWS_PER_TASK = "spark.colcensus.rowsPerTask"
 
+_FIXED_WIDTH_TYPES = (T.NumericType, T.BooleanType, T.DateType, T.TimestampType, T.TimestampNTZType)
 _MAX_HOT_KEYS = 100_000
 
 
@@ -63,9 +64,11 @@ def join_on(left: DataFrame, right: DataFrame, keys: Sequence[str], how: str = "
 
 
 def fits_broadcast(table: DataFrame) -> bool:
-    """Measure a stored table of flat columns against the broadcast limit."""
-    varying = [f.name for f in table.schema if isinstance(f.dataType, (T.StringType, T.BinaryType))]
-    widths = [str(16 * len(table.columns)), *(f"nvl(octet_length({quoted(name)}), 0)" for name in varying)]
+    """Measure a stored table, as it would be held in memory, against the broadcast limit."""
+    widths = [str(16 * len(table.columns))]
+    for field in table.schema:
+        if not isinstance(field.dataType, _FIXED_WIDTH_TYPES):
+            widths.append(f"nvl(octet_length(string({quoted(field.name)})), 0)")
     size = table.selectExpr(f"nvl(sum({' + '.join(widths)}), 0)").first()[0]
     return size <= broadcast_limit(table.sparkSession)
 

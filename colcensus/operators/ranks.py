@@ -131,10 +131,10 @@ def _slice_crowded_groups(counts: DataFrame, keys: Sequence[str]) -> tuple[DataF
     while True:
         crowded = counts.groupBy(*keys, *levels).agg(*_extent()).where(f"size > {limit} AND low < high")
         # Groups beyond the bound of one pass are still crowded in the next, and are cut then.
-        found = crowded.take(_GROUPS_CUT_PER_PASS)
-        if not found:
+        found = crowded.limit(_GROUPS_CUT_PER_PASS).toArrow()
+        if found.num_rows == 0:
             return counts, levels
-        extents = F.broadcast(local_table(spark, found, crowded.schema))
+        extents = F.broadcast(spark.createDataFrame(found, crowded.schema))
         level = f"slice_{len(levels)}"
         counts = (
             join_on(counts, extents, [*keys, *levels], "left")

@@ -19,18 +19,19 @@ from colcensus.sources.selection import Selection, keep_columns
 
 @dataclass(frozen=True)
 class CatalogSource:
-    """The tables and views of a database in the session's catalog; temporary views are skipped."""
+    """The tables and views of a ``database`` or ``catalog.database``; temporary views are skipped."""
 
     spark: SparkSession
 
     def table_names(self, table_schema: str) -> list[str]:
-        if not self.spark.catalog.databaseExists(quoted(table_schema)):
+        database = _qualified(table_schema)
+        if not self.spark.catalog.databaseExists(database):
             return []
-        tables = self.spark.catalog.listTables(quoted(table_schema))
-        return sorted(table.name for table in tables if not table.isTemporary)
+        tables = self.spark.sql(f"SHOW TABLES IN {database}").collect()
+        return sorted(table.tableName for table in tables if not table.isTemporary)
 
     def read(self, table_schema: str, table_name: str) -> DataFrame:
-        return self.spark.table(f"{quoted(table_schema)}.{quoted(table_name)}")
+        return self.spark.table(f"{_qualified(table_schema)}.{quoted(table_name)}")
 
 
 def matching_entries(catalog: DataFrame, requests: Mapping[str, Selection]) -> DataFrame:
@@ -66,6 +67,10 @@ def listed_tables(catalog: DataFrame, selection: Selection, tables: Tables) -> d
     return keep_columns(tables, listed)
 
 
+def _qualified(table_schema: str) -> str:
+    return ".".join(map(quoted, table_schema.split(".")))
+
+
 def _against_tables(catalog: DataFrame, selection: Selection, tables: Tables, how: str) -> DataFrame:
     entries = catalog.where(_matches(selection)).withColumnRenamed("column_name", "field")
     return entries.join(F.broadcast(ColumnSet.of(tables).labels), ["table_name", "field"], how)

@@ -49,7 +49,8 @@ def test_a_catalog_database_is_discovered_without_temporary_views(spark):
     spark.sql("CREATE DATABASE listed")
     spark.range(2).write.saveAsTable("listed.numbers")
     spark.range(1).createOrReplaceTempView("passing_view")
-    assert opened(Selection("listed"), CatalogSource(spark)) == {"numbers": ["id"]}
+    for database in ("listed", "spark_catalog.listed"):
+        assert opened(Selection(database), CatalogSource(spark)) == {"numbers": ["id"]}
     assert CatalogSource(spark).table_names("absent") == []
 
 
