@@ -13,28 +13,30 @@ from colcensus.plans.rule_checks import run_catalog_checks
 from colcensus.plans.verdicts import judge_columns, judge_table
 
 
-def check_unique(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Test payment ids, rental ids and emails for uniqueness; log the verdicts and list the repeats."""
+def check_unique(spark: SparkSession, data_dir: str, output: str | None = None) -> DataFrame:
+    """Test payment ids, rental ids and emails for uniqueness; store the verdicts and list the repeats."""
     columns = some_columns(spark, data_dir, payments=["payment_id"], rentals=["rental_id"], members=["email"])
-    return judge_columns("unique", columns.names, checks.repeated_values(columns)).rows
+    return _publish("unique", columns.names, checks.repeated_values(columns), Output(spark, output))
 
 
-def check_not_null(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Test five required columns; log the verdicts and list every row in which one is null."""
+def check_not_null(spark: SparkSession, data_dir: str, output: str | None = None) -> DataFrame:
+    """Test five required columns; store the verdicts and list every row in which one is null."""
     columns = some_columns(
         spark, data_dir, payments=["amount", "pay_method"], members=["first_name", "email"], salaries=["to_date"]
     )
-    return judge_columns("not_null", columns.names, checks.null_cells(columns)).rows
+    return _publish("not_null", columns.names, checks.null_cells(columns), Output(spark, output))
 
 
-def check_unique_combination(spark: SparkSession, data_dir: str) -> DataFrame:
+def check_unique_combination(spark: SparkSession, data_dir: str, output: str | None = None) -> DataFrame:
     """Test that an employee has one salary per period, telling plain repeats from conflicts."""
-    key = ["emp_no", "from_date"]
+    out, key = Output(spark, output), ["emp_no", "from_date"]
     repeated = checks.repeated_combinations(read_table(spark, data_dir, "salaries"), key)
-    return judge_table("unique_combination", "salaries", key, repeated).rows
+    report = judge_table("unique_combination", "salaries", key, repeated, out.table("violations"))
+    out.table("verdicts").replace(report.verdict_table())
+    return report.rows
 
 
-def check_foreign_keys(spark: SparkSession, data_dir: str) -> DataFrame:
+def check_foreign_keys(spark: SparkSession, data_dir: str, output: str | None = None) -> DataFrame:
     """Test that rentals, payments and salaries point to rows that exist, and list the ids that don't."""
     foreign_keys = [
         checks.ForeignKey("rentals", "member_id", "members", "member_id"),
@@ -46,7 +48,7 @@ def check_foreign_keys(spark: SparkSession, data_dir: str) -> DataFrame:
     ]
     tables = read_tables(spark, data_dir, "members", "films", "rentals", "payments", "employees", "salaries")
     tested = [(key.table_name, key.field) for key in foreign_keys]
-    return judge_columns("foreign_key", tested, checks.dangling_values(tables, foreign_keys)).rows
+    return _publish("foreign_key", tested, checks.dangling_values(tables, foreign_keys), Output(spark, output))
 
 
 def check_catalog_rules(spark: SparkSession, data_dir: str, output: str | None = None) -> DataFrame:
@@ -108,3 +110,9 @@ def score_unusual_rows(spark: SparkSession, data_dir: str) -> DataFrame:
     """Score every member by how rare the formats of their details are, to order them for review."""
     scores = rarity.unusual_row_scores(all_columns(spark, data_dir, "members").strings())
     return scores.withColumnRenamed("row_id", "member_id")
+
+
+def _publish(rule_name: str, tested: list[tuple[str, str]], violations: DataFrame, out: Output) -> DataFrame:
+    report = judge_columns(rule_name, tested, violations, out.table("violations"))
+    out.table("verdicts").replace(report.verdict_table())
+    return report.rows

@@ -15,7 +15,8 @@ from pyspark.sql import types as T
 from colcensus.functions import as_number, as_timestamp, column_named, looks_numeric, named, render_text
 from colcensus.functions.text import is_plain, plain_type, plain_value
 from colcensus.operators.frames import local_table, union_all
-from colcensus.operators.parallelism import spread
+from colcensus.operators.parallelism import shuffles_sized_for, spread
+from colcensus.workspace import materialize
 
 Tables = Mapping[str, DataFrame]
 Carried = Column | Callable[[DataFrame], Column]
@@ -176,6 +177,11 @@ class ColumnSet:
         byte_length = self._raw_length(F.expr("nvl(long_bytes, octet_length(text))"))
         return self._counted(cells, ["long_bytes"]).withColumn("byte_length", byte_length)
 
+    def store(self, counts: DataFrame) -> DataFrame:
+        """Compute value counts of these columns into a scratch table, with a shuffle sized to the input."""
+        with shuffles_sized_for(self.spark, self.frames):
+            return materialize(counts)
+
     @property
     def includes_row(self) -> Column:
         """Whether a row of a long table belongs to one of these columns."""

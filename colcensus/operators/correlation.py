@@ -13,6 +13,7 @@ from colcensus.functions import named
 from colcensus.functions.names import quoted
 from colcensus.operators.columns import Tables
 from colcensus.operators.frames import local_table, union_all
+from colcensus.operators.parallelism import in_bounded_tasks
 
 _MOMENTS = "a int, b int, n double, mean_a double, mean_b double, ss_a double, ss_b double, ss_ab double"
 
@@ -36,7 +37,7 @@ def _correlate(table_name: str, table: DataFrame, digits: int) -> DataFrame:
         .selectExpr("table_name", "a", "field_a", "posexplode(names) AS (b, field_b)")
         .where("a < b")
     )
-    parts = _near_zero(table, fields).mapInArrow(_pair_moments(len(fields)), _MOMENTS)
+    parts = in_bounded_tasks(_near_zero(table, fields)).mapInArrow(_pair_moments(len(fields)), _MOMENTS)
     pair = "OVER (PARTITION BY a, b)"
     offsets = named(
         off_a=f"mean_a - sum(n * mean_a) {pair} / sum(n) {pair}",

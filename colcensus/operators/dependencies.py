@@ -8,7 +8,6 @@ from pyspark.sql import functions as F
 from colcensus.functions import named
 from colcensus.operators.columns import ColumnSet
 from colcensus.operators.frames import lookup
-from colcensus.workspace import materialize
 
 
 def functional_dependencies(columns: ColumnSet) -> DataFrame:
@@ -22,7 +21,7 @@ def functional_dependencies(columns: ColumnSet) -> DataFrame:
     are told apart by their position, so the tables must be stored ones, whose order is repeatable.
     """
     coded = columns.counts().selectExpr("column_id", "text", "freq", "monotonically_increasing_id() AS code")
-    counts = materialize(coded)
+    counts = columns.store(coded)
     groups = counts.groupBy("column_id").agg(
         *named(group_count="count(1)", repeated_groups="count_if(freq > 1)", surplus_rows="sum(freq - 1)")
     )

@@ -9,6 +9,7 @@ from pyspark.sql import functions as F
 from colcensus.functions import named, rounded_ratio
 from colcensus.operators.columns import Carried, ColumnSet
 from colcensus.operators.measures import number_counts
+from colcensus.operators.parallelism import in_bounded_tasks
 from colcensus.operators.ranks import percentiles
 from colcensus.schema import QUARTILES
 from colcensus.workspace import materialize
@@ -17,7 +18,6 @@ from colcensus.workspace import materialize
 _DISTINCT_SKETCH = "hll_sketch_agg(value_hash, 14)"
 # The estimate is 0 exactly when there is no value, and never more than there are values.
 _ESTIMATE = "least(greatest(hll_sketch_estimate(sketch), 1), present_count)"
-_MAX_PARTIAL_SKETCHES = 20_000
 
 
 def approximate_profile(columns: ColumnSet, precision: int = 4) -> DataFrame:
@@ -32,7 +32,7 @@ def approximate_profile(columns: ColumnSet, precision: int = 4) -> DataFrame:
         total_length="sum(byte_length)",
         sketch=_DISTINCT_SKETCH,
     )
-    sketched = _for_sketching(columns.cells().withColumns(readings)).groupBy("column_id").agg(*figures)
+    sketched = in_bounded_tasks(columns.cells().withColumns(readings)).groupBy("column_id").agg(*figures)
     complete = columns.complete(sketched.withColumn("approx_cardinality", F.expr(_ESTIMATE)))
     return complete.fillna(0, ["rec_count", "fill_count", "approx_cardinality"]).select(
         "table_name",
@@ -51,7 +51,7 @@ def approximate_quartiles(columns: ColumnSet, rank_error: float = 0.001) -> Data
     # The sketch is asked for a quarter of the allowed error, which leaves room for merging.
     quartiles = f"percentile_approx(num, array(0.25, 0.5, 0.75), {round(4 / rank_error)})"
     figures = (
-        _for_sketching(columns.cells().withColumn("num", columns.number))
+        in_bounded_tasks(columns.cells().withColumn("num", columns.number))
         .groupBy("column_id")
         .agg(*named(value_count="count(num)", numeric_min="min(num)", numeric_max="max(num)", quartiles=quartiles))
     )
@@ -73,7 +73,7 @@ def approximate_modes(columns: ColumnSet, min_share: float = 0.01) -> DataFrame:
     if not 0.0001 <= min_share <= 1:
         raise ValueError("min_share must lie between 0.0001 and 1")
     leaders = f"approx_top_k(text, {round(2 / min_share) + 1}, {round(20 / min_share)})"
-    sketched = _for_sketching(columns.cells()).groupBy("column_id").agg(*named(rec_count="count(1)", leaders=leaders))
+    sketched = in_bounded_tasks(columns.cells()).groupBy("column_id").agg(*named(rec_count="count(1)", leaders=leaders))
     return (
         columns.label(sketched)
         .selectExpr("table_name", "field", "rec_count", "inline(leaders) AS (value_text, approx_freq)")
@@ -85,7 +85,7 @@ def approximate_modes(columns: ColumnSet, min_share: float = 0.01) -> DataFrame:
 def cardinality_sketches(columns: ColumnSet, period: Carried) -> DataFrame:
     """One small mergeable summary per ``period`` and column, for :func:`roll_up_cardinality`."""
     sketches = (
-        _for_sketching(columns.cells(period=period).withColumn("value_hash", columns.value_hash))
+        in_bounded_tasks(columns.cells(period=period).withColumn("value_hash", columns.value_hash))
         .groupBy("period", "column_id")
         .agg(*named(rec_count="count(1)", present_count="count(value_hash)", sketch=_DISTINCT_SKETCH))
     )
@@ -109,7 +109,7 @@ def approximate_similarity(columns: ColumnSet) -> DataFrame:
     large ones with a standard error under 0.01.
     """
     sketch = "theta_sketch_agg(xxhash64(text))"
-    per_column = _for_sketching(columns.cells().where(columns.filled)).groupBy("column_id").agg(*named(sketch=sketch))
+    per_column = in_bounded_tasks(columns.cells().where(columns.filled)).groupBy("column_id").agg(*named(sketch=sketch))
     sketches = materialize(
         columns.label(per_column).selectExpr("column_id", "concat(table_name, '.', field) AS name", "sketch")
     )
@@ -160,8 +160,3 @@ def sampled_profile(table: DataFrame, fraction: float = 0.1, seed: int = 0) -> D
         "sample_filled / sample_rows AS fill_rate",
         "double(median) AS numeric_median",
     )
-
-
-def _for_sketching(cells: DataFrame) -> DataFrame:
-    """One task merges all of a column's partial sketches, so on huge inputs each covers several splits."""
-    return cells.coalesce(_MAX_PARTIAL_SKETCHES)

@@ -21,8 +21,8 @@ _DECIMAL_FORM = "[-+]?[0-9]{1,24}([.][0-9]{1,4})?"
 
 def number_counts(columns: ColumnSet) -> DataFrame:
     """A stored table of ``(column_id, num, freq)``, one row per distinct finite number."""
-    counts = columns.counts().where(columns.present)
-    return materialize(counts.select("column_id", columns.numeric_value.alias("num"), "freq")).where("num IS NOT NULL")
+    counts = columns.counts().where(columns.present).select("column_id", columns.numeric_value.alias("num"), "freq")
+    return columns.store(counts).where("num IS NOT NULL")
 
 
 def cumulative_distribution(columns: ColumnSet) -> DataFrame:
@@ -35,8 +35,11 @@ def percentile_table(columns: ColumnSet, percents: Sequence[float]) -> DataFrame
     """One row per column and percentile, with the rank that it stands for and the number there."""
     wanted = {f"at_{position}": percent for position, percent in enumerate(percents)}
     found = columns.complete(percentiles(number_counts(columns), wanted)).fillna(0, ["value_count"])
-    rows = ", ".join(f"{percent}, {rank_of(percent, 'value_count')}, {name}" for name, percent in wanted.items())
-    stacked = found.selectExpr("*", f"stack({len(wanted)}, {rows}) AS (pct, target_rank, num)")
+    rows = ", ".join(
+        f"struct({percent} AS pct, {rank_of(percent, 'value_count')} AS target_rank, {name} AS num)"
+        for name, percent in wanted.items()
+    )
+    stacked = found.selectExpr("*", f"inline(array({rows}))")
     return stacked.select("table_name", "field", "pct", "value_count", "target_rank", "num")
 
 
@@ -83,9 +86,7 @@ def outlier_rows(columns: ColumnSet, row_id: Carried = first_column, reach: floa
 def decimal_statistics(columns: ColumnSet) -> DataFrame:
     """Digit-exact statistics of the texts that are numbers of up to 24 digits and 4 decimals."""
     number = F.when(fully_matches("text", _DECIMAL_FORM), F.expr("try_cast(text AS decimal(28,4))"))
-    counts = materialize(columns.cells().groupBy("column_id", number.alias("num")).agg(*named(freq="count(1)")))
-    # The plain sum of many 24-digit numbers outgrows a decimal, so the trillions are summed apart
-    # from the rest and the mean is found by long division.
+    counts = columns.store(columns.cells().groupBy("column_id", number.alias("num")).agg(*named(freq="count(1)")))
     figures = counts.groupBy("column_id").agg(
         *named(
             number_count="sum(if(num IS NULL, 0, freq))",
@@ -93,27 +94,37 @@ def decimal_statistics(columns: ColumnSet) -> DataFrame:
             distinct_numbers="count(num)",
             numeric_min="min(num)",
             numeric_max="max(num)",
-            trillions="sum(CAST(num div 1E12BD AS decimal(12,0)) * freq)",
-            rest="sum(num % 1E12BD * freq)",
         )
     )
-    # Taking out two trillion less than possible leaves a remainder with the sign of the whole
-    # sum, so that rounding it away from zero rounds the mean away from zero.
-    quotient = "trillions div nullif(number_count, 0)"
-    taken = f"bigint(sign({quotient})) * greatest(abs({quotient}) - 2, 0) AS taken"
-    remainder = "(trillions - CAST(taken AS decimal(13,0)) * number_count) * 1E12BD + rest AS remainder"
-    divided = figures.selectExpr("*", taken).selectExpr("*", remainder)
-    mean = F.expr("CAST(taken * 1E12BD AS decimal(25,0))") + exact_ratio("remainder", "number_count", 4)
-    medians = percentiles(counts.where("num IS NOT NULL"), {"numeric_median": 50})
+    numbers = counts.where("num IS NOT NULL")
+    complete = columns.complete(figures, _long_means(numbers), percentiles(numbers, {"numeric_median": 50}))
 
     tallies = ["number_count", "skipped_count", "distinct_numbers"]
     statistics = ["numeric_min", "numeric_max", "numeric_mean", "numeric_median"]
-    complete = columns.complete(divided.withColumn("numeric_mean", mean), medians).fillna(0, tallies)
-    return complete.selectExpr(
+    return complete.fillna(0, tallies).selectExpr(
         "table_name", "field", *tallies, *(f"CAST({name} AS decimal(38,4)) AS {name}" for name in statistics)
     )
 
 
+def _long_means(numbers: DataFrame) -> DataFrame:
+    """Each column's mean to four places, by long division, since the plain sum outgrows a decimal.
+
+    The whole trillions are summed apart from the rest and divided first. Taking out two fewer than
+    possible leaves a remainder with the sign of the sum, so that it rounds in the right direction.
+    """
+    sums = numbers.groupBy("column_id").agg(
+        *named(
+            n="sum(freq)",
+            trillions="sum(CAST(num div 1E12BD AS decimal(12,0)) * freq)",
+            rest="sum(num % 1E12BD * freq)",
+        )
+    )
+    taken = "CAST(int(sign(trillions)) * greatest(abs(trillions div n) - 2, 0) AS decimal(12,0)) AS taken"
+    divided = sums.selectExpr("*", taken).selectExpr("*", "(trillions - taken * n) * 1E12BD + rest AS remainder")
+    mean = F.expr("taken * 1E12BD") + exact_ratio("remainder", "n", 4)
+    return divided.select("column_id", mean.alias("numeric_mean"))
+
+
 def profile_by_group(table: DataFrame, keys: Sequence[str], measure: str) -> DataFrame:
     """Describe the non-null values of a numeric ``measure`` within each group, quartiles included.
 

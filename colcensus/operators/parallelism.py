@@ -14,6 +14,10 @@ _SPREAD_FROM_BYTES = 400 << 10
 _SPREAD_TO_BYTES = 64 << 20
 _SPREAD_MAX_FILES = 4
 
+_MAX_SUMMARIZING_TASKS = 20_000
+
+# This much Parquet holds a few million distinct values, which one task counts in memory.
+_INPUT_BYTES_PER_PARTITION = 32 << 20
 _MAX_SHUFFLE_PARTITIONS = 200_000
 _INITIAL_PARTITIONS = "spark.sql.adaptive.coalescePartitions.initialPartitionNum"
 # Spark reports sizes beyond this for sources that it knows nothing about, such as databases.
@@ -33,14 +37,18 @@ def spread(rows: DataFrame) -> DataFrame:
     return rows.repartition(rows.sparkSession.sparkContext.defaultParallelism, *map(quoted, rows.columns[:4]))
 
 
+def in_bounded_tasks(rows: DataFrame) -> DataFrame:
+    """Let each task of a huge input cover several splits, for work that leaves a sizeable summary per task."""
+    return rows.coalesce(_MAX_SUMMARIZING_TASKS)
+
+
 def shuffles_sized_for(spark: SparkSession, tables: Iterable[DataFrame]) -> AbstractContextManager[None]:
-    """Within the block, start shuffles with at least as many partitions as ``tables`` have splits.
+    """Within the block, start shuffles with enough partitions for the values of ``tables``.
 
     Adaptive execution merges partitions that turn out small, but never splits an aggregation's
     large ones. Small inputs leave the session as it is.
     """
-    splits = sum(map(estimated_bytes, tables)) // spark._jsparkSession.sessionState().conf().filesMaxPartitionBytes()
-    wanted = min(splits, _MAX_SHUFFLE_PARTITIONS)
+    wanted = min(sum(map(estimated_bytes, tables)) // _INPUT_BYTES_PER_PARTITION, _MAX_SHUFFLE_PARTITIONS)
     current = int(spark.conf.get(_INITIAL_PARTITIONS, None) or spark.conf.get("spark.sql.shuffle.partitions"))
     return session_settings(spark, {_INITIAL_PARTITIONS: str(wanted)} if wanted > current else {})
 

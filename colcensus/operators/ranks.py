@@ -29,7 +29,11 @@ def rank_of(percent: float, count: str) -> str:
 
 def value_at(percent: float, count: str = "total_freq") -> str:
     """SQL that aggregates a group's running totals to the number at a percentile's rank."""
-    return f"max(if({rank_of(percent, count)} BETWEEN cum_freq - freq + 1 AND cum_freq, num, NULL))"
+    return f"max(if({_holds(rank_of(percent, count))}, num, NULL))"
+
+
+def _holds(rank: str) -> str:
+    return f"{rank} BETWEEN cum_freq - freq + 1 AND cum_freq"
 
 
 def percentiles(counts: DataFrame, percents: Mapping[str, float]) -> DataFrame:
@@ -71,15 +75,13 @@ def percentiles(counts: DataFrame, percents: Mapping[str, float]) -> DataFrame:
 
 
 def _ranges_holding_ranks(candidates: DataFrame, percents: Mapping[str, float]) -> DataFrame:
-    holds_rank = " OR ".join(
-        f"{rank_of(percent, 'value_count')} BETWEEN cum_freq - freq AND cum_freq" for percent in percents.values()
-    )
+    ranks = [f"greatest({rank_of(percent, 'value_count')}, 1)" for percent in percents.values()]
     return (
         candidates.withColumn("slice", _slice_number(str(_SLICES)))
         .groupBy("column_id", "value_count", "rows_before", "slice")
         .agg(*_extent(), *named(freq="sum(freq)"))
         .withColumn("cum_freq", _rows_through("slice"))
-        .where(holds_rank)
+        .where(" OR ".join(map(_holds, ranks)))
         .selectExpr("column_id", "value_count", "cum_freq - freq AS rows_before", "size", "low", "high")
     )
 

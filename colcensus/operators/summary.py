@@ -14,9 +14,7 @@ from pyspark.sql import functions as F
 from colcensus.functions import clip_value, named, pattern_mask, rounded_ratio
 from colcensus.functions.arithmetic import EXACT_SCALE, EXACT_TYPE
 from colcensus.operators.columns import ColumnSet
-from colcensus.operators.parallelism import shuffles_sized_for
 from colcensus.options import ProfileOptions
-from colcensus.workspace import materialize
 
 COUNT_FIELDS = ["rec_count", "fill_count", "cardinality"]
 SIZE_FIELDS = [*COUNT_FIELDS, "min_length", "max_length"]
@@ -36,8 +34,7 @@ def value_summary(columns: ColumnSet, options: ProfileOptions = ProfileOptions()
 
 def stored_summary(columns: ColumnSet, options: ProfileOptions = ProfileOptions()) -> DataFrame:
     """The :func:`value_summary` as a scratch table, after which the source is not needed again."""
-    with shuffles_sized_for(columns.spark, columns.frames):
-        return materialize(value_summary(columns, options))
+    return columns.store(value_summary(columns, options))
 
 
 def sizes(counts: DataFrame, keys: Sequence[str] = ("column_id",), **more: str) -> DataFrame:

@@ -4,11 +4,12 @@ from __future__ import annotations
 
 import logging
 from collections.abc import Iterable, Sequence
-from dataclasses import dataclass
+from dataclasses import astuple, dataclass
 
 from pyspark.sql import DataFrame
 
-from colcensus.workspace import materialize
+from colcensus.operators.frames import local_table
+from colcensus.sinks import Store
 
 log = logging.getLogger(__name__)
 
@@ -44,6 +45,11 @@ class CheckReport:
     def passed(self) -> bool:
         return all(verdict.passed for verdict in self.verdicts)
 
+    def verdict_table(self) -> DataFrame:
+        schema = "rule_name string, table_name string, field string, violations bigint, passed boolean"
+        rows = [(*astuple(verdict), verdict.passed) for verdict in self.verdicts]
+        return local_table(self.rows.sparkSession, rows, schema).coalesce(1)
+
     def require_pass(self) -> None:
         if not self.passed:
             raise CheckFailed("; ".join(str(verdict) for verdict in self.verdicts if not verdict.passed))
@@ -57,14 +63,20 @@ def announce(verdicts: Iterable[Verdict], rows: DataFrame) -> CheckReport:
     return report
 
 
-def judge_columns(rule_name: str, tested: Sequence[tuple[str, str]], violations: DataFrame) -> CheckReport:
-    """A verdict for each tested ``(table_name, field)``, from violations that are labelled with both."""
-    stored = materialize(violations)
+def judge_columns(
+    rule_name: str, tested: Sequence[tuple[str, str]], violations: DataFrame, target: Store
+) -> CheckReport:
+    """Store violations that are labelled with table and field, and judge each ``tested`` such pair."""
+    target.replace(violations)
+    stored = target.read()
     found = {row[:2]: row["count"] for row in stored.groupBy("table_name", "field").count().collect()}
     return announce((Verdict(rule_name, *column, found.get(column, 0)) for column in tested), stored)
 
 
-def judge_table(rule_name: str, table_name: str, fields: Sequence[str], violations: DataFrame) -> CheckReport:
-    """The verdict of one test over several fields of a table."""
-    stored = materialize(violations)
+def judge_table(
+    rule_name: str, table_name: str, fields: Sequence[str], violations: DataFrame, target: Store
+) -> CheckReport:
+    """Store the violations of one test over several fields of a table, and judge it."""
+    target.replace(violations)
+    stored = target.read()
     return announce([Verdict(rule_name, table_name, ",".join(fields), stored.count())], stored)

@@ -14,8 +14,10 @@ _DEFAULTS = {
     "spark.ui.showConsoleProgress": "false",
     # Recording a Python call site for each expression takes longer than building the plan.
     "spark.python.sql.dataFrameDebugging.enabled": "false",
-    # One profile run compiles more classes than the default cache holds.
+    # Let later runs reuse compiled code: one profile generates more classes than the default cache
+    # holds, and a stage number in their names would make equal code look different.
     "spark.sql.codegen.cache.maxEntries": "1000",
+    "spark.sql.codegen.useIdInClassName": "false",
 }
 
 

@@ -21,7 +21,6 @@ def spark(tmp_path_factory: pytest.TempPathFactory) -> SparkSession:
         "local[*]",
         {
             "spark.sql.shuffle.partitions": "8",
-            "spark.checkpoint.dir": str(folder / "checkpoints"),
             "spark.sql.warehouse.dir": str(folder / "warehouse"),
             "spark.driver.memory": "4g",
             # On tiny inputs the optimizing compiler costs more time than it saves.

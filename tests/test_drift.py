@@ -1,8 +1,8 @@
 import pytest
 from pyspark.sql import functions as F
 
-from colcensus import ColumnSet
-from colcensus.operators.drift import pattern_drift, value_drift
+from colcensus import ColumnSet, ProfileOptions, profile_tables
+from colcensus.operators.drift import pattern_drift, profile_changes, value_drift
 from tests.support import assert_same_rows, by_field, rows_of, table
 
 IS_OLD = "period = 'old'"
@@ -32,3 +32,16 @@ def test_formats_come_and_go(spark):
         rows_of(pattern_drift(columns, F.expr(IS_OLD)).drop("table_name", "field")),
         [("A9", "kept", 2, 1, 2 / 3, 0.5), ("", "gone", 1, 0, 1 / 3, 0.0), ("a-9", "new", 0, 1, 0.0, 0.5)],
     )
+
+
+def test_changes_between_two_versions_of_a_profile(spark):
+    old = table(spark, "id int, qty string, same int, retired int", [(1, "5", 0, 0), (2, "6", 0, 0)])
+    new = table(spark, "id int, qty string, same int, fresh int", [(10, "5", 0, 0), (10, "", 0, 0)])
+    versions = [profile_tables({"t": rows}, "s", ProfileOptions(version=ver)) for ver, rows in [("1", old), ("2", new)]]
+    assert by_field(profile_changes(versions[0].union(versions[1]), "1", "2"), "changes") == {
+        "id": ("no_longer_unique,longer,wider_range,patterns",),
+        "qty": ("kind,fill_rate,patterns",),
+        "same": ("",),
+        "retired": ("removed",),
+        "fresh": ("added",),
+    }

@@ -30,6 +30,18 @@ def test_histograms_of_spread_constant_and_empty_columns(spark):
     )
 
 
+def test_percentiles_are_looked_up_by_rank_and_may_be_fractional(spark):
+    result = measures.percentile_table(column_of(spark, "int", v=[5, 4, 3, 2, 1, None]), [1, 25, 99.9])
+    assert rows_of(result.orderBy("pct").selectExpr("target_rank", "int(num)")) == [(0, None), (1, 1), (5, 5)]
+
+
+def test_floating_point_columns_are_measured_on_their_finite_values(spark):
+    columns = column_of(spark, "double", v=[0.0, -0.0, 0.5, 2.0, math.nan, math.inf, None])
+    ranked = measures.cumulative_distribution(columns)
+    assert_same_rows(rows_of(ranked.select("num", "freq", "cum")), [(0.0, 2, 2), (0.5, 1, 3), (2.0, 1, 4)])
+    assert_same_rows(rows_of(measures.histograms(columns, bins=2).select("bin_end", "freq")), [(1.0, 3), (2.0, 1)])
+
+
 def test_outliers_lie_strictly_outside_the_fences(spark):
     columns = column_of(spark, "int", spread=[10] * 5 + [12] * 5 + [3, 4, 18, 19, 19, None], single=[5])
     assert_same_rows(

@@ -65,7 +65,7 @@ def test_shuffles_grow_with_the_input_and_the_session_is_restored(spark):
 
     terabyte, small = spark.range(2**37), spark.range(10)
     with shuffles_sized_for(spark, [terabyte]):
-        assert partitions(terabyte) == 8192
+        assert partitions(terabyte) == 32768
     with shuffles_sized_for(spark, [small]):
         assert partitions(small) == 8
 

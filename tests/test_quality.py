@@ -12,11 +12,12 @@ from colcensus.plans.verdicts import CheckFailed, judge_columns
 from tests.support import assert_same_rows, by_field, column_of, rows_of, table
 
 
-def test_each_tested_column_gets_a_verdict(spark, caplog):
+def test_each_tested_column_gets_a_verdict(spark, store, caplog):
     columns = column_of(spark, "string", sound=["a", "A", "a ", None, None], broken=["", "", "x"])
     with caplog.at_level(logging.INFO, "colcensus"):
-        report = judge_columns("unique", columns.names, checks.repeated_values(columns))
+        report = judge_columns("unique", columns.names, checks.repeated_values(columns), store())
     assert rows_of(report.rows) == [("broken", "broken", "", 2)]
+    assert by_field(report.verdict_table(), "passed") == {"sound": (True,), "broken": (False,)}
     assert caplog.messages == ["PASS unique sound(sound)", "FAIL unique broken(broken): 1 violations"]
     with pytest.raises(CheckFailed, match="broken"):
         report.require_pass()

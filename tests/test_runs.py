@@ -6,9 +6,10 @@ import pytest
 
 from colcensus import ColumnSet, FrameSource, Selection, profile_tables, resume_profile, run_first_stage, run_profile
 from colcensus.cli import EXIT_CHECK_FAILED, EXIT_REFUSED, main
+from colcensus.jobs import quality_sql
 from colcensus.plans.monitoring import record_batch, refresh_monthly_profile
 from colcensus.plans.running_profile import RunningProfile
-from tests.support import assert_same_rows, by_field, rows_of, table
+from tests.support import assert_matches_sql, assert_same_rows, by_field, rows_of, table
 
 SCHEMA = "id int, price string, note string, at timestamp_ntz"
 ROWS = [
@@ -89,3 +90,11 @@ def test_command_line(spark, sales, tmp_path, store, capsys):
     assert main(["test", *target]) == EXIT_CHECK_FAILED
     assert main([*profile, "--table-name", "absent"]) == EXIT_REFUSED
     assert main(["test", "--target", store("absent").path]) == EXIT_REFUSED
+
+
+def test_jobs_are_listed_and_run_from_the_command_line(spark, duck, data_dir, tmp_path, store, capsys):
+    assert main(["jobs"]) == 0
+    assert "check_unique_combination    Test that an employee" in capsys.readouterr().out
+    assert main(["job", "check_unique_combination", "--data", data_dir, "--output", str(tmp_path)]) == 0
+    assert_matches_sql(store("result").read().toArrow(), duck, quality_sql.REPEATED_PAY_PERIODS)
+    assert store("verdicts").read().count() == 1

@@ -1,6 +1,7 @@
 import uuid
 from pathlib import Path
 from types import SimpleNamespace
+from urllib.parse import urlparse
 
 import pytest
 
@@ -65,16 +66,22 @@ def test_an_existing_folder_can_never_become_removable(spark, tmp_path):
 
 
 def test_scratch_tables_live_in_the_shared_folder_until_their_scope_ends(spark):
-    shared = Path(spark.conf.get("spark.checkpoint.dir"))
     lasting = materialize(spark.range(2))
-    before = set(shared.iterdir())
     with scratch_scope():
-        assert materialize(spark.range(3)).count() == 3
-        assert len(set(shared.iterdir()) - before) == 1
-    assert set(shared.iterdir()) == before
+        file = Path(urlparse(materialize(spark.range(3)).inputFiles()[0]).path)
+        assert file.exists() and file.is_relative_to(urlparse(shared_folder(spark)).path)
+    assert not file.exists()
     assert lasting.count() == 2
 
 
+def test_a_single_machine_gets_a_folder_only_if_none_is_set():
+    chosen = []
+    context = SimpleNamespace(master="local", setCheckpointDir=chosen.append, getCheckpointDir=lambda: "".join(chosen))
+    assert shared_folder(SimpleNamespace(conf={"spark.checkpoint.dir": "/shared/"}, sparkContext=context)) == "/shared"
+    assert not chosen
+    assert [shared_folder(SimpleNamespace(conf={}, sparkContext=context))] == chosen
+
+
 @pytest.mark.parametrize("master", ["yarn", "local-cluster[2,1,1024]"])
 def test_a_cluster_without_a_shared_folder_is_refused(master):
     context = SimpleNamespace(master=master, getCheckpointDir=lambda: None)
