@@ -83,6 +83,13 @@ def profile_custom_options(spark: SparkSession, data_dir: str, output: str | Non
     return run_profile(estate(spark, data_dir), Selection("rental", "members"), target, options=options)
 
 
+def profile_collated(spark: SparkSession, data_dir: str, output: str | None = None) -> DataFrame:
+    """Profile employees with cardinality and modes blind to case and accents, as a database would."""
+    options = ProfileOptions(collation="UNICODE_CI_AI")
+    target = Output(spark, output).table("profile")
+    return run_profile(estate(spark, data_dir), Selection("hr", "employees"), target, options=options)
+
+
 def profile_wide_table(spark: SparkSession, data_dir: str, output: str | None = None) -> DataFrame:
     """Profile the hundreds of sparse questionnaire columns in one scan."""
     selection = Selection("landing", "member_surveys")

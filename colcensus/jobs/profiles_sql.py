@@ -35,6 +35,17 @@ CATALOGUED_HR_PROFILE = f"""
     FROM ({HR_PROFILE}) p SEMI JOIN catalog_columns c
     ON (c.table_schema, c.table_name, c.column_name) = (p.table_schema, p.table_name, p.field)"""
 
+COLLATED_EMPLOYEES_PROFILE = f"""
+    WITH folded AS (
+        WITH cells AS (
+            SELECT table_name, field,
+                min(text) OVER (PARTITION BY field, strip_accents(replace(lower(text), 'ß', 'ss'))) AS text
+            FROM (WITH {long_form("employees")} FROM cells))
+        FROM (SELECT field, count(DISTINCT text) AS cardinality FROM cells GROUP BY field)
+        JOIN {top_list("modes", clipped())} USING (field))
+    SELECT bytewise.* REPLACE (coalesce(folded.cardinality, 0) AS cardinality, folded.modes AS modes)
+    FROM ({full_profile("hr", long_form("employees"))}) bytewise LEFT JOIN folded USING (field)"""
+
 FIRST_STAGE = f"""
     SELECT * EXCLUDE (ver, numeric_min, numeric_max, numeric_mean, numeric_std_dev, timestamp_min, timestamp_max)
     FROM ({full_profile("rental", long_form("members", "rentals"))})"""

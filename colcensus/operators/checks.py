@@ -58,7 +58,7 @@ def dangling_values(tables: Tables, foreign_keys: Sequence[ForeignKey]) -> DataF
         fields.setdefault(key.parent_table, []).append(key.parent_field)
     columns = ColumnSet.of(tables, fields)
     counts = columns.counts().where(columns.present).selectExpr("column_id", "text AS value_text", "freq")
-    values = columns.label(columns.store(counts))
+    values = columns.label(columns.materialize(counts))
 
     keys = local_table(columns.spark, foreign_keys, ", ".join(f"{name} string" for name in ForeignKey._fields))
     parents = values.selectExpr("table_name AS parent_table", "field AS parent_field", "value_text")

@@ -177,7 +177,7 @@ class ColumnSet:
         byte_length = self._raw_length(F.expr("nvl(long_bytes, octet_length(text))"))
         return self._counted(cells, ["long_bytes"]).withColumn("byte_length", byte_length)
 
-    def store(self, counts: DataFrame) -> DataFrame:
+    def materialize(self, counts: DataFrame) -> DataFrame:
         """Compute value counts of these columns into a scratch table, with a shuffle sized to the input."""
         with shuffles_sized_for(self.spark, self.frames):
             return materialize(counts)

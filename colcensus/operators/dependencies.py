@@ -21,7 +21,7 @@ def functional_dependencies(columns: ColumnSet) -> DataFrame:
     are told apart by their position, so the tables must be stored ones, whose order is repeatable.
     """
     coded = columns.counts().selectExpr("column_id", "text", "freq", "monotonically_increasing_id() AS code")
-    counts = columns.store(coded)
+    counts = columns.materialize(coded)
     groups = counts.groupBy("column_id").agg(
         *named(group_count="count(1)", repeated_groups="count_if(freq > 1)", surplus_rows="sum(freq - 1)")
     )

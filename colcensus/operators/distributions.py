@@ -97,7 +97,7 @@ def collated_modes(columns: ColumnSet, options: ProfileOptions) -> DataFrame:
     """
     if not options.collation:
         raise ValueError("the options name no collation")
-    groups = columns.store(collated_frequencies(columns.counts(), options.collation))
+    groups = columns.materialize(collated_frequencies(columns.counts(), options.collation))
     distinct = groups.groupBy("column_id").agg(*named(cardinality="count(text)", binary_cardinality="sum(spellings)"))
     shown = ranked_entries(groups, options.max_modes).withColumn("text", clip_value("text", options.max_char_length))
     complete = columns.complete(distinct, join_ranked(shown, "modes"))

@@ -43,7 +43,7 @@ def value_drift(columns: ColumnSet, is_old: Column) -> DataFrame:
     is_old = F.coalesce(is_old, F.lit(False))
     readings = [columns.filled.alias("filled"), columns.present.alias("present"), columns.numeric_value.alias("num")]
     both = columns.conditional_counts(old=is_old, new=~is_old)
-    counts = columns.store(both.select("column_id", "old", "new", *readings))
+    counts = columns.materialize(both.select("column_id", "old", "new", *readings))
 
     totals = counts.groupBy("column_id").agg(*named(old_rows="nullif(sum(old), 0)", new_rows="nullif(sum(new), 0)"))
     shifts = (

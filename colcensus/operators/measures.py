@@ -22,7 +22,7 @@ _DECIMAL_FORM = "[-+]?[0-9]{1,24}([.][0-9]{1,4})?"
 def number_counts(columns: ColumnSet) -> DataFrame:
     """A stored table of ``(column_id, num, freq)``, one row per distinct finite number."""
     counts = columns.counts().where(columns.present).select("column_id", columns.numeric_value.alias("num"), "freq")
-    return columns.store(counts).where("num IS NOT NULL")
+    return columns.materialize(counts).where("num IS NOT NULL")
 
 
 def cumulative_distribution(columns: ColumnSet) -> DataFrame:
@@ -86,7 +86,8 @@ def outlier_rows(columns: ColumnSet, row_id: Carried = first_column, reach: floa
 def decimal_statistics(columns: ColumnSet) -> DataFrame:
     """Digit-exact statistics of the texts that are numbers of up to 24 digits and 4 decimals."""
     number = F.when(fully_matches("text", _DECIMAL_FORM), F.expr("try_cast(text AS decimal(28,4))"))
-    counts = columns.store(columns.cells().groupBy("column_id", number.alias("num")).agg(*named(freq="count(1)")))
+    by_number = columns.cells().groupBy("column_id", number.alias("num"))
+    counts = columns.materialize(by_number.agg(*named(freq="count(1)")))
     figures = counts.groupBy("column_id").agg(
         *named(
             number_count="sum(if(num IS NULL, 0, freq))",

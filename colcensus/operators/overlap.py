@@ -30,7 +30,7 @@ def shared_values(columns: ColumnSet) -> DataFrame:
     )
     combinations = columns.cells().where(columns.filled).groupBy("text").agg(*named(**words)).groupBy(*words).count()
     # A plain explode implies a filter for empty lists, which Spark would push down to every text.
-    shared = columns.store(
+    shared = columns.materialize(
         combinations.selectExpr("count", holders)
         .selectExpr("count", "holders", "explode_outer(holders) AS column_id")
         .selectExpr("count", "column_id", "explode_outer(holders) AS other_id")

@@ -2,6 +2,7 @@
 
 from __future__ import annotations
 
+import math
 from collections.abc import Iterable
 from contextlib import AbstractContextManager
 
@@ -50,7 +51,9 @@ def shuffles_sized_for(spark: SparkSession, tables: Iterable[DataFrame]) -> Abst
     """
     wanted = min(sum(map(estimated_bytes, tables)) // _INPUT_BYTES_PER_PARTITION, _MAX_SHUFFLE_PARTITIONS)
     current = int(spark.conf.get(_INITIAL_PARTITIONS, None) or spark.conf.get("spark.sql.shuffle.partitions"))
-    return session_settings(spark, {_INITIAL_PARTITIONS: str(wanted)} if wanted > current else {})
+    # A multiple of the session's own number keeps the last wave of tasks as full as the others.
+    factor = math.ceil(wanted / current)
+    return session_settings(spark, {_INITIAL_PARTITIONS: str(current * factor)} if factor > 1 else {})
 
 
 def estimated_bytes(rows: DataFrame) -> int:

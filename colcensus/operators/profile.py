@@ -64,7 +64,9 @@ def first_stage(summary: DataFrame, columns: ColumnSet, table_schema: str, optio
     """Counts, lengths, type flags, quartiles, modes and patterns from a stored value summary."""
     stage = _figures(summary, columns, options)
     if options.collation:
-        groups = collated_frequencies(summary, options.collation)
+        is_text = columns.strings().includes_row
+        texts = collated_frequencies(summary.where(is_text), options.collation).drop("spellings")
+        groups = texts.unionByName(summary.where(~is_text).select(*texts.columns))
         distinct = groups.groupBy("column_id").agg(*named(cardinality="count(text)"))
         stage = stage.drop("cardinality").join(distinct, "column_id", "left").fillna(0, ["cardinality"])
         shown = clip_value("text", options.max_char_length)

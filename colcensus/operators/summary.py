@@ -34,7 +34,7 @@ def value_summary(columns: ColumnSet, options: ProfileOptions = ProfileOptions()
 
 def stored_summary(columns: ColumnSet, options: ProfileOptions = ProfileOptions()) -> DataFrame:
     """The :func:`value_summary` as a scratch table, after which the source is not needed again."""
-    return columns.store(value_summary(columns, options))
+    return columns.materialize(value_summary(columns, options))
 
 
 def sizes(counts: DataFrame, keys: Sequence[str] = ("column_id",), **more: str) -> DataFrame:

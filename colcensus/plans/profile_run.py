@@ -9,7 +9,7 @@ from pyspark.sql import functions as F
 
 from colcensus.operators.checks import broken_profile_keys
 from colcensus.operators.columns import ColumnSet
-from colcensus.operators.frames import conform
+from colcensus.operators.frames import conform, local_table
 from colcensus.operators.profile import first_stage, second_stage, second_stage_from_source
 from colcensus.operators.summary import stored_summary
 from colcensus.options import ProfileOptions
@@ -124,12 +124,16 @@ def run_catalog_profile(
 
     Entries whose table or column no longer exists go to ``stale_report`` and do not stop the run.
     """
+    check_write_mode(mode)
     tables = Selection(selection.table_schema, selection.table_name).open(source)
     stale_report.replace(stale_entries(catalog, selection, tables))
     if stale := stale_report.read().count():
         log.warning("%d catalog entries of schema %s describe nothing that exists", stale, selection.table_schema)
-    listed = FrameSource(listed_tables(catalog, selection, tables))
-    return run_profile(listed, selection, target, mode=mode, options=options)
+    if listed := listed_tables(catalog, selection, tables):
+        return run_profile(FrameSource(listed), selection, target, mode=mode, options=options)
+    log.warning("the catalog lists no existing column of schema %s", selection.table_schema)
+    target.write(local_table(catalog.sparkSession, [], PROFILE_SCHEMA), mode, PROFILE_KEY)
+    return read_profile(target)
 
 
 def run_delimited_profile(

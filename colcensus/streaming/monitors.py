@@ -3,7 +3,8 @@
 Each takes a stream and a ``checkpoint`` folder on shared storage and returns the started query.
 It runs until the feed is drained, or with ``every`` (such as ``"1 minute"``) until it is stopped.
 Started again on the same checkpoint, it neither loses nor recounts rows: Spark repeats an
-unfinished batch, and every write here gives the same table when it is repeated.
+unfinished batch, and every write here gives the same table when it is repeated. State is kept by
+column position, so between starts columns may only be added at the end.
 """
 
 from __future__ import annotations

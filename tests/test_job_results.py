@@ -33,6 +33,7 @@ STATEMENTS = {
     profiles.profile_resume: profiles_sql.PAYMENTS_PROFILE,
     profiles.profile_custom_options: profiles_sql.SHORT_MEMBERS_PROFILE,
     profiles.profile_lenient: profiles_sql.LENIENT_STATISTICS,
+    profiles.profile_collated: profiles_sql.COLLATED_EMPLOYEES_PROFILE,
     profiles.profile_wide_table: profiles_sql.QUESTIONNAIRE_PROFILE,
     profiles.profile_warehouse: profiles_sql.WAREHOUSE_PROFILE,
     profiles.profile_long_text: profiles_sql.LONG_TEXT_PROFILE,

@@ -62,6 +62,11 @@ def test_an_outdated_catalog_is_followed_and_reported(spark, shop, store):
     assert_same_rows(rows_of(store("stale").read()), [("s", "t", "dropped", "column"), ("s", "gone", "a", "table")])
 
 
+def test_a_catalog_that_lists_nothing_gives_an_empty_profile(spark, shop, store):
+    catalog = table(spark, "table_schema string, table_name string, column_name string", [])
+    assert run_catalog_profile(shop, catalog, Selection("s"), store(), store("stale")).isEmpty()
+
+
 def test_a_database_table_is_split_so_that_each_row_is_read_once(spark):
     database = Database(f"jdbc:derby:memory:{uuid.uuid4().hex};create=true")
     rows = [("Zoë", number, Decimal("1.50")) for number in [None, -50, 10**12, *range(40), 7, 7]] + [(None, 1, None)]
