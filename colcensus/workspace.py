@@ -28,11 +28,17 @@ def shared_folder(spark: SparkSession) -> str:
     return context.getCheckpointDir()
 
 
-def scratch_folder(spark: SparkSession) -> str:
-    """A new shared folder that lasts until the enclosing scratch scope, or the application, ends."""
+def application_folder(spark: SparkSession) -> OwnFolder:
+    """A new shared folder that lasts until the application ends."""
     folder = OwnFolder(spark, f"{shared_folder(spark)}/colcensus-{uuid.uuid4().hex}")
     folder.make_folder()
     folder.remove_on_exit()
+    return folder
+
+
+def scratch_folder(spark: SparkSession) -> str:
+    """A new shared folder that lasts until the enclosing scratch scope, or the application, ends."""
+    folder = application_folder(spark)
     in_scope = _scope_folders.get()
     if in_scope is not None:
         in_scope.append(folder)
@@ -55,12 +61,13 @@ def scratch_scope() -> Iterator[None]:
             folder.remove()
 
 
-def materialize(rows: DataFrame) -> DataFrame:
+def materialize(rows: DataFrame, folder: str | None = None) -> DataFrame:
     """Compute ``rows`` once into a scratch table and return that table, free of lineage.
 
     Each later reader scans only the columns it needs, and Spark knows the table's true size.
+    To outlive the present scratch scope, pass a scratch ``folder`` that was made before it began.
     """
     spark = rows.sparkSession
-    path = f"{scratch_folder(spark)}/rows"
+    path = f"{folder or scratch_folder(spark)}/rows"
     rows.write.parquet(path)
     return spark.read.schema(rows.schema).parquet(path)
