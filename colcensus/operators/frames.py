@@ -73,11 +73,14 @@ def fits_broadcast(table: DataFrame) -> bool:
     return size <= broadcast_limit(table.sparkSession)
 
 
-def lookup(rows: DataFrame, table: DataFrame, keys: Sequence[str], how: str = "left") -> DataFrame:
+def lookup(
+    rows: DataFrame, table: DataFrame, keys: Sequence[str], how: str = "left", rows_per_key: str | None = None
+) -> DataFrame:
     """Join ``rows``, in which a key may be very common, to a stored ``table`` with few rows per key.
 
     A table that is measured to be small is broadcast. Otherwise the rows of each hot key are
-    dealt over as many tasks as they need, and only those keys' table rows are copied.
+    dealt over as many tasks as they need, and only those keys' table rows are copied. If a column
+    of the table already counts the rows of each key, naming it as ``rows_per_key`` saves a pass.
     """
     if fits_broadcast(table):
         return join_on(rows, F.broadcast(table), keys, how)
@@ -85,8 +88,12 @@ def lookup(rows: DataFrame, table: DataFrame, keys: Sequence[str], how: str = "l
     # Hot keys are known by hash and bounded in number, so their list can always be broadcast. A
     # key that misses the list is still joined, and holds at most one row in _MAX_HOT_KEYS.
     key_hash = F.xxhash64(*map(quoted, keys))
-    shares = F.expr(f"int(ceil(count(1) / {rows_per_task(rows.sparkSession)})) AS _shares")
-    crowded = rows.groupBy(key_hash.alias("_key_hash")).agg(shares).where("_shares > 1")
+    if rows_per_key:
+        counts = table.select(key_hash.alias("_key_hash"), F.col(rows_per_key).alias("count"))
+    else:
+        counts = rows.groupBy(key_hash.alias("_key_hash")).count()
+    shares = f"int(ceil(count / {rows_per_task(rows.sparkSession)})) AS _shares"
+    crowded = counts.selectExpr("_key_hash", shares).where("_shares > 1")
     hot = F.broadcast(materialize(crowded.orderBy(F.desc("_shares")).limit(_MAX_HOT_KEYS)))
 
     def salted(side: DataFrame, salt: str) -> DataFrame:
