@@ -73,18 +73,29 @@ def fits_broadcast(table: DataFrame) -> bool:
     return size <= broadcast_limit(table.sparkSession)
 
 
-def lookup(
-    rows: DataFrame, table: DataFrame, keys: Sequence[str], how: str = "left", rows_per_key: str | None = None
-) -> DataFrame:
+def broadcast_if_small(table: DataFrame) -> DataFrame:
+    """Settle by its measured size, not by that of its compressed files, how a stored table is joined."""
+    return F.broadcast(table) if fits_broadcast(table) else table.hint("merge")
+
+
+def lookup(rows: DataFrame, table: DataFrame, keys: Sequence[str], how: str = "left") -> DataFrame:
     """Join ``rows``, in which a key may be very common, to a stored ``table`` with few rows per key.
 
-    A table that is measured to be small is broadcast. Otherwise the rows of each hot key are
-    dealt over as many tasks as they need, and only those keys' table rows are copied. If a column
-    of the table already counts the rows of each key, naming it as ``rows_per_key`` saves a pass.
+    A table that is measured to be small is broadcast, and any other goes through :func:`salted_join`.
     """
     if fits_broadcast(table):
         return join_on(rows, F.broadcast(table), keys, how)
+    return salted_join(rows, table, keys, how)
+
 
+def salted_join(
+    rows: DataFrame, table: DataFrame, keys: Sequence[str], how: str = "left", rows_per_key: str | None = None
+) -> DataFrame:
+    """Join by a shuffle that deals the ``rows`` of each hot key over as many tasks as they need.
+
+    Only those keys' ``table`` rows are copied. If a column of the table already counts the rows of
+    each key, naming it as ``rows_per_key`` saves a pass.
+    """
     # Hot keys are known by hash and bounded in number, so their list can always be broadcast. A
     # key that misses the list is still joined, and holds at most one row in _MAX_HOT_KEYS.
     key_hash = F.xxhash64(*map(quoted, keys))
