@@ -100,6 +100,8 @@ _LOOK_ALIKES = (
     "{secret} {word}",
     "{secret}. {Word}",
     "{title} {word}",
+    "{street} {octet} {word}",
+    "{number} {word}. {street}",
 )
 _PLAIN_WORDS = "we have sent the new list to all who asked for it and will write again when there is more".split()
 

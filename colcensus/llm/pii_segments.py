@@ -1,8 +1,8 @@
 """The stretches of a text that could be personal data, and the features of each as a whole.
 
-An entity is at most ``MAX_TOKENS`` tokens on one line, and holds or closely follows a trigger: a
-digit, an at sign, a title or a word that announces a secret. Text far from any trigger has only
-one segmentation, so the model need only look at the passages around triggers.
+An entity is at most ``MAX_TOKENS`` tokens on one line. It holds a digit or an at sign, or follows a
+title or a word that announces a secret. Text far from any such trigger has only one segmentation,
+so the model need only look at the passages around triggers.
 """
 
 from __future__ import annotations
@@ -36,6 +36,7 @@ _TOKEN = re.compile(r"\[(?:at|dot)\]|\((?:at|dot)\)|[0-9A-Za-zÀ-ÖØ-öø-ɏ]+|
 _MARKS = "@.-+():/,=_\"'"
 _WORD_CLASSES = ("number", "mixed", "lower", "capital", "upper", "title", "secret", "street", "other")
 _CLASSES = (*_WORD_CLASSES, *_MARKS, "mark")
+_CUE_CLASSES = (_CLASSES.index("title"), _CLASSES.index("secret"))
 _REACH = 120
 _CUE_TOKENS = 3
 _LONGEST_PASSAGE = 2000
@@ -83,9 +84,9 @@ class Segments:
         ahead = np.repeat(counts, counts) - behind - 1
         glued = (starts == np.roll(ends, 1)) & (behind > 0)
 
-        stretches = _stretches(tokens, glued, behind, ahead)
-        firsts, lasts, self.may_be_entity, classes, *inside = map(np.concatenate, zip(*stretches))
         left, cue, right = _surroundings(tokens, glued, behind, ahead)
+        stretches = _stretches(tokens, glued, np.isin(cue, _CUE_CLASSES), ahead)
+        firsts, lasts, self.may_be_entity, classes, *inside = map(np.concatenate, zip(*stretches))
         features = [
             *inside,
             classes,
@@ -106,7 +107,7 @@ class Segments:
         self.lattice = Lattice(counts, firsts, lasts)
 
 
-def _stretches(tokens: _Token, glued: np.ndarray, behind: np.ndarray, ahead: np.ndarray) -> Iterator[list]:
+def _stretches(tokens: _Token, glued: np.ndarray, announced: np.ndarray, ahead: np.ndarray) -> Iterator[list]:
     """For each length: first and last tokens, whether they may be an entity, and hashes of what lies between."""
     is_word = tokens.kind < len(_WORD_CLASSES)
     opens = is_word | np.isin(tokens.kind, [_CLASSES.index("+"), _CLASSES.index("(")])
@@ -127,8 +128,7 @@ def _stretches(tokens: _Token, glued: np.ndarray, behind: np.ndarray, ahead: np.
         shifted = np.where(tokens.digits[lasts] % 2, (luhn_odd, luhn_even), (luhn_even, luhn_odd))
         luhn_even[:], luhn_odd[:] = shifted + (tokens.luhn_even[lasts], tokens.luhn_odd[lasts])
 
-        triggered = triggers[lasts + 1] > triggers[firsts - np.minimum(behind[firsts], _CUE_TOKENS)]
-        possible = opens[firsts] & is_word[lasts] & triggered
+        possible = opens[firsts] & is_word[lasts] & (announced[firsts] | (triggers[lasts + 1] > triggers[firsts]))
         card_like = (digits >= 12) & (digits <= 19)
         described = [
             firsts,
@@ -153,8 +153,7 @@ def _surroundings(tokens: _Token, glued: np.ndarray, behind: np.ndarray, ahead:
     attached = np.roll(glued, -1)
     right = hash_of(np.where(ahead > 0, np.roll(tokens.kind, -1), -1), attached, attached & np.roll(glued, -2))
     is_word = tokens.kind < len(_WORD_CLASSES)
-    is_cue = np.isin(tokens.kind, [_CLASSES.index("title"), _CLASSES.index("secret")])
-    names = np.where(is_cue, tokens.kind, tokens.word)
+    names = np.where(np.isin(tokens.kind, _CUE_CLASSES), tokens.kind, tokens.word)
     cue = np.zeros(len(glued), np.int64)
     for distance in range(_CUE_TOKENS, 0, -1):
         cue = np.where((behind >= distance) & np.roll(is_word, distance), np.roll(names, distance), cue)
@@ -177,7 +176,7 @@ def _describe(token: str) -> _Token:
         luhn_even=luhn_sum(digits),
         luhn_odd=luhn_sum(digits + "0"),
         is_octet=0 < len(digits) <= 3 and int(digits) <= 255,
-        is_trigger=kind in ("number", "mixed", "@", "title", "secret"),
+        is_trigger=kind in ("number", "mixed", "@"),
     )
 
 
