@@ -98,7 +98,7 @@ def _label(vectors: DataFrame, threshold: float, tile_rows: int) -> DataFrame:
     nodes = stored(vectors.join(classes.where("id = node"), "id").withColumn("length", F.size("vector")))
     members = nodes.select(F.struct("label", "length").alias("block"), "node", F.lit(1 / tile_rows).alias("load"))
     find_links = partial(_find_links, principal_axes(nodes), threshold)
-    return graph.label_items(classes, graph.compare_in_tiles(members, nodes["node", "copies", "vector"], find_links))
+    return graph.label_items(classes, members, nodes.select("node", "copies", "vector"), find_links)
 
 
 def _find_links(axes: np.ndarray, threshold: float, rows: pa.Table, first: np.ndarray, second: np.ndarray) -> tuple:

@@ -15,6 +15,7 @@ import pyarrow as pa
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
+from colcensus.functions import named
 from colcensus.llm.arrays import to_numpy
 from colcensus.llm.tables import keeps_only_result, map_groups, stored
 from colcensus.operators.frames import lookup
@@ -34,33 +35,36 @@ def collapse_copies(items: DataFrame, keys: Sequence[str]) -> DataFrame:
     return stored(matched.selectExpr("id", "nvl(node, id) AS node", "nvl(copies, 1) AS copies"))
 
 
-def compare_in_tiles(members: DataFrame, contents: DataFrame, find_links: LinkFinder) -> DataFrame:
-    """Rows of ``node``, ``root`` (a node it reaches) and ``links``, one for each tile that it has links into.
+def label_items(classes: DataFrame, members: DataFrame, contents: DataFrame, find_links: LinkFinder) -> DataFrame:
+    """``id``, ``component_id`` and ``n_links`` for each item in the ``classes`` of :func:`collapse_copies`.
 
     ``members`` has ``block``, ``node`` and ``load``, the share of a tile that the node takes up.
-    ``contents`` has ``node``, ``copies`` and what ``find_links`` needs. A link counts once for each
-    copy at its other end.
+    ``contents`` has ``node``, ``copies`` and what ``find_links`` needs. Counting every link takes all
+    pairs of a block's tiles.
     """
-    sizes = members.groupBy("block").agg(F.count("*").alias("nodes"), F.sum("load").alias("total"))
-    sizes = stored(sizes.where("nodes > 1").selectExpr("block", "total", "int(least(ceil(total), nodes)) AS tiles"))
-    full_tile_pairs = sizes.selectExpr("nvl(sum(total * (tiles + 1) / 2), 0)").first()[0]
-    placed = lookup(members, sizes.drop("total"), ["block"], "inner").join(contents, "node")
-    paired = (
-        placed.withColumn("tile", F.expr("int(pmod(xxhash64(node), tiles))"))
-        .withColumn("partner", F.expr("explode(sequence(0, tiles - 1))"))
-        .withColumns({"low": F.least("tile", "partner"), "high": F.greatest("tile", "partner")})
-        .drop("load", "tiles", "partner")
-    )
-    compare, schema = partial(_compare_tiles, find_links), "node long, root long, links long"
-    return stored(map_groups(paired, ["block", "low", "high"], compare, schema, full_tile_pairs / _TILE_PAIRS_PER_TASK))
-
-
-def label_items(classes: DataFrame, findings: DataFrame) -> DataFrame:
-    """``id``, ``n_links`` and ``component_id``, from the results of the two steps above."""
+    findings = _compare_in_tiles(members.withColumn("open", F.lit(True)), contents, find_links)
     components = connected_components(findings.select("node", "root"))
     totals = findings.groupBy("node").agg(F.sum("links").alias("links"))
     labelled = lookup(classes, stored(totals.join(components, "node", "left")), ["node"])
-    return labelled.selectExpr("id", "nvl(links, 0) + copies - 1 AS n_links", "nvl(root, node) AS component_id")
+    return labelled.selectExpr("id", "nvl(root, node) AS component_id", "nvl(links, 0) + copies - 1 AS n_links")
+
+
+def connect_items(classes: DataFrame, members: DataFrame, contents: DataFrame, find_links: LinkFinder) -> DataFrame:
+    """The same components as :func:`label_items`, without link counts, and in linear time for a crowd of near copies.
+
+    A block's nodes are first compared with just one tile of them. Those that are then in the
+    block's largest component need not be compared with each other; all other pairs still are.
+    """
+    loads = stored(members.groupBy("block").agg(F.ceil(F.sum("load")).alias("tiles")).where("tiles > 1"))
+    sized = lookup(members, loads, ["block"]).withColumn("open", F.expr("pmod(hash(node), nvl(tiles, 1)) = 0"))
+    components = connected_components(_compare_in_tiles(sized.drop("tiles"), contents, find_links)["node", "root"])
+    if not loads.isEmpty():
+        rest = sized.where("NOT open").join(components, "node", "left").withColumn("root", F.nvl("root", "node"))
+        largest = rest.groupBy("block", "root").count().groupBy("block").agg(F.max_by("root", "count").alias("largest"))
+        rest = lookup(rest, stored(largest), ["block"]).selectExpr(*members.columns, "root != largest AS open")
+        findings = _compare_in_tiles(rest, contents, find_links)
+        components = connected_components(components.union(findings["node", "root"]))
+    return lookup(classes, components, ["node"]).selectExpr("id", "nvl(root, node) AS component_id")
 
 
 @keeps_only_result
@@ -81,6 +85,33 @@ def connected_components(links: DataFrame) -> DataFrame:
         edges = lifted.selectExpr("if(low = above_high, high, above_high) AS one", "nvl(above_low, low) AS other")
 
 
+def _compare_in_tiles(members: DataFrame, contents: DataFrame, find_links: LinkFinder) -> DataFrame:
+    """Compare each ``open`` member with all of its block, giving rows of ``node``, ``root`` and ``links``.
+
+    The root is a node that it reaches, and a link counts once for each copy at its other end.
+    """
+    sizes = members.groupBy("block").agg(
+        *named(
+            nodes="count(1)",
+            total="sum(load)",
+            open_tiles="least(ceil(sum(if(open, load, 0))), count_if(open))",
+            other_tiles="least(ceil(sum(if(open, 0, load))), count_if(NOT open))",
+        )
+    )
+    sizes = stored(sizes.where("nodes > 1 AND open_tiles > 0").drop("nodes"))
+    full_tile_pairs = sizes.selectExpr("nvl(sum(total * open_tiles), 0)").first()[0]
+    placed = lookup(members, sizes.drop("total"), ["block"], "inner").join(contents, "node")
+    tile = "if(open, pmod(xxhash64(node), open_tiles), open_tiles + pmod(xxhash64(node), other_tiles))"
+    paired = (
+        placed.withColumn("tile", F.expr(tile))
+        .withColumn("partner", F.expr("explode(sequence(0, open_tiles + if(open, other_tiles, 0) - 1))"))
+        .withColumns({"low": F.least("tile", "partner"), "high": F.greatest("tile", "partner")})
+        .select("block", "low", "high", "tile", *contents.columns)
+    )
+    compare, schema = partial(_compare_tiles, find_links), "node long, root long, links long"
+    return stored(map_groups(paired, ["block", "low", "high"], compare, schema, full_tile_pairs / _TILE_PAIRS_PER_TASK))
+
+
 def _compare_tiles(find_links: LinkFinder, rows: pa.Table) -> tuple:
     rows = rows.sort_by("node")
     nodes, tiles, copies = (to_numpy(rows[name]) for name in ("node", "tile", "copies"))

@@ -14,6 +14,7 @@ separates no similar pair:
 from __future__ import annotations
 
 import hashlib
+from collections.abc import Callable
 from fractions import Fraction
 from functools import partial
 
@@ -37,7 +38,7 @@ from colcensus.llm.tables import (
     with_computed,
 )
 from colcensus.llm.words import Words, phrase_names
-from colcensus.operators.frames import lookup
+from colcensus.operators.frames import broadcast_if_small, lookup
 
 _TILE_SHINGLES = 400_000
 _GROUP_RANGE = (32, 1024)
@@ -65,21 +66,27 @@ def jaccard_components(
     that with the greatest text. Rows without an id and other columns are ignored. An empty table
     gives an empty result.
     """
-    if not 0 < threshold <= 1 or shingle_words < 1:
-        raise ValueError("the threshold must lie in (0, 1], and a shingle has at least one word")
     texts = one_row_per_id(identified_texts(docs, id_col, text_col), "doc_id", F.col("text"))
-    return _join(texts, Fraction(threshold).limit_denominator(1_000_000), shingle_words, tile_rows)
+    return _join(texts, threshold, shingle_words, tile_rows, graph.label_items).fillna(0, ["n_links"])
 
 
 def drop_near_duplicates(
-    docs: DataFrame, threshold: float = 0.8, shingle_words: int = 5, *, id_col: str = "doc_id", text_col: str = "text"
+    docs: DataFrame,
+    threshold: float = 0.8,
+    shingle_words: int = 5,
+    *,
+    id_col: str = "doc_id",
+    text_col: str = "text",
+    tile_rows: int = 512,
 ) -> DataFrame:
-    """Keep, with all its columns, the first document of each component, and every row without an id."""
-    docs = one_row_per_id(docs, id_col, text_of(text_col))
-    components = jaccard_components(docs, threshold, shingle_words, id_col=id_col, text_col=text_col)
-    key = unused_name()
-    surplus = components.where("doc_id != component_id").select(F.col("doc_id").alias(key))
-    return docs.join(surplus, id_of(id_col) == F.col(key), "left_anti")
+    """Keep, with all its columns, the first document of each such component, and every row without an id.
+
+    Links are not counted, which spares comparing the members of a large group of near copies pairwise.
+    """
+    docs, key = one_row_per_id(docs, id_col, text_of(text_col)), unused_name()
+    labels = _join(identified_texts(docs, id_col, text_col), threshold, shingle_words, tile_rows, graph.connect_items)
+    surplus = labels.where("doc_id != component_id").select(F.col("doc_id").alias(key))
+    return docs.join(broadcast_if_small(surplus), id_of(id_col) == F.col(key), "left_anti")
 
 
 def shingle_sets(texts: pa.Array, shingle_words: int) -> Ragged:
@@ -100,7 +107,10 @@ def shingle_sets(texts: pa.Array, shingle_words: int) -> Ragged:
 
 
 @keeps_only_result
-def _join(texts: DataFrame, threshold: Fraction, shingle_words: int, tile_rows: int) -> DataFrame:
+def _join(texts: DataFrame, similarity: float, shingle_words: int, tile_rows: int, label: Callable) -> DataFrame:
+    if not 0 < similarity <= 1 or shingle_words < 1:
+        raise ValueError("the threshold must lie in (0, 1], and a shingle has at least one word")
+    threshold = Fraction(similarity).limit_denominator(1_000_000)
     sets = _sets(texts, threshold, shingle_words)
     linkable = sets.where("digest IS NOT NULL")
     classes = graph.collapse_copies(linkable, ["digest"])
@@ -109,10 +119,9 @@ def _join(texts: DataFrame, threshold: Fraction, shingle_words: int, tile_rows:
     load = F.greatest(F.col("n_shingles") / _TILE_SHINGLES, F.lit(1 / tile_rows))
     members = leaders.select(F.explode("leaders").alias("block"), "node", load.alias("load"))
     contents = nodes.join(leaders.drop("n_shingles"), "node")
-    labels = graph.label_items(classes, graph.compare_in_tiles(members, contents, partial(_find_links, threshold)))
-    return sets.join(labels, "id", "left").selectExpr(
-        "id AS doc_id", "n_shingles", "nvl(component_id, id) AS component_id", "nvl(n_links, 0) AS n_links"
-    )
+    labels = label(classes, members, contents, partial(_find_links, threshold))
+    labelled = sets.select("id", "n_shingles").join(labels, "id", "left")
+    return labelled.withColumn("component_id", F.nvl("component_id", "id")).withColumnRenamed("id", "doc_id")
 
 
 @keeps_only_result
@@ -141,7 +150,7 @@ def _leaders(nodes: DataFrame, threshold: Fraction) -> DataFrame:
     """For each node that can have a link, the ``leaders`` whose blocks it joins."""
     held = nodes.select("node", "n_shingles", F.explode("shingles").alias("shingle"))
     tally = held.groupBy("shingle").agg(F.count("*").alias("holders"), F.min("node").alias("leader"))
-    shared = lookup(held, stored(tally.where("holders > 1")), ["shingle"], "inner", rows_per_key="holders")
+    shared = lookup(held, stored(tally.where("holders > 1")), ["shingle"], "inner")
     # A partner shares at least threshold * size shingles, so one of them has that rank or a later
     # one when counted from the common end.
     from_common_end = Window.partitionBy("node").orderBy(F.desc("holders"), F.desc("leader"))
