@@ -38,7 +38,7 @@ from colcensus.llm.tables import (
     with_computed,
 )
 from colcensus.llm.words import Words, phrase_names
-from colcensus.operators.frames import broadcast_if_small, lookup
+from colcensus.operators.frames import broadcast_if_small, salted_join
 
 _TILE_SHINGLES = 400_000
 _GROUP_RANGE = (32, 1024)
@@ -138,8 +138,9 @@ def _sets(texts: DataFrame, threshold: Fraction, shingle_words: int) -> DataFram
         kept = sets.keep(linkable[sets.owners])
         return sets.lengths, kept.to_lists(), [hashlib.sha256(row).digest() if len(row) else None for row in kept]
 
-    found = sieve.possibly_shared(texts, keys_of, sieve.bucket_count(texts))
-    counted = texts.join(stored(found.groupBy("doc_id").agg(F.sum(F.size("tags")).alias("shared"))), "doc_id", "left")
+    how_many = sieve.Summary("shared long", lambda tags: tags.lengths)
+    found = stored(sieve.possibly_shared(texts, keys_of, sieve.bucket_count(texts), how_many))
+    counted = texts.join(broadcast_if_small(found), "doc_id", "left")
     schema = "n_shingles long, shingles array<long>, digest binary"
     described = with_computed(counted, [F.col("text"), F.col("shared")], schema, describe)
     return described.selectExpr("doc_id AS id", "n_shingles", "shingles", "digest")
@@ -150,7 +151,7 @@ def _leaders(nodes: DataFrame, threshold: Fraction) -> DataFrame:
     """For each node that can have a link, the ``leaders`` whose blocks it joins."""
     held = nodes.select("node", "n_shingles", F.explode("shingles").alias("shingle"))
     tally = held.groupBy("shingle").agg(F.count("*").alias("holders"), F.min("node").alias("leader"))
-    shared = lookup(held, stored(tally.where("holders > 1")), ["shingle"], "inner")
+    shared = salted_join(held, stored(tally.where("holders > 1")), ["shingle"], "inner", rows_per_key="holders")
     # A partner shares at least threshold * size shingles, so one of them has that rank or a later
     # one when counted from the common end.
     from_common_end = Window.partitionBy("node").orderBy(F.desc("holders"), F.desc("leader"))

@@ -2,7 +2,8 @@
 
 A row for each key would make the shuffle several times as large as the text. Instead each slice
 of documents packs its keys into one row per hash bucket, and each bucket is searched in memory.
-The number of buckets grows with the text, so that their size does not.
+What is found is packed again, by document. The number of buckets grows with the text, so that
+their size does not.
 
 A key that many documents hold does not crowd its bucket: within a slice only its first and last
 holder are sent there. The holders in between, and all those in the task's later slices, are
@@ -26,6 +27,7 @@ from colcensus.llm.tables import map_batches, map_groups, slices
 
 BUCKET_TEXT_BYTES = "spark.colcensus.llm.bucketTextBytes"
 
+_PACKET = "bucket long, doc_ids array<long>, tags array<long>"
 _BUCKETS_PER_TASK = 32
 _REMEMBERED_KEYS = 50_000
 
@@ -38,35 +40,45 @@ class Keys(NamedTuple):
     tags: np.ndarray
 
 
+class Summary(NamedTuple):
+    """A column's name and type, and how to compute it from each document's sorted tags."""
+
+    column: str
+    of_tags: Callable[[Ragged], np.ndarray | pa.Array]
+
+
 def bucket_count(docs: DataFrame) -> int:
     """Enough buckets for keys that are drawn from the words of ``docs.text``."""
     per_bucket = int(docs.sparkSession.conf.get(BUCKET_TEXT_BYTES, str(4 << 20)))
     return (docs.select(F.sum(F.octet_length("text"))).first()[0] or 0) // per_bucket + 1
 
 
-def possibly_shared(docs: DataFrame, keys_of: Callable[[pa.RecordBatch], Keys], buckets: int) -> DataFrame:
-    """``doc_id`` and ``tags`` of all keys that another document holds too, in several rows a document.
+def possibly_shared(
+    docs: DataFrame, keys_of: Callable[[pa.RecordBatch], Keys], buckets: int, summary: Summary
+) -> DataFrame:
+    """``doc_id`` and the summary of its keys that another document holds too, for each document with any.
 
     Only four bytes of a key are compared within its bucket, so about one unshared key in five
-    thousand is returned as well.
+    thousand is included as well.
     """
-    return _sift(docs, keys_of, buckets, compared_bytes=4, with_first=True)
+    return _sift(docs, keys_of, buckets, summary, compared_bytes=4, with_first=True)
 
 
-def seen_earlier(docs: DataFrame, keys_of: Callable[[pa.RecordBatch], Keys], buckets: int) -> DataFrame:
-    """``doc_id`` and ``tags`` of the 128-bit keys that a document with a smaller id holds too."""
-    return _sift(docs, keys_of, buckets, compared_bytes=16, with_first=False)
+def seen_earlier(
+    docs: DataFrame, keys_of: Callable[[pa.RecordBatch], Keys], buckets: int, summary: Summary
+) -> DataFrame:
+    """``doc_id`` and the summary of its 128-bit keys that a document with a smaller id holds too."""
+    return _sift(docs, keys_of, buckets, summary, compared_bytes=16, with_first=False)
 
 
-def _sift(docs: DataFrame, keys_of: Callable, buckets: int, compared_bytes: int, with_first: bool) -> DataFrame:
+def _sift(
+    docs: DataFrame, keys_of: Callable, buckets: int, summary: Summary, compared_bytes: int, with_first: bool
+) -> DataFrame:
     # In id order, earlier slices hold earlier documents, and a task that is run again packs alike.
-    packets = map_batches(
-        docs.sortWithinPartitions("doc_id"),
-        partial(_pack, keys_of, buckets, compared_bytes),
-        "bucket long, keys binary, doc_ids array<long>, tags array<long>",
-    )
-    search = partial(_search, compared_bytes, with_first)
-    return map_groups(packets, ["bucket"], search, "doc_id long, tags array<long>", buckets / _BUCKETS_PER_TASK)
+    ordered, tasks = docs.sortWithinPartitions("doc_id"), buckets / _BUCKETS_PER_TASK
+    packets = map_batches(ordered, partial(_pack, keys_of, buckets, compared_bytes), f"{_PACKET}, keys binary")
+    replies = map_groups(packets, ["bucket"], partial(_search, buckets, compared_bytes, with_first), _PACKET, tasks)
+    return map_groups(replies, ["bucket"], partial(_gather, summary), f"doc_id long, {summary.column}", tasks)
 
 
 def _pack(keys_of: Callable, buckets: int, compared_bytes: int, batches: Iterator) -> Iterator[pa.RecordBatch]:
@@ -86,31 +98,47 @@ def _pack(keys_of: Callable, buckets: int, compared_bytes: int, batches: Iterato
         common = newly_common[:_REMEMBERED_KEYS]
 
         # Settled keys travel in buckets below zero, spread by their document.
-        bucket = (hashes[:, 0] % buckets).astype(np.min_scalar_type(-buckets))
-        bucket[settled] = -1 - (mix(doc_ids[settled]) % buckets).astype(np.int64)
-        order = np.argsort(bucket, kind="stable")
-        offsets = np.append(run_starts(bucket[order]), len(order))
-        compared = key_bytes.take(order, axis=0)[:, -compared_bytes:].ravel()
-        yield pa.record_batch(
-            {
-                "bucket": bucket[order[offsets[:-1]]].astype(np.int64),
-                "keys": Ragged(compared, offsets * compared_bytes).to_binary().cast(pa.binary()),
-                "doc_ids": Ragged(doc_ids[order], offsets).to_lists(),
-                "tags": Ragged(tags[order], offsets).to_lists(),
-            }
-        )
-
-
-def _search(compared_bytes: int, with_first: bool, packets: pa.Table) -> tuple:
+        bucket = (hashes[:, 0] % buckets).view(np.int64)
+        bucket[settled] = -1 - _bucket_of_document(doc_ids[settled], buckets)
+        numbers, members = _grouped(bucket, buckets)
+        compared = key_bytes.take(members.values, axis=0)[:, -compared_bytes:].ravel()
+        keys = Ragged(compared, members.offsets * compared_bytes).to_binary().cast(pa.binary())
+        yield pa.record_batch([numbers, *_listed(members, doc_ids, tags), keys], ["bucket", "doc_ids", "tags", "keys"])
+
+
+def _search(buckets: int, compared_bytes: int, with_first: bool, packets: pa.Table) -> tuple:
+    """The keys found in one bucket, packed again by their document."""
     doc_ids, tags = (Ragged.of_lists(packets[name]).values for name in ("doc_ids", "tags"))
     if packets["bucket"][0].as_py() >= 0:
         key_bytes = Ragged.of_bytes(packets["keys"].combine_chunks()).values.reshape(-1, compared_bytes)
         _, _, first, last = _holders(key_bytes, doc_ids)
         found = first < (last if with_first else doc_ids)
         doc_ids, tags = doc_ids[found], tags[found]
-    order = np.argsort(doc_ids, kind="stable")
+    numbers, members = _grouped(_bucket_of_document(doc_ids, buckets), buckets)
+    return numbers, *_listed(members, doc_ids, tags)
+
+
+def _gather(summary: Summary, replies: pa.Table) -> tuple:
+    doc_ids, tags = (Ragged.of_lists(replies[name]).values for name in ("doc_ids", "tags"))
+    order = np.lexsort((tags, doc_ids))
     heads = run_starts(doc_ids[order])
-    return doc_ids[order[heads]], Ragged(tags[order], np.append(heads, len(order))).to_lists()
+    return doc_ids[order[heads]], summary.of_tags(Ragged(tags[order], np.append(heads, len(order))))
+
+
+def _bucket_of_document(doc_ids: np.ndarray, buckets: int) -> np.ndarray:
+    return (mix(doc_ids) % buckets).view(np.int64)
+
+
+def _grouped(bucket: np.ndarray, buckets: int) -> tuple[np.ndarray, Ragged]:
+    """The buckets in use, and the positions that go to each."""
+    # In its narrowest type the array is sorted by radix.
+    order = np.argsort(bucket.astype(np.min_scalar_type(-buckets)), kind="stable")
+    heads = run_starts(bucket[order])
+    return bucket[order[heads]], Ragged(order, np.append(heads, len(order)))
+
+
+def _listed(members: Ragged, *columns: np.ndarray) -> list[pa.Array]:
+    return [Ragged(column[members.values], members.offsets).to_lists() for column in columns]
 
 
 def _holders(key_bytes: np.ndarray, doc_ids: np.ndarray) -> tuple[pa.Array, np.ndarray, np.ndarray, np.ndarray]:

@@ -57,14 +57,9 @@ def remove_repeated_passages(
 def repeated_windows(texts: DataFrame, window: int) -> DataFrame:
     """``doc_id`` and ``starts``, in words from 0, of the windows that an earlier document holds too."""
     buckets = sieve.bucket_count(texts)
-    suspects = stored(_gathered(sieve.possibly_shared(texts, partial(_cores, window), buckets), "stretches"))
-    verified = sieve.seen_earlier(texts.join(suspects, "doc_id"), partial(_fingerprints, window), buckets)
-    return _gathered(verified, "starts")
-
-
-def _gathered(found: DataFrame, name: str) -> DataFrame:
-    """One list for each document, which has at most one entry for each of its words."""
-    return found.groupBy("doc_id").agg(F.sort_array(F.flatten(F.collect_list("tags"))).alias(name))
+    stretches, starts = (sieve.Summary(f"{name} array<long>", Ragged.to_lists) for name in ("stretches", "starts"))
+    suspects = stored(sieve.possibly_shared(texts, partial(_cores, window), buckets, stretches))
+    return sieve.seen_earlier(texts.join(suspects, "doc_id"), partial(_fingerprints, window), buckets, starts)
 
 
 def _cores(window: int, batch: pa.RecordBatch) -> sieve.Keys:
