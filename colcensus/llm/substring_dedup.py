@@ -9,9 +9,9 @@ import pyarrow as pa
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from colcensus.functions.names import quoted
+from colcensus.functions import column_named
 from colcensus.llm import sieve
-from colcensus.llm.arrays import Ragged, ranges, run_starts
+from colcensus.llm.arrays import Ragged, offsets_of, ranges, run_starts
 from colcensus.llm.recompression import window_cores
 from colcensus.llm.tables import (
     id_of,
@@ -24,6 +24,9 @@ from colcensus.llm.tables import (
     with_computed,
 )
 from colcensus.llm.words import Words, phrase_names
+from colcensus.operators.frames import broadcast_if_small
+
+_PLACE = 1 << 32
 
 
 def remove_repeated_passages(
@@ -45,47 +48,61 @@ def remove_repeated_passages(
         raise ValueError("a window has at least one word")
     text = text_of(text_col)
     docs = one_row_per_id(docs, id_col, text)
-    key, starts, kept = unused_name(), unused_name(), unused_name()
-    repeats = repeated_windows(identified_texts(docs, id_col, text_col), window).toDF(key, starts)
-    marked = docs.join(repeats, id_of(id_col) == F.col(key), "left")
+    key, stretches, kept = unused_name(), unused_name(), unused_name()
+    repeats = repeated_windows(identified_texts(docs, id_col, text_col), window).toDF(key, stretches)
+    marked = docs.join(broadcast_if_small(repeats), id_of(id_col) == F.col(key), "left")
     schema = f"{kept} string, n_words long, n_removed long"
-    cut = with_computed(marked, [text, F.col(starts)], schema, partial(_cut, window))
-    return cut.withColumn(text_col, F.when(F.col(quoted(text_col)).isNotNull(), F.col(kept))).drop(key, starts, kept)
+    cut = with_computed(marked, [text, F.col(stretches)], schema, partial(_cut, window))
+    kept_text = F.when(column_named(text_col).isNotNull(), F.col(kept))
+    return cut.withColumn(text_col, kept_text).drop(key, stretches, kept)
 
 
 @keeps_only_result
 def repeated_windows(texts: DataFrame, window: int) -> DataFrame:
-    """``doc_id`` and ``starts``, in words from 0, of the windows that an earlier document holds too."""
-    buckets = sieve.bucket_count(texts)
-    stretches, starts = (sieve.Summary(f"{name} array<long>", Ragged.to_lists) for name in ("stretches", "starts"))
+    """``doc_id`` and the ``stretches`` of consecutive windows that an earlier document holds too.
+
+    A stretch is one number: the place of its first word times 2^32, plus its number of windows.
+    """
+    buckets, stretches = sieve.bucket_count(texts), sieve.Summary("stretches array<long>", _joined_up)
     suspects = stored(sieve.possibly_shared(texts, partial(_cores, window), buckets, stretches))
-    return sieve.seen_earlier(texts.join(suspects, "doc_id"), partial(_fingerprints, window), buckets, starts)
+    suspect_texts = texts.join(broadcast_if_small(suspects), "doc_id")
+    return sieve.seen_earlier(suspect_texts, partial(_fingerprints, window), buckets, stretches)
+
+
+def _joined_up(stretches: Ragged) -> pa.Array:
+    """Make one of each document's sorted stretches that follow each other without a gap."""
+    (firsts, lengths), owners = np.divmod(stretches.values, _PLACE), stretches.owners
+    heads = run_starts(owners, firsts - offsets_of(lengths)[:-1])
+    joined = firsts[heads] * _PLACE + np.add.reduceat(lengths, heads)
+    return Ragged(joined, np.searchsorted(heads, stretches.offsets)).to_lists()
 
 
 def _cores(window: int, batch: pa.RecordBatch) -> sieve.Keys:
-    """One key for each stretch of windows with the same core, tagged with its start and length."""
+    """One key for each stretch of windows with the same core."""
     words = Words(batch["text"])
     windows = np.maximum(words.counts - window + 1, 0)
     texts, places = np.repeat(np.arange(len(windows)), windows), ranges(0, windows)
     cores = window_cores(words.names(), words.offsets[texts] + places, window)
     heads = run_starts(texts, cores)
-    return sieve.Keys(texts[heads], cores[heads, None], places[heads] << 32 | np.diff(heads, append=len(cores)))
+    return sieve.Keys(texts[heads], cores[heads, None], places[heads] * _PLACE + np.diff(heads, append=len(cores)))
 
 
 def _fingerprints(window: int, batch: pa.RecordBatch) -> sieve.Keys:
-    """One key for each window of the suspect stretches, tagged with its start."""
+    """One key for each window of the suspect stretches."""
     words, stretches = Words(batch["text"]), Ragged.of_lists(batch["stretches"])
-    firsts, lengths = np.divmod(stretches.values, 1 << 32)
+    firsts, lengths = np.divmod(stretches.values, _PLACE)
     texts, places = np.repeat(stretches.owners, lengths), ranges(firsts, lengths)
     names, starts = words.names(), words.offsets[texts] + places
-    return sieve.Keys(texts, np.column_stack([phrase_names(names, starts, window, seed) for seed in (1, 2)]), places)
+    fingerprints = np.column_stack([phrase_names(names, starts, window, seed) for seed in (1, 2)])
+    return sieve.Keys(texts, fingerprints, places * _PLACE + 1)
 
 
-def _cut(window: int, texts: pa.Array, starts: pa.Array) -> tuple:
-    words, repeats = Words(texts), Ragged.of_lists(starts)
-    firsts = words.offsets[repeats.owners] + repeats.values
+def _cut(window: int, texts: pa.Array, stretches: pa.Array) -> tuple:
+    words, repeats = Words(texts), Ragged.of_lists(stretches)
+    places, windows = np.divmod(repeats.values, _PLACE)
+    firsts = words.offsets[repeats.owners] + places
     covered_until = np.zeros(len(words.starts), np.int64)
-    covered_until[firsts] = firsts + window
+    covered_until[firsts] = firsts + windows + window - 1
     removed = np.flatnonzero(np.maximum.accumulate(covered_until) > np.arange(len(covered_until)))
 
     owners = np.searchsorted(words.offsets, removed, side="right") - 1
