@@ -21,7 +21,11 @@ class HadoopPath:
         return self.exists() and self._fs.getFileStatus(self._path).isDirectory()
 
     def size(self) -> int:
-        return self._fs.getFileStatus(self._path).getLen()
+        """The bytes of this file, or of all files below this folder."""
+        return self._fs.getContentSummary(self._path).getLength()
+
+    def qualified(self) -> str:
+        return self._fs.makeQualified(self._path).toString()
 
     def children(self) -> list[str]:
         """Sorted names of the entries in this folder; none if it does not exist."""
@@ -37,9 +41,27 @@ class HadoopPath:
             raise OSError(f"could not move {self._path} to {target}")
 
     def read_text(self) -> str:
+        return self.read_bytes(0, self.size()).decode()
+
+    def read_bytes(self, start: int, length: int) -> bytes:
+        """Up to ``length`` bytes from position ``start``."""
         stream = self._fs.open(self._path)
         try:
-            return bytes(stream.readAllBytes()).decode()
+            stream.seek(start)
+            return bytes(stream.readNBytes(length))
+        finally:
+            stream.close()
+
+    def first_line(self) -> bytes:
+        """What comes before the first line feed, after undoing any compression that the file's name shows."""
+        codecs = getattr(self._jvm, "org.apache.hadoop.io.compress.CompressionCodecFactory")(self._fs.getConf())
+        codec, stream = codecs.getCodec(self._path), self._fs.open(self._path)
+        try:
+            stream = codec.createInputStream(stream) if codec else stream
+            opening = b""
+            while b"\n" not in opening and (more := stream.readNBytes(4096)):
+                opening += more
+            return opening.partition(b"\n")[0]
         finally:
             stream.close()
 

@@ -3,11 +3,15 @@
 from __future__ import annotations
 
 from collections.abc import Callable, Iterator, Mapping, Sequence
-from concurrent.futures import ThreadPoolExecutor
+from concurrent.futures import Future, ThreadPoolExecutor
 from contextlib import contextmanager
+from contextvars import copy_context
+from typing import TypeVar
 
 from pyspark import inheritable_thread_target
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import SparkSession
+
+Result = TypeVar("Result")
 
 _DEFAULTS = {
     "spark.ui.enabled": "false",
@@ -45,11 +49,18 @@ def session_settings(spark: SparkSession, settings: Mapping[str, str]) -> Iterat
                 spark.conf.set(name, value)
 
 
-def open_together(open_table: Callable[[str], DataFrame], names: Sequence[str]) -> dict[str, DataFrame]:
-    """Open several tables at once, since each waits for a file listing or a database round trip."""
+@contextmanager
+def alongside(spark: SparkSession, work: Callable[[], Result]) -> Iterator[Future[Result]]:
+    """Let ``work`` run its Spark jobs while the block runs its own, in the same job group and scratch scope."""
+    with ThreadPoolExecutor(max_workers=1) as pool:
+        yield pool.submit(copy_context().run, inheritable_thread_target(spark)(work))
+
+
+def open_together(open_one: Callable[[str], Result], names: Sequence[str]) -> dict[str, Result]:
+    """Open several tables or files at once, since each waits for a file system or a database."""
     if len(names) < 2:
-        return {name: open_table(name) for name in names}
+        return {name: open_one(name) for name in names}
     spark = SparkSession.active()
-    with ThreadPoolExecutor(max_workers=8) as pool:
-        opening = {name: pool.submit(inheritable_thread_target(spark)(open_table), name) for name in names}
-        return {name: table.result() for name, table in opening.items()}
+    with ThreadPoolExecutor(max_workers=16) as pool:
+        opening = {name: pool.submit(inheritable_thread_target(spark)(open_one), name) for name in names}
+        return {name: opened.result() for name, opened in opening.items()}

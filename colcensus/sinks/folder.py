@@ -5,71 +5,151 @@ from __future__ import annotations
 import json
 import re
 import uuid
-from collections.abc import Sequence
+from collections import deque
+from collections.abc import Callable, Sequence
+from typing import NamedTuple
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import types as T
 
 from colcensus.filesystem import HadoopPath, OwnFolder
+from colcensus.functions.names import quoted
+from colcensus.operators.frames import join_on
 from colcensus.sinks.store import Store
 
 _VERSION_NAME = re.compile(r"version-(\d{10})-[0-9a-f]{8}")
 _MARKER = "_COMPLETE"
+_LAYERS_PER_MERGE = 4
+# Differences this small come from the files' overhead rather than their rows.
+_SLACK_BYTES = 16 << 10
+
+
+class _Layer(NamedTuple):
+    """A subfolder of rows. With ``keys`` they take the place of equally keyed rows in earlier layers."""
+
+    name: str
+    size: int
+    schema: dict
+    keys: list[str]
 
 
 class FolderStore(Store):
-    """Each write goes to a new numbered subfolder; readers take the newest that is marked complete.
+    """Each write goes to a new numbered subfolder; readers follow the newest that is marked complete.
 
     Nothing is overwritten, so a run that stops early leaves the stored table intact, also on
-    object stores, and a write can read what it replaces. Old versions stay until an operator
-    clears them, except that a store given ``keep`` drops all but that many of those that it
-    wrote itself, which bounds the disk use of long-running jobs.
+    object stores, and a write can read what it replaces. Appends and upserts write only their own
+    rows, as a layer on top of the stored ones. Layers of about one size are merged once there are
+    several, so a table has few and a row is rewritten rarely. An upsert into a table of at most
+    ``rewrite_bytes`` simply rewrites it.
+
+    Subfolders that are no longer needed stay until an operator clears those that :meth:`superseded`
+    lists, except that a store given ``keep`` drops those that it wrote itself once the last ``keep``
+    versions do without them. That bounds the disk use of long-running jobs.
     """
 
-    def __init__(self, spark: SparkSession, path: str, keep: int | None = None) -> None:
+    def __init__(self, spark: SparkSession, path: str, keep: int | None = None, rewrite_bytes: int = 32 << 10) -> None:
         if keep is not None and keep < 1:
             raise ValueError("at least one version must be kept")
         self.spark = spark
         self.path = str(path).rstrip("/")
-        self._keep = keep
-        self._written: list[OwnFolder] = []
+        self._keep, self._rewrite_bytes = keep, rewrite_bytes
+        self._written: dict[str, OwnFolder] = {}
+        self._recent: deque[list[_Layer]] = deque(maxlen=keep or 1)
+
+    @property
+    def identity(self) -> str:
+        return HadoopPath(self.spark, self.path).qualified()
 
     def exists(self) -> bool:
-        return self.current_path() is not None
+        return bool(self._current()[0])
 
-    def current_path(self) -> str | None:
-        """The plain Parquet folder that holds the current content."""
-        for name in reversed(self._versions()):
-            if HadoopPath(self.spark, f"{self.path}/{name}/{_MARKER}").exists():
-                return f"{self.path}/{name}"
-        return None
+    def paths(self) -> list[str]:
+        """The plain Parquet folders of the layers, oldest first. ``replace(read())`` makes them one."""
+        return [f"{self.path}/{layer.name}" for layer in self._current()[0]]
 
-    def read(self) -> DataFrame:
-        path = self.current_path()
-        if path is None:
-            raise FileNotFoundError(f"nothing is stored at {self.path}")
-        return self.spark.read.schema(T.StructType.fromJson(self._marker(path)["schema"])).parquet(path)
+    def superseded(self) -> list[str]:
+        """The subfolders, older than the current version, that it does not need."""
+        needed = self.paths()
+        found = (f"{self.path}/{name}" for name in self._versions())
+        return [path for path in found if needed and path < needed[-1] and path not in needed]
 
-    def batches(self) -> list[str]:
-        """The names of the input batches that the current content includes."""
-        path = self.current_path()
-        return self._marker(path)["batches"] if path else []
+    def notes(self) -> dict:
+        """What the last writer stored along with its rows. Both became visible in one step."""
+        return self._current()[1]
 
-    def replace(self, rows: DataFrame, batches: Sequence[str] = ()) -> None:
-        """Store ``rows``. They and the list of ``batches`` become visible in one step."""
+    def read(self) -> DataFrame:
+        layers, _ = self._current()
+        if not layers:
+            raise FileNotFoundError(f"nothing is stored at {self.path}")
+        return self._rows_of(layers)
+
+    def replace(self, rows: DataFrame) -> None:
+        self._publish([self._write(rows)], {})
+
+    def append(
+        self, rows: DataFrame, notes: dict | None = None, combine: Callable[[DataFrame], DataFrame] | None = None
+    ) -> None:
+        """Add ``rows``. When layers are merged, ``combine`` may make fewer rows of theirs."""
+        self._add_layer(rows, [], notes or {}, combine)
+
+    def upsert(self, rows: DataFrame, keys: Sequence[str]) -> None:
+        if sum(layer.size for layer in self._current()[0]) <= self._rewrite_bytes:
+            super().upsert(rows, keys)
+        else:
+            self._add_layer(rows, list(keys), {}, None)
+
+    def _add_layer(self, rows: DataFrame, keys: list[str], notes: dict, combine: Callable | None) -> None:
+        layers, _ = self._current()
+        if layers and sorted(rows.columns) != sorted(T.StructType.fromJson(layers[0].schema).names):
+            raise ValueError(f"the rows do not have the columns that are stored at {self.path}")
+        layers.append(self._write(rows, keys))
+
+        start = len(layers) - 1
+        while start and layers[start - 1].size <= 2 * sum(layer.size for layer in layers[start:]) + _SLACK_BYTES:
+            start -= 1
+        # Layers written in different ways can only be merged together with all that is below them.
+        mixed = any(layer.keys != keys for layer in layers[1:])
+        if mixed or len(layers) - start >= _LAYERS_PER_MERGE:
+            start = 0 if mixed else start
+            merged = self._rows_of(layers[start:])
+            layers[start:] = [self._write(combine(merged) if combine else merged, keys)]
+        self._publish(layers, notes)
+
+    def _rows_of(self, layers: Sequence[_Layer]) -> DataFrame:
+        *earlier, last = layers
+        rows = self.spark.read.schema(T.StructType.fromJson(last.schema)).parquet(f"{self.path}/{last.name}")
+        if not earlier:
+            return rows
+        kept = self._rows_of(earlier)
+        if last.keys:
+            kept = join_on(kept, rows.select(*map(quoted, last.keys)), last.keys, "left_anti")
+        return kept.unionByName(rows)
+
+    def _write(self, rows: DataFrame, keys: Sequence[str] = ()) -> _Layer:
         number = max((int(_VERSION_NAME.fullmatch(name)[1]) for name in self._versions()), default=0) + 1
-        version = OwnFolder(self.spark, f"{self.path}/version-{number:010d}-{uuid.uuid4().hex[:8]}")
-        rows.write.parquet(version.location)
-        marker = json.dumps({"schema": rows.schema.jsonValue(), "batches": list(batches)})
-        HadoopPath(self.spark, f"{version.location}/{_MARKER}").create_text(marker)
-
+        name = f"version-{number:010d}-{uuid.uuid4().hex[:8]}"
+        folder = OwnFolder(self.spark, f"{self.path}/{name}")
         if self._keep is not None:
-            self._written.append(version)
-            if len(self._written) > self._keep:
-                self._written.pop(0).remove()
+            self._written[name] = folder
+        rows.write.parquet(folder.location)
+        return _Layer(name, folder.size(), rows.schema.jsonValue(), list(keys))
+
+    def _publish(self, layers: list[_Layer], notes: dict) -> None:
+        marker = HadoopPath(self.spark, f"{self.path}/{layers[-1].name}/{_MARKER}")
+        marker.create_text(json.dumps({"layers": layers, "notes": notes}))
+        self._recent.append(layers)
+        for name in self._written.keys() - {layer.name for version in self._recent for layer in version}:
+            self._written.pop(name).remove()
+
+    def _current(self) -> tuple[list[_Layer], dict]:
+        for name in reversed(self._versions()):
+            marker = HadoopPath(self.spark, f"{self.path}/{name}/{_MARKER}")
+            if marker.exists():
+                content = json.loads(marker.read_text())
+                # A marker from before there were layers describes just its own subfolder.
+                layers = content.get("layers") or [(name, 0, content["schema"], [])]
+                return [_Layer(*layer) for layer in layers], content.get("notes", {})
+        return [], {}
 
     def _versions(self) -> list[str]:
         return [name for name in HadoopPath(self.spark, self.path).children() if _VERSION_NAME.fullmatch(name)]
-
-    def _marker(self, version_path: str) -> dict:
-        return json.loads(HadoopPath(self.spark, f"{version_path}/{_MARKER}").read_text())

@@ -22,6 +22,11 @@ def check_write_mode(mode: str) -> None:
 class Store(ABC):
     """A result table with one writer at a time. Every way of writing creates it if it is absent."""
 
+    @property
+    @abstractmethod
+    def identity(self) -> str:
+        """Text that tells this table from every other and is safe to store."""
+
     @abstractmethod
     def exists(self) -> bool: ...
 

@@ -8,11 +8,29 @@ from collections.abc import Iterable, Sequence
 import pyarrow as pa
 from pyspark.sql import DataFrame, SparkSession
 
-from colcensus import ColumnSet
+from colcensus import ColumnSet, FolderStore
 from colcensus.operators.frames import local_table
 from colcensus.session import session_settings as settings
 
-__all__ = ["assert_matches_sql", "assert_same_rows", "by_field", "column_of", "plan_of", "rows_of", "settings", "table"]
+__all__ = [
+    "StoreThatStops",
+    "assert_matches_sql",
+    "assert_same_rows",
+    "by_field",
+    "column_of",
+    "plan_of",
+    "rows_of",
+    "settings",
+    "table",
+]
+
+
+class StoreThatStops(FolderStore):
+    """Fails right after a write has become visible, before its caller can record that it is done."""
+
+    def _publish(self, layers, notes):
+        super()._publish(layers, notes)
+        raise RuntimeError("stopped")
 
 
 def table(spark: SparkSession, schema: str, rows: Iterable[Sequence]) -> DataFrame:

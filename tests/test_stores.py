@@ -5,7 +5,7 @@ from urllib.parse import urlparse
 
 import pytest
 
-from colcensus import CatalogStore, Database, DatabaseStore, FolderStore
+from colcensus import CatalogStore, Database, DatabaseSource, DatabaseStore, FolderStore
 from colcensus.filesystem import OwnFolder
 from colcensus.workspace import materialize, scratch_scope, shared_folder
 from tests.support import assert_same_rows, rows_of, table
@@ -13,11 +13,13 @@ from tests.support import assert_same_rows, rows_of, table
 SCHEMA = "key string, value string"
 
 
-@pytest.fixture(params=["folder", "catalog", "database"])
+@pytest.fixture(params=["folder", "layers", "catalog", "database"])
 def target(request, spark, store):
     name = f"t{uuid.uuid4().hex}"
     if request.param == "database":
         return DatabaseStore(spark, Database(f"jdbc:derby:memory:{name};create=true"), "results", "profile")
+    if request.param == "layers":
+        return FolderStore(spark, store().path, keep=1, rewrite_bytes=0)
     return store() if request.param == "folder" else CatalogStore(spark, name)
 
 
@@ -49,6 +51,34 @@ def test_a_write_that_stops_early_leaves_the_table_intact(spark, target):
     assert rows_of(target.read()) == [("a", "2")]
 
 
+def test_a_failure_while_inserting_leaves_a_database_table_as_it_was(spark):
+    database = Database(f"jdbc:derby:memory:{uuid.uuid4().hex};create=true")
+    target = DatabaseStore(spark, database, "results", "profile")
+    stored = [("a", 1), ("a ", 2), ("b", 3)]
+    target.replace(table(spark, "key string, value int", stored))
+    database.transact(spark, ['ALTER TABLE "results"."profile" ADD CONSTRAINT positive CHECK ("value" > 0)'])
+    for mode in ("incremental", "table", "append"):
+        with pytest.raises(Exception, match="POSITIVE"):
+            target.write(table(spark, "key string, value int", [("a", 5), ("c", -1)]), mode, ["key"])
+        assert_same_rows(rows_of(target.read()), stored)
+    target.upsert(table(spark, "key string, value int", [("a", 5)]), ["key"])
+    assert_same_rows(rows_of(target.read()), [("a", 5), *stored[1:]])
+    target.replace(table(spark, "other string", [("x",)]))
+    assert rows_of(target.read()) == [("x",)]
+    assert DatabaseSource(spark, database).table_names("results") == ["profile"]
+
+
+def test_small_upserts_and_restarts_never_rewrite_a_large_folder(spark, store):
+    store().replace(spark.range(50_000).selectExpr("id", "0 AS batch"))
+    (base,) = store().paths()
+    for batch in range(1, 11):
+        store().upsert(spark.range(batch, batch + 2, numPartitions=1).selectExpr("id", f"{batch} AS batch"), ["id"])
+        assert store().paths()[0] == base and len(store().paths()) <= 4
+    assert store().read().count() == 50_000
+    assert_same_rows(rows_of(store().read().where("batch > 0")), [(key, min(key, 10)) for key in range(1, 12)])
+    assert spark.read.parquet(*store().superseded()).count() < 50
+
+
 def test_a_folder_store_drops_only_versions_that_it_wrote_itself(spark, tmp_path):
     FolderStore(spark, str(tmp_path)).replace(spark.range(1))
     (tmp_path / "notes.txt").touch()
