@@ -1,17 +1,23 @@
 """Folders of delimited text files.
 
 The dialect is RFC 4180 with a header line. An empty field is null and ``""`` is the empty string.
-Padding, backslashes and line breaks inside quotes are part of the value.
+Padding, backslashes and line breaks inside quotes are part of the value. A file's records end
+as its header does, with either LF or CRLF.
 """
 
 from __future__ import annotations
 
+import re
 import uuid
 from typing import NamedTuple
 
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
+from colcensus.filesystem import HadoopPath
+from colcensus.operators.frames import union_all
+from colcensus.session import open_together
 from colcensus.workspace import materialize
 
 CSV_DIALECT = {
@@ -24,6 +30,7 @@ CSV_DIALECT = {
 }
 _RAW_RECORD = "_raw_record"
 _SOURCE_PATH = "_source_path"
+_SCHEME = "^[^/]*/+"
 
 
 class ParsedFolder(NamedTuple):
@@ -31,16 +38,21 @@ class ParsedFolder(NamedTuple):
     malformed: DataFrame
 
 
-def read_delimited(spark: SparkSession, path: str, schema: T.StructType, **dialect: str) -> ParsedFolder:
+def read_delimited(
+    spark: SparkSession, path: str, schema: T.StructType, *, splittable: bool = False, **dialect: str
+) -> ParsedFolder:
     """Parse a folder under a declared schema into its rows and its ``(file_path, raw_record)`` rejects.
 
     ``dialect`` overrides Spark CSV options, such as ``sep`` or ``lineSep``. The folder is parsed
     once, in full, into a scratch table: Spark checks only the columns that a query reads, so
     otherwise a record could be malformed for one reader and sound for the next.
+
+    Where a record may go on over several lines, a file can only be read from its start, by one task.
+    If no value holds a line break, say ``splittable``, and large files are shared among many.
     """
     options = {
         **CSV_DIALECT,
-        "multiLine": "true",
+        "multiLine": not splittable,
         "mode": "PERMISSIVE",
         "columnNameOfCorruptRecord": _RAW_RECORD,
         # With the default marker, the empty string, Spark would read a quoted "" as null too.
@@ -48,10 +60,30 @@ def read_delimited(spark: SparkSession, path: str, schema: T.StructType, **diale
         **dialect,
     }
     with_rejects = T.StructType([*schema, T.StructField(_RAW_RECORD, T.StringType())])
-    records = spark.read.schema(with_rejects).options(**options).csv(path)
-    parsed = materialize(records.withColumn(_SOURCE_PATH, records.metadataColumn("_metadata")["file_path"]))
+
+    def parse(line_end: str | None, files: list[str]) -> DataFrame:
+        settings = {name: value for name, value in (options | {"lineSep": line_end}).items() if value is not None}
+        records = spark.read.schema(with_rejects).options(**settings).csv(path)
+        records = records.withColumn(_SOURCE_PATH, records.metadataColumn("_metadata")["file_path"])
+        # A condition on the path is met by leaving files out, before any is read.
+        return records.where(F.regexp_replace(_SOURCE_PATH, _SCHEME, "").isin(files)) if files else records
+
+    if splittable or "lineSep" in dialect:
+        parsed = materialize(parse(dialect.get("lineSep"), []))
+    else:
+        by_line_end = _files_by_line_end(spark, spark.read.schema(schema).csv(path).inputFiles())
+        parsed = materialize(union_all(parse(*group) for group in by_line_end.items()))
     rejects = parsed.where(f"{_RAW_RECORD} IS NOT NULL")
     return ParsedFolder(
         rows=parsed.where(f"{_RAW_RECORD} IS NULL").drop(_RAW_RECORD, _SOURCE_PATH),
         malformed=rejects.selectExpr(f"{_SOURCE_PATH} AS file_path", f"{_RAW_RECORD} AS raw_record"),
     )
+
+
+def _files_by_line_end(spark: SparkSession, files: list[str]) -> dict[str, list[str]]:
+    """The files, without their scheme, by how their first line ends. If all agree, none is listed."""
+    groups: dict[str, list[str]] = {}
+    openings = open_together(lambda file: HadoopPath(spark, file, url_encoded=True).first_line(), files)
+    for file, line in openings.items():
+        groups.setdefault("\r\n" if line.endswith(b"\r") else "\n", []).append(re.sub(_SCHEME, "", file))
+    return groups if len(groups) > 1 else {next(iter(groups), "\n"): []}

@@ -2,16 +2,22 @@
 
 from __future__ import annotations
 
-from collections.abc import Iterator, Mapping, Sequence
+from collections.abc import Mapping, Sequence
 from dataclasses import dataclass
+from urllib.parse import unquote
 
 import pyarrow as pa
-from pyarrow import fs, parquet
+from pyarrow import parquet
+from pyspark.errors import AnalysisException
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from colcensus.filesystem import HadoopPath
-from colcensus.functions import named
+from colcensus.operators.frames import local_table
+from colcensus.session import open_together
+
+# A Parquet file ends with its footer, the footer's length and a magic number.
+_TRAILER_BYTES = 8
 
 
 @dataclass(frozen=True)
@@ -22,12 +28,14 @@ class ParquetSource:
         schemas: For a flat ``root`` that holds the tables of all schemas side by side, the tables
             that belong to each schema. Those that are not in the folder are not listed.
         evolving: Take a table's columns from all of its files rather than from one.
+        partition_columns: The columns, such as ``year int``, of a table that has no file yet.
     """
 
     spark: SparkSession
     root: str
     schemas: Mapping[str, Sequence[str]] | None = None
     evolving: bool = False
+    partition_columns: str | None = None
 
     def table_names(self, table_schema: str) -> list[str]:
         if self.schemas is not None:
@@ -37,10 +45,25 @@ class ParquetSource:
         return [name for name in sorted(names) if self._path(table_schema, name)]
 
     def read(self, table_schema: str, table_name: str) -> DataFrame:
+        try:
+            return self.spark.read.parquet(self._existing_path(table_schema, table_name), mergeSchema=self.evolving)
+        except AnalysisException as error:
+            if self.partition_columns is None or error.getCondition() != "UNABLE_TO_INFER_SCHEMA":
+                raise
+            return local_table(self.spark, [], self.partition_columns)
+
+    def fingerprint(self, table_schema: str, table_name: str) -> str:
+        """Text that changes whenever a file of the table is added, removed or rewritten. None is opened."""
+        listing = self.spark.read.format("binaryFile").option("recursiveFileLookup", "true")
+        files = listing.load(self._existing_path(table_schema, table_name))
+        totals = files.select(F.count("*"), F.sum("length"), F.bit_xor(F.xxhash64("path", "length", "modificationTime")))
+        return ":".join(map(str, totals.first()))
+
+    def _existing_path(self, table_schema: str, table_name: str) -> str:
         path = self._path(table_schema, table_name)
         if path is None:
             raise LookupError(f"schema {table_schema!r} has no table {table_name!r}")
-        return self.spark.read.parquet(path, mergeSchema=self.evolving)
+        return path
 
     def _path(self, table_schema: str, table_name: str) -> str | None:
         stem = f"{self.root}/{table_schema}/{table_name}" if self.schemas is None else f"{self.root}/{table_name}"
@@ -53,26 +76,22 @@ def absent_counts(table: DataFrame) -> DataFrame:
     """For each column of a Parquet table, the number of rows whose file does not have it.
 
     Spark reads such cells as null, so a fill rate alone cannot tell a column that was added or
-    retired from one that is often left empty. Tasks read the files' footers, and no cell.
+    retired from one that is often left empty. Only the files' footers are read, several at a time,
+    through the session's own file system.
     """
-    fields = table.columns
-
-    def count_absent(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        absent = dict.fromkeys(fields, 0)
-        for batch in batches:
-            for url in batch["url"].to_pylist():
-                system, path = fs.FileSystem.from_uri(url.replace("s3a://", "s3://", 1))
-                footer = parquet.read_metadata(path, filesystem=system)
-                partitions = {part.partition("=")[0] for part in path.split("/")[:-1] if "=" in part}
-                for field in absent.keys() - partitions - set(footer.schema.to_arrow_schema().names):
-                    absent[field] += footer.num_rows
-        yield pa.record_batch({"field": list(absent), "absent": list(absent.values())})
-
-    files = table.select(table.metadataColumn("_metadata")["file_path"].alias("url")).distinct()
-    tasks = table.sparkSession.sparkContext.defaultParallelism
-    return (
-        files.repartition(tasks, F.col("url"))
-        .mapInArrow(count_absent, "field string, absent bigint")
-        .groupBy("field")
-        .agg(*named(absent_count="sum(absent)"))
-    )
+    spark, fields = table.sparkSession, table.columns
+
+    def gaps_of(url: str) -> tuple[int, set[str]]:
+        footer = _footer(HadoopPath(spark, url, url_encoded=True))
+        partitions = {part.partition("=")[0] for part in unquote(url).split("/")[:-1] if "=" in part}
+        return footer.num_rows, set(fields) - partitions - set(footer.schema.to_arrow_schema().names)
+
+    gaps = open_together(gaps_of, table.inputFiles()).values()
+    counts = [(field, sum(rows for rows, absent in gaps if field in absent)) for field in fields]
+    return local_table(spark, counts, "field string, absent_count bigint")
+
+
+def _footer(file: HadoopPath) -> parquet.FileMetaData:
+    size = file.size()
+    length = int.from_bytes(file.read_bytes(size - _TRAILER_BYTES, 4), "little") + _TRAILER_BYTES
+    return parquet.read_metadata(pa.BufferReader(file.read_bytes(size - length, length)))

@@ -1,12 +1,15 @@
+import gzip
 import uuid
+from datetime import date, datetime, timedelta
 from decimal import Decimal
 
 import pytest
+from pyspark.sql import functions as F
 
 from colcensus import CatalogSource, Database, DatabaseSource, FrameSource, ParquetSource, Selection
 from colcensus.plans.profile_run import run_catalog_profile, run_delimited_profile, run_evolving_profile
 from colcensus.sources.delimited import CSV_DIALECT, read_delimited
-from tests.support import assert_same_rows, by_field, rows_of, table
+from tests.support import assert_same_rows, by_field, rows_of, settings, table
 
 
 @pytest.fixture
@@ -82,6 +85,35 @@ def test_a_database_table_is_split_so_that_each_row_is_read_once(spark):
     assert source.read("shop", "vacant").isEmpty()
 
 
+@pytest.mark.parametrize(
+    "sql_type, value_of",
+    [
+        ("bigint", lambda number: 3**number % 10**15 if number > 60 else number),
+        ("decimal(9,2)", lambda number: Decimal(number) / 4),
+        ("date", lambda number: date(2024, 1, 1) + timedelta(number)),
+        ("timestamp_ntz", lambda number: datetime(2024, 1, 1) + timedelta(seconds=number / 2)),
+        ("string", lambda number: f"{number:02} o'clock \\"),
+    ],
+)
+def test_a_table_is_split_evenly_on_whichever_column_is_spread(spark, sql_type, value_of):
+    database = Database(f"jdbc:derby:memory:{uuid.uuid4().hex};create=true")
+    rows = table(spark, f"flag int, v {sql_type}", [(1, None), *((1, value_of(number * 7 % 80)) for number in range(80))])
+    database.writer(rows, "shop", "items").save()
+    found = DatabaseSource(spark, database, connections=4).read("shop", "items")
+    assert_same_rows(rows_of(found), rows_of(rows))
+    assert sorted(row[1] for row in rows_of(found.groupBy(F.spark_partition_id()).count())) == [20, 20, 20, 21]
+
+
+def test_dates_can_be_read_as_the_database_prints_them(spark):
+    database = Database(f"jdbc:derby:memory:{uuid.uuid4().hex};create=true")
+    database.writer(table(spark, "id int, day date", [(1, date(2024, 1, 31)), (2, None)]), "shop", "days").save()
+    database.transact(spark, ['ALTER TABLE "shop"."days" ALTER "id" NOT NULL', 'ALTER TABLE "shop"."days" ADD PRIMARY KEY ("id")'])
+    assert database.primary_key(spark, "shop", "days") == ["id"]
+    found = DatabaseSource(spark, database, dates_as_text=True).read("shop", "days")
+    assert_same_rows(rows_of(found), [(1, "2024-01-31"), (2, None)])
+    assert Database("jdbc:mysql://db.example/").dialect.has_invalid_dates
+
+
 def test_connection_settings_come_from_the_environment_and_are_not_printed():
     # The host and the credentials are made up for the test.
     database = Database.from_environment({"MYSQL_HOST": "db.example", "MYSQL_USER": "reader", "MYSQL_PWD": "made-up"})
@@ -104,6 +136,32 @@ def test_delimited_text_survives_a_round_trip(spark, tmp_path):
     assert parsed.malformed.isEmpty()
 
 
+def test_records_may_end_with_either_line_end_while_quoted_ones_survive(spark, tmp_path):
+    records = [b"id,name,size", b'1,"a\r\nb",2', b'2,"c\nd",', b"3,,4", b""]
+    (tmp_path / "the unix file.csv").write_bytes(b"\n".join(records))
+    (tmp_path / "windows.csv").write_bytes(b"\r\n".join(records))
+    (tmp_path / "packed.csv.gz").write_bytes(gzip.compress(b"\r\n".join(records)))
+    for sql_type, read in [("int", int), ("string", str)]:
+        parsed = read_delimited(spark, str(tmp_path), table(spark, f"id int, name string, size {sql_type}", []).schema)
+        assert_same_rows(rows_of(parsed.rows), [(1, "a\r\nb", read(2)), (2, "c\nd", None), (3, None, read(4))] * 3)
+        assert parsed.malformed.isEmpty()
+
+
+def test_one_large_file_without_quoted_line_breaks_is_shared_among_tasks(spark, tmp_path):
+    (tmp_path / "a.csv").write_bytes(b"name,id\r\n" + b"".join(b'"a,b",%d\r\n' % number for number in range(3000)))
+    with settings(spark, {"spark.sql.files.maxPartitionBytes": "10000"}):
+        parsed = read_delimited(spark, str(tmp_path), table(spark, "name string, id int", []).schema, splittable=True)
+    assert len(parsed.rows.inputFiles()) == 4
+    assert_same_rows(rows_of(parsed.rows), [("a,b", number) for number in range(3000)])
+
+
+def test_a_partitioned_table_without_files_has_its_partition_columns(spark, tmp_path, store):
+    table(spark, "id int, year int", []).write.partitionBy("year").parquet(f"{tmp_path}/s/t")
+    source = ParquetSource(spark, str(tmp_path), evolving=True, partition_columns="year int")
+    profile = run_evolving_profile(source, Selection("s", "t"), store())
+    assert by_field(profile, "absent_count", "rec_count") == {"year": (0, 0)}
+
+
 def test_malformed_records_are_quarantined_and_count_in_no_metric(spark, tmp_path, store):
     # Made up for the test: records with too few fields, too many, and a word for a number.
     malformed = ["3", "4,d,extra", "five,e"]
