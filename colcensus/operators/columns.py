@@ -4,7 +4,7 @@ from __future__ import annotations
 
 from collections.abc import Callable, Iterable, Iterator, Mapping, Sequence
 from dataclasses import dataclass
-from functools import cached_property, reduce
+from functools import cached_property, reduce, wraps
 from itertools import groupby
 from operator import or_
 
@@ -13,15 +13,17 @@ from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
 from colcensus.functions import as_number, as_timestamp, column_named, looks_numeric, named, render_text
+from colcensus.functions.numbers import plain_number
 from colcensus.functions.text import is_plain, plain_type, plain_value
 from colcensus.operators.frames import local_table, union_all
-from colcensus.operators.parallelism import shuffles_sized_for, spread
+from colcensus.operators.parallelism import in_bounded_tasks, shuffles_sized_for, spread
 from colcensus.workspace import materialize
 
 Tables = Mapping[str, DataFrame]
 Carried = Column | Callable[[DataFrame], Column]
 
 _DIGEST_LENGTH = 64
+_SHARED_DIGITS = 30
 
 
 @dataclass(frozen=True)
@@ -177,6 +179,28 @@ class ColumnSet:
         byte_length = self._raw_length(F.expr("nvl(long_bytes, octet_length(text))"))
         return self._counted(cells, ["long_bytes"]).withColumn("byte_length", byte_length)
 
+    def aggregated(self, figures: Mapping[str, str], **groups: Carried) -> DataFrame:
+        """One row per column and group, with ``figures`` given in SQL over ``{value}`` and ``{byte_length}``.
+
+        Columns are aggregated side by side and only the results are stacked. That suits sketches, for
+        which Spark starts sorting all rows once a task has met more than a hundred or so groups.
+        """
+        results = []
+        for frame, members in groupby(self._columns, key=lambda column: column.frame):
+            columns, readings, records = list(members), {}, []
+            for column in columns:
+                dtype, value, length = _slot_type(column.dtype), f"value{column.id}", f"length{column.id}"
+                readings[value] = F.expr(f"CAST(c{column.position} AS {dtype.simpleString()})")
+                text_length = F.octet_length(render_text(readings[value], dtype)).cast("bigint")
+                readings[length] = F.shiftright(text_length, int(isinstance(column.dtype, T.BinaryType)))
+                own = (f"{sql.format(value=value, byte_length=length)} AS {name}" for name, sql in figures.items())
+                records.append(f"struct({column.id} AS column_id, {', '.join(own)})")
+            rows = self._prepared(self.frames[frame], columns, groups)
+            rows = in_bounded_tasks(spread(rows.select(*(f"c{column.position}" for column in columns), *groups)))
+            totals = rows.withColumns(readings).groupBy(*groups).agg(*named(records=f"array({', '.join(records)})"))
+            results.append(totals.selectExpr(*groups, "inline(records)"))
+        return union_all(results)
+
     def materialize(self, counts: DataFrame) -> DataFrame:
         """Compute value counts of these columns into a scratch table, with a shuffle sized to the input."""
         with shuffles_sized_for(self.spark, self.frames):
@@ -226,18 +250,37 @@ class ColumnSet:
         """The most decimal places that any of the columns declares."""
         return max((dtype.scale for dtype in self._slots if isinstance(dtype, T.DecimalType)), default=0)
 
+    def number_groups(self) -> list[ColumnSet]:
+        """The columns, in groups whose numbers fit one type without loss and with room for arithmetic.
+
+        Columns of other types go with the first group. Usually there is only one.
+        """
+        floating, exact = self._of_type(T.FloatType, T.DoubleType), self.where(lambda column: column.is_exact_number)
+        groups = [exact]
+        if exact._digits > _SHARED_DIGITS:
+            types = dict.fromkeys(column.dtype for column in exact)
+            groups = [ColumnSet(self.frames, (c for c in exact if c.dtype == dtype)) for dtype in types]
+        later = [group for group in (*groups, floating) if group][1:]
+        taken = {column.id for group in later for column in group}
+        return [self.where(lambda column: column.id not in taken), *later]
+
+    @property
+    def number_type(self) -> str:
+        """The type of :attr:`numeric_value`. Only each of the :meth:`number_groups` has one."""
+        if len(self.number_groups()) > 1:
+            raise TypeError("no one type holds the numbers of all these columns")
+        return "double" if self._of_type(T.FloatType, T.DoubleType) else f"decimal({self._digits},{self.scale})"
+
     @property
     def numeric_value(self) -> Column:
-        """Its value, if it is a finite number of a numeric type, in a type that fits all columns.
+        """Its value, without loss, if it is a finite number of a numeric type."""
+        common = self.number_type
+        numbers = [f"CAST({slot} AS {common})" for dtype, slot in self._slots.items() if isinstance(dtype, T.NumericType)]
+        return _first_of(map(_if_finite if common == "double" else F.expr, numbers), common)
 
-        That is a decimal, which loses no digit, unless a floating-point column is among them.
-        """
-        numeric = {dtype: slot for dtype, slot in self._slots.items() if isinstance(dtype, T.NumericType)}
-        if T.DoubleType() in numeric or T.FloatType() in numeric:
-            return F.coalesce(*(_if_finite(f"double({slot})") for slot in numeric.values()))
-        whole_digits = max((_whole_digits(column.dtype) for column in self), default=1)
-        common = f"decimal({min(38, whole_digits + self.scale)},{self.scale})"
-        return _first_of([F.expr(f"CAST({slot} AS {common})") for slot in numeric.values()], common)
+    @property
+    def _digits(self) -> int:
+        return max((_whole_digits(column.dtype) for column in self if column.is_exact_number), default=1) + self.scale
 
     @cached_property
     def _text(self) -> Column:
@@ -293,6 +336,27 @@ class ColumnSet:
         return rows.withColumns(converted) if converted else rows
 
 
+def per_number_type(*numbers: str) -> Callable[[Callable[..., DataFrame]], Callable[..., DataFrame]]:
+    """Apply an operator to each of a selection's number groups, so that no column's type affects another's answer.
+
+    If there are several groups, the result's columns named in ``numbers`` are plain decimal text.
+    """
+
+    def as_text(result: DataFrame) -> DataFrame:
+        texts = {name: render_text(F.col(name), result.schema[name].dataType) for name in numbers}
+        return result.withColumns({name: plain_number(text) for name, text in texts.items()})
+
+    def decorate(operator: Callable[..., DataFrame]) -> Callable[..., DataFrame]:
+        @wraps(operator)
+        def apply(columns: ColumnSet, *arguments, **options) -> DataFrame:
+            results = [operator(group, *arguments, **options) for group in columns.number_groups()]
+            return results[0] if len(results) == 1 else union_all(map(as_text, results))
+
+        return apply
+
+    return decorate
+
+
 def _slot_type(dtype: T.DataType) -> T.DataType:
     dtype = plain_type(dtype)
     if isinstance(dtype, T.IntegralType):

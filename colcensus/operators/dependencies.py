@@ -8,6 +8,7 @@ from pyspark.sql import functions as F
 from colcensus.functions import named
 from colcensus.operators.columns import ColumnSet
 from colcensus.operators.frames import lookup
+from colcensus.workspace import materialize
 
 
 def functional_dependencies(columns: ColumnSet) -> DataFrame:
@@ -17,8 +18,7 @@ def functional_dependencies(columns: ColumnSet) -> DataFrame:
 
     It starts from the worst case, in which every determinant value keeps one row, and credits the
     rows that agree on both columns. A value that occurs once agrees with nothing, so only
-    repeated values are paired up, as integer codes: keys and free text cost next to nothing. Rows
-    are told apart by their position, so the tables must be stored ones, whose order is repeatable.
+    repeated values are paired up, as integer codes: keys and free text cost next to nothing.
     """
     coded = columns.counts().selectExpr("column_id", "text", "freq", "monotonically_increasing_id() AS code")
     counts = columns.materialize(coded)
@@ -45,7 +45,9 @@ def functional_dependencies(columns: ColumnSet) -> DataFrame:
 
 def _agreement(columns: ColumnSet, repeated: DataFrame) -> DataFrame:
     """Per pair of columns: the repeated values with one dependent value, and the rows spared."""
-    cells = columns.label(columns.cells(row_id=F.monotonically_increasing_id()))
+    # Stored, because a task that is run again may meet its rows in another order and number them anew.
+    numbered = columns.cells(row_id=F.monotonically_increasing_id()).select("row_id", "column_id", "text")
+    cells = columns.label(materialize(numbered))
     rows = (
         lookup(cells, repeated, ["column_id", "text"], "inner")
         .groupBy("table_name", "row_id")

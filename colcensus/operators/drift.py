@@ -6,7 +6,7 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from colcensus.functions import named, pattern_mask
-from colcensus.operators.columns import Carried, ColumnSet
+from colcensus.operators.columns import Carried, ColumnSet, per_number_type
 from colcensus.operators.inference import route_by_type
 from colcensus.operators.ranks import running_totals
 from colcensus.operators.summary import SIZE_FIELDS, sizes
@@ -34,6 +34,7 @@ def profile_by_period(columns: ColumnSet, period: Carried) -> DataFrame:
     )
 
 
+@per_number_type()
 def value_drift(columns: ColumnSet, is_old: Column) -> DataFrame:
     """Compare each column between the rows where ``is_old`` holds and all others.
 

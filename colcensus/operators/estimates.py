@@ -7,32 +7,32 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from colcensus.functions import named, rounded_ratio
-from colcensus.operators.columns import Carried, ColumnSet
+from colcensus.operators.columns import Carried, ColumnSet, per_number_type
 from colcensus.operators.measures import number_counts
 from colcensus.operators.parallelism import in_bounded_tasks
 from colcensus.operators.ranks import percentiles
 from colcensus.schema import QUARTILES
 from colcensus.workspace import materialize
 
-# 2^14 registers: at most 8 KB, with a relative standard error of 0.8%.
-_DISTINCT_SKETCH = "hll_sketch_agg(value_hash, 14)"
+_SKETCH = {
+    "rec_count": "count(1)",
+    "present_count": "count({value})",
+    # 2^14 registers: at most 8 KB, with a relative standard error of 0.8%.
+    "sketch": "hll_sketch_agg(if({value} IS NULL, NULL, xxhash64({value})), 14)",
+}
 # The estimate is 0 exactly when there is no value, and never more than there are values.
 _ESTIMATE = "least(greatest(hll_sketch_estimate(sketch), 1), present_count)"
 
 
 def approximate_profile(columns: ColumnSet, precision: int = 4) -> DataFrame:
     """Exact counts and lengths with an estimated cardinality, in one scan."""
-    readings = {"byte_length": columns.byte_length, "value_hash": columns.value_hash}
-    figures = named(
-        rec_count="count(1)",
-        fill_count="count_if(byte_length > 0)",
-        present_count="count(byte_length)",
-        min_length="min(byte_length)",
-        max_length="max(byte_length)",
-        total_length="sum(byte_length)",
-        sketch=_DISTINCT_SKETCH,
-    )
-    sketched = in_bounded_tasks(columns.cells().withColumns(readings)).groupBy("column_id").agg(*figures)
+    lengths = {
+        "fill_count": "count_if({byte_length} > 0)",
+        "min_length": "min({byte_length})",
+        "max_length": "max({byte_length})",
+        "total_length": "sum({byte_length})",
+    }
+    sketched = columns.aggregated(_SKETCH | lengths)
     complete = columns.complete(sketched.withColumn("approx_cardinality", F.expr(_ESTIMATE)))
     return complete.fillna(0, ["rec_count", "fill_count", "approx_cardinality"]).select(
         "table_name",
@@ -84,11 +84,7 @@ def approximate_modes(columns: ColumnSet, min_share: float = 0.01) -> DataFrame:
 
 def cardinality_sketches(columns: ColumnSet, period: Carried) -> DataFrame:
     """One small mergeable summary per ``period`` and column, for :func:`roll_up_cardinality`."""
-    sketches = (
-        in_bounded_tasks(columns.cells(period=period).withColumn("value_hash", columns.value_hash))
-        .groupBy("period", "column_id")
-        .agg(*named(rec_count="count(1)", present_count="count(value_hash)", sketch=_DISTINCT_SKETCH))
-    )
+    sketches = columns.aggregated(_SKETCH, period=period)
     return columns.label(sketches).select("period", "table_name", "field", "rec_count", "present_count", "sketch")
 
 
@@ -151,12 +147,16 @@ def sampled_profile(table: DataFrame, fraction: float = 0.1, seed: int = 0) -> D
         .groupBy("column_id")
         .agg(*named(sample_rows="count(1)", sample_filled="count_if(filled)"))
     )
-    medians = percentiles(number_counts(columns.numbers()), {"median": 50})
-    return columns.complete(fills, medians).selectExpr(
+    return columns.complete(fills, _medians(columns.numbers())).selectExpr(
         "field",
         f"{table.count()}L AS rec_count",
         "nvl(sample_rows, 0) AS sample_rows",
         "nvl(sample_filled, 0) AS sample_filled",
         "sample_filled / sample_rows AS fill_rate",
-        "double(median) AS numeric_median",
+        "numeric_median",
     )
+
+
+@per_number_type()
+def _medians(columns: ColumnSet) -> DataFrame:
+    return percentiles(number_counts(columns), {"median": 50}).selectExpr("column_id", "double(median) AS numeric_median")

@@ -10,6 +10,7 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from colcensus.functions import as_timestamp, column_named, first_column, is_filled, looks_numeric, named
+from colcensus.functions.numbers import plain_number
 from colcensus.operators.columns import Carried, ColumnSet
 from colcensus.operators.summary import COUNT_FIELDS, FORM_COUNTS, SIZE_FIELDS, sizes, value_summary
 
@@ -102,7 +103,10 @@ def type_blockers(columns: ColumnSet, row_id: Carried = first_column) -> DataFra
 
 @dataclass(frozen=True)
 class InferredType:
-    """The kind of a text column, and the narrowest SQL type that holds all its well-formed values."""
+    """The kind of a text column, and the narrowest SQL type that holds all its well-formed values.
+
+    Numbers that no decimal type can hold stay ``string``, each in its one plain spelling.
+    """
 
     kind: str
     sql_type: str
@@ -113,6 +117,10 @@ class InferredType:
             return F.lit(False)
         return is_filled(text) & (~looks_numeric(text) if self.kind == "numeric" else as_timestamp(text).isNull())
 
+    def convert(self, text: Column) -> Column:
+        """A value that fits, in this type; the empty string becomes null."""
+        return F.when(is_filled(text), plain_number(text)) if self.sql_type == "string" else text.try_cast(self.sql_type)
+
 
 def infer_types(table: DataFrame, min_share: float = 0.95) -> dict[str, InferredType]:
     """A type for each string column, going by the form that ``min_share`` of its filled values have."""
@@ -143,13 +151,13 @@ def misfit_columns(types: Mapping[str, InferredType]) -> Column:
 def convert_columns(table: DataFrame, types: Mapping[str, InferredType]) -> DataFrame:
     """Cast the numeric and timestamp columns of rows that fit; the empty string becomes null."""
     typed = {name: inferred for name, inferred in types.items() if inferred.kind != "other"}
-    return table.withColumns({name: column_named(name).try_cast(typed[name].sql_type) for name in typed})
+    return table.withColumns({name: typed[name].convert(column_named(name)) for name in typed})
 
 
 def _number_type(whole_digits: int, decimals: int) -> str:
     if decimals == 0 and whole_digits <= 18:
         return "bigint"
-    return f"decimal({whole_digits + decimals},{decimals})" if whole_digits + decimals <= 38 else "double"
+    return f"decimal({whole_digits + decimals},{decimals})" if whole_digits + decimals <= 38 else "string"
 
 
 def _count_forms(columns: ColumnSet, **more: str) -> DataFrame:

@@ -11,7 +11,7 @@ from pyspark.sql import types as T
 
 from colcensus.functions import column_named, exact_ratio, first_column, named
 from colcensus.functions.kinds import fully_matches
-from colcensus.operators.columns import Carried, ColumnSet
+from colcensus.operators.columns import Carried, ColumnSet, per_number_type
 from colcensus.operators.ranks import percentiles, rank_of, running_totals, value_at
 from colcensus.schema import QUARTILES
 from colcensus.workspace import materialize
@@ -25,12 +25,14 @@ def number_counts(columns: ColumnSet) -> DataFrame:
     return columns.materialize(counts).where("num IS NOT NULL")
 
 
+@per_number_type("num")
 def cumulative_distribution(columns: ColumnSet) -> DataFrame:
     """Every distinct number of each column, with its ``freq`` and the rows at or below it, ``cum``."""
     ranked = running_totals(number_counts(columns), ["column_id"])
     return columns.label(ranked).selectExpr("table_name", "field", "num", "freq", "cum_freq AS cum")
 
 
+@per_number_type("num")
 def percentile_table(columns: ColumnSet, percents: Sequence[float]) -> DataFrame:
     """One row per column and percentile, with the rank that it stands for and the number there."""
     wanted = {f"at_{position}": percent for position, percent in enumerate(percents)}
@@ -43,6 +45,7 @@ def percentile_table(columns: ColumnSet, percents: Sequence[float]) -> DataFrame
     return stacked.select("table_name", "field", "pct", "value_count", "target_rank", "num")
 
 
+@per_number_type("bin_start", "bin_end")
 def histograms(columns: ColumnSet, bins: int = 20) -> DataFrame:
     """Equal-width bins over each column's range, empty ones included; one for a constant column.
 
@@ -53,8 +56,7 @@ def histograms(columns: ColumnSet, bins: int = 20) -> DataFrame:
     numbers = columns.cells().select("column_id", columns.numeric_value.alias("num")).where("num IS NOT NULL")
     ranges = materialize(numbers.groupBy("column_id").agg(*named(low="min(num)", high="max(num)")))
 
-    exact = isinstance(numbers.schema["num"].dataType, T.DecimalType)
-    quotient = f"(num - low) * {bins} div (high - low)" if exact else f"floor((num - low) * {bins} / (high - low))"
+    quotient = _bin_quotient(numbers.schema["num"].dataType, bins)
     filled = (
         numbers.join(F.broadcast(ranges), "column_id")
         .groupBy("column_id", *named(bin_no=f"int(if(low = high, 0, least({bins - 1}, {quotient})))"))
@@ -71,6 +73,18 @@ def histograms(columns: ColumnSet, bins: int = 20) -> DataFrame:
     )
 
 
+def _bin_quotient(dtype: T.DataType, bins: int) -> str:
+    if not isinstance(dtype, T.DecimalType):
+        return f"floor((num - low) * {bins} / (high - low))"
+    quotient = f"(num - low) * {bins} div (high - low)"
+    if dtype.precision + len(str(bins)) <= 36:
+        return quotient
+    # Spark would make room for these results by rounding off decimals. Without the point there are none.
+    num, low, high = (f"CAST(replace(try_cast({name} AS string), '.') AS decimal(38,0))" for name in ("num", "low", "high"))
+    return f"nvl(try_multiply(try_subtract({num}, {low}), {bins}) div try_subtract({high}, {low}), {quotient})"
+
+
+@per_number_type("num", "lower_fence", "upper_fence")
 def outlier_rows(columns: ColumnSet, row_id: Carried = first_column, reach: float = 3) -> DataFrame:
     """The cells that lie more than ``reach`` interquartile ranges outside their column's quartiles."""
     margin = f"{Decimal(str(reach)):f} * (upper - lower)"

@@ -10,7 +10,7 @@ from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
 from colcensus.functions import column_named, is_filled, named
-from colcensus.operators.columns import ColumnSet, Tables
+from colcensus.operators.columns import ColumnSet, Tables, per_number_type
 
 _CONTAINERS = (T.StructType, T.ArrayType, T.MapType)
 
@@ -59,7 +59,11 @@ def _members(value: Column, path: str, dtype: T.DataType) -> Iterator[tuple[Colu
 
 def leaf_profile(tables: Tables) -> DataFrame:
     """Counts, cardinality and finite numeric range of every leaf of every nested column."""
-    leaves = leaf_columns(tables)
+    return _profile_leaves(leaf_columns(tables))
+
+
+@per_number_type()
+def _profile_leaves(leaves: ColumnSet) -> DataFrame:
     readings = {"filled": leaves.filled, "present": leaves.present, "num": leaves.numeric_value.cast("double")}
     figures = named(
         value_count="sum(freq)",

@@ -11,7 +11,7 @@ from pyspark.sql import types as T
 from colcensus.functions import column_named, named, pattern_mask
 from colcensus.functions.names import quoted
 from colcensus.operators.checks import row_copies
-from colcensus.operators.columns import ColumnSet, Tables
+from colcensus.operators.columns import ColumnSet, Tables, per_number_type
 from colcensus.operators.distributions import few_valued_counts
 from colcensus.operators.frames import local_table, union_all
 from colcensus.workspace import materialize
@@ -20,6 +20,7 @@ _COLUMN = ["table_name", "field"]
 _REPORT = "table_name string, field string, rule_name string, violations bigint"
 
 
+@per_number_type("low", "high")
 def suggest_rules(baseline: ColumnSet, ranged: Collection[str] = (), max_values: int = 64) -> DataFrame:
     """Rules that the baseline rows obey, as ``(table_name, field, rule_name, low, high, allowed)``.
 
@@ -58,9 +59,12 @@ def suggest_rules(baseline: ColumnSet, ranged: Collection[str] = (), max_values:
     return baseline.label(union_all(rules)).select(*_COLUMN, "rule_name", "low", "high", "allowed")
 
 
+@per_number_type()
 def check_rules(columns: ColumnSet, rules: DataFrame) -> DataFrame:
     """Count the rows that break each stored rule of :func:`suggest_rules`, in one scan."""
     rules = rules.join(F.broadcast(columns.labels), _COLUMN)
+    if dict(rules.dtypes)["low"] == "string":
+        rules = rules.withColumns({bound: F.col(bound).cast(columns.number_type) for bound in ("low", "high")})
     settings = rules.groupBy("column_id").agg(
         *named(
             rule_names="collect_set(rule_name)",

@@ -13,7 +13,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from colcensus.functions import named
-from colcensus.operators.columns import ColumnSet
+from colcensus.operators.columns import ColumnSet, per_number_type
 from colcensus.operators.frames import local_table
 from colcensus.operators.measures import number_counts
 from colcensus.workspace import scratch_scope
@@ -47,6 +47,7 @@ class _Moments:
         return max(self.low, -((reach - self.total) // self.count)), min(self.high, (self.total + reach) // self.count)
 
 
+@per_number_type()
 def trimmed_statistics(columns: ColumnSet, deviations: float = 3) -> DataFrame:
     """Drop the values more than ``deviations`` from the mean until none is left, and describe the rest.
 
@@ -62,7 +63,8 @@ def trimmed_statistics(columns: ColumnSet, deviations: float = 3) -> DataFrame:
     with scratch_scope():
         counts = number_counts(columns)
         digits = counts.schema["num"].dataType.precision
-        units = counts.selectExpr("column_id", f"CAST(num * {unit}BD AS decimal({digits},0)) AS num", "freq")
+        without_point = f"CAST(replace(try_cast(num AS string), '.') AS decimal({digits},0)) AS num"
+        units = counts.selectExpr("column_id", without_point, "freq")
         steps = _trim(units, digits, Fraction(str(deviations)))
     rows = [(column.table, column.name, *_describe(steps.get(column.id, []), unit)) for column in columns]
     return local_table(columns.spark, rows, _RESULT)

@@ -2,6 +2,7 @@
 
 from __future__ import annotations
 
+import logging
 from collections.abc import Mapping, Sequence
 
 from pyspark.sql import DataFrame
@@ -12,8 +13,13 @@ from colcensus.functions.names import quoted
 from colcensus.operators.columns import ColumnSet
 from colcensus.operators.frames import local_table, lookup
 from colcensus.operators.inference import InferredType, convert_columns, infer_types, misfit_columns
+from colcensus.session import session_settings
 from colcensus.sinks import Store
-from colcensus.workspace import materialize, scratch_scope
+from colcensus.workspace import materialize, scratch_folder, scratch_scope
+
+log = logging.getLogger(__name__)
+
+_WRITE_WITHOUT_SORTING = {"spark.sql.maxConcurrentOutputFileWriters": "3"}
 
 
 def validated_load(
@@ -23,7 +29,8 @@ def validated_load(
 
     A row fails ``not_null`` if a ``required`` column is null, and ``unique`` if another row has
     its ``key``; all copies fail. Quarantined rows name their tests in ``failed_checks``. Only the
-    keys are shuffled, unless the repeated ones are too many to broadcast.
+    keys are shuffled, unless the repeated ones are too many to broadcast. The feed is tested once, into
+    files by destination, and neither table is touched before that has succeeded.
     """
     if not key:
         raise ValueError("the key needs at least one column")
@@ -33,8 +40,12 @@ def validated_load(
         keys = feed.groupBy(*map(quoted, key)).agg(*named(_repeated="count(1) > 1"))
         tested = lookup(feed, materialize(keys.where("_repeated")), key)
         tested = tested.withColumn("failed_checks", failed_checks).drop("_repeated")
-        quarantine.replace(tested.where("failed_checks != ''"))
-        accepted.replace(tested.where("failed_checks = ''").drop("failed_checks"))
+        routed, path = tested.selectExpr("*", "failed_checks = '' AS _passed"), f"{scratch_folder(feed.sparkSession)}/rows"
+        with session_settings(feed.sparkSession, _WRITE_WITHOUT_SORTING):
+            routed.write.partitionBy("_passed").parquet(path)
+        routed = feed.sparkSession.read.schema(routed.schema).parquet(path)
+        quarantine.replace(routed.where("NOT _passed").drop("_passed"))
+        accepted.replace(routed.where("_passed").drop("_passed", "failed_checks"))
 
 
 def typed_load(feed: DataFrame, target: Store, quarantine: Store, *, min_share: float = 0.95) -> DataFrame:
@@ -42,8 +53,12 @@ def typed_load(feed: DataFrame, target: Store, quarantine: Store, *, min_share:
 
     A row with a value that misses its column's form goes to ``quarantine`` unchanged, with the
     names of those columns in ``bad_columns``. The report is computed from the two written tables.
+    No digit is lost: a numeric column that needs more than 38 is loaded as plain text, with a warning.
     """
     types = infer_types(feed, min_share)
+    for name, inferred in types.items():
+        if inferred == InferredType("numeric", "string"):
+            log.warning("no decimal type holds all numbers of %s, so they are loaded as plain text", name)
     tested = feed.withColumn("bad_columns", misfit_columns(types))
     quarantine.replace(tested.where("size(bad_columns) > 0"))
     target.replace(convert_columns(tested.where("size(bad_columns) = 0").drop("bad_columns"), types))
@@ -52,7 +67,7 @@ def typed_load(feed: DataFrame, target: Store, quarantine: Store, *, min_share:
 
 def _typed_load_report(types: Mapping[str, InferredType], loaded: DataFrame, rejected: DataFrame) -> DataFrame:
     columns = ColumnSet.of({"loaded": loaded}, {"loaded": list(types)})
-    converted = ~columns.strings().includes_row
+    converted = columns.where(lambda column: types[column.name].kind != "other").includes_row
     readings = {"num": F.when(converted, columns.number), "ts": F.when(converted, columns.timestamp())}
     figures = (
         columns.cells()

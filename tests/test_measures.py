@@ -8,6 +8,7 @@ from itertools import combinations
 import numpy as np
 import pytest
 
+from colcensus import ColumnSet
 from colcensus.jobs.statistics import trimmed_numeric_stats
 from colcensus.operators import measures
 from colcensus.operators.correlation import correlations
@@ -42,6 +43,25 @@ def test_floating_point_columns_are_measured_on_their_finite_values(spark):
     assert_same_rows(rows_of(measures.histograms(columns, bins=2).select("bin_end", "freq")), [(1.0, 3), (2.0, 1)])
 
 
+@pytest.mark.parametrize("ansi", ["true", "false"])
+def test_no_column_loses_digits_to_the_types_of_its_neighbours(spark, ansi):
+    rows = [(2**60 + step, Decimal(step + 1).scaleb(-30), step / 2) for step in range(4)]
+    columns = ColumnSet.of({"t": table(spark, "id bigint, fine decimal(38,30), rough double", rows)})
+    texts = {
+        "id": [str(row[0]) for row in rows],
+        "fine": [f"{row[1]:f}" for row in rows],
+        "rough": ["0", "0.5", "1", "1.5"],
+    }
+    with settings(spark, {"spark.sql.ansi.enabled": ansi}):
+        ranked = [("t", field, text, 1, rank) for field in texts for rank, text in enumerate(texts[field], 1)]
+        assert_same_rows(rows_of(measures.cumulative_distribution(columns)), ranked)
+        medians = by_field(measures.percentile_table(columns, [50]), "value_count", "num")
+        assert medians == {field: (4, values[1]) for field, values in texts.items()}
+        assert {freq for (freq,) in rows_of(measures.histograms(columns, bins=2).select("freq"))} == {2}
+        trimmed = trimmed_statistics(columns.where(lambda column: column.is_exact_number))
+        assert by_field(trimmed, "kept_count", "numeric_max") == {"id": (4, 2.0**60), "fine": (4, 4e-30)}
+
+
 def test_outliers_lie_strictly_outside_the_fences(spark):
     columns = column_of(spark, "int", spread=[10] * 5 + [12] * 5 + [3, 4, 18, 19, 19, None], single=[5])
     assert_same_rows(

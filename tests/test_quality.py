@@ -128,6 +128,22 @@ def test_a_typed_load_keeps_every_digit_and_quarantines_misfits_unchanged(spark,
     }
 
 
+def test_numbers_that_no_decimal_holds_are_loaded_as_plain_text(spark, store, caplog):
+    barcodes = [str(10**21 + step) for step in range(50)]
+    feed = table(spark, "code string", zip([*barcodes, "+0.12345678901234567", "-007.50", ""]))
+    report = loads.typed_load(feed, store(), store("quarantine"))
+    assert_same_rows(rows_of(store().read()), zip([*barcodes, "0.12345678901234567", "-7.5", None]))
+    assert by_field(report, "kind", "loaded_values", "numeric_min") == {"code": ("numeric", 52, -7.5)}
+    assert "loaded as plain text" in caplog.text
+
+
+def test_range_rules_keep_every_digit_beside_floating_point_columns(spark, store):
+    past, later = (table(spark, "id bigint, ratio double", [(2**60 + step, 0.1)]) for step in (0, 1))
+    store().replace(rules.suggest_rules(ColumnSet.of({"t": past}), ranged=["id", "ratio"]))
+    outcome = rules.check_rules(ColumnSet.of({"t": later}), store().read()).where("rule_name = 'range'")
+    assert by_field(outcome, "violations") == {"id": (1,), "ratio": (0,)}
+
+
 def test_recommended_types_are_narrow_but_lose_nothing(spark):
     columns = column_of(
         spark,
