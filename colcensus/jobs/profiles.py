@@ -7,7 +7,7 @@ from pyspark.sql import DataFrame, SparkSession
 from colcensus.jobs.estate import Output, all_columns, estate, read_table, read_tables, some_columns
 from colcensus.operators.distributions import long_text_profile
 from colcensus.operators.inference import kind_profile
-from colcensus.operators.profile import statistics_profile
+from colcensus.operators.profile import columns_without_statistics, statistics_profile
 from colcensus.options import ProfileOptions
 from colcensus.plans.profile_run import (
     check_profile_keys,
@@ -16,6 +16,7 @@ from colcensus.plans.profile_run import (
     run_first_stage,
     run_profile,
 )
+from colcensus.schema import NUMERIC_FIELDS, QUARTILES
 from colcensus.sources import FrameSource, Selection
 from colcensus.sources.catalog import matching_entries
 
@@ -90,6 +91,16 @@ def profile_collated(spark: SparkSession, data_dir: str, output: str | None = No
     return run_profile(estate(spark, data_dir), Selection("hr", "employees"), target, options=options)
 
 
+def profile_exact_statistics(spark: SparkSession, data_dir: str, output: str | None = None) -> DataFrame:
+    """Store profiles of the till import and payments whose numeric statistics keep every digit."""
+    out, options = Output(spark, output), ProfileOptions(exact_statistics=True)
+    target = out.table("profile")
+    for selection in (Selection("landing", "till_imports"), Selection("rental", "payments")):
+        profile = run_profile(estate(spark, data_dir), selection, target, options=options)
+    out.table("without_statistics").replace(columns_without_statistics(profile))
+    return profile.select("table_name", "field", "is_numeric", *NUMERIC_FIELDS, *QUARTILES)
+
+
 def profile_wide_table(spark: SparkSession, data_dir: str, output: str | None = None) -> DataFrame:
     """Profile the hundreds of sparse questionnaire columns in one scan."""
     selection = Selection("landing", "member_surveys")

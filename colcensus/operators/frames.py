@@ -18,6 +18,7 @@ ROWS_PER_TASK = "spark.colcensus.rowsPerTask"
 
 _FIXED_WIDTH_TYPES = (T.NumericType, T.BooleanType, T.DateType, T.TimestampType, T.TimestampNTZType)
 _MAX_HOT_KEYS = 100_000
+_FILTER_WORDS = 1 << 20
 
 
 def broadcast_limit(spark: SparkSession) -> int:
@@ -63,6 +64,20 @@ def join_on(left: DataFrame, right: DataFrame, keys: Sequence[str], how: str = "
     return left.join(right.withColumnsRenamed(renamed), F.expr(condition), how).drop(*renamed.values())
 
 
+def possibly_matching(rows: DataFrame, table: DataFrame, keys: Sequence[str]) -> DataFrame:
+    """All ``rows`` whose keys are in ``table``, and a few others, without shuffling the rows.
+
+    The table's keys set bits in a Bloom filter of fixed size, which is broadcast. It lets hardly any
+    other row through for tables of up to some millions of keys, and ever more beyond.
+    """
+    key_hash = f"xxhash64({', '.join(map(quoted, keys))})"
+    word = f"{key_hash} & {_FILTER_WORDS - 1} AS _word"
+    bits = " | ".join(f"shiftleft(1L, int(shiftright({key_hash}, {shift}) & 63))" for shift in (32, 40, 48))
+    marks = table.selectExpr(word, f"{bits} AS _bits").groupBy("_word").agg(F.bit_or("_bits").alias("_bits"))
+    marked = rows.selectExpr("*", word).join(F.broadcast(marks), "_word")
+    return marked.where(f"({bits}) & ~_bits = 0").drop("_word", "_bits")
+
+
 def fits_broadcast(table: DataFrame) -> bool:
     """Measure a stored table, as it would be held in memory, against the broadcast limit."""
     widths = [str(16 * len(table.columns))]

@@ -9,30 +9,22 @@ from __future__ import annotations
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from colcensus.functions import clip_value, named, rounded_ratio
+from colcensus.functions import named
 from colcensus.operators.columns import ColumnSet, Tables
+from colcensus.operators.figures import ColumnFigures
 from colcensus.operators.frames import conform
-from colcensus.operators.ranks import percentiles
-from colcensus.operators.summary import (
-    COUNT_FIELDS,
-    FORM_COUNTS,
-    clipped_frequencies,
-    collated_frequencies,
-    masked_frequencies,
-    sizes,
-    stored_summary,
-    typed_statistics,
-)
-from colcensus.operators.toplists import commonest_entries, join_ranked, ranked_entries
+from colcensus.operators.lists import column_lists
+from colcensus.operators.summary import collated_values, stored_summary
 from colcensus.options import ProfileOptions
 from colcensus.schema import (
-    FIRST_STAGE_SCHEMA,
     NUMERIC_FIELDS,
     PROFILE_KEY,
-    PROFILE_SCHEMA,
     QUARTILES,
     TIMESTAMP_FIELDS,
+    first_stage_layout,
+    profile_layout,
 )
+from colcensus.session import alongside
 
 
 def profile_tables(tables: Tables, table_schema: str, options: ProfileOptions = ProfileOptions()) -> DataFrame:
@@ -46,48 +38,35 @@ def profile_tables(tables: Tables, table_schema: str, options: ProfileOptions =
 
 
 def profile_of_summary(
-    summary: DataFrame, columns: ColumnSet, table_schema: str, options: ProfileOptions
+    summary: DataFrame, columns: ColumnSet, table_schema: str, options: ProfileOptions, layers: int = 1
 ) -> DataFrame:
-    """Both stages from a stored value summary, without touching the source tables."""
-    return second_stage(first_stage(summary, columns, table_schema, options), summary, columns, options)
+    """Both stages from a stored value summary of so many ``layers``, without touching the source tables."""
+    profile, _ = _described(summary, columns, options, layers)
+    labels = {"ver": F.lit(options.version), "table_schema": F.lit(table_schema)}
+    return conform(profile.withColumns(labels), profile_layout(options.exact_statistics))
 
 
 def statistics_profile(columns: ColumnSet, options: ProfileOptions = ProfileOptions()) -> DataFrame:
     """Only the counts, type flags and numeric and time statistics, which spares the lists' cost."""
-    summary = stored_summary(columns, options)
-    statistics = _with_statistics(_figures(summary, columns, options), summary, columns, options)
+    statistics = ColumnFigures(stored_summary(columns, options), columns, options).with_quartiles()
     fields = ["rec_count", "fill_count", "is_numeric", "is_timestamp", *NUMERIC_FIELDS, *QUARTILES, *TIMESTAMP_FIELDS]
     return statistics.select("table_name", "field", *fields)
 
 
-def first_stage(summary: DataFrame, columns: ColumnSet, table_schema: str, options: ProfileOptions) -> DataFrame:
-    """Counts, lengths, type flags, quartiles, modes and patterns from a stored value summary."""
-    stage = _figures(summary, columns, options)
-    if options.collation:
-        is_text = columns.strings().includes_row
-        texts = collated_frequencies(summary.where(is_text), options.collation).drop("spellings")
-        groups = texts.unionByName(summary.where(~is_text).select(*texts.columns))
-        distinct = groups.groupBy("column_id").agg(*named(cardinality="count(text)"))
-        stage = stage.drop("cardinality").join(distinct, "column_id", "left").fillna(0, ["cardinality"])
-        shown = clip_value("text", options.max_char_length)
-        modes = ranked_entries(groups, options.max_modes).withColumn("text", shown)
-    else:
-        modes = commonest_entries(clipped_frequencies(summary, options.max_char_length), options.max_modes)
-    patterns = masked_frequencies(summary, options.max_char_length)
-    lists = {
-        "modes": modes,
-        "popular_patterns": ranked_entries(patterns, options.max_patterns),
-        "rare_patterns": ranked_entries(patterns, options.max_patterns, rarest=True),
-    }
-    for name, ranked in lists.items():
-        stage = stage.join(join_ranked(ranked, name), "column_id", "left")
-    return conform(stage.withColumn("table_schema", F.lit(table_schema)), FIRST_STAGE_SCHEMA)
-
-
-def second_stage(stage: DataFrame, summary: DataFrame, columns: ColumnSet, options: ProfileOptions) -> DataFrame:
+def first_stage(
+    summary: DataFrame, columns: ColumnSet, table_schema: str, options: ProfileOptions
+) -> tuple[DataFrame, ColumnFigures]:
+    """Counts, lengths, type flags, quartiles, modes and patterns, and the figures that the second stage needs."""
+    described, figures = _described(summary, columns, options, layers=1)
+    stage = described.withColumn("table_schema", F.lit(table_schema))
+    return conform(stage, first_stage_layout(options.exact_statistics)), figures
+
+
+def second_stage(stage: DataFrame, figures: ColumnFigures, options: ProfileOptions) -> DataFrame:
     """Complete a first stage with the statistics of its numeric and timestamp columns."""
-    profile = _with_statistics(stage, summary, columns, options)
-    return conform(profile.withColumn("ver", F.lit(options.version)), PROFILE_SCHEMA)
+    statistics = figures.table().select("table_name", "field", *NUMERIC_FIELDS, *TIMESTAMP_FIELDS)
+    profile = stage.join(F.broadcast(statistics), ["table_name", "field"], "left")
+    return conform(profile.withColumn("ver", F.lit(options.version)), profile_layout(options.exact_statistics))
 
 
 def second_stage_from_source(stage: DataFrame, tables: Tables, options: ProfileOptions) -> DataFrame:
@@ -97,8 +76,9 @@ def second_stage_from_source(stage: DataFrame, tables: Tables, options: ProfileO
     for table, field in typed.collect():
         flagged.setdefault(table, []).append(field)
     columns = ColumnSet.of(tables, flagged)
-    readings = {"num": columns.number, "ts": columns.timestamp(options.lenient), "freq": F.lit(1)}
-    return second_stage(stage, columns.cells().withColumns(readings), columns, options)
+    readings = {"byte_length": columns.byte_length, "num": columns.number, "ts": columns.timestamp(options.lenient)}
+    cells = columns.cells().withColumns(readings).selectExpr("*", "1L AS freq", "0L AS earlier")
+    return second_stage(stage, ColumnFigures(cells, columns, options), options)
 
 
 def table_overview(profile: DataFrame) -> DataFrame:
@@ -117,22 +97,19 @@ def table_overview(profile: DataFrame) -> DataFrame:
     )
 
 
-def _figures(summary: DataFrame, columns: ColumnSet, options: ProfileOptions) -> DataFrame:
-    """One row per column with its counts, lengths, type flags and quartiles."""
-    counts = sizes(summary, **FORM_COUNTS)
-    judged_values = summary.where("byte_length > 0") if options.lenient else summary
-    judged_count = "fill_count" if options.lenient else "rec_count"
-    derived = {
-        "fill_rate": rounded_ratio("fill_count", "rec_count", options.precision),
-        "ave_length": rounded_ratio("total_length", "present_count", options.precision),
-        "is_numeric": F.expr(f"int({judged_count} > 0 AND numeric_count = {judged_count})"),
-        "is_timestamp": F.expr(f"int({judged_count} > 0 AND timestamp_count = {judged_count})"),
-    }
-    return columns.complete(counts, percentiles(judged_values, QUARTILES)).fillna(0, COUNT_FIELDS).withColumns(derived)
-
-
-def _with_statistics(flagged: DataFrame, summary: DataFrame, columns: ColumnSet, options: ProfileOptions) -> DataFrame:
-    gated = {name: F.expr(f"if(is_numeric = 1, {name}, NULL)") for name in NUMERIC_FIELDS}
-    gated |= {name: F.expr(f"if(is_timestamp = 1, {name}, NULL)") for name in TIMESTAMP_FIELDS}
-    statistics = columns.label(typed_statistics(summary, options.precision)).drop("column_id")
-    return flagged.join(statistics, ["table_name", "field"], "left").withColumns(gated)
+def columns_without_statistics(profile: DataFrame) -> DataFrame:
+    """The numeric columns of a profile whose numbers were too long for exact statistics."""
+    return profile.where("is_numeric = 1 AND numeric_mean IS NULL").select(*PROFILE_KEY, "max_length")
+
+
+def _described(
+    summary: DataFrame, columns: ColumnSet, options: ProfileOptions, layers: int
+) -> tuple[DataFrame, ColumnFigures]:
+    with alongside(columns.spark, lambda: column_lists(summary, columns, options, layers)) as lists:
+        figures = ColumnFigures(summary, columns, options)
+        described = figures.with_quartiles().join(F.broadcast(lists.result()), "column_id", "left")
+    if options.collation:
+        groups = collated_values(summary, columns, options.collation).groupBy("column_id")
+        distinct = groups.agg(*named(cardinality="count(text)"))
+        described = described.drop("cardinality").join(distinct, "column_id", "left").fillna(0, ["cardinality"])
+    return described, figures

@@ -36,12 +36,14 @@ def _holds(rank: str) -> str:
     return f"{rank} BETWEEN cum_freq - freq + 1 AND cum_freq"
 
 
-def percentiles(counts: DataFrame, percents: Mapping[str, float]) -> DataFrame:
+def percentiles(counts: DataFrame, percents: Mapping[str, float], extents: DataFrame | None = None) -> DataFrame:
     """For each ``column_id``, its ``value_count`` and the number at each named percentile.
 
     Nothing is interpolated. A column in which some ``num`` is null is not numeric and gets no
     row. ``counts`` is read several times, so pass a stored table. Each pass keeps only the slices
     that hold a wanted rank, a thousandth of the range, and only what is left is sorted.
+    ``num`` may also be text that sorts as its number does. Passing the ``value_count``, ``size``,
+    ``low`` and ``high`` of each numeric column as ``extents`` saves the first pass.
     """
     if not all(0 <= percent <= 100 for percent in percents.values()):
         raise ValueError("percentiles must lie between 0 and 100")
@@ -49,12 +51,10 @@ def percentiles(counts: DataFrame, percents: Mapping[str, float]) -> DataFrame:
     # Another pass costs less than a large sort, so narrow down well below what a task could take.
     limit = rows_per_task(spark) // 10
     counts = counts.select("column_id", "num", "freq")
-    ranges = (
-        counts.groupBy("column_id")
-        .agg(*_extent(), *named(value_count="sum(freq)", numbers="count(num)"))
-        .where("numbers = size")
-        .selectExpr("column_id", "value_count", "0L AS rows_before", "size", "low", "high")
-    )
+    if extents is None:
+        totals = named(value_count="sum(freq)", numbers="count(num)")
+        extents = counts.groupBy("column_id").agg(*_extent(), *totals).where("numbers = size")
+    ranges = extents.selectExpr("column_id", "value_count", "0L AS rows_before", "size", "low", "high")
     while True:
         # At most one range per column and percentile, however large the tables are.
         found = ranges.collect()
@@ -76,8 +76,9 @@ def percentiles(counts: DataFrame, percents: Mapping[str, float]) -> DataFrame:
 
 def _ranges_holding_ranks(candidates: DataFrame, percents: Mapping[str, float]) -> DataFrame:
     ranks = [f"greatest({rank_of(percent, 'value_count')}, 1)" for percent in percents.values()]
+    is_text = dict(candidates.dtypes)["num"] == "string"
     return (
-        candidates.withColumn("slice", _slice_number(str(_SLICES)))
+        candidates.withColumn("slice", _text_slice() if is_text else _slice_number(str(_SLICES)))
         .groupBy("column_id", "value_count", "rows_before", "slice")
         .agg(*_extent(), *named(freq="sum(freq)"))
         .withColumn("cum_freq", _rows_through("slice"))
@@ -150,6 +151,12 @@ def _extent() -> list[Column]:
     return named(size="count(1)", low="min(num)", high="max(num)")
 
 
+def _text_slice() -> Column:
+    """The start that all texts from ``low`` to ``high`` have in common, and the next three characters of ``num``."""
+    common = r"regexp_extract(concat(low, '|', high), r'^([^|]*)[^|]*[|]\1', 1)"
+    return F.expr(f"left(num, length({common}) + 3)")
+
+
 def _slice_number(slices: str) -> Column:
     """A number that never falls as ``num`` rises from ``low`` to ``high``; null without a range.
 

@@ -11,8 +11,7 @@ from collections.abc import Sequence
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from colcensus.functions import clip_value, named, pattern_mask, rounded_ratio
-from colcensus.functions.arithmetic import EXACT_SCALE, EXACT_TYPE
+from colcensus.functions import clip_value, named
 from colcensus.operators.columns import ColumnSet
 from colcensus.options import ProfileOptions
 
@@ -22,14 +21,15 @@ FORM_COUNTS = {"numeric_count": "sum(if(num IS NULL, 0, freq))", "timestamp_coun
 
 
 def value_summary(columns: ColumnSet, options: ProfileOptions = ProfileOptions()) -> DataFrame:
-    """``(column_id, text, byte_length, num, ts, freq)``, from one scan and one shuffle.
+    """``(column_id, text, byte_length, num, ts, freq, earlier)``, from one scan and one shuffle.
 
     ``num`` and ``ts`` are set where the value is a number or a timestamp. Long texts are held
-    as their opening and a digest, unless a collation has to compare them in full.
+    as their opening and a digest, unless a collation has to compare them in full. ``earlier``
+    is 0; in a summary that grows by batches it counts the value's rows in the batches before.
     """
     counts = columns.counts() if options.collation else columns.compact_counts(options.max_char_length)
     readings = [columns.number.alias("num"), columns.timestamp(options.lenient).alias("ts")]
-    return counts.select("column_id", "text", "byte_length", *readings, "freq")
+    return counts.select("column_id", "text", "byte_length", *readings, "freq", *named(earlier="0L"))
 
 
 def stored_summary(columns: ColumnSet, options: ProfileOptions = ProfileOptions()) -> DataFrame:
@@ -64,70 +64,14 @@ def clipped_frequencies(summary: DataFrame, max_length: int) -> DataFrame:
     return intact.select("column_id", "text", "freq").unionByName(clipped)
 
 
-def masked_frequencies(summary: DataFrame, max_length: int) -> DataFrame:
-    """``(column_id, text, freq)`` by character pattern."""
-    # Timestamps are many and long but all look alike, so one stands in for them.
-    is_timestamp = F.expr("ts IS NOT NULL AND byte_length = 19 AND contains(text, ' ')")
-    alike = F.when(is_timestamp, pattern_mask(F.lit("1970-01-01 00:00:00"), max_length))
-    pattern = alike.otherwise(pattern_mask("text", max_length)).alias("text")
-    return summary.groupBy("column_id", pattern).agg(*named(freq="sum(freq)"))
-
-
 def collated_frequencies(counts: DataFrame, collation: str) -> DataFrame:
     """One row per set of texts equal under ``collation``, shown as the bytewise smallest."""
     groups = counts.groupBy("column_id", F.collate("text", collation).alias("collated"))
     return groups.agg(*named(text="min(text)", spellings="count(text)", freq="sum(freq)")).drop("collated")
 
 
-def typed_statistics(summary: DataFrame, precision: int | None) -> DataFrame:
-    """Range, mean and population deviation of ``num``, and range of ``ts``, per column.
-
-    Values are first pooled by their frequency, of which N rows allow fewer than sqrt(2N). Within
-    a pool all weigh the same, so Spark's stable one-pass variance applies, and the pools are then
-    combined by weight. Where all digits fit a decimal, the mean comes from an exact sum, so that
-    it does not depend on partitioning and a tie rounds the right way.
-    """
-    few_decimals = f"instr(text, '.') = 0 OR octet_length(text) - instr(text, '.') <= {EXACT_SCALE}"
-    exact = F.expr(f"if(num IS NOT NULL AND ({few_decimals}), try_cast(text AS {EXACT_TYPE}), NULL)")
-    pools = (
-        summary.withColumn("exact", exact)
-        .groupBy("column_id", "freq")
-        .agg(
-            *named(
-                weight="count(num) * freq",
-                low="min(num)",
-                high="max(num)",
-                pool_mean="avg(num)",
-                pool_variance="var_pop(num)",
-                pool_sum="if(count(exact) = count(num), try_multiply(try_sum(exact), freq), NULL)",
-                earliest="min(ts)",
-                latest="max(ts)",
-            )
-        )
-    )
-    column = "OVER (PARTITION BY column_id)"
-    overall_mean = F.expr(f"try_divide(sum(weight * pool_mean) {column}, sum(weight) {column})")
-    totals = (
-        pools.withColumn("mean", overall_mean)
-        .groupBy("column_id")
-        .agg(
-            *named(
-                numbers="sum(weight)",
-                exact_sum="if(bool_and(weight = 0 OR pool_sum IS NOT NULL), try_sum(pool_sum), NULL)",
-                inexact_mean="least(greatest(max(mean), min(low)), max(high))",
-                squares="sum(weight * (pool_variance + pow(pool_mean - mean, 2)))",
-                numeric_min="min(low)",
-                numeric_max="max(high)",
-                timestamp_min="min(earliest)",
-                timestamp_max="max(latest)",
-            )
-        )
-    )
-    deviation = F.expr("if(numeric_min = numeric_max, 0, sqrt(try_divide(squares, numbers)))")
-    if precision is None:
-        mean = F.expr("nvl(try_divide(double(exact_sum), numbers), inexact_mean)")
-    else:
-        mean = F.coalesce(rounded_ratio("exact_sum", "numbers", precision), F.round("inexact_mean", precision))
-        deviation = F.round(deviation, precision)
-    figures = totals.withColumns({"numeric_mean": mean, "numeric_std_dev": deviation})
-    return figures.drop("numbers", "exact_sum", "inexact_mean", "squares")
+def collated_values(summary: DataFrame, columns: ColumnSet, collation: str) -> DataFrame:
+    """``(column_id, text, freq)`` with the values of string columns compared under ``collation``."""
+    is_text = columns.strings().includes_row
+    others = summary.where(~is_text).groupBy("column_id", "text").agg(*named(freq="sum(freq)"))
+    return collated_frequencies(summary.where(is_text), collation).drop("spellings").unionByName(others)

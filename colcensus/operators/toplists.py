@@ -7,12 +7,7 @@ from collections.abc import Sequence
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
-from colcensus.operators.frames import rows_per_task
-from colcensus.operators.parallelism import estimated_bytes
-
 LIST_SEPARATOR = ", "
-_BAR_SHARE = 0.01
-_STORED_ENTRY_BYTES = 16
 
 
 def top_rows(rows: DataFrame, keys: Sequence[str], order: Sequence[Column | str], limit: int) -> DataFrame:
@@ -37,22 +32,17 @@ def ranked_entries(frequencies: DataFrame, limit: int, rarest: bool = False) ->
     return top_rows(frequencies, ["column_id"], ["freq" if rarest else F.desc("freq"), "text"], limit)
 
 
-def commonest_entries(frequencies: DataFrame, limit: int) -> DataFrame:
-    """The same as :func:`ranked_entries`, for a stored table with a row for every distinct value.
+def contenders(frequencies: DataFrame, part: DataFrame, limit: int) -> DataFrame:
+    """Those of ``frequencies`` that can be among a column's ``limit`` commonest, given any ``part`` of them.
 
-    The last of the leaders among any part of the entries sets a bar that all true leaders reach.
-    Taking it from a small part spares nearly all entries the sort, and cannot change the result.
+    The last of the leaders of a part sets a bar that all true leaders reach. Taking it from a small
+    part spares nearly all entries the sort, and cannot change the result.
     """
-    if estimated_bytes(frequencies) < rows_per_task(frequencies.sparkSession) * _STORED_ENTRY_BYTES:
-        return ranked_entries(frequencies, limit)
-    bar = (
-        ranked_entries(frequencies.sample(_BAR_SHARE, seed=0), limit)
-        .where(f"place = {limit}")
-        .selectExpr("column_id", "freq AS bar_freq", "text AS bar_text")
-    )
+    last = ranked_entries(part, limit).where(f"place = {limit}")
+    bar = last.selectExpr("column_id", "freq AS bar_freq", "text AS bar_text")
     below_bar = "freq < bar_freq OR (freq = bar_freq AND text > bar_text)"
-    contenders = frequencies.join(F.broadcast(bar), "column_id", "left").where(f"({below_bar}) IS NOT TRUE")
-    return ranked_entries(contenders.drop("bar_freq", "bar_text"), limit)
+    measured = frequencies.join(F.broadcast(bar), "column_id", "left")
+    return measured.where(f"({below_bar}) IS NOT TRUE").drop("bar_freq", "bar_text")
 
 
 def join_ranked(ranked: DataFrame, name: str) -> DataFrame:

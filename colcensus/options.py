@@ -24,6 +24,8 @@ class ProfileOptions:
             separator and fractions of a second as timestamps.
         collation: A Spark collation, such as ``UNICODE_CI_AI``, under which cardinality and
             modes compare values. By default they compare bytes.
+        exact_statistics: Give the seven numeric statistics as plain decimal text that keeps every
+            digit, not as doubles. A column with a number of over 1,000 characters gets none.
         version: Label stored in the ``ver`` field.
     """
 
@@ -33,6 +35,7 @@ class ProfileOptions:
     precision: int = 4
     inference: str = "strict"
     collation: str | None = None
+    exact_statistics: bool = False
     version: str = "1.0.0"
 
     def __post_init__(self) -> None:

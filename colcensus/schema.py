@@ -39,6 +39,19 @@ QUARTILES = {"numeric_lower_quartile": 25, "numeric_median": 50, "numeric_upper_
 NUMERIC_FIELDS = ("numeric_min", "numeric_max", "numeric_mean", "numeric_std_dev")
 TIMESTAMP_FIELDS = ("timestamp_min", "timestamp_max")
 
-FIRST_STAGE_SCHEMA = T.StructType(
-    [field for field in PROFILE_SCHEMA if field.name not in ("ver", *NUMERIC_FIELDS, *TIMESTAMP_FIELDS)]
-)
+LIST_FIELDS = ("modes", "popular_patterns", "rare_patterns")
+
+
+def profile_layout(exact_statistics: bool) -> T.StructType:
+    """``PROFILE_SCHEMA``, with the seven numeric statistics as text if they are exact."""
+    as_text = (*NUMERIC_FIELDS, *QUARTILES) if exact_statistics else ()
+    return T.StructType([T.StructField(f.name, T.StringType()) if f.name in as_text else f for f in PROFILE_SCHEMA])
+
+
+def first_stage_layout(exact_statistics: bool) -> T.StructType:
+    later = ("ver", *NUMERIC_FIELDS, *TIMESTAMP_FIELDS)
+    return T.StructType([field for field in profile_layout(exact_statistics) if field.name not in later])
+
+
+def has_exact_statistics(layout: T.StructType) -> bool:
+    return isinstance(layout["numeric_median"].dataType, T.StringType)

@@ -3,7 +3,7 @@ import re
 import statistics
 from collections import Counter
 from datetime import date, datetime
-from decimal import ROUND_HALF_UP, Decimal
+from decimal import ROUND_HALF_UP, Decimal, localcontext
 
 import pytest
 from hypothesis import Phase, given
@@ -11,7 +11,9 @@ from hypothesis import settings as search_settings
 from hypothesis import strategies as st
 
 from colcensus import PROFILE_SCHEMA, ProfileOptions, profile_tables
+from colcensus.jobs.profiles import profile_exact_statistics
 from colcensus.operators.inference import route_by_type
+from colcensus.operators.profile import columns_without_statistics
 from colcensus.schema import NUMERIC_FIELDS, QUARTILES
 from tests.support import assert_same_rows, by_field, rows_of, table
 
@@ -78,6 +80,61 @@ def test_numeric_statistics(spark):
     }
 
 
+def test_a_mean_does_not_depend_on_how_its_numbers_are_written(spark):
+    big = 10**16
+    result = profile(
+        spark,
+        {
+            "plain string": [f"{big}.5", f"-{big}"],
+            "padded string": [f"{big}.5000000", f"-{big}"],
+            "longer string": [f"{big**4}.5", f"-{big**4}.{'0' * 60}"],
+            "below_a_tie string": [f"0.00004{'9' * 50}"],
+            "beyond_doubles string": ["9" * 400],
+        },
+    )
+    means = {"plain": 0.25, "padded": 0.25, "longer": 0.25, "below_a_tie": 0, "beyond_doubles": math.inf}
+    assert by_field(result, "numeric_mean") == {field: (mean,) for field, mean in means.items()}
+
+
+def exact_by_hand(texts):
+    if not texts or not all(re.fullmatch(r"[-+]?[0-9]+(\.[0-9]+)?", text or "") for text in texts):
+        return (None,) * 7
+    with localcontext() as context:
+        context.prec = 400
+        ranked = [None, *sorted(map(Decimal, texts))]
+        moments = (statistics.mean(ranked[1:]), statistics.pstdev(ranked[1:]))
+        figures = [ranked[1], ranked[-1], *(moment.quantize(Decimal("0.0001"), ROUND_HALF_UP) for moment in moments)]
+        figures += [ranked[(k * len(texts) + 2) // 4] for k in (1, 2, 3)]
+        return tuple(None if figure is None else f"{figure.normalize() + 0:f}" for figure in figures)
+
+
+@pytest.mark.usefixtures("any_capacity")
+def test_exact_statistics_keep_every_digit(spark):
+    cases = {
+        "barcodes": [str(10**21 + 1000 * step) for step in range(10)],
+        "widest": [f"{sign}{'9' * 35}.{step:030}" for step in range(1, 60) for sign in ("", "-", "+00")],
+        "negative": ["-1", "-1.5", "-1.55", "-10", "-0.05", "-9"],
+        "zeros": ["-0", "+0.000", "0" * 2000],
+        "ties": ["-0.0001", "0"],
+        "one": ["120.00"],
+        "not_numeric": ["1", None],
+    }
+    columns = {f"{name} string": texts for name, texts in (cases | {"too_long": ["1", "9" * 1001]}).items()}
+    result = profile(spark, columns, exact_statistics=True)
+    expected = {name: exact_by_hand(texts) for name, texts in cases.items()} | {"too_long": (None,) * 7}
+    assert by_field(result, *NUMERIC_FIELDS, *QUARTILES) == expected
+    assert by_field(columns_without_statistics(result), "max_length") == {"too_long": (1001,)}
+
+
+def test_exact_statistics_of_the_sample_tables(spark, duck, data_dir):
+    expected = []
+    for name in ("till_imports", "payments"):
+        for field in duck.table(name).columns:
+            figures = exact_by_hand([text for (text,) in duck.sql(f"SELECT {field}::VARCHAR FROM {name}").fetchall()])
+            expected.append((name, field, int(figures[0] is not None), *figures))
+    assert_same_rows(rows_of(profile_exact_statistics(spark, data_dir)), expected)
+
+
 @pytest.mark.parametrize("inference", ["strict", "lenient"])
 def test_kinds(spark, inference):
     noon = datetime(2024, 1, 31, 12)

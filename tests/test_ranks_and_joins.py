@@ -10,9 +10,9 @@ from itertools import accumulate
 import pytest
 from pyspark.sql import functions as F
 
-from colcensus.operators.frames import BROADCAST_BYTES, ROWS_PER_TASK, lookup
+from colcensus.operators.frames import BROADCAST_BYTES, ROWS_PER_TASK, lookup, possibly_matching
 from colcensus.operators.ranks import percentiles, running_totals
-from colcensus.operators.toplists import commonest_entries, top_rows
+from colcensus.operators.toplists import contenders, ranked_entries, top_rows
 from tests.support import assert_same_rows, rows_of, settings, table
 
 _random = random.Random(7)
@@ -74,7 +74,6 @@ def test_top_rows_of_any_length(spark, limit):
     assert_same_rows(rows_of(top_rows(rows, ["parity"], ["id"], limit)), expected)
 
 
-@pytest.mark.usefixtures("any_capacity")
 def test_commonest_entries_equal_those_of_a_full_sort(spark):
     columns = [[(None, 1), *((str(number), 1 + number % spread) for number in range(5000))] for spread in (1, 3, 4000)]
     entries = [(key, *entry) for key, column in enumerate(columns) for entry in column]
@@ -84,7 +83,9 @@ def test_commonest_entries_equal_those_of_a_full_sort(spark):
         for place, entry in enumerate(sorted(column, key=lambda entry: (-entry[1], entry[0] or ""))[:5], start=1)
     ]
     frequencies = table(spark, "column_id int, text string, freq bigint", entries)
-    assert_same_rows(rows_of(commonest_entries(frequencies, 5)), expected)
+    left = contenders(frequencies, frequencies.sample(0.01, seed=0), 5)
+    assert_same_rows(rows_of(ranked_entries(left, 5)), expected)
+    assert left.count() < len(entries) / 4
 
 
 @pytest.mark.usefixtures("any_capacity")
@@ -105,3 +106,8 @@ def test_lookup_shares_a_hot_key_among_tasks(spark):
             shares = Counter(task for key, task in rows_of(joined) if key == 0)
     assert sum(shares.values()) == 4000
     assert max(shares.values()) <= 1500
+
+
+def test_the_filter_before_a_join_keeps_every_match_and_little_else(spark):
+    kept = {key for (key,) in rows_of(possibly_matching(spark.range(100_000), spark.range(0, 100_000, 10), ["id"]))}
+    assert kept >= set(range(0, 100_000, 10)) and len(kept) < 10_050
