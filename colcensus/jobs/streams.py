@@ -58,15 +58,15 @@ def stream_new_patterns(spark: SparkSession, data_dir: str, output: str | None =
     out = Output(spark, output)
     payments, is_past = read_table(spark, data_dir, "payments"), before_cutoff("last_update")
     watched = {"payments": ["pay_method", "voucher_code"]}
-    baseline = out.table("baseline_patterns")
+    baseline, alerts = out.table("baseline_patterns"), out.table("alerts")
     baseline.replace(monitors.baseline_patterns(ColumnSet.of({"payments": payments.where(is_past)}, watched)))
 
     def start(stream: DataFrame, checkpoint: str) -> StreamingQuery:
         columns, identifiers = ColumnSet.of({"payments": stream}, watched), ["payment_id", "last_update"]
-        return monitors.stream_new_patterns(columns, baseline.read(), identifiers, out.path("alerts"), checkpoint)
+        return monitors.stream_new_patterns(columns, baseline.read(), identifiers, alerts, checkpoint)
 
     backfill(payments.where(~is_past), out.path("feed"), start)
-    return spark.read.parquet(out.path("alerts"))
+    return alerts.read()
 
 
 def stream_check_unique(spark: SparkSession, data_dir: str, output: str | None = None) -> DataFrame:

@@ -10,11 +10,12 @@ from pyspark.sql import functions as F
 from colcensus.operators.checks import broken_profile_keys
 from colcensus.operators.columns import ColumnSet
 from colcensus.operators.frames import conform, local_table
-from colcensus.operators.profile import first_stage, second_stage, second_stage_from_source
+from colcensus.operators.profile import first_stage, profile_of_summary, second_stage, second_stage_from_source
 from colcensus.operators.summary import stored_summary
 from colcensus.options import ProfileOptions
+from colcensus.plans.stage import Stage
 from colcensus.plans.verdicts import CheckReport, Verdict, announce
-from colcensus.schema import FIRST_STAGE_SCHEMA, PROFILE_KEY, PROFILE_SCHEMA
+from colcensus.schema import PROFILE_KEY, has_exact_statistics, profile_layout
 from colcensus.sinks.store import Store, check_write_mode
 from colcensus.sources.catalog import listed_tables, stale_entries
 from colcensus.sources.delimited import ParsedFolder
@@ -40,16 +41,17 @@ def run_profile(
     columns, keep the others), ``table`` (replace everything) or ``append``. If a ``stage`` is
     given, the first stage is stored there, and :func:`resume_profile` can finish a stopped run.
     """
-    check_write_mode(mode)
+    check_target(target, mode, options)
     columns = ColumnSet.of(selection.open(source))
     log.info("profiling %d columns of schema %s", len(columns), selection.table_schema)
     with scratch_scope():
         summary = stored_summary(columns, options)
-        base = first_stage(summary, columns, selection.table_schema, options)
-        if stage is not None:
-            stage.replace(base)
-            base = stage.read()
-        target.write(second_stage(base, summary, columns, options), mode, PROFILE_KEY)
+        if stage is None:
+            target.write(profile_of_summary(summary, columns, selection.table_schema, options), mode, PROFILE_KEY)
+        else:
+            base, figures = first_stage(summary, columns, selection.table_schema, options)
+            staged = Stage.create(stage, base, options)
+            _publish(staged, second_stage(staged.rows(), figures, options), target, mode)
     return read_profile(target)
 
 
@@ -59,49 +61,51 @@ def run_first_stage(
     """Rebuild ``stage`` so that it holds the first stage of this selection alone, and return it."""
     columns = ColumnSet.of(selection.open(source))
     with scratch_scope():
-        summary = stored_summary(columns, options)
-        stage.replace(first_stage(summary, columns, selection.table_schema, options))
-    return conform(stage.read(), FIRST_STAGE_SCHEMA).orderBy(*PROFILE_KEY)
+        base, _ = first_stage(stored_summary(columns, options), columns, selection.table_schema, options)
+        return Stage.create(stage, base, options).rows().orderBy(*PROFILE_KEY)
 
 
 def resume_profile(
-    source: Source,
-    stage: Store,
-    target: Store,
-    *,
-    mode: str = "incremental",
-    options: ProfileOptions = ProfileOptions(),
+    source: Source, stage: Store, target: Store, *, mode: str = "incremental", options: ProfileOptions | None = None
 ) -> DataFrame:
-    """Finish a run from its stored first stage, with the options that the run had.
+    """Finish a run from its stored first stage, with the options that the run had; others are refused.
 
-    Only the columns flagged as numeric or timestamp are read again. If the target already holds
-    the stage's result, nothing is read or written, so a restart can be repeated in any mode.
+    Only the columns flagged as numeric or timestamp are read again. If this stage has already been
+    published to the target, nothing is read or written, so a restart can be repeated in any mode.
     """
-    check_write_mode(mode)
-    base = conform(stage.read(), FIRST_STAGE_SCHEMA)
-    if _is_published(base, target, mode, options.version):
+    staged = Stage.open(stage)
+    if options not in (None, staged.options):
+        raise ValueError(f"the stage was stored with other options: {staged.options}")
+    check_target(target, mode, staged.options)
+    if staged.is_published(target):
         log.info("the stored stage is already published")
         return read_profile(target)
-    staged_tables = base.select("table_schema", "table_name").distinct().collect()
+    staged_tables = staged.rows().select("table_schema", "table_name").distinct().collect()
     tables = {name: source.read(table_schema, name) for table_schema, name in staged_tables}
-    target.write(second_stage_from_source(base, tables, options), mode, PROFILE_KEY)
+    _publish(staged, second_stage_from_source(staged.rows(), tables, staged.options), target, mode)
     return read_profile(target)
 
 
-def _is_published(base: DataFrame, target: Store, mode: str, version: str) -> bool:
-    if not target.exists():
-        return False
-    staged = base.withColumn("ver", F.lit(version))
-    stored = read_profile(target).select(*staged.columns)
-    outstanding = staged.exceptAll(stored)
-    if mode == "table":
-        outstanding = outstanding.unionByName(stored.exceptAll(staged))
-    return outstanding.isEmpty()
+def _publish(staged: Stage, profile: DataFrame, target: Store, mode: str) -> None:
+    if mode == "append":
+        # One row per column, held in memory because noting the append rewrites the stage that it reads.
+        profile = profile.sparkSession.createDataFrame(profile.toArrow(), profile.schema).coalesce(1)
+        staged.note_appending(target)
+    target.write(profile, mode, PROFILE_KEY)
+    staged.note_published(target)
+
+
+def check_target(target: Store, mode: str, options: ProfileOptions) -> None:
+    """Refuse an unknown mode, and mixing exact statistics with doubles, which would cost them their digits."""
+    check_write_mode(mode)
+    if mode != "table" and target.exists() and has_exact_statistics(target.read().schema) != options.exact_statistics:
+        raise ValueError("a stored profile holds either exact statistics or doubles; use another target or mode 'table'")
 
 
 def read_profile(store: Store) -> DataFrame:
     """A stored profile under its fixed schema, ordered by schema, table and field."""
-    return conform(store.read(), PROFILE_SCHEMA).orderBy(*PROFILE_KEY)
+    stored = store.read()
+    return conform(stored, profile_layout(has_exact_statistics(stored.schema))).orderBy(*PROFILE_KEY)
 
 
 def check_profile_keys(store: Store) -> CheckReport:
@@ -124,7 +128,7 @@ def run_catalog_profile(
 
     Entries whose table or column no longer exists go to ``stale_report`` and do not stop the run.
     """
-    check_write_mode(mode)
+    check_target(target, mode, options)
     tables = Selection(selection.table_schema, selection.table_name).open(source)
     stale_report.replace(stale_entries(catalog, selection, tables))
     if stale := stale_report.read().count():
@@ -132,7 +136,7 @@ def run_catalog_profile(
     if listed := listed_tables(catalog, selection, tables):
         return run_profile(FrameSource(listed), selection, target, mode=mode, options=options)
     log.warning("the catalog lists no existing column of schema %s", selection.table_schema)
-    target.write(local_table(catalog.sparkSession, [], PROFILE_SCHEMA), mode, PROFILE_KEY)
+    target.write(local_table(catalog.sparkSession, [], profile_layout(options.exact_statistics)), mode, PROFILE_KEY)
     return read_profile(target)
 
 

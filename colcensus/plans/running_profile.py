@@ -3,66 +3,87 @@
 from __future__ import annotations
 
 import logging
+from dataclasses import replace
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from colcensus.functions import named
 from colcensus.operators.columns import ColumnSet
+from colcensus.operators.figures import ColumnFigures
+from colcensus.operators.frames import possibly_matching
 from colcensus.operators.parallelism import shuffles_sized_for
 from colcensus.operators.profile import profile_of_summary
-from colcensus.operators.ranks import percentiles
-from colcensus.operators.summary import COUNT_FIELDS, SIZE_FIELDS, sizes, typed_statistics, value_summary
+from colcensus.operators.summary import SIZE_FIELDS, stored_summary, value_summary
 from colcensus.options import ProfileOptions
 from colcensus.sinks import FolderStore
+from colcensus.workspace import scratch_scope
 
 log = logging.getLogger(__name__)
 
-RUNNING_STATISTICS = ["table_name", "field", *SIZE_FIELDS, "numeric_mean", "numeric_std_dev", "numeric_median"]
+_MOMENTS = ["numeric_mean", "numeric_std_dev", "numeric_median"]
+RUNNING_STATISTICS = ["table_name", "field", *SIZE_FIELDS, *_MOMENTS]
+
+_VALUE = ["table_name", "field", "text", "byte_length", "num", "ts"]
+_SHAPING_OPTIONS = ("max_char_length", "inference", "collation")
 
 
 class RunningProfile:
-    """The stored value summary of all batches so far. Use the same options for all of them.
+    """The stored value summary of all batches so far.
 
     Exact cardinalities and quartiles need every distinct value, so the summary grows with those,
-    not with the rows. The summary and the names of its batches are published together, so a batch
-    that is submitted again after a stop counts once.
+    not with the rows. A batch adds a layer with only its own values, each with how often it occurred
+    ``earlier``. All figures follow from the layers as they lie, so the stored values are scanned
+    but neither shuffled nor rewritten, except when layers of one size are merged.
+
+    A layer and its batch's name are published together, so a batch that is submitted again counts
+    once. If only the latest batches can come again, ``remembered`` says how many names to keep.
     """
 
-    def __init__(self, spark: SparkSession, path: str, options: ProfileOptions = ProfileOptions()) -> None:
-        self._store = FolderStore(spark, path, keep=2)
-        self._options = options
+    def __init__(
+        self, spark: SparkSession, path: str, options: ProfileOptions = ProfileOptions(), remembered: int | None = None
+    ) -> None:
+        self._store = FolderStore(spark, path, keep=1)
+        self._options, self._remembered = options, remembered
+        self._shape = {name: getattr(options, name) for name in _SHAPING_OPTIONS}
+        if (stored := self._store.notes().get("options", self._shape)) != self._shape:
+            raise ValueError(f"the summary at {path} was made with other options: {stored}")
 
     def add(self, batch_name: str, batch: ColumnSet) -> bool:
-        """Merge a batch into the summary. Returns false, changing nothing, if it is already in."""
-        included = self._store.batches()
+        """Add a batch to the summary. Returns false, changing nothing, if it is already in."""
+        included = self._store.notes().get("batches", [])
         if batch_name in included:
             log.info("batch %s is already in the summary", batch_name)
             return False
-        summary = batch.label(value_summary(batch, self._options)).drop("column_id")
-        earlier = [self._store.read()] if included else []
-        if earlier:
-            value = [name for name in summary.columns if name != "freq"]
-            summary = summary.unionByName(*earlier).groupBy(*value).agg(*named(freq="sum(freq)"))
-        with shuffles_sized_for(batch.spark, [*batch.frames, *earlier]):
-            self._store.replace(summary, [*included, batch_name])
+        notes = {"options": self._shape, "batches": [batch_name, *included][: self._remembered]}
+        history = [self._store.read()] if included else []
+        with scratch_scope(), shuffles_sized_for(batch.spark, [*batch.frames, *history]):
+            summarize = stored_summary if history else value_summary
+            layer = batch.label(summarize(batch, self._options)).drop("column_id")
+            if history:
+                met = possibly_matching(*history, layer, _VALUE).selectExpr(*_VALUE, "0L AS freq", "freq AS earlier")
+                both = layer.unionByName(met).groupBy(*_VALUE).agg(*named(freq="sum(freq)", earlier="sum(earlier)"))
+                layer = both.where("freq > 0")
+            self._store.append(layer, notes, combine=_one_row_per_value)
         return True
 
     def latest_batch(self) -> str | None:
-        return next(reversed(self._store.batches()), None)
+        return next(iter(self._store.notes().get("batches", [])), None)
 
     def profile(self, columns: ColumnSet, table_schema: str) -> DataFrame:
         """The full profile of ``columns`` over all batches so far, from the summary alone."""
-        return profile_of_summary(self._summary(columns), columns, table_schema, self._options)
+        layers = len(self._store.paths())
+        return profile_of_summary(self._summary(columns), columns, table_schema, self._options, layers)
 
     def statistics(self, columns: ColumnSet) -> DataFrame:
         """Counts and lengths so far and, for numeric types, the unrounded mean, deviation and median."""
-        summary = self._summary(columns)
-        numbers = summary.where(columns.numbers().includes_row).where("num IS NOT NULL")
-        figures = columns.complete(
-            sizes(summary), typed_statistics(numbers, precision=None), percentiles(numbers, {"numeric_median": 50})
-        )
-        return figures.fillna(0, COUNT_FIELDS).select(*RUNNING_STATISTICS)
+        ignoring_nulls = replace(self._options, inference="lenient", exact_statistics=False)
+        summary = self._summary(columns).withColumn("num", F.when(columns.numbers().includes_row, F.col("num")))
+        return ColumnFigures(summary, columns, ignoring_nulls, unrounded=True).with_quartiles().select(*RUNNING_STATISTICS)
 
     def _summary(self, columns: ColumnSet) -> DataFrame:
         return self._store.read().join(F.broadcast(columns.labels), ["table_name", "field"]).drop("table_name", "field")
+
+
+def _one_row_per_value(layers: DataFrame) -> DataFrame:
+    return layers.groupBy(*_VALUE).agg(*named(freq="sum(freq)", earlier="min(earlier)"))

@@ -19,12 +19,13 @@ from pyspark.sql.streaming import DataStreamWriter, StreamingQuery
 from colcensus.functions import column_named, named, pattern_mask, rounded_ratio
 from colcensus.functions.names import quoted
 from colcensus.operators.columns import ColumnSet
-from colcensus.operators.frames import fits_broadcast
+from colcensus.operators.frames import lookup
 from colcensus.options import ProfileOptions
 from colcensus.plans.running_profile import RunningProfile
 from colcensus.schema import PROFILE_KEY
 from colcensus.session import session_settings
-from colcensus.sinks import Store
+from colcensus.sinks import FolderStore, Store
+from colcensus.workspace import materialize, scratch_scope
 
 # Rows are combined in the tasks that read them, so a few partitions hold all of a small state.
 _SMALL_STATE = {"spark.sql.shuffle.partitions": "2"}
@@ -35,7 +36,6 @@ _LARGE_STATE = {
     ),
     "spark.sql.streaming.stateStore.rocksdb.changelogCheckpointing.enabled": "true",
 }
-_BASELINE_COPIES = 32
 
 
 def stream_profile(
@@ -49,12 +49,13 @@ def stream_profile(
     every: str | None = None,
 ) -> StreamingQuery:
     """After each batch, merge the exact profile of all rows so far into ``target``."""
-    running = RunningProfile(stream.sparkSession, f"{checkpoint}/summary", options)
+    running = RunningProfile(stream.sparkSession, f"{checkpoint}/summary", options, remembered=1)
 
     def publish(batch: DataFrame, batch_id: int) -> None:
         columns = ColumnSet.of({table_name: batch})
         running.add(str(batch_id), columns)
-        target.upsert(running.profile(columns, table_schema), PROFILE_KEY)
+        with scratch_scope():
+            target.upsert(running.profile(columns, table_schema), PROFILE_KEY)
 
     return _start(stream.writeStream.foreachBatch(publish), f"{checkpoint}/progress", every)
 
@@ -143,7 +144,7 @@ def stream_check_unique(
 
     ``values_differ`` tells a correction of the ``compared`` column from a plain repeat. The state
     is one row of fixed size per key, and is never expired. It is hashed into ``state_partitions``,
-    by default one per core of the cluster; that number is fixed by the first start.
+    by default the session's number of shuffle partitions; that number is fixed by the first start.
     """
     rows = stream.select(*map(quoted, (key, arrival_time, compared))).toDF("id", "arrival", "value")
     figures = named(
@@ -153,8 +154,7 @@ def stream_check_unique(
         values_differ="count(value) > 0 AND (min(value) < max(value) OR count(value) < count(1))",
     )
     repeated = rows.where("id IS NOT NULL").groupBy("id").agg(*figures).where("freq > 1").withColumnRenamed("id", key)
-    partitions = state_partitions or stream.sparkSession.sparkContext.defaultParallelism
-    state = {**_LARGE_STATE, "spark.sql.shuffle.partitions": str(partitions)}
+    state = _LARGE_STATE | ({"spark.sql.shuffle.partitions": str(state_partitions)} if state_partitions else {})
     return _start_aggregation(repeated, "update", partial(target.upsert, keys=[key]), state, checkpoint, every)
 
 
@@ -168,27 +168,30 @@ def stream_new_patterns(
     columns: ColumnSet,
     baseline: DataFrame,
     identifiers: list[str],
-    alerts_path: str,
+    target: FolderStore,
     checkpoint: str,
     *,
     every: str | None = None,
 ) -> StreamingQuery:
     """Append an alert for each value whose pattern is not in the stored ``baseline``. It keeps no state.
 
-    A small baseline is broadcast. A large one is joined in several copies, so that the commonest
-    pattern, which may hold most rows, is not left to one task.
+    Only a batch's distinct patterns are compared with the baseline, so its size and the commonest
+    pattern, which may hold most rows, burden no task. A batch's number is stored with its alerts.
     """
     cells = columns.cells(**{f"id_{number}": column_named(name) for number, name in enumerate(identifiers)})
     values = columns.label(cells.where(columns.present)).withColumn("pattern", pattern_mask("text"))
-    if fits_broadcast(baseline):
-        unseen = values.join(F.broadcast(baseline), ["field", "pattern"], "left_anti")
-    else:
-        dealt = values.selectExpr("*", f"spark_partition_id() % {_BASELINE_COPIES} AS salt")
-        copies = baseline.selectExpr("*", f"explode(sequence(0, {_BASELINE_COPIES - 1})) AS salt")
-        unseen = dealt.join(copies, ["field", "pattern", "salt"], "left_anti")
     restored = [f"id_{number} AS {quoted(name)}" for number, name in enumerate(identifiers)]
-    alerts = unseen.selectExpr(*restored, "field", "text AS value_text", "pattern")
-    return _start(alerts.writeStream.format("parquet").option("path", alerts_path), checkpoint, every)
+
+    def publish(batch: DataFrame, batch_id: int) -> None:
+        receipt, key = {"checkpoint": checkpoint, "batch": batch_id}, ["field", "pattern"]
+        if target.notes() == receipt:
+            return
+        with scratch_scope():
+            unseen = materialize(batch.select(*key).distinct().join(baseline, key, "left_anti"))
+            alerts = lookup(batch, unseen, key, "inner").selectExpr(*restored, "field", "text AS value_text", "pattern")
+            target.append(alerts, receipt)
+
+    return _start(values.writeStream.foreachBatch(publish), checkpoint, every)
 
 
 def _start_aggregation(

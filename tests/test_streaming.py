@@ -5,10 +5,10 @@ from datetime import date, datetime
 import pytest
 from pyspark.errors import StreamingQueryException
 
-from colcensus import ColumnSet, FolderStore, profile_tables
+from colcensus import ColumnSet, profile_tables
 from colcensus.streaming import monitors
 from colcensus.streaming.feeds import backfill, file_feed
-from tests.support import assert_same_rows, by_field, rows_of, table
+from tests.support import StoreThatStops, assert_same_rows, by_field, rows_of, settings, table
 
 SCHEMA = "id int, code string, at timestamp_ntz, arrived timestamp_ntz"
 NEW_YEAR, NEXT_DAY, SUMMER = datetime(2024, 1, 1), datetime(2024, 1, 2), datetime(2024, 7, 1)
@@ -16,14 +16,6 @@ FIRST = [(1, "10", NEW_YEAR, NEW_YEAR), (2, "9", NEW_YEAR, NEXT_DAY), (3, "7", S
 LATE = [(1, "10", NEW_YEAR, SUMMER), (2, "", NEW_YEAR, SUMMER), (4, None, NEXT_DAY, SUMMER)]
 
 
-class StoreThatStops(FolderStore):
-    """Fails right after a write, before Spark has recorded that the batch is done."""
-
-    def replace(self, rows, batches=()):
-        super().replace(rows, batches)
-        raise RuntimeError("stopped")
-
-
 @pytest.fixture
 def deliver(spark, tmp_path):
     def add_files(rows):
@@ -73,25 +65,27 @@ def test_rows_that_come_months_late_correct_their_own_day(run_with_a_stop):
     )
 
 
-def test_keys_that_come_again_months_later_are_caught(spark, run_with_a_stop):
+def test_keys_that_come_again_months_later_are_caught(spark, run_with_a_stop, tmp_path):
     def start(stream, *output):
         return monitors.stream_check_unique(stream, "id", "arrived", "code", *output)
 
     before = spark.conf.getAll
-    result = run_with_a_stop(start)
+    with settings(spark, {"spark.sql.shuffle.partitions": "3"}):
+        result = run_with_a_stop(start)
+    assert len(list(tmp_path.glob("checkpoint/state/0/[0-9]*"))) == 3
     assert_same_rows(rows_of(result), [(1, 2, NEW_YEAR, SUMMER, False), (2, 2, NEXT_DAY, SUMMER, True)])
     assert spark.conf.getAll == before
 
 
 @pytest.mark.usefixtures("any_capacity")
-def test_each_unknown_format_alerts_once_across_restarts(spark, deliver, store, tmp_path):
-    watched = {"t": ["code"]}
-    store().replace(monitors.baseline_patterns(ColumnSet.of({"t": table(spark, "code string", [("5",), (None,)])})))
-    for rows in (FIRST, LATE, []):
-        columns = ColumnSet.of({"t": deliver(rows)}, watched)
-        alerts, checkpoint = f"{tmp_path}/alerts", f"{tmp_path}/checkpoint"
-        monitors.stream_new_patterns(columns, store().read(), ["id"], alerts, checkpoint).awaitTermination()
-    assert_same_rows(rows_of(spark.read.parquet(alerts)), [(1, "code", "10", "99")] * 2 + [(2, "code", "", "")])
+def test_each_unknown_format_alerts_once_across_restarts(spark, run_with_a_stop, store):
+    baseline = store("baseline")
+    baseline.replace(monitors.baseline_patterns(ColumnSet.of({"t": table(spark, "code string", [("5",), (None,)])})))
+
+    def start(stream, *output):
+        return monitors.stream_new_patterns(ColumnSet.of({"t": stream}, {"t": ["code"]}), baseline.read(), ["id"], *output)
+
+    assert_same_rows(rows_of(run_with_a_stop(start)), [(1, "code", "10", "99")] * 2 + [(2, "code", "", "")])
 
 
 def test_a_stopped_backfill_carries_on_and_then_takes_in_live_files(spark, store, tmp_path):
