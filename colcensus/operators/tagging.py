@@ -9,11 +9,15 @@ The most specific context that has a rule decides:
 4. ``outline``: the shape regardless of case, script, padding and the number of words;
 5. ``any``: every text.
 
-Training is counting, so it takes one scan, is deterministic and can be read with SQL.
+Rows of the level ``pair`` count each tag's pairs of adjacent letters, by which a column of names is
+told from a list of choices that has their shape.
+
+Training is counting, so it takes two scans, is deterministic and can be read with SQL.
 """
 
 from __future__ import annotations
 
+import string
 from collections.abc import Collection
 
 from pyspark.sql import Column, DataFrame
@@ -21,13 +25,22 @@ from pyspark.sql import functions as F
 
 from colcensus.functions import column_named, named, shape_mask
 from colcensus.operators.columns import ColumnSet
-from colcensus.operators.frames import lookup
+from colcensus.operators.frames import fits_broadcast, lookup
 from colcensus.operators.parallelism import spread
+from colcensus.workspace import materialize
 
-# Tags that identify a person even in a handful of rows, and those that do only among many values.
+# Tags that a value's form settles, and those whose form is shared by ids and lists of choices.
 CONTACT_TAGS = ("email", "phone", "street")
 NAME_TAGS = ("person", "city", "postal_code")
 
+# A shape is usual for names if this share of their examples have it.
+_USUAL_SHAPE_SHARE = 0.05
+# Nobody chooses from a list this long, so such a column holds names however unfamiliar they look.
+_LONGEST_LIST_OF_CHOICES = 200
+# Whole numbers are ids if they fill this much of their range, or if none is padded with zeros and
+# fewer than this share have the commonest length.
+_DENSE_RANGE, _FIXED_WIDTH_SHARE = 0.5, 0.9
+
 
 def train_tagger(examples: DataFrame, text: str, tag: str) -> DataFrame:
     """Learn ``(level, context, tag, support, confidence, shortest, longest)`` from the tagged rows."""
@@ -43,9 +56,15 @@ def train_tagger(examples: DataFrame, text: str, tag: str) -> DataFrame:
         *named(best="min(struct(-votes, tag, votes, shortest, longest))", support="sum(votes)")
     )
     # The finer contexts are many and each is rarely seen, so they need a clear lead to overrule a shape.
-    return rules.where("level NOT IN ('ending', 'length') OR 2 * best.votes - support >= 2").selectExpr(
+    deciding = rules.where("level NOT IN ('ending', 'length') OR 2 * best.votes - support >= 2").selectExpr(
         "level", "context", "best.tag", "support", "best.votes / support AS confidence", "best.shortest", "best.longest"
     )
+    pairs = (
+        tagged.select("tag", F.explode(_letter_pairs(F.col("text"))).alias("pair"))
+        .groupBy("tag", F.conv(F.hex("pair"), 16, 10).cast("bigint").alias("context"))
+        .agg(*named(level="'pair'", support="count(1)"))
+    )
+    return deciding.unionByName(pairs, allowMissingColumns=True)
 
 
 def predict_tags(rows: DataFrame, text: str, model: DataFrame) -> DataFrame:
@@ -56,9 +75,11 @@ def predict_tags(rows: DataFrame, text: str, model: DataFrame) -> DataFrame:
     contexts = _contexts(_text_of(text))
     keys, matches = [f"_{level}" for level in contexts], [f"_{level}_rule" for level in contexts]
     rows = rows.withColumns(dict(zip(keys, contexts.values())))
+    is_small = fits_broadcast(model)
     for level, key, match in zip(contexts, keys, matches):
         rules = model.where(f"level = '{level}'").selectExpr("context", "struct(tag, shortest, longest)")
-        rows = lookup(rows, rules.toDF(key, match), [key])
+        # A lookup in a large table reads its rows twice, which must not repeat the lookups before it.
+        rows = lookup(rows if is_small else materialize(rows), rules.toDF(key, match), [key])
 
     commonest = model.where("level = 'any'").agg(F.min("tag")).first()[0]
     rule = F.coalesce(*matches)
@@ -75,43 +96,95 @@ def tag_columns(
     contact_tags: Collection[str] = CONTACT_TAGS,
     name_tags: Collection[str] = NAME_TAGS,
     min_share: float = 0.5,
-    min_distinct: int = 50,
 ) -> DataFrame:
-    """Each column's dominant tag, and whether it holds personal data.
+    """Each column's dominant tag, its true share of cells that look personal, and whether it is sensitive.
 
-    It does if ``min_share`` of its filled cells are recognized as contact details or names. Names
-    count only from ``min_distinct`` different ones on: a short list of choices identifies nobody,
-    even if its entries look like names. The model is applied once per distinct value.
+    It is if that share reaches ``min_share`` and nothing about the column as a whole explains the
+    look away. Otherwise ``excused_as`` says what does. An ``identifier`` is whole numbers that fill
+    their range or vary in length. ``choices`` are few words, in shapes or spellings that the model
+    does not know from names. The model is applied once per distinct value.
     """
     values = columns.counts().where(columns.filled).select("column_id", "text", "freq")
+    readings = {
+        "tag": F.expr("if(recognized, predicted_tag, NULL)"),
+        "digits": F.when(F.col("text").rlike(r"\A[0-9]+\z"), F.length("text")),
+        **_familiarity(model, name_tags),
+    }
     tags = (
         predict_tags(values, "text", model)
-        .groupBy("column_id", F.expr("if(recognized, predicted_tag, NULL) AS tag"))
-        .agg(*named(cells="sum(freq)", distinct_values="count(1)"))
-        .withColumn("is_contact", F.col("tag").isin(list(contact_tags)))
-        .withColumn("is_name", F.col("tag").isin(list(name_tags)))
+        .withColumns(readings)
+        .groupBy("column_id", "tag", "digits")
+        .agg(
+            *named(
+                cells="sum(freq)",
+                distinct_values="count(1)",
+                low="min(if(digits > 0, try_cast(text AS double), NULL))",
+                high="max(if(digits > 0, try_cast(text AS double), NULL))",
+                padded="count_if(digits > 1 AND startswith(text, '0'))",
+                usual_cells="sum(if(usual_shape, freq, 0))",
+                oddness="sum(oddness)",
+            )
+        )
+        .withColumns({"is_contact": F.col("tag").isin(list(contact_tags)), "is_name": F.col("tag").isin(list(name_tags))})
+        .selectExpr("*", *(f"sum(cells) OVER (PARTITION BY column_id, {by}) AS {by}_cells" for by in ("tag", "digits")))
     )
-    names = f"if(sum(if(is_name, distinct_values, 0)) >= {min_distinct}, sum(if(is_name, cells, 0)), 0)"
     figures = tags.groupBy("column_id").agg(
         *named(
             fill_count="sum(cells)",
             cardinality="sum(distinct_values)",
-            best="min(if(tag IS NULL, NULL, struct(-cells, tag, cells)))",
-            personal_cells=f"sum(if(is_contact, cells, 0)) + {names}",
+            best="min(if(tag IS NULL, NULL, struct(-tag_cells, tag, tag_cells)))",
+            personal_cells="sum(if(is_contact OR is_name, cells, 0))",
+            number_cells="sum(if(digits > 0, cells, 0))",
+            dense=f"max(high) > min(low) AND sum(distinct_values) >= {_DENSE_RANGE} * (max(high) - min(low))",
+            ragged=f"""sum(padded) = 0
+                AND max(if(digits > 0, digits_cells, 0)) < {_FIXED_WIDTH_SHARE} * sum(if(digits > 0, cells, 0))""",
+            word_cells="sum(if(is_name AND digits IS NULL, cells, 0))",
+            familiar="2 * sum(if(is_name, usual_cells, 0)) >= sum(if(is_name, cells, 0)) AND sum(oddness) <= 0",
         )
     )
-    return columns.complete(figures).selectExpr(
+    excuse = f"""CASE
+        WHEN personal_cells < {min_share} * fill_count THEN NULL
+        WHEN 2 * number_cells > fill_count AND (dense OR ragged) THEN 'identifier'
+        WHEN 2 * word_cells > personal_cells AND NOT familiar AND cardinality <= {_LONGEST_LIST_OF_CHOICES} THEN 'choices'
+        END"""
+    return columns.complete(figures.withColumn("excused_as", F.expr(excuse))).selectExpr(
         "table_name",
         "field",
         "nvl(fill_count, 0) AS fill_count",
         "nvl(cardinality, 0) AS cardinality",
         "best.tag AS top_tag",
-        "best.cells / fill_count AS top_tag_share",
+        "best.tag_cells / fill_count AS top_tag_share",
         "personal_cells / fill_count AS personal_share",
-        f"nvl(personal_cells >= {min_share} * fill_count, false) AS is_sensitive",
+        "excused_as",
+        f"nvl(personal_cells >= {min_share} * fill_count AND excused_as IS NULL, false) AS is_sensitive",
     )
 
 
+def _familiarity(model: DataFrame, name_tags: Collection[str]) -> dict[str, Column]:
+    """Whether a ``text`` has a shape usual for names, and how many more unknown letter pairs than names would.
+
+    The share of pairs that the examples had only once estimates that of pairs they missed (Good, 1953).
+    What is collected is at most twenty shapes, and the 676 pairs of ASCII letters.
+    """
+    of_names, text = model.where(F.col("tag").isin(list(name_tags))), F.col("text")
+    shapes = of_names.where("level = 'shape'")
+    examples = shapes.select(F.sum("support")).first()[0] or 0
+    usual = shapes.where(F.col("support") >= _USUAL_SHAPE_SHARE * examples).collect()
+
+    uses = dict(of_names.where("level = 'pair'").groupBy("context").sum("support").collect())
+    known = [context.to_bytes(2, "big").decode() for context in uses]
+    tolerated = 2 * sum(count == 1 for count in uses.values()) / max(sum(uses.values()), 1) + 0.02
+    pairs = _letter_pairs(text)
+    return {
+        "usual_shape": _contexts(text)["shape"].isin([row.context for row in usual]),
+        "oddness": F.size(F.filter(pairs, lambda pair: ~pair.isin(known))) - tolerated * F.size(pairs),
+    }
+
+
+def _letter_pairs(text: Column) -> Column:
+    return F.regexp_extract_all(F.translate(text, string.ascii_uppercase, string.ascii_lowercase), F.lit("(?=([a-z]{2}))"))
+
+
 def _text_of(name: str) -> Column:
     return F.coalesce(column_named(name), F.lit(""))
 

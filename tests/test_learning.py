@@ -9,8 +9,8 @@ import pytest
 
 from colcensus.jobs import history, tags
 from colcensus.operators.anomalies import daily_history, flag_anomalies
-from colcensus.operators.tagging import predict_tags, train_tagger
-from tests.support import rows_of, table
+from colcensus.operators.tagging import predict_tags, tag_columns, train_tagger
+from tests.support import by_field, column_of, rows_of, table
 
 
 def shape(text):
@@ -68,6 +68,21 @@ def test_personal_columns_are_flagged_and_others_are_not(spark, data_dir):
     }
 
 
+def test_a_few_names_are_flagged_and_ids_of_any_number_are_not(spark, duck, data_dir, store):
+    def distinct(field, limit):
+        drawn = duck.sql(f"SELECT DISTINCT {field} FROM members ORDER BY md5({field}) LIMIT {limit}")
+        return [value for (value,) in drawn.fetchall()]
+
+    store().replace(train_tagger(spark.read.parquet(f"{data_dir}/tagged_cells.parquet"), "cell_text", "content_tag"))
+    personal = {"surnames": distinct("last_name", 49) * 20, "codes": distinct("postal_code", 30)}
+    ids = {f"ids_{power}": map(str, range(1, 10**power + 1)) for power in (4, 5, 6)}
+    others = {"five_digits": map(str, range(20_000, 21_000)), "plans": ["Weekly", "Monthly", "Yearly", "Express"] * 9}
+    tagged = tag_columns(column_of(spark, "string", **personal, **ids, **others), store().read())
+    found = by_field(tagged, "is_sensitive", "excused_as", "personal_share")
+    assert {field for field, (is_sensitive, *_) in found.items() if is_sensitive} == personal.keys()
+    assert found["five_digits"] == (False, "identifier", 1) and found["plans"] == (False, "choices", 1)
+
+
 def test_planted_incidents_are_flagged_and_weekly_rhythm_is_not(spark):
     draw, start = random.Random(11), date(2024, 1, 1)
     outage, flood, blanked, in_cents = (start + timedelta(days) for days in (100, 110, 120, 130))
