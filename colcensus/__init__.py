@@ -4,6 +4,7 @@ from colcensus.operators.columns import ColumnSet
 from colcensus.operators.profile import profile_tables
 from colcensus.options import ProfileOptions
 from colcensus.plans.profile_run import check_profile_keys, read_profile, resume_profile, run_first_stage, run_profile
+from colcensus.plans.refresh import refresh_profile
 from colcensus.schema import PROFILE_KEY, PROFILE_SCHEMA
 from colcensus.sinks import CatalogStore, DatabaseStore, FolderStore
 from colcensus.sources import CatalogSource, Database, DatabaseSource, FrameSource, ParquetSource, Selection
@@ -25,6 +26,7 @@ __all__ = [
     "check_profile_keys",
     "profile_tables",
     "read_profile",
+    "refresh_profile",
     "resume_profile",
     "run_first_stage",
     "run_profile",

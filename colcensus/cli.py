@@ -1,4 +1,4 @@
-"""The command line: profile a schema, resume a stopped run, test or show a stored profile, or run a job."""
+"""The command line: profile a schema, resume or refresh a profile, run data tests, show a profile, or run a job."""
 
 from __future__ import annotations
 
@@ -11,12 +11,15 @@ from dataclasses import fields
 
 from pyspark.sql import SparkSession
 
+from colcensus.filesystem import HadoopPath
 from colcensus.jobs.listing import all_jobs
 from colcensus.operators.profile import table_overview
 from colcensus.options import INFERENCE_MODES, ProfileOptions
+from colcensus.plans.declared_tests import parse_suite, run_declared_tests
 from colcensus.plans.profile_run import check_profile_keys, read_profile, resume_profile, run_first_stage, run_profile
+from colcensus.plans.refresh import refresh_profile
 from colcensus.plans.rule_checks import run_catalog_checks
-from colcensus.plans.verdicts import CheckFailed
+from colcensus.plans.verdicts import CheckFailed, requiring_passes
 from colcensus.session import build_session
 from colcensus.sinks import WRITE_MODES, CatalogStore, DatabaseStore, FolderStore, Store
 from colcensus.sources import CatalogSource, Database, DatabaseSource, ParquetSource, Selection, Source
@@ -33,7 +36,8 @@ def main(argv: Sequence[str] | None = None) -> int:
     logging.basicConfig(format="%(levelname)s %(message)s")
     logging.getLogger("colcensus").setLevel(logging.INFO)
     try:
-        arguments.run(arguments)
+        with requiring_passes():
+            arguments.run(arguments)
     except CheckFailed:
         return EXIT_CHECK_FAILED
     except (FileNotFoundError, LookupError, ValueError) as refusal:
@@ -53,7 +57,7 @@ def _profile(arguments: argparse.Namespace) -> None:
         stage=_store(arguments.stage) if arguments.stage else None,
     )
     if arguments.mode != "append":
-        check_profile_keys(target).require_pass()
+        check_profile_keys(target)
 
 
 def _stage(arguments: argparse.Namespace) -> None:
@@ -63,16 +67,32 @@ def _stage(arguments: argparse.Namespace) -> None:
 
 def _resume(arguments: argparse.Namespace) -> None:
     stage, target = _store(arguments.stage), _store(arguments.target)
-    resume_profile(_source(arguments), stage, target, mode=arguments.mode, options=_options(arguments))
+    resume_profile(_source(arguments), stage, target, mode=arguments.mode)
+
+
+def _refresh(arguments: argparse.Namespace) -> None:
+    source = _source(arguments)
+    if not isinstance(source, ParquetSource):
+        raise ValueError("only a folder's tables show their changes without being read")
+    target, run_log = _store(arguments.target), _store(arguments.log)
+    refresh_profile(source, arguments.table_schema, target, run_log, options=_options(arguments))
+
+
+def _check(arguments: argparse.Namespace) -> None:
+    declaration = HadoopPath(_spark(), arguments.tests)
+    if not declaration.exists():
+        raise FileNotFoundError(f"there is no declaration at {arguments.tests}")
+    tests = parse_suite(declaration.read_text())
+    run_declared_tests(_spark(), _source(arguments), tests, _store(arguments.target), _store(arguments.violations))
 
 
 def _test(arguments: argparse.Namespace) -> None:
-    check_profile_keys(_store(arguments.target)).require_pass()
+    check_profile_keys(_store(arguments.target))
 
 
 def _check_catalog(arguments: argparse.Namespace) -> None:
     catalog, report = _spark().read.parquet(arguments.catalog), _store(arguments.target)
-    run_catalog_checks(_source(arguments), catalog, arguments.table_schema, report).require_pass()
+    run_catalog_checks(_source(arguments), catalog, arguments.table_schema, report)
 
 
 def _show(arguments: argparse.Namespace) -> None:
@@ -145,6 +165,7 @@ def _parser() -> argparse.ArgumentParser:
     options.add_argument("--precision", type=int, default=defaults.precision, help="decimals kept")
     options.add_argument("--inference", choices=INFERENCE_MODES, default=defaults.inference)
     options.add_argument("--collation", help="compare values under this Spark collation")
+    options.add_argument("--exact-statistics", action="store_true", help="keep every digit of numeric statistics")
     options.add_argument("--version", default=defaults.version, help="label stored with the rows")
     target.add_argument("--target", required=True, help=_STORE_HELP)
     mode.add_argument("--mode", choices=WRITE_MODES, default="incremental")
@@ -161,8 +182,14 @@ def _parser() -> argparse.ArgumentParser:
     profile.add_argument("--stage", help="also store the first stage here, so that the run can be resumed")
     stage = command("stage", _stage, "store the first stage alone", source, selection, options)
     stage.add_argument("--stage", required=True, help=_STORE_HELP)
-    resume = command("resume", _resume, "finish a run from its stored first stage", source, options, target, mode)
+    resume = command("resume", _resume, "finish a run from its stored first stage, with its options", source, target, mode)
     resume.add_argument("--stage", required=True, help=_STORE_HELP)
+    refresh = command("refresh", _refresh, "profile only a schema's new and changed tables", source, options, target)
+    refresh.add_argument("--table-schema", required=True, help="the schema to bring up to date")
+    refresh.add_argument("--log", required=True, help=f"where each table's outcome is kept: {_STORE_HELP}")
+    declared = command("check", _check, "run the data tests declared in a file", source, target)
+    declared.add_argument("--tests", required=True, help="a JSON file of unique, not_null and unique_combination tests")
+    declared.add_argument("--violations", required=True, help=_STORE_HELP)
     command("test", _test, "test that a stored profile's key is unique and never null", target)
     check = command("check-catalog", _check_catalog, "test schemas against their catalog's rules", source, target)
     check.add_argument("--catalog", required=True, help="a Parquet export of information_schema.columns")

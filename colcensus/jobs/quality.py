@@ -2,6 +2,8 @@
 
 from __future__ import annotations
 
+from importlib import resources
+
 from pyspark.sql import DataFrame, SparkSession
 
 from colcensus.functions import named
@@ -9,6 +11,7 @@ from colcensus.jobs.estate import Output, all_columns, before_cutoff, estate, re
 from colcensus.operators import checks, inference, rarity, rules
 from colcensus.operators.columns import ColumnSet
 from colcensus.plans import loads
+from colcensus.plans.declared_tests import parse_suite, run_declared_tests
 from colcensus.plans.rule_checks import run_catalog_checks
 from colcensus.plans.verdicts import judge_columns, judge_table
 
@@ -58,6 +61,14 @@ def check_catalog_rules(spark: SparkSession, data_dir: str, output: str | None =
     return run_catalog_checks(estate(spark, data_dir), catalog, ["rental", "hr"], report).rows
 
 
+def check_declared_tests(spark: SparkSession, data_dir: str, output: str | None = None) -> DataFrame:
+    """Run the chain's declared suite of unique, not-null and combination tests, and keep the violations."""
+    out = Output(spark, output)
+    tests = parse_suite(resources.files(__package__).joinpath("estate_tests.json").read_text(encoding="utf-8"))
+    report = run_declared_tests(spark, estate(spark, data_dir), tests, out.table("report"), out.table("violations"))
+    return report.rows.drop("table_schema")
+
+
 def suggest_and_check_rules(spark: SparkSession, data_dir: str, output: str | None = None) -> DataFrame:
     """Derive tests from past payments, store them, and run them on the payments that came later."""
     payments, is_past = read_table(spark, data_dir, "payments"), before_cutoff("last_update")

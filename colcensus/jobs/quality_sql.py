@@ -148,3 +148,31 @@ UNUSUAL_ROW_SCORES = f"""
     SELECT member_id, sum(-ln(freq / total)) AS score,
         first(field ORDER BY freq, field) AS rarest_field, min(freq) AS rarest_freq
     FROM counted GROUP BY member_id"""
+
+
+def _outcome(table: str, field: str, test_name: str) -> str:
+    groups = {
+        "not_null": f"SELECT 1 AS freq FROM {table} WHERE {field} IS NULL",
+        "unique": f"SELECT count({field}) AS freq FROM {table} GROUP BY {field} HAVING freq > 1",
+        "unique_combination": f"SELECT count(*) AS freq FROM {table} GROUP BY {field} HAVING freq > 1",
+    }
+    return f"""
+        SELECT '{table}' AS table_name, '{field}' AS field, '{test_name}' AS test_name,
+            if(count(*) = 0, 'pass', 'fail') AS status, count(*) AS violations,
+            coalesce(sum(freq), 0)::BIGINT AS failing_rows
+        FROM ({groups[test_name]})"""
+
+
+DECLARED_TEST_OUTCOMES = " UNION ALL ".join(
+    [
+        *(
+            _outcome(*column.split("."), test_name)
+            for column in ("members.member_id", "members.email", "payments.payment_id", "payments.rental_id")
+            for test_name in ("unique", "not_null")
+        ),
+        "SELECT 'salaries', 'id', unnest(['unique', 'not_null']), 'error', NULL, NULL",
+        _outcome("salaries", "emp_no,from_date", "unique_combination"),
+        _outcome("till_imports", "receipt_no,line_no", "unique_combination"),
+        _outcome("members", "first_name,last_name,birth_date", "unique_combination"),
+    ]
+)

@@ -6,7 +6,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from colcensus.jobs.estate import all_columns, read_table, read_tables, some_columns
-from colcensus.operators import correlation, measures, trimming
+from colcensus.operators import association, correlation, measures, trimming
 
 _MEASURES = {"payments": ["amount", "points"], "salaries": ["salary", "bonus"]}
 
@@ -58,5 +58,10 @@ def correlations(spark: SparkSession, data_dir: str) -> DataFrame:
     return correlation.correlations(read_tables(spark, data_dir, "salaries", "member_surveys"))
 
 
+def categorical_associations(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Measure how strongly each pair of category columns goes together, within three tables."""
+    return association.categorical_associations(read_tables(spark, data_dir, "employees", "payments", "member_surveys"))
+
+
 def _as_decimals(rows: DataFrame, scale: int, *names: str) -> DataFrame:
     return rows.withColumns({name: F.col(name).cast(f"decimal(38,{scale})") for name in names})

@@ -78,3 +78,27 @@ CORRELATIONS = f"""
     SELECT table_name, a.field AS field_a, b.field AS field_b, count(a.num + b.num) AS pair_count,
         round(nullif(corr(a.num, b.num), 'NaN'), 6) AS pearson_r
     FROM numbers a JOIN numbers b USING (table_name, cell) WHERE a.field < b.field GROUP BY ALL"""
+
+CATEGORY_ASSOCIATIONS = f"""
+    WITH {long_form("employees", "payments", "member_surveys")},
+    categories AS (
+        SELECT table_name, field FROM cells GROUP BY table_name, field HAVING count(DISTINCT text) BETWEEN 2 AND 64),
+    chosen AS (SELECT * FROM cells JOIN categories USING (table_name, field) WHERE text IS NOT NULL),
+    observed AS (
+        SELECT table_name, a.field AS field_a, b.field AS field_b, a.text AS text_a, b.text AS text_b, count(*) AS n
+        FROM chosen a JOIN chosen b USING (table_name, cell) WHERE a.field < b.field GROUP BY ALL),
+    measured AS (
+        SELECT table_name, field_a, field_b, sum(n)::BIGINT AS pair_count, count(DISTINCT text_a) AS values_a,
+            count(DISTINCT text_b) AS values_b, greatest(sum(share) - 1, 0) AS phi_squared
+        FROM (
+            SELECT *, n * n / sum(n) OVER (PARTITION BY table_name, field_a, field_b, text_a)
+                / sum(n) OVER (PARTITION BY table_name, field_a, field_b, text_b) AS share
+            FROM observed)
+        GROUP BY ALL)
+    SELECT table_name, field_a, field_b, coalesce(pair_count, 0) AS pair_count, coalesce(values_a, 0) AS values_a,
+        coalesce(values_b, 0) AS values_b,
+        round(sqrt(phi_squared / nullif(least(measured.values_a, measured.values_b) - 1, 0)), 6) AS cramers_v
+    FROM (
+        SELECT table_name, a.field AS field_a, b.field AS field_b
+        FROM categories a JOIN categories b USING (table_name) WHERE a.field < b.field)
+    LEFT JOIN measured USING (table_name, field_a, field_b)"""

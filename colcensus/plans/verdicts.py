@@ -3,7 +3,9 @@
 from __future__ import annotations
 
 import logging
-from collections.abc import Iterable, Sequence
+from collections.abc import Iterable, Iterator, Sequence
+from contextlib import contextmanager
+from contextvars import ContextVar
 from dataclasses import astuple, dataclass
 
 from pyspark.sql import DataFrame
@@ -13,6 +15,8 @@ from colcensus.sinks import Store
 
 log = logging.getLogger(__name__)
 
+_announced: ContextVar[list[CheckReport] | None] = ContextVar("announced", default=None)
+
 
 class CheckFailed(Exception):
     """A data test found violations."""
@@ -20,10 +24,12 @@ class CheckFailed(Exception):
 
 @dataclass(frozen=True)
 class Verdict:
+    """The outcome of one test. Without a number of violations, it could not be run."""
+
     rule_name: str
     table_name: str
     field: str
-    violations: int
+    violations: int | None
 
     @property
     def passed(self) -> bool:
@@ -31,6 +37,8 @@ class Verdict:
 
     def __str__(self) -> str:
         subject = f"{self.rule_name} {self.table_name}({self.field})"
+        if self.violations is None:
+            return f"ERROR {subject}: no such table or column"
         return f"PASS {subject}" if self.passed else f"FAIL {subject}: {self.violations} violations"
 
 
@@ -60,9 +68,24 @@ def announce(verdicts: Iterable[Verdict], rows: DataFrame) -> CheckReport:
     report = CheckReport(list(verdicts), rows)
     for verdict in report.verdicts:
         log.log(logging.INFO if verdict.passed else logging.WARNING, "%s", verdict)
+    if (reports := _announced.get()) is not None:
+        reports.append(report)
     return report
 
 
+@contextmanager
+def requiring_passes() -> Iterator[None]:
+    """Let a block finish and store its results, then fail if any test that it announced did."""
+    reports: list[CheckReport] = []
+    token = _announced.set(reports)
+    try:
+        yield
+    finally:
+        _announced.reset(token)
+    for report in reports:
+        report.require_pass()
+
+
 def judge_columns(
     rule_name: str, tested: Sequence[tuple[str, str]], violations: DataFrame, target: Store
 ) -> CheckReport:

@@ -64,6 +64,8 @@ STATEMENTS = {
     statistics.decimal_numeric_stats: statistics_sql.DECIMAL_STATISTICS,
     statistics.profile_by_member: statistics_sql.AMOUNTS_BY_MEMBER,
     statistics.correlations: statistics_sql.CORRELATIONS,
+    statistics.categorical_associations: statistics_sql.CATEGORY_ASSOCIATIONS,
+    quality.check_declared_tests: quality_sql.DECLARED_TEST_OUTCOMES,
     quality.check_unique: quality_sql.REPEATED_VALUES,
     quality.check_not_null: quality_sql.NULL_CELLS,
     quality.check_unique_combination: quality_sql.REPEATED_PAY_PERIODS,

@@ -1,15 +1,25 @@
 """Runs that publish tables: stopping, resuming, repeating and the command line."""
 
+import json
 from datetime import date, datetime
 
 import pytest
 
-from colcensus import ColumnSet, FrameSource, Selection, profile_tables, resume_profile, run_first_stage, run_profile
+from colcensus import (
+    ColumnSet,
+    FrameSource,
+    ProfileOptions,
+    Selection,
+    profile_tables,
+    resume_profile,
+    run_first_stage,
+    run_profile,
+)
 from colcensus.cli import EXIT_CHECK_FAILED, EXIT_REFUSED, main
 from colcensus.jobs import quality_sql
 from colcensus.plans.monitoring import record_batch, refresh_monthly_profile
 from colcensus.plans.running_profile import RunningProfile
-from tests.support import assert_matches_sql, assert_same_rows, by_field, rows_of, table
+from tests.support import StoreThatStops, assert_matches_sql, assert_same_rows, by_field, rows_of, table
 
 SCHEMA = "id int, price string, note string, at timestamp_ntz"
 ROWS = [
@@ -39,10 +49,32 @@ def test_a_resumed_run_equals_an_unbroken_one_and_reads_only_typed_columns(sales
     resumed = resume_profile(FrameSource({"sales": sales.drop("note")}), stage, target, mode="append")
     assert rows_of(resumed) == rows_of(profile_tables({"sales": sales}, "s"))
 
-    published = target.current_path()
+    published = target.paths()
     for mode in ("append", "incremental", "table"):
         resume_profile(FrameSource({}), stage, target, mode=mode)
-    assert target.current_path() == published
+    assert target.paths() == published
+
+
+def test_a_new_stage_is_published_even_if_it_equals_the_last(spark, store):
+    for last in (139, 999):
+        source = FrameSource({"t": table(spark, "v int", zip([*range(100, 139), last]))})
+        run_first_stage(source, Selection("s"), store("stage"))
+        assert by_field(resume_profile(source, store("stage"), store()), "numeric_max") == {"v": (last,)}
+
+
+def test_a_run_resumes_with_its_own_options_and_an_append_is_not_repeated(spark, sales, store):
+    options = ProfileOptions(inference="lenient", precision=1, exact_statistics=True, version="7")
+    source = FrameSource({"sales": sales.selectExpr("price", "date(at) AS day")})
+    run_first_stage(source, Selection("s"), store("stage"), options=options)
+    with pytest.raises(ValueError, match="other options"):
+        resume_profile(source, store("stage"), store(), options=ProfileOptions())
+    with pytest.raises(RuntimeError, match="stopped"):
+        resume_profile(source, store("stage"), StoreThatStops(spark, store().path), mode="append")
+    resumed = resume_profile(source, store("stage"), store(), mode="append")
+    expected = [("7", "day", None, datetime(2023, 12, 31)), ("7", "price", "6.4", None)]
+    assert rows_of(resumed.select("ver", "field", "numeric_mean", "timestamp_min")) == expected
+    with pytest.raises(ValueError, match="either exact statistics or doubles"):
+        run_profile(source, Selection("s"), store())
 
 
 def test_refreshing_a_month_replaces_only_that_month(spark, sales, store):
@@ -73,6 +105,55 @@ def test_a_batch_submitted_again_counts_once(spark, sales, store, tmp_path):
     assert_same_rows(rows_of(restarted().profile(second, "s")), rows_of(profile_tables({"sales": sales}, "s")))
 
 
+@pytest.mark.usefixtures("any_capacity")
+def test_small_batches_leave_a_large_summary_as_it_lies(spark, store):
+    batches = [[*range(20_000), 7, 7, 8], [8, 9, 9], [8, 8, -1], [9, 9, 9], [-1, 5], [5, 5, 7]]
+    for number, values in enumerate(batches):
+        columns = ColumnSet.of({"t": table(spark, "v int", zip(values))})
+        RunningProfile(spark, store().path).add(str(number), columns)
+    assert "version-0000000001" in store().paths()[0] and len(store().paths()) == 3
+    whole = table(spark, "v int", [(value,) for values in batches for value in values])
+    found = RunningProfile(spark, store().path).profile(columns, "s")
+    assert_same_rows(rows_of(found), rows_of(profile_tables({"t": whole}, "s")))
+    with pytest.raises(ValueError, match="other options"):
+        RunningProfile(spark, store().path, ProfileOptions(inference="lenient"))
+
+
+def test_declared_tests_are_run_by_command(spark, sales, tmp_path, store):
+    def check(*tests):
+        entries = [{"test": name, "schema": "shop", "table": "sales", "columns": columns} for name, columns in tests]
+        (tmp_path / "tests.json").write_text(json.dumps({"tests": entries}))
+        places = ["--source", f"{tmp_path}/lake", "--target", store().path, "--violations", store("violations").path]
+        return main(["check", "--tests", f"{tmp_path}/tests.json", *places])
+
+    sales.write.parquet(f"{tmp_path}/lake/shop/sales")
+    assert check(("unique", ["note", "at"]), ("not_null", ["id"]), ("unique_combination", ["id", "price"])) == 0
+    assert check(("unique", ["absent"]), ("not_null", ["id"])) == EXIT_CHECK_FAILED
+    assert by_field(store().read(), "status", "violations") == {"absent": ("error", None), "id": ("pass", 0)}
+    assert check(("unique", ["price"]), ("not_null", ["note"])) == EXIT_CHECK_FAILED
+    assert by_field(store("violations").read(), "value_texts", "freq") == {"price": ('["9"]', 2), "note": ('["2"]', 1)}
+    for malformed in [("uniq", ["id"]), ("unique", "id"), ("unique", []), ("unique", [1])]:
+        assert check(malformed) == EXIT_REFUSED
+
+
+def test_a_refresh_profiles_only_what_changed_and_tries_failed_tables_again(spark, tmp_path, store):
+    def refresh(version):
+        places = ["--source", str(tmp_path), "--target", store().path, "--log", store("log").path]
+        code = main(["refresh", *places, "--table-schema", "shop", "--version", version])
+        return code, dict(rows_of(store("log").read().where(f"ver = {version}").select("table_name", "outcome")))
+
+    spark.range(3).write.parquet(f"{tmp_path}/shop/steady")
+    (tmp_path / "shop/late").mkdir()
+    assert refresh("1") == (EXIT_CHECK_FAILED, {"steady": "new", "late": "failed"})
+    spark.range(2).write.parquet(f"{tmp_path}/shop/late", mode="append")
+    assert refresh("2") == (0, {"steady": "unchanged", "late": "new"})
+    published = store().paths()
+    assert refresh("3") == (0, {"steady": "unchanged", "late": "unchanged"})
+    assert store().paths() == published
+    stored = store().read().select("table_name", "ver", "rec_count")
+    assert_same_rows(rows_of(stored), [("steady", "1", 3), ("late", "2", 2)])
+
+
 def test_command_line(spark, sales, tmp_path, store, capsys):
     sales.write.parquet(f"{tmp_path}/lake/shop/sales")
     source, target = ["--source", f"{tmp_path}/lake"], ["--target", store().path]
@@ -95,6 +176,6 @@ def test_command_line(spark, sales, tmp_path, store, capsys):
 def test_jobs_are_listed_and_run_from_the_command_line(spark, duck, data_dir, tmp_path, store, capsys):
     assert main(["jobs"]) == 0
     assert "check_unique_combination    Test that an employee" in capsys.readouterr().out
-    assert main(["job", "check_unique_combination", "--data", data_dir, "--output", str(tmp_path)]) == 0
+    assert main(["job", "check_unique_combination", "--data", data_dir, "--output", str(tmp_path)]) == EXIT_CHECK_FAILED
     assert_matches_sql(store("result").read().toArrow(), duck, quality_sql.REPEATED_PAY_PERIODS)
     assert store("verdicts").read().count() == 1
