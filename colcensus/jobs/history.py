@@ -51,3 +51,11 @@ def detect_profile_anomalies(spark: SparkSession, data_dir: str, output: str | N
         )
     )
     return anomalies.flag_anomalies(history.read())
+
+
+def detect_feed_incidents(spark: SparkSession, data_dir: str, output: str | None = None) -> DataFrame:
+    """Name the days on which the kiosk feed broke, and how: rows lost or doubled, a blank column, a wrong unit."""
+    sales, history = read_table(spark, data_dir, "kiosk_sales"), Output(spark, output).table("daily_history")
+    daily = anomalies.daily_history("kiosk_sales", sales, "sold_at", measures=["amount", "discs"])
+    history.replace(daily.unionByName(anomalies.daily_uniqueness("kiosk_sales", sales, "sold_at", "sale_id")))
+    return anomalies.diagnose_days(anomalies.flag_anomalies(history.read(), min_days=3))

@@ -1,4 +1,4 @@
-"""Jobs that recognize content with a model learned from hand-tagged cells."""
+"""Jobs that recognize content with models learned from hand-tagged cells and columns."""
 
 from __future__ import annotations
 
@@ -9,19 +9,21 @@ from pyspark.sql import functions as F
 
 from colcensus.functions import named
 from colcensus.jobs.estate import Output, all_columns, read_table
+from colcensus.operators.column_tagging import column_features, predict_column_tags, train_column_tagger
 from colcensus.operators.tagging import predict_tags, tag_columns, train_tagger
+from colcensus.workspace import materialize
 
 log = logging.getLogger(__name__)
 
-# Every fifth tagged cell is held out of training, to measure accuracy on.
-_SPLIT = "CASE WHEN content_tag IS NULL THEN 'untagged' WHEN cell_id % 5 = 0 THEN 'test' ELSE 'train' END"
+# Every fifth tagged cell or column is held out of training, to measure accuracy on.
+_SPLIT = "CASE WHEN content_tag IS NULL THEN 'untagged' WHEN {} % 5 = 0 THEN 'test' ELSE 'train' END"
 
 
 def learn_value_tags(spark: SparkSession, data_dir: str, output: str | None = None) -> DataFrame:
     """Train and store a content tagger, tag every cell with it, and store and log its held-out accuracy."""
     out = Output(spark, output)
     model, predictions, accuracy = out.table("model"), out.table("predictions"), out.table("accuracy")
-    cells = read_table(spark, data_dir, "tagged_cells").withColumn("split", F.expr(_SPLIT))
+    cells = read_table(spark, data_dir, "tagged_cells").withColumn("split", F.expr(_SPLIT.format("cell_id")))
 
     model.replace(train_tagger(cells.where("split = 'train'"), "cell_text", "content_tag"))
     predictions.replace(predict_tags(cells, "cell_text", model.read()).drop("cell_text"))
@@ -31,6 +33,24 @@ def learn_value_tags(spark: SparkSession, data_dir: str, output: str | None = No
     return predictions.read().select("cell_id", "split", "predicted_tag")
 
 
+def learn_column_tags(spark: SparkSession, data_dir: str, output: str | None = None) -> DataFrame:
+    """Train and store a tagger of whole columns, tag every column with it, and store its held-out accuracy."""
+    out = Output(spark, output)
+    model, predictions = out.table("model"), out.table("predictions")
+    cells = read_table(spark, data_dir, "tagged_columns")
+    labels = named(cells="count(1)", content_tag="min(content_tag)")
+    split = F.expr(_SPLIT.format("column_id"))
+    columns = materialize(cells.groupBy("column_id").agg(*labels).withColumn("split", split))
+    features = column_features(cells.groupBy("column_id", F.expr("cell_text AS text")).agg(*named(freq="count(1)")))
+
+    training = columns.where("split = 'train'").selectExpr("column_id", "content_tag AS tag")
+    model.replace(train_column_tagger(features, training))
+    predictions.replace(columns.join(predict_column_tags(features, model.read()), "column_id", "left"))
+    accuracy = named(test_columns="count(1)", accuracy="avg(int(predicted_tag <=> content_tag))")
+    out.table("accuracy").replace(predictions.read().where("split = 'test'").agg(*accuracy))
+    return predictions.read()
+
+
 def tag_sensitive_columns(spark: SparkSession, data_dir: str, output: str | None = None) -> DataFrame:
     """Tag every text column of the tables about people, and flag those that hold personal data."""
     model = Output(spark, output).table("model")

@@ -16,6 +16,14 @@ WHOLE_TABLE = "*"
 _HISTORY = ["table_name", "field", "metric", "day", "value", "sample_size", "sample_std_dev"]
 # The interquartile range of a normal distribution, in deviations.
 _IQR_IN_DEVIATIONS = 1.349
+_CAUSES = {
+    "loaded_twice": "metric = 'unique_rate' AND score < 0",
+    "missing_rows": "metric = 'volume' AND score < 0",
+    "extra_rows": "metric = 'volume'",
+    "blank_column": "metric = 'fill_rate' AND score < 0",
+    "wrong_unit": "metric = 'mean' AND (abs(value) > 8 * abs(expected) OR 8 * abs(value) < abs(expected))",
+    "shifted": "true",
+}
 
 
 def daily_history(table_name: str, table: DataFrame, event_time: str, measures: Sequence[str] = ()) -> DataFrame:
@@ -46,6 +54,14 @@ def daily_history(table_name: str, table: DataFrame, event_time: str, measures:
     return volumes.union(fill_rates).union(means).toDF(*_HISTORY)
 
 
+def daily_uniqueness(table_name: str, table: DataFrame, event_time: str, key: str) -> DataFrame:
+    """One more metric for a history: each day's ``unique_rate``, its distinct keys per row with a key."""
+    rows = table.select(column_named(event_time).cast("date"), column_named(key)).toDF("day", "id").dropna()
+    days = rows.groupBy("day").agg(*named(value="count(DISTINCT id) / count(1)", sample_size="count(1)"))
+    labels = {"table_name": F.lit(table_name), "field": F.lit(key), "metric": F.lit("unique_rate")}
+    return days.withColumns(labels).withColumn("sample_std_dev", F.lit(None).cast("double")).select(*_HISTORY)
+
+
 def _every_day(days: DataFrame) -> DataFrame:
     """Add the days that have no rows. The window holds one row per calendar day."""
     last_quiet_day = "nvl(lead(day) OVER (PARTITION BY table_name ORDER BY day) - 1, day) AS last_quiet_day"
@@ -78,8 +94,8 @@ def flag_anomalies(history: DataFrame, window_days: int = 84, min_days: int = 8,
     )
     chance = """CASE metric
         WHEN 'volume' THEN sqrt(quartiles[1] + 1)
-        WHEN 'fill_rate' THEN sqrt(pooled_rate * (1 - pooled_rate) / sample_size) + 0.5 / sample_size
-        ELSE usual_std_dev / sqrt(sample_size) END"""
+        WHEN 'mean' THEN usual_std_dev / sqrt(sample_size)
+        ELSE sqrt(pooled_rate * (1 - pooled_rate) / sample_size) + 0.5 / sample_size END"""
     spread = f"greatest((quartiles[2] - quartiles[0]) / {_IQR_IN_DEVIATIONS}, {chance}, 1E-6 * abs(quartiles[1]), 1E-9)"
     baselines = named(
         expected=f"if(known_days >= {min_days}, quartiles[1], NULL)",
@@ -90,3 +106,18 @@ def flag_anomalies(history: DataFrame, window_days: int = 84, min_days: int = 8,
         .selectExpr("*", "(value - expected) / spread AS score")
         .selectExpr("*", f"nvl(abs(score) > {threshold}, false) AS is_anomaly")
     )
+
+
+def diagnose_days(scored: DataFrame) -> DataFrame:
+    """One row for each table and day with an anomaly: the ``incident`` that explains it best, and its evidence.
+
+    Repeated keys explain a surplus of rows, and missing rows can disturb every other metric, so causes
+    are tried in the order of ``_CAUSES``. Among signs of the same cause, the strongest stands.
+    """
+    cause = " ".join(f"WHEN {test} THEN {place}" for place, test in enumerate(_CAUSES.values()))
+    signs = scored.where("is_anomaly").withColumn("cause", F.expr(f"CASE {cause} END"))
+    leading = "min(struct(cause, -abs(score), field, metric, value, expected, score))"
+    days = signs.groupBy("table_name", "day").agg(*named(sign=leading, anomalies="count(1)"))
+    evidence = [f"sign.{name}" for name in ("field", "metric", "value", "expected", "score")]
+    incident = F.lit(list(_CAUSES))[F.col("sign.cause")].alias("incident")
+    return days.select("table_name", "day", incident, *evidence, "anomalies")

@@ -107,3 +107,23 @@ def test_the_sample_history_covers_every_row_and_flags_few_days(spark, duck, dat
     for name in ("payments", "rentals"):
         assert sum(row[2] for row in days if row[:2] == (name, "volume")) == len(duck.table(name))
     assert sum(row[3] for row in days) <= 0.01 * len(days)
+
+
+def test_whole_columns_that_were_held_out_get_their_tags(spark, duck, data_dir):
+    found = rows_of(tags.learn_column_tags(spark, data_dir))
+    expected = duck.sql("SELECT column_id, count(*), min(content_tag) FROM tagged_columns GROUP BY ALL").fetchall()
+    assert {row[:3] for row in found} == set(expected)
+    hits = [predicted == tag for _, _, tag, split, predicted in found if split == "test"]
+    assert sum(hits) >= 0.85 * len(hits) > 0
+
+
+def test_exactly_the_days_on_which_the_feed_broke_are_named(spark, duck, data_dir):
+    by_inspection = """
+        SELECT day, CASE WHEN count(sale_id) < median(count(sale_id)) OVER () / 2 THEN 'missing_rows'
+            WHEN count(DISTINCT sale_id) < 0.6 * count(*) THEN 'loaded_twice'
+            WHEN 0 IN (count(amount), count(nullif(card_type, '')), count(member_id), count(discs)) THEN 'blank_column'
+            WHEN avg(amount) > 100 THEN 'wrong_unit' END AS incident
+        FROM (SELECT unnest(range(min(sold_at)::DATE, max(sold_at), INTERVAL 1 DAY))::DATE AS day FROM kiosk_sales)
+        LEFT JOIN kiosk_sales ON day = sold_at::DATE GROUP BY day QUALIFY incident IS NOT NULL"""
+    found = history.detect_feed_incidents(spark, data_dir).select("day", "incident")
+    assert sorted(rows_of(found)) == sorted(duck.sql(by_inspection).fetchall())
