@@ -182,7 +182,7 @@ def _parser() -> argparse.ArgumentParser:
     profile.add_argument("--stage", help="also store the first stage here, so that the run can be resumed")
     stage = command("stage", _stage, "store the first stage alone", source, selection, options)
     stage.add_argument("--stage", required=True, help=_STORE_HELP)
-    resume = command("resume", _resume, "finish a run from its stored first stage, with its options", source, target, mode)
+    resume = command("resume", _resume, "finish a run from its stored stage and options", source, target, mode)
     resume.add_argument("--stage", required=True, help=_STORE_HELP)
     refresh = command("refresh", _refresh, "profile only a schema's new and changed tables", source, options, target)
     refresh.add_argument("--table-schema", required=True, help="the schema to bring up to date")

@@ -275,7 +275,8 @@ class ColumnSet:
     def numeric_value(self) -> Column:
         """Its value, without loss, if it is a finite number of a numeric type."""
         common = self.number_type
-        numbers = [f"CAST({slot} AS {common})" for dtype, slot in self._slots.items() if isinstance(dtype, T.NumericType)]
+        slots = (slot for dtype, slot in self._slots.items() if isinstance(dtype, T.NumericType))
+        numbers = [f"CAST({slot} AS {common})" for slot in slots]
         return _first_of(map(_if_finite if common == "double" else F.expr, numbers), common)
 
     @property

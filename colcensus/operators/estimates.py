@@ -159,4 +159,5 @@ def sampled_profile(table: DataFrame, fraction: float = 0.1, seed: int = 0) -> D
 
 @per_number_type()
 def _medians(columns: ColumnSet) -> DataFrame:
-    return percentiles(number_counts(columns), {"median": 50}).selectExpr("column_id", "double(median) AS numeric_median")
+    medians = percentiles(number_counts(columns), {"median": 50})
+    return medians.selectExpr("column_id", "double(median) AS numeric_median")

@@ -34,7 +34,9 @@ _NOT_HERE = ("ver", "table_schema", *LIST_FIELDS, *QUARTILES)
 class ColumnFigures:
     """One record for each column, so few that the last steps of the arithmetic are done on exact fractions."""
 
-    def __init__(self, summary: DataFrame, columns: ColumnSet, options: ProfileOptions, unrounded: bool = False) -> None:
+    def __init__(
+        self, summary: DataFrame, columns: ColumnSet, options: ProfileOptions, unrounded: bool = False
+    ) -> None:
         self._summary, self._options, self._unrounded = summary, options, unrounded
         totals = {record["column_id"]: record for record in _totals(summary).toArrow().to_pylist()}
         self._records = [self._judged(column, totals.get(column.id, _NO_ROWS)) for column in columns]

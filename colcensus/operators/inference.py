@@ -119,7 +119,9 @@ class InferredType:
 
     def convert(self, text: Column) -> Column:
         """A value that fits, in this type; the empty string becomes null."""
-        return F.when(is_filled(text), plain_number(text)) if self.sql_type == "string" else text.try_cast(self.sql_type)
+        if self.sql_type == "string":
+            return F.when(is_filled(text), plain_number(text))
+        return text.try_cast(self.sql_type)
 
 
 def infer_types(table: DataFrame, min_share: float = 0.95) -> dict[str, InferredType]:

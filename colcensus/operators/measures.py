@@ -80,7 +80,8 @@ def _bin_quotient(dtype: T.DataType, bins: int) -> str:
     if dtype.precision + len(str(bins)) <= 36:
         return quotient
     # Spark would make room for these results by rounding off decimals. Without the point there are none.
-    num, low, high = (f"CAST(replace(try_cast({name} AS string), '.') AS decimal(38,0))" for name in ("num", "low", "high"))
+    without_point = "CAST(replace(try_cast({} AS string), '.') AS decimal(38,0))"
+    num, low, high = map(without_point.format, ("num", "low", "high"))
     return f"nvl(try_multiply(try_subtract({num}, {low}), {bins}) div try_subtract({high}, {low}), {quotient})"
 
 

@@ -40,7 +40,8 @@ def exact_sums(numbers: DataFrame, with_squares: bool) -> dict[int, Sums]:
     )
     # A limb without a partner goes into the plain sum.
     partners = "array_append(limbs, NULL)" if with_squares else "array(bigint(NULL))"
-    terms = cut.selectExpr("*", "posexplode(limbs) AS (i, limb)").selectExpr("*", f"posexplode({partners}) AS (j, other)")
+    terms = cut.selectExpr("*", "posexplode(limbs) AS (i, limb)")
+    terms = terms.selectExpr("*", f"posexplode({partners}) AS (j, other)")
     power = f"top - {_LIMB_DIGITS} * i + if(other IS NULL, 0, top - {_LIMB_DIGITS} * j)"
     by_power = terms.groupBy("column_id", *named(is_square="other IS NOT NULL", power=power))
 

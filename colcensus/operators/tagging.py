@@ -125,7 +125,8 @@ def tag_columns(
                 oddness="sum(oddness)",
             )
         )
-        .withColumns({"is_contact": F.col("tag").isin(list(contact_tags)), "is_name": F.col("tag").isin(list(name_tags))})
+        .withColumn("is_contact", F.col("tag").isin(list(contact_tags)))
+        .withColumn("is_name", F.col("tag").isin(list(name_tags)))
         .selectExpr("*", *(f"sum(cells) OVER (PARTITION BY column_id, {by}) AS {by}_cells" for by in ("tag", "digits")))
     )
     figures = tags.groupBy("column_id").agg(
@@ -145,7 +146,8 @@ def tag_columns(
     excuse = f"""CASE
         WHEN personal_cells < {min_share} * fill_count THEN NULL
         WHEN 2 * number_cells > fill_count AND (dense OR ragged) THEN 'identifier'
-        WHEN 2 * word_cells > personal_cells AND NOT familiar AND cardinality <= {_LONGEST_LIST_OF_CHOICES} THEN 'choices'
+        WHEN 2 * word_cells > personal_cells AND NOT familiar AND cardinality <= {_LONGEST_LIST_OF_CHOICES}
+            THEN 'choices'
         END"""
     return columns.complete(figures.withColumn("excused_as", F.expr(excuse))).selectExpr(
         "table_name",
@@ -182,7 +184,8 @@ def _familiarity(model: DataFrame, name_tags: Collection[str]) -> dict[str, Colu
 
 
 def _letter_pairs(text: Column) -> Column:
-    return F.regexp_extract_all(F.translate(text, string.ascii_uppercase, string.ascii_lowercase), F.lit("(?=([a-z]{2}))"))
+    lower_case = F.translate(text, string.ascii_uppercase, string.ascii_lowercase)
+    return F.regexp_extract_all(lower_case, F.lit("(?=([a-z]{2}))"))
 
 
 def _text_of(name: str) -> Column:

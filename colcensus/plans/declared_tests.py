@@ -15,7 +15,7 @@ import json
 from collections.abc import Iterator, Sequence
 from typing import NamedTuple
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from colcensus.functions import column_named, named, render_text
@@ -70,7 +70,8 @@ def run_declared_tests(
     findings = [local_table(spark, [], "test_no int, texts array<string>, freq bigint")]
     for place, table in tables.items():
         findings += _findings(table, {number: test for number, test in runnable.items() if test[:2] == place})
-    labels = local_table(spark, [(number, *test.labels) for number, test in runnable.items()], f"test_no int, {_LABELS}")
+    numbered = [(number, *test.labels) for number, test in runnable.items()]
+    labels = local_table(spark, numbered, f"test_no int, {_LABELS}")
     labelled = union_all(findings).join(F.broadcast(labels), "test_no")
     with shuffles_sized_for(spark, tables.values()):
         violations.replace(labelled.selectExpr(*labels.columns, "to_json(texts) AS value_texts", "freq"))
@@ -103,11 +104,11 @@ def _open_tables(source: Source, tests: Sequence[DeclaredTest]) -> dict[tuple[st
 
 
 def _findings(table: DataFrame, tests: dict[int, DeclaredTest]) -> Iterator[DataFrame]:
-    def case(number: int, shown: Sequence[str], applies: str):
+    def case(number: int, shown: Sequence[str], applies: str) -> Column:
         texts = F.array(*(render_text(column_named(name), table.schema[name].dataType) for name in shown))
         return F.when(F.expr(applies), F.struct(F.lit(number).alias("test_no"), texts.alias("texts")))
 
-    def stacked(rows: DataFrame, cases: list) -> DataFrame:
+    def stacked(rows: DataFrame, cases: list[Column]) -> DataFrame:
         return rows.select(F.inline(F.array(*cases))).where("test_no IS NOT NULL")
 
     nulls, keys = {}, []

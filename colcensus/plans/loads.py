@@ -40,7 +40,8 @@ def validated_load(
         keys = feed.groupBy(*map(quoted, key)).agg(*named(_repeated="count(1) > 1"))
         tested = lookup(feed, materialize(keys.where("_repeated")), key)
         tested = tested.withColumn("failed_checks", failed_checks).drop("_repeated")
-        routed, path = tested.selectExpr("*", "failed_checks = '' AS _passed"), f"{scratch_folder(feed.sparkSession)}/rows"
+        routed = tested.selectExpr("*", "failed_checks = '' AS _passed")
+        path = f"{scratch_folder(feed.sparkSession)}/rows"
         with session_settings(feed.sparkSession, _WRITE_WITHOUT_SORTING):
             routed.write.partitionBy("_passed").parquet(path)
         routed = feed.sparkSession.read.schema(routed.schema).parquet(path)

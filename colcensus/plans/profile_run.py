@@ -99,7 +99,7 @@ def check_target(target: Store, mode: str, options: ProfileOptions) -> None:
     """Refuse an unknown mode, and mixing exact statistics with doubles, which would cost them their digits."""
     check_write_mode(mode)
     if mode != "table" and target.exists() and has_exact_statistics(target.read().schema) != options.exact_statistics:
-        raise ValueError("a stored profile holds either exact statistics or doubles; use another target or mode 'table'")
+        raise ValueError("a profile holds either exact statistics or doubles; use another target or mode 'table'")
 
 
 def read_profile(store: Store) -> DataFrame:

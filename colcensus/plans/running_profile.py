@@ -79,7 +79,8 @@ class RunningProfile:
         """Counts and lengths so far and, for numeric types, the unrounded mean, deviation and median."""
         ignoring_nulls = replace(self._options, inference="lenient", exact_statistics=False)
         summary = self._summary(columns).withColumn("num", F.when(columns.numbers().includes_row, F.col("num")))
-        return ColumnFigures(summary, columns, ignoring_nulls, unrounded=True).with_quartiles().select(*RUNNING_STATISTICS)
+        figures = ColumnFigures(summary, columns, ignoring_nulls, unrounded=True)
+        return figures.with_quartiles().select(*RUNNING_STATISTICS)
 
     def _summary(self, columns: ColumnSet) -> DataFrame:
         return self._store.read().join(F.broadcast(columns.labels), ["table_name", "field"]).drop("table_name", "field")

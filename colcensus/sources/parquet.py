@@ -10,7 +10,6 @@ import pyarrow as pa
 from pyarrow import parquet
 from pyspark.errors import AnalysisException
 from pyspark.sql import DataFrame, SparkSession
-from pyspark.sql import functions as F
 
 from colcensus.filesystem import HadoopPath
 from colcensus.operators.frames import local_table
@@ -56,7 +55,7 @@ class ParquetSource:
         """Text that changes whenever a file of the table is added, removed or rewritten. None is opened."""
         listing = self.spark.read.format("binaryFile").option("recursiveFileLookup", "true")
         files = listing.load(self._existing_path(table_schema, table_name))
-        totals = files.select(F.count("*"), F.sum("length"), F.bit_xor(F.xxhash64("path", "length", "modificationTime")))
+        totals = files.selectExpr("count(1)", "sum(length)", "bit_xor(xxhash64(path, length, modificationTime))")
         return ":".join(map(str, totals.first()))
 
     def _existing_path(self, table_schema: str, table_name: str) -> str:

@@ -97,7 +97,8 @@ def test_a_database_table_is_split_so_that_each_row_is_read_once(spark):
 )
 def test_a_table_is_split_evenly_on_whichever_column_is_spread(spark, sql_type, value_of):
     database = Database(f"jdbc:derby:memory:{uuid.uuid4().hex};create=true")
-    rows = table(spark, f"flag int, v {sql_type}", [(1, None), *((1, value_of(number * 7 % 80)) for number in range(80))])
+    values = [None, *(value_of(number * 7 % 80) for number in range(80))]
+    rows = table(spark, f"flag int, v {sql_type}", [(1, value) for value in values])
     database.writer(rows, "shop", "items").save()
     found = DatabaseSource(spark, database, connections=4).read("shop", "items")
     assert_same_rows(rows_of(found), rows_of(rows))
@@ -107,7 +108,8 @@ def test_a_table_is_split_evenly_on_whichever_column_is_spread(spark, sql_type,
 def test_dates_can_be_read_as_the_database_prints_them(spark):
     database = Database(f"jdbc:derby:memory:{uuid.uuid4().hex};create=true")
     database.writer(table(spark, "id int, day date", [(1, date(2024, 1, 31)), (2, None)]), "shop", "days").save()
-    database.transact(spark, ['ALTER TABLE "shop"."days" ALTER "id" NOT NULL', 'ALTER TABLE "shop"."days" ADD PRIMARY KEY ("id")'])
+    changes = ('ALTER "id" NOT NULL', 'ADD PRIMARY KEY ("id")')
+    database.transact(spark, [f'ALTER TABLE "shop"."days" {change}' for change in changes])
     assert database.primary_key(spark, "shop", "days") == ["id"]
     found = DatabaseSource(spark, database, dates_as_text=True).read("shop", "days")
     assert_same_rows(rows_of(found), [(1, "2024-01-31"), (2, None)])

@@ -83,7 +83,8 @@ def test_each_unknown_format_alerts_once_across_restarts(spark, run_with_a_stop,
     baseline.replace(monitors.baseline_patterns(ColumnSet.of({"t": table(spark, "code string", [("5",), (None,)])})))
 
     def start(stream, *output):
-        return monitors.stream_new_patterns(ColumnSet.of({"t": stream}, {"t": ["code"]}), baseline.read(), ["id"], *output)
+        columns = ColumnSet.of({"t": stream}, {"t": ["code"]})
+        return monitors.stream_new_patterns(columns, baseline.read(), ["id"], *output)
 
     assert_same_rows(rows_of(run_with_a_stop(start)), [(1, "code", "10", "99")] * 2 + [(2, "code", "", "")])
 
