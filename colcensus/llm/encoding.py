@@ -46,7 +46,8 @@ def encode_texts(docs: DataFrame, lexicon: Lexicon, *, text_col: str = "text", d
 
     The ids are those of the ``tokenizers`` library without added special tokens, truncation or
     padding; a special string in a text becomes its token. A null or empty text has no ids and decodes
-    to the empty text. Every row is returned, repeated ones too, and an empty table gives an empty result.
+    to the empty text; very long texts and words are encoded whole. Every row is returned, repeated
+    ones too, and an empty table gives an empty result.
     """
 
     def encode(texts: pa.Array) -> tuple:

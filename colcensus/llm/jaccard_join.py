@@ -62,9 +62,9 @@ def jaccard_components(
     ``n_links`` counts the other documents linked directly, and ``component_id`` is the smallest id
     that links lead to. ``tile_rows`` sizes the tasks and does not affect the result.
 
-    A null or wordless text has an empty set and no link. Rows that share an id are one document,
-    that with the greatest text. Rows without an id and other columns are ignored. An empty table
-    gives an empty result.
+    A null or wordless text has an empty set and no link; a very long one is compared whole. Rows
+    that share an id are one document, that with the greatest text. Rows without an id and other
+    columns are ignored. An empty table gives an empty result.
     """
     texts = one_row_per_id(identified_texts(docs, id_col, text_col), "doc_id", F.col("text"))
     return _join(texts, threshold, shingle_words, tile_rows, graph.label_items).fillna(0, ["n_links"])
@@ -188,7 +188,8 @@ def _overlaps(sets: Ragged, left: np.ndarray, right: np.ndarray) -> np.ndarray:
     bit_of_code = np.cumsum(holders > 1)
     bits = Ragged(bit_of_code[codes], sets.offsets).keep(holders[codes] > 1)
     bitmaps = np.zeros((len(sets), bit_of_code[-1] // 64 + 1), np.uint64)
-    np.add.at(bitmaps.ravel(), bits.owners * bitmaps.shape[1] + bits.values // 64, 1 << bits.values.view(np.uint64) % 64)
+    word, bit = np.divmod(bits.values, 64)
+    np.add.at(bitmaps.ravel(), bits.owners * bitmaps.shape[1] + word, 1 << bit.view(np.uint64))
     step = _WORDS_AT_ONCE // bitmaps.shape[1] + 1
     for at in range(0, len(left), step):
         part = slice(at, at + step)

@@ -57,7 +57,8 @@ NEAR_DUPLICATE_DOCUMENTS = f"""
 NEAR_DUPLICATE_EMBEDDINGS = f"""
     WITH RECURSIVE usable AS MATERIALIZED (
         SELECT vec_id AS id, label, embedding::DOUBLE[] AS vector FROM embeddings
-        WHERE len([x FOR x IN embedding IF isfinite(x)]) = len(embedding) AND len([x FOR x IN embedding IF x != 0]) > 0),
+        WHERE len([x FOR x IN embedding IF isfinite(x)]) = len(embedding)
+            AND len([x FOR x IN embedding IF x != 0]) > 0),
     links AS (
         SELECT a.id, b.id AS other FROM usable a JOIN usable b ON a.label = b.label AND a.id != b.id
         WHERE list_cosine_similarity(a.vector, b.vector) >= 0.93),

@@ -121,10 +121,10 @@ def fit_language_model(
 def identify_languages(docs: DataFrame, model: LanguageModel, *, text_col: str = "text") -> DataFrame:
     """Add ``lang_pred`` and ``score``, replacing columns of those names.
 
-    All words of a text are labelled. It gets the language with the largest expected share of them,
-    the first by name if several tie, and that share as its score. A text that is null or has no
-    letter, and any text if the model knows no language, gets ``und`` and 0. Every row is returned,
-    repeated ones too, and an empty table gives an empty result.
+    All words of a text are labelled, however long it is. It gets the language with the largest
+    expected share of them, the first by name if several tie, and that share as its score. A text that
+    is null or has no letter, and any text if the model knows no language, gets ``und`` and 0. Every
+    row is returned, repeated ones too, and an empty table gives an empty result.
     """
 
     def identify(batch: pa.Array) -> tuple:
@@ -137,7 +137,7 @@ def identify_languages(docs: DataFrame, model: LanguageModel, *, text_col: str =
 
 
 def label_words(docs: DataFrame, model: LanguageModel, *, text_col: str = "text") -> DataFrame:
-    """Add ``words``: each word that has a letter, lower-cased, with its likeliest language and that one's probability."""
+    """Add ``words``: each word with a letter, lower-cased, with its likeliest language and its probability."""
 
     def label(batch: pa.Array) -> list[pa.Array]:
         words, texts = _lettered_words(batch)

@@ -49,7 +49,8 @@ class SpanModel:
         weights = AdaGrad((_LABELS, 1 << FEATURE_BITS), _LEARNING_RATE)
         transitions = AdaGrad((_LABELS, _LABELS), _LEARNING_RATE)
         model = cls(weights.weights, transitions.weights)
-        steps = [_labelled(examples[at : at + _EXAMPLES_PER_STEP]) for at in range(0, len(examples), _EXAMPLES_PER_STEP)]
+        starts = range(0, len(examples), _EXAMPLES_PER_STEP)
+        steps = [_labelled(examples[start : start + _EXAMPLES_PER_STEP]) for start in starts]
         for segments, truth, true_changes in steps * _EPOCHS:
             expected, expected_changes = segments.lattice.expectations(model._scores(segments), model.transitions)
             owners = np.tile(np.arange(len(truth)), len(segments.features))
@@ -72,7 +73,8 @@ class SpanModel:
         return found
 
     def _scores(self, segments: Segments) -> np.ndarray:
-        scores = sum(self.weights.take(feature, axis=1) for feature in segments.features).T.astype(np.float64, order="C")
+        by_label = sum(self.weights.take(feature, axis=1) for feature in segments.features)
+        scores = np.ascontiguousarray(by_label.T, np.float64)
         scores[~segments.is_single, 0] = IMPOSSIBLE
         scores[~segments.may_be_entity, 1:] = IMPOSSIBLE
         return scores
@@ -99,8 +101,9 @@ def find_personal_data(docs: DataFrame, model: SpanModel, *, text_col: str = "te
 
     Positions count code points of the whole text, the end excluded. Spans are ordered by start, then
     as in ``KINDS``. All spans of the rules are there, even if two kinds overlap. One of the model's is
-    added if it covers something that no other span does. A null or empty text has no spans. Every row
-    is returned, repeated ones too, and an empty table gives an empty result.
+    added if it covers something that no other span does. A null or empty text has no spans, and a
+    very long one is searched to its end. Every row is returned, repeated ones too, and an empty table
+    gives an empty result.
     """
 
     def find(texts: pa.Array) -> list[list]:

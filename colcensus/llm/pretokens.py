@@ -75,14 +75,15 @@ class PreTokenizer:
 
     def __init__(self, definition: dict) -> None:
         preparation = (definition["normalizer"], definition["pre_tokenizer"])
-        if preparation not in (_KEEPING_SPACE, _LOWER_CASE_WORDS) or not all(map(_is_plain, definition["added_tokens"])):
+        added = definition["added_tokens"]
+        if preparation not in (_KEEPING_SPACE, _LOWER_CASE_WORDS) or not all(map(_is_plain, added)):
             raise ValueError("only byte-level and lower-case word tokenizers with plain special tokens are supported")
         self._folds = preparation == _LOWER_CASE_WORDS
         without_vocabulary = {"added_tokens": [], "model": {"type": "BPE", "vocab": {}, "merges": []}}
         self._library = Tokenizer.from_str(json.dumps(definition | without_vocabulary))
         self._split_short = lru_cache(_CACHED_PIECES)(self._split)
 
-        specials = sorted((token["content"] for token in definition["added_tokens"]), key=len, reverse=True)
+        specials = sorted((token["content"] for token in added), key=len, reverse=True)
         self._special = re.compile(f"({'|'.join(map(re.escape, specials)) or '(?!)'})")
         unsure_starts = _WIDE_SPACE_LEADS + bytes(special.encode()[0] for special in specials)
         self._starts_word = (np.arange(256) > 0x20) & ~_byte_set(unsure_starts)

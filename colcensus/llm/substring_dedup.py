@@ -40,9 +40,10 @@ def remove_repeated_passages(
 
     Returns the rows with their text cut, and with ``n_words`` (before the cut) and ``n_removed``,
     which replace columns of those names. A word goes together with the white space after it; all
-    else stays as it was. Null texts stay null, and texts shorter than a window stay whole. Repeats
-    within one document stay. Rows that share an id are one document, that with the greatest text.
-    Rows without an id are compared with nothing. An empty table gives an empty result.
+    else stays as it was. Null texts stay null, texts shorter than a window stay whole, and very long
+    ones are judged to their end. Repeats within one document stay. Rows that share an id are one
+    document, that with the greatest text. Rows without an id are compared with nothing. An empty
+    table gives an empty result.
     """
     if window < 1:
         raise ValueError("a window has at least one word")

@@ -60,8 +60,8 @@ def count_tokens(
 
     Nothing is added, cut or padded; a special string in a text counts as one token. The broadcast
     table holds at most ``table_words`` words, 4.5 MB by default, whatever the size of the corpus.
-    A null or empty text has 0 tokens. Every row is returned, repeated ones too, and an empty table
-    gives an empty result.
+    A null or empty text has 0 tokens, and a very long one is counted to its end. Every row is
+    returned, repeated ones too, and an empty table gives an empty result.
     """
     frequent = frequent_words(docs, vocabulary, table_words, text_col)
     table = docs.sparkSession.sparkContext.broadcast(LengthTable(frequent, vocabulary.merge(frequent).lengths))

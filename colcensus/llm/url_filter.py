@@ -133,7 +133,8 @@ def judge_urls(rows: DataFrame, index: RuleIndex, *, url_col: str = "url", defau
     A rule fits its host and all subdomains of it, if the URL's path starts with the rule's. The
     longest rule wins, and of two as long the one with the longer host. Without one, ``rule`` is null
     and the verdict is ``default``. A URL that is null or lacks ``://`` has an empty host and path and
-    fits no rule. Every row is returned, repeated ones too, and an empty table gives an empty result.
+    fits no rule; a very long one is judged like any other. Every row is returned, repeated ones too,
+    and an empty table gives an empty result.
     """
     if default not in (ALLOW, BLOCK):
         raise ValueError(f"the default verdict must be {ALLOW} or {BLOCK}")

@@ -62,7 +62,7 @@ def test_odd_rows(spark, model):
     assert identify_languages(docs.limit(0), model).isEmpty()
 
 
-@pytest.mark.parametrize("rows, verdict", [([], ("und", 0)), ([(ENGLISH, None)], ("und", 0)), ([("a", "en")], ("en", 1))])
+@pytest.mark.parametrize("rows, verdict", [([], ("und", 0)), ([("a", None)], ("und", 0)), ([("a", "en")], ("en", 1))])
 def test_models_of_no_language_or_one(spark, rows, verdict):
     model = fit_language_model(table(spark, LABELLED, rows))
     found = identify_languages(documents(spark, [GERMAN, None]), model).select("lang_pred", "score")
@@ -79,5 +79,5 @@ def test_held_out_accuracy_and_that_held_out_labels_are_not_used(spark, data_dir
     hidden = docs.selectExpr("doc_id", "text", "if(crc32(string(doc_id)) % 4 = 2, 'xx', lang) AS lang")
     hidden.write.parquet(str(tmp_path / "documents.parquet"))
     predicted = jobs.language_predictions(spark, str(tmp_path)).join(docs, "doc_id").where("text IS NOT NULL")
-    share, accuracy = predicted.selectExpr("avg(int(held_out))", "avg(int(lang = lang_pred)) FILTER (WHERE held_out)").first()
-    assert 0.2 < share < 0.3 and accuracy > 0.97
+    assert 0.2 < predicted.selectExpr("avg(int(held_out))").first()[0] < 0.3
+    assert predicted.where("held_out").selectExpr("avg(int(lang = lang_pred))").first()[0] > 0.97

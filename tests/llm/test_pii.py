@@ -56,13 +56,18 @@ def test_the_lattice_equals_a_sum_over_all_segmentations():
     segments = [(a, b) for start, end in passages for a in range(start, end) for b in range(a, min(a + 3, end))]
     scores, transitions = random.normal(size=(len(segments), 2)), random.normal(size=(2, 2))
 
+    def total(path):
+        return sum(scores[step] for step in path) + sum(transitions[a[1], b[1]] for a, b in pairwise(path))
+
     def paths(start, end):
+        if start == end:
+            return [[]]
         steps = [(number, label) for number, (first, _) in enumerate(segments) if first == start for label in (0, 1)]
-        return [[step, *rest] for step in steps for rest in paths(segments[step[0]][1] + 1, end)] if start < end else [[]]
+        return [[step, *rest] for step in steps for rest in paths(segments[step[0]][1] + 1, end)]
 
     best, marginals, changes = [], np.zeros_like(scores), np.zeros((2, 2))
     for options in (paths(*passage) for passage in passages):
-        weights = np.exp([sum(scores[s] for s in p) + sum(transitions[a[1], b[1]] for a, b in pairwise(p)) for p in options])
+        weights = np.exp([total(path) for path in options])
         best += options[weights.argmax()]
         for path, share in zip(options, weights / weights.sum()):
             for step in path:

@@ -31,7 +31,7 @@ def test_any_text_is_split_merged_and_decoded_as_the_library_does(file, texts):
     for merge in (vocabulary.merge, vocabulary.merge_cached):
         ids = merge(words).expand(occurrences)
         assert [row.tolist() for row in ids] == expected
-    assert vocabulary.decode(ids) == [library_tokenizer(file).decode(row, skip_special_tokens=False) for row in expected]
+    assert vocabulary.decode(ids) == library_tokenizer(file).decode_batch(expected, skip_special_tokens=False)
 
 
 @given(st.dictionaries(st.binary(min_size=1, max_size=4), st.lists(st.integers(0, 2), max_size=4).map(tuple)))

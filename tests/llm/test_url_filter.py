@@ -13,6 +13,7 @@ RULES = "host string, path string, verdict string"
 
 def test_odd_urls_repeats_and_clashing_columns(spark):
     # All URLs are made up for the test.
+    long_host, long_path = "a." * 50_000 + "net", "/es/" + "b" * 100_000
     cases = [
         (None, "", "", None, "allow"),
         ("", "", "", None, "allow"),
@@ -26,7 +27,7 @@ def test_odd_urls_repeats_and_clashing_columns(spark):
         ("://net/fr/#http://x.com/", "net", "/fr/", "net/fr/", "block"),
         ("http://É.net/es/\n", "É.net", "/es/\n", "net/es/", "block"),
         ("http://x.net\n/es/", "x.net\n", "/es/", None, "allow"),
-        (f"http://{'a.' * 50_000}net/es/{'b' * 100_000}", f"{'a.' * 50_000}net", f"/es/{'b' * 100_000}", "net/es/", "block"),
+        (f"http://{long_host}{long_path}", long_host, long_path, "net/es/", "block"),
     ] * 2
     pages = table(spark, "url string, host int, Verdict int", [(case[0], 1, 2) for case in cases])
     index = RuleIndex.build(table(spark, RULES, jobs.URL_RULES))
@@ -45,7 +46,11 @@ def test_many_rules_in_many_files_match_brute_force(spark):
     rules = [(*place(), random.choice(["allow", "block"])) for _ in range(60)]
     expected = []
     for host, path in (place() for _ in range(500)):
-        fitting = [(len(h + p), len(h), h + p, v) for h, p, v in rules if f".{host}".endswith(f".{h}") and path.startswith(p)]
+        fitting = [
+            (len(domain + start), len(domain), domain + start, verdict)
+            for domain, start, verdict in rules
+            if f".{host}".endswith(f".{domain}") and path.startswith(start)
+        ]
         expected.append((f"x://{host}{path}", host, path, *max(fitting, default=(0, 0, None, "block"))[2:]))
     index = RuleIndex.build(table(spark, RULES, [*rules, (None, "/", "allow")]), rules_per_file=10)
     pages = table(spark, "url string", [row[:1] for row in expected])
@@ -59,7 +64,8 @@ def test_colliding_digests_are_told_apart_by_their_strings():
 
 def test_no_rules_and_unsound_rules(spark):
     pages = table(spark, "url string", [("x://a/b",)])
-    assert rows_of(judge_urls(pages, RuleIndex.build(table(spark, RULES, [])))) == [("x://a/b", "a", "/b", None, "allow")]
+    without_rules = RuleIndex.build(table(spark, RULES, []))
+    assert rows_of(judge_urls(pages, without_rules)) == [("x://a/b", "a", "/b", None, "allow")]
     with pytest.raises(ValueError, match="2 rules"):
         RuleIndex.build(table(spark, RULES, [("a", "/", None), ("a", "b", "block")]))
 

@@ -48,7 +48,8 @@ def test_odd_vectors_labels_and_ids_in_deduplication(spark):
     # The cosine of the first two is exactly the threshold; the last is too large to square.
     linked = [(5, [1.0, 0.0], 1), (6, [3.0, 4.0], 1), (6, [3.0, 4.0], 1), (7, [0.0, 1e300], 1), (None, [1.0, 0.0], 1)]
     vectors = table(spark, EMBEDDINGS, rows + alone + linked).selectExpr("*", "0 AS id", "0 AS vector", "0 AS kept")
-    expected = [(row[0], 0, row[0], True) for row in rows + alone] + [(5, 1, 5, True), (6, 2, 5, False), (7, 1, 5, False)]
+    expected = [(row[0], 0, row[0], True) for row in rows + alone]
+    expected += [(5, 1, 5, True), (6, 2, 5, False), (7, 1, 5, False)]
     assert_same_rows(rows_of(embedding_components(vectors, 0.6, group_col="label")), expected)
     assert embedding_components(vectors.limit(0)).isEmpty()
 
