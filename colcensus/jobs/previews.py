@@ -27,10 +27,13 @@ def approx_modes(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def approx_cardinality_rollup(spark: SparkSession, data_dir: str, output: str | None = None) -> DataFrame:
     """Store monthly sketches of payments, and estimate cardinality by month, year and overall from them."""
-    stored = Output(spark, output).table("monthly_sketches")
-    stored.replace(estimates.cardinality_sketches(all_columns(spark, data_dir, "payments"), month_of("paid_at")))
+    out, columns = Output(spark, output), all_columns(spark, data_dir, "payments")
+    sketches, rolled_up = out.table("monthly_sketches"), out.table("estimates")
     month, year = (F.expr(f"left(string(period), {length})") for length in (7, 4))
-    return estimates.roll_up_cardinality(stored.read(), month, year, F.lit("all")).drop("table_name")
+    with estimates.holding_sketches(spark):
+        sketches.replace(estimates.cardinality_sketches(columns, month_of("paid_at")))
+        rolled_up.replace(estimates.roll_up_cardinality(sketches.read(), month, year, F.lit("all")))
+    return rolled_up.read().drop("table_name")
 
 
 def approx_column_similarity(spark: SparkSession, data_dir: str) -> DataFrame:

@@ -2,8 +2,10 @@
 
 from __future__ import annotations
 
+from contextlib import AbstractContextManager
+
 from pyspark.errors import AnalysisException
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from colcensus.functions import named, rounded_ratio
@@ -12,6 +14,7 @@ from colcensus.operators.measures import number_counts
 from colcensus.operators.parallelism import in_bounded_tasks
 from colcensus.operators.ranks import percentiles
 from colcensus.schema import QUARTILES
+from colcensus.session import session_settings
 from colcensus.workspace import materialize
 
 _SKETCH = {
@@ -24,6 +27,11 @@ _SKETCH = {
 _ESTIMATE = "least(greatest(hll_sketch_estimate(sketch), 1), present_count)"
 
 
+def holding_sketches(spark: SparkSession) -> AbstractContextManager[None]:
+    """Within the block, a task keeps the sketches of up to 1,024 groups in memory before it resorts to sorting."""
+    return session_settings(spark, {"spark.sql.objectHashAggregate.sortBased.fallbackThreshold": "1024"})
+
+
 def approximate_profile(columns: ColumnSet, precision: int = 4) -> DataFrame:
     """Exact counts and lengths with an estimated cardinality, in one scan."""
     lengths = {

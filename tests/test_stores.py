@@ -20,7 +20,10 @@ def target(request, spark, store):
         return DatabaseStore(spark, Database(f"jdbc:derby:memory:{name};create=true"), "results", "profile")
     if request.param == "layers":
         return FolderStore(spark, store().path, keep=1, rewrite_bytes=0)
-    return store() if request.param == "folder" else CatalogStore(spark, name)
+    if request.param == "catalog":
+        spark.sql(f"CREATE DATABASE {name}")
+        return CatalogStore(spark, f"spark_catalog.{name}.`profile`")
+    return store()
 
 
 def test_write_modes(spark, target):
