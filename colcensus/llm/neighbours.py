@@ -7,6 +7,7 @@ with its best few per query, and Spark merges those answers.
 
 from __future__ import annotations
 
+import logging
 import math
 from dataclasses import replace
 from functools import partial
@@ -22,6 +23,9 @@ from colcensus.llm.multiprobe import HashFamily, Hashing, HashTables
 from colcensus.llm.tables import id_of, keeps_only_result, map_groups, one_row_per_id, stored
 from colcensus.llm.vectors import is_usable, matrix_of
 
+log = logging.getLogger(__name__)
+
+# The most vector components in a shard, and in a block of queries.
 SHARD_VALUES = "spark.colcensus.llm.shardValues"
 
 _MAX_PROBES = 256
@@ -103,6 +107,7 @@ def _tuned(corpus: DataFrame, sample: DataFrame, k: int, recall: float) -> Hashi
         needed = np.concatenate([_probes_needed(hashing, case.vector, case.nearest) for case in cases])
         probes = np.quantile(needed, recall, method="higher")
         if probes <= _MAX_PROBES:
+            log.info("recall on the sample is %.3f with %d probes a table", np.mean(needed <= probes), probes)
             return replace(hashing, probes=int(probes))
         hashing = replace(hashing, width=hashing.width * _WIDENING)
     return hashing
