@@ -24,9 +24,10 @@ import pyarrow.compute as pc
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
-from colcensus.llm import graph, sieve
+from colcensus.llm import graph
 from colcensus.llm.arrays import Ragged, offsets_of, ranges, run_starts, to_numpy
 from colcensus.llm.count_tree import CountTree, count_vectors, similar_enough
+from colcensus.llm.sieve import Keys, Sieve, Summary
 from colcensus.llm.tables import (
     id_of,
     identified_texts,
@@ -128,9 +129,9 @@ def _join(texts: DataFrame, similarity: float, shingle_words: int, tile_rows: in
 def _sets(texts: DataFrame, threshold: Fraction, shingle_words: int) -> DataFrame:
     """Each document's set size, and the set with its digest if enough of it occurs elsewhere for a link."""
 
-    def keys_of(batch: pa.RecordBatch) -> sieve.Keys:
+    def keys_of(batch: pa.RecordBatch) -> Keys:
         sets = shingle_sets(batch["text"], shingle_words)
-        return sieve.Keys(sets.owners, sets.values.view(np.uint64)[:, None], np.zeros_like(sets.values))
+        return Keys(sets.owners, sets.values.view(np.uint64)[:, None], np.zeros_like(sets.values))
 
     def describe(batch: pa.Array, shared: pa.Array) -> tuple:
         sets = shingle_sets(batch, shingle_words)
@@ -138,8 +139,8 @@ def _sets(texts: DataFrame, threshold: Fraction, shingle_words: int) -> DataFram
         kept = sets.keep(linkable[sets.owners])
         return sets.lengths, kept.to_lists(), [hashlib.sha256(row).digest() if len(row) else None for row in kept]
 
-    how_many = sieve.Summary("shared long", lambda tags: tags.lengths)
-    found = stored(sieve.possibly_shared(texts, keys_of, sieve.bucket_count(texts), how_many))
+    how_many = Summary("shared long", lambda tags: tags.lengths)
+    found = stored(Sieve.sized_for(texts).possibly_shared(texts, keys_of, how_many))
     counted = texts.join(broadcast_if_small(found), "doc_id", "left")
     schema = "n_shingles long, shingles array<long>, digest binary"
     described = with_computed(counted, [F.col("text"), F.col("shared")], schema, describe)

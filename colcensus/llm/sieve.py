@@ -1,18 +1,19 @@
 """Finding which of a corpus's many keys, about one for each word, occur in more than one document.
 
-A row for each key would make the shuffle several times as large as the text. Instead each slice
-of documents packs its keys into one row per hash bucket, and each bucket is searched in memory.
-What is found is packed again, by document. The number of buckets grows with the text, so that
-their size does not.
+A row for each key would make the shuffle several times as large as the text. Instead each portion
+of the documents packs its keys into one row per hash bucket, and each bucket is searched in memory.
+What is found is packed again, by document.
 
-A key that many documents hold does not crowd its bucket: within a slice only its first and last
-holder are sent there. The holders in between, and all those in the task's later slices, are
+A key that many documents hold does not crowd its bucket: within a portion only its first and last
+holder are sent there. The holders in between, and all those in the task's later portions, are
 already known to repeat it and bypass the search.
 """
 
 from __future__ import annotations
 
+import math
 from collections.abc import Callable, Iterator
+from dataclasses import dataclass
 from functools import partial
 from typing import NamedTuple
 
@@ -25,10 +26,13 @@ from pyspark.sql import functions as F
 from colcensus.llm.arrays import Ragged, distinct_of, mix, run_starts, to_numpy
 from colcensus.llm.tables import map_batches, map_groups, slices
 
+# The most text whose keys one bucket holds. Searching it takes about ten times as much memory.
 BUCKET_TEXT_BYTES = "spark.colcensus.llm.bucketTextBytes"
 
 _PACKET = "bucket long, doc_ids array<long>, tags array<long>"
-_BUCKETS_PER_TASK = 32
+_LEAST_BUCKET_TEXT_BYTES = 4 << 20
+_PACKET_TEXT_BYTES = 256
+_BUCKETS_PER_TASK = 16
 _REMEMBERED_KEYS = 50_000
 
 
@@ -47,47 +51,68 @@ class Summary(NamedTuple):
     of_tags: Callable[[Ragged], np.ndarray | pa.Array]
 
 
-def bucket_count(docs: DataFrame) -> int:
-    """Enough buckets for keys that are drawn from the words of ``docs.text``."""
-    per_bucket = int(docs.sparkSession.conf.get(BUCKET_TEXT_BYTES, str(4 << 20)))
-    return (docs.select(F.sum(F.octet_length("text"))).first()[0] or 0) // per_bucket + 1
+KeyFinder = Callable[[pa.RecordBatch], Keys]
 
 
-def possibly_shared(
-    docs: DataFrame, keys_of: Callable[[pa.RecordBatch], Keys], buckets: int, summary: Summary
-) -> DataFrame:
-    """``doc_id`` and the summary of its keys that another document holds too, for each document with any.
+@dataclass(frozen=True)
+class Sieve:
+    """Works on tables of ``doc_id`` and ``text``. A bucket has the keys of about ``text_bytes`` of text."""
 
-    Only four bytes of a key are compared within its bucket, so about one unshared key in five
-    thousand is included as well.
-    """
-    return _sift(docs, keys_of, buckets, summary, compared_bytes=4, with_first=True)
+    buckets: int
+    text_bytes: int
 
+    @classmethod
+    def sized_for(cls, docs: DataFrame) -> Sieve:
+        """Portions and buckets grow with the root of the corpus, within fixed bounds, so that packets stay filled."""
+        total = docs.select(F.sum(F.octet_length("text"))).first()[0] or 0
+        most = int(docs.sparkSession.conf.get(BUCKET_TEXT_BYTES, str(64 << 20)))
+        text_bytes = min(max(math.isqrt(total * _PACKET_TEXT_BYTES), _LEAST_BUCKET_TEXT_BYTES), most)
+        return cls(total // text_bytes + 1, text_bytes)
 
-def seen_earlier(
-    docs: DataFrame, keys_of: Callable[[pa.RecordBatch], Keys], buckets: int, summary: Summary
-) -> DataFrame:
-    """``doc_id`` and the summary of its 128-bit keys that a document with a smaller id holds too."""
-    return _sift(docs, keys_of, buckets, summary, compared_bytes=16, with_first=False)
+    def possibly_shared(self, docs: DataFrame, keys_of: KeyFinder, summary: Summary) -> DataFrame:
+        """``doc_id`` and the summary of its keys that another document holds too, for each document with any.
 
+        Only four bytes of a key are compared within its bucket, so a few unshared keys in a thousand
+        at most are included as well.
+        """
+        return self._sift(docs, keys_of, summary, compared_bytes=4, with_first=True)
 
-def _sift(
-    docs: DataFrame, keys_of: Callable, buckets: int, summary: Summary, compared_bytes: int, with_first: bool
-) -> DataFrame:
-    # In id order, earlier slices hold earlier documents, and a task that is run again packs alike.
-    ordered, tasks = docs.sortWithinPartitions("doc_id"), buckets / _BUCKETS_PER_TASK
-    packets = map_batches(ordered, partial(_pack, keys_of, buckets, compared_bytes), f"{_PACKET}, keys binary")
-    replies = map_groups(packets, ["bucket"], partial(_search, buckets, compared_bytes, with_first), _PACKET, tasks)
-    return map_groups(replies, ["bucket"], partial(_gather, summary), f"doc_id long, {summary.column}", tasks)
+    def seen_earlier(self, docs: DataFrame, keys_of: KeyFinder, summary: Summary) -> DataFrame:
+        """``doc_id`` and the summary of its 128-bit keys that a document with a smaller id holds too."""
+        return self._sift(docs, keys_of, summary, compared_bytes=16, with_first=False)
 
+    def _sift(
+        self, docs: DataFrame, keys_of: KeyFinder, summary: Summary, compared_bytes: int, with_first: bool
+    ) -> DataFrame:
+        def pack(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+            return _pack(_portions(batches, keys_of, self.text_bytes // 4), self.buckets, compared_bytes)
 
-def _pack(keys_of: Callable, buckets: int, compared_bytes: int, batches: Iterator) -> Iterator[pa.RecordBatch]:
-    common = None
+        # In id order, earlier portions hold earlier documents, and a task that is run again packs alike.
+        packets = map_batches(docs.sortWithinPartitions("doc_id"), pack, f"{_PACKET}, keys binary")
+        search, tasks = partial(_search, self.buckets, compared_bytes, with_first), self.buckets / _BUCKETS_PER_TASK
+        replies = map_groups(packets, ["bucket"], search, _PACKET, tasks)
+        return map_groups(replies, ["bucket"], partial(_gather, summary), f"doc_id long, {summary.column}", tasks)
+
+
+def _portions(batches: Iterator[pa.RecordBatch], keys_of: KeyFinder, least_bytes: int) -> Iterator[list[np.ndarray]]:
+    """The documents, hashes and tags of the keys of ``least_bytes`` of text, or a little more, at a time."""
+    held, size = [], 0
     for batch in slices(batches, "text"):
         texts, hashes, tags = keys_of(batch)
-        if not len(texts):
+        held.append((to_numpy(batch["doc_id"])[texts], hashes, tags))
+        size += batch["text"].nbytes
+        if size >= least_bytes:
+            portion, held, size = [np.concatenate(column) for column in zip(*held)], [], 0
+            yield portion
+    if held:
+        yield [np.concatenate(column) for column in zip(*held)]
+
+
+def _pack(portions: Iterator[list[np.ndarray]], buckets: int, compared_bytes: int) -> Iterator[pa.RecordBatch]:
+    common = None
+    for doc_ids, hashes, tags in portions:
+        if not len(doc_ids):
             continue
-        doc_ids = to_numpy(batch["doc_id"])[texts]
         key_bytes = hashes.view(np.uint8)
         distinct, codes, first, last = _holders(key_bytes, doc_ids)
         settled = (first < doc_ids) & (doc_ids < last)

@@ -10,9 +10,9 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from colcensus.functions import column_named
-from colcensus.llm import sieve
 from colcensus.llm.arrays import Ragged, offsets_of, ranges, run_starts
 from colcensus.llm.recompression import window_cores
+from colcensus.llm.sieve import Keys, Sieve, Summary
 from colcensus.llm.tables import (
     id_of,
     identified_texts,
@@ -64,10 +64,10 @@ def repeated_windows(texts: DataFrame, window: int) -> DataFrame:
 
     A stretch is one number: the place of its first word times 2^32, plus its number of windows.
     """
-    buckets, stretches = sieve.bucket_count(texts), sieve.Summary("stretches array<long>", _joined_up)
-    suspects = stored(sieve.possibly_shared(texts, partial(_cores, window), buckets, stretches))
+    sieve, stretches = Sieve.sized_for(texts), Summary("stretches array<long>", _joined_up)
+    suspects = stored(sieve.possibly_shared(texts, partial(_cores, window), stretches))
     suspect_texts = texts.join(broadcast_if_small(suspects), "doc_id")
-    return sieve.seen_earlier(suspect_texts, partial(_fingerprints, window), buckets, stretches)
+    return sieve.seen_earlier(suspect_texts, partial(_fingerprints, window), stretches)
 
 
 def _joined_up(stretches: Ragged) -> pa.Array:
@@ -78,24 +78,24 @@ def _joined_up(stretches: Ragged) -> pa.Array:
     return Ragged(joined, np.searchsorted(heads, stretches.offsets)).to_lists()
 
 
-def _cores(window: int, batch: pa.RecordBatch) -> sieve.Keys:
+def _cores(window: int, batch: pa.RecordBatch) -> Keys:
     """One key for each stretch of windows with the same core."""
     words = Words(batch["text"])
     windows = np.maximum(words.counts - window + 1, 0)
     texts, places = np.repeat(np.arange(len(windows)), windows), ranges(0, windows)
     cores = window_cores(words.names(), words.offsets[texts] + places, window)
     heads = run_starts(texts, cores)
-    return sieve.Keys(texts[heads], cores[heads, None], places[heads] * _PLACE + np.diff(heads, append=len(cores)))
+    return Keys(texts[heads], cores[heads, None], places[heads] * _PLACE + np.diff(heads, append=len(cores)))
 
 
-def _fingerprints(window: int, batch: pa.RecordBatch) -> sieve.Keys:
+def _fingerprints(window: int, batch: pa.RecordBatch) -> Keys:
     """One key for each window of the suspect stretches."""
     words, stretches = Words(batch["text"]), Ragged.of_lists(batch["stretches"])
     firsts, lengths = np.divmod(stretches.values, _PLACE)
     texts, places = np.repeat(stretches.owners, lengths), ranges(firsts, lengths)
     names, starts = words.names(), words.offsets[texts] + places
     fingerprints = np.column_stack([phrase_names(names, starts, window, seed) for seed in (1, 2)])
-    return sieve.Keys(texts, fingerprints, places * _PLACE + 1)
+    return Keys(texts, fingerprints, places * _PLACE + 1)
 
 
 def _cut(window: int, texts: pa.Array, stretches: pa.Array) -> tuple:
