@@ -96,7 +96,7 @@ def _label(vectors: DataFrame, threshold: float, tile_rows: int) -> DataFrame:
     digest = F.unhex(F.sha2(F.col("vector").cast("string"), 256))
     classes = graph.collapse_copies(stored(vectors.select("id", "label", digest.alias("digest"))), ["label", "digest"])
     nodes = stored(vectors.join(classes.where("id = node"), "id").withColumn("length", F.size("vector")))
-    members = nodes.select(F.struct("label", "length").alias("block"), "node", F.lit(1 / tile_rows).alias("load"))
+    members = nodes.selectExpr("struct(label, length) AS block", "node", f"1D / {tile_rows} AS load", "true AS open")
     find_links = partial(_find_links, principal_axes(nodes), threshold)
     return graph.label_items(classes, members, nodes.select("node", "copies", "vector"), find_links)
 

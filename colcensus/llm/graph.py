@@ -38,11 +38,11 @@ def collapse_copies(items: DataFrame, keys: Sequence[str]) -> DataFrame:
 def label_items(classes: DataFrame, members: DataFrame, contents: DataFrame, find_links: LinkFinder) -> DataFrame:
     """``id``, ``component_id`` and ``n_links`` for each item in the ``classes`` of :func:`collapse_copies`.
 
-    ``members`` has ``block``, ``node`` and ``load``, the share of a tile that the node takes up.
-    ``contents`` has ``node``, ``copies`` and what ``find_links`` needs. Counting every link takes all
-    pairs of a block's tiles.
+    ``members`` has ``block``, ``node``, ``load`` (the share of a tile that the node takes up) and
+    ``open``. Two members of a block are compared if either is open. ``contents`` has ``node``,
+    ``copies`` and what ``find_links`` needs.
     """
-    findings = _compare_in_tiles(members.withColumn("open", F.lit(True)), contents, find_links)
+    findings = _compare_in_tiles(members, contents, find_links)
     components = connected_components(findings.select("node", "root"))
     totals = findings.groupBy("node").agg(F.sum("links").alias("links"))
     labelled = lookup(classes, stored(totals.join(components, "node", "left")), ["node"])
@@ -50,20 +50,20 @@ def label_items(classes: DataFrame, members: DataFrame, contents: DataFrame, fin
 
 
 def connect_items(classes: DataFrame, members: DataFrame, contents: DataFrame, find_links: LinkFinder) -> DataFrame:
-    """The same components as :func:`label_items`, without link counts, and in linear time for a crowd of near copies.
+    """The same components without link counts, and in linear time for a crowd of near copies.
 
-    A block's nodes are first compared with just one tile of them. Those that are then in the
-    block's largest component need not be compared with each other; all other pairs still are.
+    A block's nodes are first compared with just one tile of the open ones. Those that are then in
+    the block's largest component need not be compared with each other; all other pairs still are.
     """
-    loads = stored(members.groupBy("block").agg(F.ceil(F.sum("load")).alias("tiles")).where("tiles > 1"))
-    sized = lookup(members, loads, ["block"]).withColumn("open", F.expr("pmod(hash(node), nvl(tiles, 1)) = 0"))
-    components = connected_components(_compare_in_tiles(sized.drop("tiles"), contents, find_links)["node", "root"])
-    if not loads.isEmpty():
-        rest = sized.where("NOT open").join(components, "node", "left").withColumn("root", F.nvl("root", "node"))
-        largest = rest.groupBy("block", "root").count().groupBy("block").agg(F.max_by("root", "count").alias("largest"))
-        rest = lookup(rest, stored(largest), ["block"]).selectExpr(*members.columns, "root != largest AS open")
-        findings = _compare_in_tiles(rest, contents, find_links)
-        components = connected_components(components.union(findings["node", "root"]))
+    crowded = stored(members.where("open").groupBy("block").agg(*named(tiles="ceil(sum(load))")).where("tiles > 1"))
+    sized = lookup(members, crowded, ["block"])
+    in_first_tile = F.expr("open AND pmod(hash(node), nvl(tiles, 1)) = 0")
+    findings = _compare_in_tiles(sized.withColumn("open", in_first_tile), contents, find_links)
+    components = connected_components(findings.select("node", "root"))
+    if not crowded.isEmpty():
+        rest = sized.where(F.col("tiles").isNotNull() & ~in_first_tile)
+        findings = _compare_in_tiles(_fewest_open(rest, components), contents, find_links)
+        components = connected_components(components.union(findings.select("node", "root")))
     return lookup(classes, components, ["node"]).selectExpr("id", "nvl(root, node) AS component_id")
 
 
@@ -85,6 +85,15 @@ def connected_components(links: DataFrame) -> DataFrame:
         edges = lifted.selectExpr("if(low = above_high, high, above_high) AS one", "nvl(above_low, low) AS other")
 
 
+def _fewest_open(members: DataFrame, components: DataFrame) -> DataFrame:
+    """Open just the members outside their block's largest component, unless fewer than those are open already."""
+    rooted = members.join(components, "node", "left").withColumn("root", F.nvl("root", "node"))
+    groups = rooted.groupBy("block", "root").agg(*named(nodes="count(1)", opened="count_if(open)"))
+    largest = named(largest="if(sum(nodes) - max(nodes) < sum(opened), max_by(root, nodes), NULL)")
+    marked = lookup(rooted, stored(groups.groupBy("block").agg(*largest)), ["block"])
+    return marked.selectExpr("block", "node", "load", "nvl(root != largest, open) AS open")
+
+
 def _compare_in_tiles(members: DataFrame, contents: DataFrame, find_links: LinkFinder) -> DataFrame:
     """Compare each ``open`` member with all of its block, giving rows of ``node``, ``root`` and ``links``.
 

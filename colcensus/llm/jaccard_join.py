@@ -9,6 +9,8 @@ separates no similar pair:
 2. Documents with the same set are one node.
 3. With shingles ordered from rare to common, two similar sets share one of their first few. A node
    joins the block of the leader, that is the smallest holder, of each of those.
+4. For the smaller set that shingle comes earlier still. Two nodes that both have it late, as pages
+   made from one template do, are not compared.
 """
 
 from __future__ import annotations
@@ -24,6 +26,7 @@ import pyarrow.compute as pc
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
+from colcensus.functions import named
 from colcensus.llm import graph
 from colcensus.llm.arrays import Ragged, offsets_of, ranges, run_starts, to_numpy
 from colcensus.llm.count_tree import CountTree, count_vectors, similar_enough
@@ -116,10 +119,10 @@ def _join(texts: DataFrame, similarity: float, shingle_words: int, tile_rows: in
     linkable = sets.where("digest IS NOT NULL")
     classes = graph.collapse_copies(linkable, ["digest"])
     nodes = linkable.join(classes.where("id = node"), "id").select("node", "copies", "n_shingles", "shingles")
-    leaders = _leaders(nodes, threshold)
+    blocks = _blocks(nodes, threshold)
     load = F.greatest(F.col("n_shingles") / _TILE_SHINGLES, F.lit(1 / tile_rows))
-    members = leaders.select(F.explode("leaders").alias("block"), "node", load.alias("load"))
-    contents = nodes.join(leaders.drop("n_shingles"), "node")
+    members = blocks.select(F.inline("blocks"), "node", load.alias("load"))
+    contents = nodes.join(blocks.drop("n_shingles"), "node")
     labels = label(classes, members, contents, partial(_find_links, threshold))
     labelled = sets.select("id", "n_shingles").join(labels, "id", "left")
     return labelled.withColumn("component_id", F.nvl("component_id", "id")).withColumnRenamed("id", "doc_id")
@@ -148,18 +151,20 @@ def _sets(texts: DataFrame, threshold: Fraction, shingle_words: int) -> DataFram
 
 
 @keeps_only_result
-def _leaders(nodes: DataFrame, threshold: Fraction) -> DataFrame:
-    """For each node that can have a link, the ``leaders`` whose blocks it joins."""
+def _blocks(nodes: DataFrame, threshold: Fraction) -> DataFrame:
+    """For each node that can have a link, the ``blocks`` that it joins, and whether it is ``open`` in each."""
     held = nodes.select("node", "n_shingles", F.explode("shingles").alias("shingle"))
     tally = held.groupBy("shingle").agg(F.count("*").alias("holders"), F.min("node").alias("leader"))
     shared = salted_join(held, stored(tally.where("holders > 1")), ["shingle"], "inner", rows_per_key="holders")
-    # A partner shares at least threshold * size shingles, so one of them has that rank or a later
-    # one when counted from the common end.
+    # Counted from the common end, the rarest shingle that two sets share has a rank of at least their
+    # overlap. At threshold t that is t of either set, and 2t / (1 + t) of the smaller one.
     from_common_end = Window.partitionBy("node").orderBy(F.desc("holders"), F.desc("leader"))
     ranked = shared.groupBy("node", "n_shingles", "holders", "leader").count()
     ranked = ranked.withColumn("rank", F.sum("count").over(from_common_end))
-    rare = ranked.where(f"rank * {threshold.denominator} >= n_shingles * {threshold.numerator}")
-    return rare.groupBy("node", "n_shingles").agg(F.collect_set("leader").alias("leaders"))
+    top, bottom = threshold.as_integer_ratio()
+    joined = ranked.where(f"rank * {bottom} >= n_shingles * {top}").groupBy("node", "n_shingles", "leader")
+    opened = joined.agg(*named(open=f"max(rank) * {top + bottom} >= n_shingles * {2 * top}"))
+    return opened.groupBy("node", "n_shingles").agg(*named(blocks="collect_list(struct(leader AS block, open))"))
 
 
 def _find_links(threshold: Fraction, rows: pa.Table, first: np.ndarray, second: np.ndarray) -> tuple:
@@ -172,14 +177,20 @@ def _find_links(threshold: Fraction, rows: pa.Table, first: np.ndarray, second:
     if first[0] == second[0]:
         left, right = left[left < right], right[left < right]
 
-    # Two nodes may meet in several blocks. Their link belongs to the first of them.
-    leaders = Ragged.of_lists(rows["leaders"])
-    first_meeting = _overlaps(leaders.keep(leaders.values < rows["block"][0].as_py()), left, right) == 0
+    first_meeting = ~_met_earlier(rows, left, right)
     left, right = left[first_meeting], right[first_meeting]
     linked = similar_enough(_overlaps(sets, left, right), sizes[left] + sizes[right], threshold)
     return left[linked], right[linked]
 
 
+def _met_earlier(rows: pa.Table, left: np.ndarray, right: np.ndarray) -> np.ndarray:
+    """Whether each pair is also compared in a block with a smaller number, to which its link then belongs."""
+    numbers, is_open = map(to_numpy, pc.list_flatten(rows["blocks"]).flatten())
+    joined = Ragged(numbers, offsets_of(to_numpy(pc.list_value_length(rows["blocks"]))))
+    earlier = numbers < rows["block"][0].as_py()
+    return _overlaps(joined.keep(earlier), left, right) > _overlaps(joined.keep(earlier & ~is_open), left, right)
+
+
 def _overlaps(sets: Ragged, left: np.ndarray, right: np.ndarray) -> np.ndarray:
     """The exact number of common elements of each pair of sets, from bitmaps of the elements held twice."""
     overlaps = np.zeros(len(left), np.int64)

@@ -5,9 +5,8 @@ from random import Random
 import numpy as np
 import pytest
 
-from colcensus.llm import jobs, jobs_sql
+from colcensus.llm import graph, jobs, jobs_sql
 from colcensus.llm.count_tree import CountTree, similar_enough
-from colcensus.llm.graph import connected_components
 from colcensus.llm.jaccard_join import drop_near_duplicates, jaccard_components
 from tests.llm.support import ODD_TEXTS, documents, link_labels, words_of
 from tests.support import assert_matches_sql, assert_same_rows, rows_of, table
@@ -62,6 +61,16 @@ def test_dropping_keeps_the_first_of_each_component_of_crowds_and_chains(spark):
     assert sorted(rows_of(kept)) == [(i, texts[i]) for i, _, root, _ in brute_force(texts) if i == root]
 
 
+def test_pages_of_one_template_are_not_compared_with_each_other(spark, monkeypatch):
+    template = " ".join(f"t{number}" for number in range(89))
+    texts = [f"{template} " + " ".join(f"own{page}-{word}" for word in range(15)) for page in range(300)]
+    dealt, deal = [], graph.map_groups
+    monkeypatch.setattr(graph, "map_groups", lambda rows, *rest: dealt.append(rows.count()) or deal(rows, *rest))
+    found = jaccard_components(documents(spark, [*texts, template]), tile_rows=10)
+    assert_same_rows(rows_of(found), brute_force([*texts, template]))
+    assert sum(dealt) < 1.2 * len(texts)
+
+
 def test_a_tie_with_the_threshold_links_and_long_texts_are_compared_whole(spark):
     words = [f"w{number}" for number in range(300_000)]
     short = [" ".join(words[:count]) for count in (24, 20, 16)]
@@ -89,7 +98,7 @@ def test_components_of_a_long_shuffled_path(spark):
     path = Random(0).sample(range(-100, 200), 300)
     links = table(spark, "a long, b long", [*pairwise(path), (500, 501), (7, 7)])
     expected = [(node, -100) for node in path if node != -100] + [(501, 500)]
-    assert_same_rows(rows_of(connected_components(links)), expected)
+    assert_same_rows(rows_of(graph.connected_components(links)), expected)
 
 
 def test_the_job_matches_its_statement(spark, duck, data_dir):
