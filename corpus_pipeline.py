@@ -1,12 +1,15 @@
 """From raw documents to packed training sequences.
 
 Each stage takes a session, the documents that the stage before it kept, and the folder of the
-tables. All but the last return documents again. The result of a stage is written to the shared
-folder and read back, so that a lost executor never makes Spark repeat an earlier one.
+tables. All but the last return documents again, with the columns that they were given, whatever
+their names. The result of a stage is written to the shared folder and read back, so that a lost
+executor never makes Spark repeat an earlier one. An empty table passes through every stage.
 """
 
 from __future__ import annotations
 
+from collections.abc import Callable
+
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
@@ -18,10 +21,9 @@ from colcensus.llm.language_id import fit_language_model, identify_languages
 from colcensus.llm.packing import cut_pieces, pack_pieces
 from colcensus.llm.pii import fit_span_model, redact_personal_data
 from colcensus.llm.substring_dedup import remove_repeated_passages
-from colcensus.llm.tables import stored
+from colcensus.llm.tables import stored, unused_name
 from colcensus.workspace import application_folder, scratch_scope
 
-DOCUMENT_COLUMNS = ("doc_id", "text", "lang", "source", "n_chars")
 LEAST_LANGUAGE_SHARE = 0.5
 
 
@@ -33,8 +35,8 @@ def keep_known_languages(spark: SparkSession, docs: DataFrame, sf_dir: str) -> D
     """
     model = fit_language_model(docs)
     if not model.languages:
-        return docs.where(F.col("text").rlike(r"\p{L}")).select(*DOCUMENT_COLUMNS)
-    return identify_languages(docs, model).where(F.col("score") >= LEAST_LANGUAGE_SHARE).select(*DOCUMENT_COLUMNS)
+        return docs.where(F.col("text").rlike(r"\p{L}"))
+    return _on_texts(docs, lambda texts: identify_languages(texts, model).where(F.col("score") >= LEAST_LANGUAGE_SHARE))
 
 
 def keep_one_of_each_group(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
@@ -42,7 +44,7 @@ def keep_one_of_each_group(spark: SparkSession, docs: DataFrame, sf_dir: str) ->
 
     Rows without an id or without words are copies of nothing and stay.
     """
-    return drop_near_duplicates(docs.select(*DOCUMENT_COLUMNS), threshold=0.8, shingle_words=5)
+    return drop_near_duplicates(docs, threshold=0.8, shingle_words=5)
 
 
 def cut_repeated_passages(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
@@ -50,8 +52,8 @@ def cut_repeated_passages(spark: SparkSession, docs: DataFrame, sf_dir: str) ->
 
     Rows without an id or without words stay as they are.
     """
-    cut = remove_repeated_passages(docs.select(*DOCUMENT_COLUMNS), window=13)
-    return _remeasured(cut.where("n_removed = 0 OR n_removed < n_words"))
+    something_left = "n_removed = 0 OR n_removed < n_words"
+    return _remeasured(_on_texts(docs, lambda texts: remove_repeated_passages(texts, window=13).where(something_left)))
 
 
 def redact(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
@@ -76,7 +78,7 @@ STAGES = [
 
 
 def run(spark: SparkSession, sf_dir: str) -> DataFrame:
-    """Apply all stages to the ``documents`` table. Extra columns are dropped; no documents give no pieces."""
+    """Apply all stages to the ``documents`` table. No documents give no pieces."""
     docs, previous = read_table(spark, sf_dir, "documents"), None
     for _, stage in STAGES:
         folder = application_folder(spark)
@@ -88,5 +90,12 @@ def run(spark: SparkSession, sf_dir: str) -> DataFrame:
     return docs
 
 
+def _on_texts(docs: DataFrame, step: Callable[[DataFrame], DataFrame]) -> DataFrame:
+    """Apply a step to ids and texts, with the other columns out of reach of any that it adds."""
+    others = unused_name()
+    result = step(docs.select("doc_id", "text", F.struct("*").dropFields("text").alias(others)))
+    return result.select(*(F.col(name) if name == "text" else F.col(others)[name].alias(name) for name in docs.columns))
+
+
 def _remeasured(docs: DataFrame) -> DataFrame:
-    return docs.withColumn("n_chars", F.length("text").cast("long")).select(*DOCUMENT_COLUMNS)
+    return docs.withColumn("n_chars", F.length("text").cast("long"))
