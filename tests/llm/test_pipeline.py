@@ -41,11 +41,11 @@ def test_each_stage_acts_on_what_the_one_before_kept(spark, tmp_path):
 
 
 @pytest.mark.parametrize("name, stage", corpus_pipeline.STAGES)
-def test_a_stage_takes_nulls_and_empty_tables(spark, name, stage):
-    docs = table(spark, DOCUMENTS, [(1, "some words", None, None, 10, 0, 0), (None,) * 7])
+def test_a_stage_takes_nulls_clashing_columns_and_empty_tables(spark, name, stage):
+    docs = table(spark, DOCUMENTS, [(1, "some words", None, None, 10, -7, -8), (None,) * 7])
     result = stage(spark, docs, "")
     assert result.count() == (1 if name == "language_id" else 2)
     if stage is not corpus_pipeline.pack:
-        assert tuple(result.columns) == corpus_pipeline.DOCUMENT_COLUMNS
-        assert (1, "some words", None, None, 10) in rows_of(result)
+        assert result.dtypes == docs.dtypes
+        assert (1, "some words", None, None, 10, -7, -8) in rows_of(result)
     assert stage(spark, docs.limit(0), "").isEmpty()
