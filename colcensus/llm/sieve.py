@@ -32,6 +32,7 @@ BUCKET_TEXT_BYTES = "spark.colcensus.llm.bucketTextBytes"
 _PACKET = "bucket long, doc_ids array<long>, tags array<long>"
 _LEAST_BUCKET_TEXT_BYTES = 4 << 20
 _PACKET_TEXT_BYTES = 256
+_CACHE_SIZED_SLICE = 512 << 10
 _BUCKETS_PER_TASK = 16
 _REMEMBERED_KEYS = 50_000
 
@@ -85,7 +86,7 @@ class Sieve:
         self, docs: DataFrame, keys_of: KeyFinder, summary: Summary, compared_bytes: int, with_first: bool
     ) -> DataFrame:
         def pack(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-            return _pack(_portions(batches, keys_of, self.text_bytes // 4), self.buckets, compared_bytes)
+            return _pack(_portions(batches, keys_of, self.text_bytes // 2), self.buckets, compared_bytes)
 
         # In id order, earlier portions hold earlier documents, and a task that is run again packs alike.
         packets = map_batches(docs.sortWithinPartitions("doc_id"), pack, f"{_PACKET}, keys binary")
@@ -97,7 +98,7 @@ class Sieve:
 def _portions(batches: Iterator[pa.RecordBatch], keys_of: KeyFinder, least_bytes: int) -> Iterator[list[np.ndarray]]:
     """The documents, hashes and tags of the keys of ``least_bytes`` of text, or a little more, at a time."""
     held, size = [], 0
-    for batch in slices(batches, "text"):
+    for batch in slices(batches, "text", _CACHE_SIZED_SLICE):
         texts, hashes, tags = keys_of(batch)
         held.append((to_numpy(batch["doc_id"])[texts], hashes, tags))
         size += batch["text"].nbytes

@@ -27,6 +27,7 @@ _MAX_TASKS = 200_000
 
 _STORING = {
     "spark.sql.parquet.compression.codec": "zstd",
+    "spark.sql.execution.arrow.maxBytesPerBatch": str(4 * _SLICE_BYTES),
     # Nothing reads a step's shuffle files again once its result is a table.
     "spark.sql.classic.shuffleDependency.fileCleanup.enabled": "true",
 }
@@ -67,16 +68,18 @@ def unused_name() -> str:
     return f"_{uuid.uuid4().hex}"
 
 
-def slices(batches: Iterable[pa.RecordBatch], column: str | int) -> Iterator[pa.RecordBatch]:
+def slices(batches: Iterable[pa.RecordBatch], column: str | int, size: int = _SLICE_BYTES) -> Iterator[pa.RecordBatch]:
     """Cut batches by the size of a text or list column, so that the arrays made from one stay small."""
     for batch in batches:
         values = batch.column(column)
         sizes = pc.list_value_length(values) if pa.types.is_nested(values.type) else pc.binary_length(values)
-        for part in slices_by_weight(to_numpy(sizes.fill_null(0)) + _ROW_BYTES, _SLICE_BYTES):
+        for part in slices_by_weight(to_numpy(sizes.fill_null(0)) + _ROW_BYTES, size):
             yield batch[part]
 
 
-def with_computed(rows: DataFrame, inputs: Sequence[Column], schema: str, compute: Callable[..., Sequence]) -> DataFrame:
+def with_computed(
+    rows: DataFrame, inputs: Sequence[Column], schema: str, compute: Callable[..., Sequence]
+) -> DataFrame:
     """Add the columns of ``schema``, replacing any of the same names.
 
     ``compute`` gets one Arrow array for each input, sliced by the size of the first, and returns
