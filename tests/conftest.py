@@ -21,6 +21,9 @@ def spark(tmp_path_factory: pytest.TempPathFactory) -> SparkSession:
         "local[*]",
         {
             "spark.sql.shuffle.partitions": "8",
+            # Tiny tables spend most of their time on tasks, files and checksum files.
+            "spark.sql.leafNodeDefaultParallelism": "2",
+            "spark.hadoop.fs.file.impl": "org.apache.hadoop.fs.RawLocalFileSystem",
             "spark.sql.warehouse.dir": str(folder / "warehouse"),
             "spark.driver.memory": "4g",
             # On tiny inputs the optimizing compiler costs more time than it saves.
