@@ -10,6 +10,13 @@ from colcensus.operators.frames import BROADCAST_BYTES, ROWS_PER_TASK
 from tests.support import settings
 
 
+@pytest.fixture(scope="package", autouse=True)
+def few_partitions(spark) -> Iterator[None]:
+    """Enough tasks to split every input, but no more, since each starts Python and writes a file."""
+    with settings(spark, {"spark.sql.shuffle.partitions": "3"}):
+        yield
+
+
 @pytest.fixture
 def cramped(spark) -> Iterator[None]:
     """Limits so low that tiny inputs are split, salted and shuffled as large ones are."""
