@@ -19,7 +19,7 @@ from colcensus.llm.pretokens import BYTE_SYMBOLS, SPECIAL_MARK, PreTokenizer, by
 # Words up to each of these lengths are merged side by side in a matrix; longer ones one by one.
 _MATRIX_WIDTHS = (12, 24, 64)
 LONGEST_COMMON_WORD = _MATRIX_WIDTHS[-1]
-_CACHED_WORDS = 300_000
+_CACHED_WORDS = 150_000
 _GONE = -1
 
 

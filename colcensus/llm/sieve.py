@@ -34,6 +34,8 @@ _LEAST_BUCKET_TEXT_BYTES = 4 << 20
 _PACKET_TEXT_BYTES = 256
 _CACHE_SIZED_SLICE = 512 << 10
 _BUCKETS_PER_TASK = 16
+# A hash table takes several times the room of its keys, so a bucket's is built a part at a time.
+_SEARCHED_PARTS = 8
 _REMEMBERED_KEYS = 50_000
 
 
@@ -137,8 +139,10 @@ def _search(buckets: int, compared_bytes: int, with_first: bool, packets: pa.Tab
     doc_ids, tags = (Ragged.of_lists(packets[name]).values for name in ("doc_ids", "tags"))
     if packets["bucket"][0].as_py() >= 0:
         key_bytes = Ragged.of_bytes(packets["keys"].combine_chunks()).values.reshape(-1, compared_bytes)
-        _, _, first, last = _holders(key_bytes, doc_ids)
-        found = first < (last if with_first else doc_ids)
+        found = np.zeros(len(doc_ids), bool)
+        for part in _grouped(key_bytes[:, -1] % _SEARCHED_PARTS, _SEARCHED_PARTS)[1]:
+            _, _, first, last = _holders(key_bytes.take(part, axis=0), doc_ids[part])
+            found[part] = first < (last if with_first else doc_ids[part])
         doc_ids, tags = doc_ids[found], tags[found]
     numbers, members = _grouped(_bucket_of_document(doc_ids, buckets), buckets)
     return numbers, *_listed(members, doc_ids, tags)

@@ -22,6 +22,7 @@ from colcensus.workspace import materialize, scratch_folder, scratch_scope
 
 # A task works on this much text at a time, or on one text if that is longer.
 _SLICE_BYTES = 2 << 20
+_COMPUTED_SLICE_BYTES = 1 << 20
 _ROW_BYTES = 16
 _MAX_TASKS = 200_000
 
@@ -75,6 +76,13 @@ def slices(batches: Iterable[pa.RecordBatch], column: str | int, size: int = _SL
         sizes = pc.list_value_length(values) if pa.types.is_nested(values.type) else pc.binary_length(values)
         for part in slices_by_weight(to_numpy(sizes.fill_null(0)) + _ROW_BYTES, size):
             yield batch[part]
+    _release_memory()
+
+
+def _release_memory() -> None:
+    """Give freed memory back. A worker outlives its task, and its two allocators would each keep their peak."""
+    pa.default_memory_pool().release_unused()
+    pa.system_memory_pool().release_unused()
 
 
 def with_computed(
@@ -90,7 +98,7 @@ def with_computed(
     arrow_schema = to_arrow_schema(result_type)
 
     def compute_columns(batches: Iterator[pa.Array]) -> Iterator[pa.Array]:
-        for part in slices(map(pa.RecordBatch.from_struct_array, batches), 0):
+        for part in slices(map(pa.RecordBatch.from_struct_array, batches), 0, _COMPUTED_SLICE_BYTES):
             yield pa.record_batch(list(compute(*part.columns)), schema=arrow_schema).to_struct_array()
 
     arguments = F.struct(*(column.alias(f"input{position}") for position, column in enumerate(inputs)))
@@ -116,7 +124,10 @@ def map_groups(
     arrow_schema = to_arrow_schema(T.StructType.fromDDL(schema))
 
     def apply_to_group(group: pa.Table) -> pa.Table:
-        return pa.table(list(function(group)), schema=arrow_schema)
+        result = pa.table(list(function(group)), schema=arrow_schema)
+        if group.nbytes > _SLICE_BYTES:
+            _release_memory()
+        return result
 
     dealt = rows.repartition(task_count(rows.sparkSession, tasks), *keys)
     return dealt.groupBy(*keys).applyInArrow(apply_to_group, schema)
