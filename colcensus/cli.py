@@ -164,7 +164,7 @@ def _parser() -> argparse.ArgumentParser:
     options.add_argument("--max-patterns", type=int, default=defaults.max_patterns, help="patterns listed")
     options.add_argument("--precision", type=int, default=defaults.precision, help="decimals kept")
     options.add_argument("--inference", choices=INFERENCE_MODES, default=defaults.inference)
-    options.add_argument("--collation", help="compare values under this Spark collation")
+    options.add_argument("--collation", help="compare values and patterns under this Spark collation")
     options.add_argument("--exact-statistics", action="store_true", help="keep every digit of numeric statistics")
     options.add_argument("--version", default=defaults.version, help="label stored with the rows")
     target.add_argument("--target", required=True, help=_STORE_HELP)

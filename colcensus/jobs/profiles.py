@@ -85,7 +85,7 @@ def profile_custom_options(spark: SparkSession, data_dir: str, output: str | Non
 
 
 def profile_collated(spark: SparkSession, data_dir: str, output: str | None = None) -> DataFrame:
-    """Profile employees with cardinality and modes blind to case and accents, as a database would."""
+    """Profile employees with cardinality, modes and patterns blind to case and accents, as a database would."""
     options = ProfileOptions(collation="UNICODE_CI_AI")
     target = Output(spark, output).table("profile")
     return run_profile(estate(spark, data_dir), Selection("hr", "employees"), target, options=options)

@@ -8,6 +8,7 @@ from colcensus.jobs.sql_parts import (
     full_profile,
     half_up,
     long_form,
+    pattern,
     top_list,
 )
 
@@ -35,16 +36,24 @@ CATALOGUED_HR_PROFILE = f"""
     FROM ({HR_PROFILE}) p SEMI JOIN catalog_columns c
     ON (c.table_schema, c.table_name, c.column_name) = (p.table_schema, p.table_name, p.field)"""
 
+_SMALLEST_SPELLING = "min(text) OVER (PARTITION BY field, strip_accents(replace(lower(text), 'ß', 'ss'))) AS text"
+
 COLLATED_EMPLOYEES_PROFILE = f"""
-    WITH folded AS (
-        WITH cells AS (
-            SELECT table_name, field,
-                min(text) OVER (PARTITION BY field, strip_accents(replace(lower(text), 'ß', 'ss'))) AS text
-            FROM (WITH {long_form("employees")} FROM cells))
+    WITH spelled AS (WITH {long_form("employees")} FROM cells),
+    masked AS (SELECT table_name, field, {pattern()} AS text FROM spelled),
+    folded AS (
+        WITH cells AS (SELECT table_name, field, {_SMALLEST_SPELLING} FROM spelled)
         FROM (SELECT field, count(DISTINCT text) AS cardinality FROM cells GROUP BY field)
-        JOIN {top_list("modes", clipped())} USING (field))
-    SELECT bytewise.* REPLACE (coalesce(folded.cardinality, 0) AS cardinality, folded.modes AS modes)
-    FROM ({full_profile("hr", long_form("employees"))}) bytewise LEFT JOIN folded USING (field)"""
+        JOIN {top_list("modes", clipped())} USING (field)),
+    formats AS (
+        WITH cells AS (SELECT table_name, field, {_SMALLEST_SPELLING} FROM masked)
+        FROM {top_list("popular_patterns", "text")}
+        JOIN {top_list("rare_patterns", "text", order="ASC")} USING (table_name, field))
+    SELECT bytewise.* REPLACE (
+        coalesce(folded.cardinality, 0) AS cardinality, folded.modes AS modes,
+        formats.popular_patterns AS popular_patterns, formats.rare_patterns AS rare_patterns)
+    FROM ({full_profile("hr", long_form("employees"))}) bytewise
+    LEFT JOIN folded USING (field) LEFT JOIN formats USING (field)"""
 
 FIRST_STAGE = f"""
     SELECT * EXCLUDE (ver, numeric_min, numeric_max, numeric_mean, numeric_std_dev, timestamp_min, timestamp_max)

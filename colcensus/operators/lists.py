@@ -25,8 +25,8 @@ def column_lists(summary: DataFrame, columns: ColumnSet, options: ProfileOptions
     length = options.max_char_length
     regrouped = materialize(_regrouped(summary, length, with_sample=is_large))
     patterns = regrouped.where("kind = 'pattern'").drop("kind")
-    entries = patterns.withColumn("list", F.explode(F.lit(["popular_patterns", "rare_patterns"])))
     if options.collation:
+        patterns = collated_values(patterns, columns, options.collation)
         leading = ranked_entries(collated_values(summary, columns, options.collation), options.max_modes)
         # Ranked on the whole texts and only then clipped, so the place stands in for the frequency.
         values = leading.select("column_id", clip_value("text", length).alias("text"), *named(freq="-place"))
@@ -39,6 +39,7 @@ def column_lists(summary: DataFrame, columns: ColumnSet, options: ProfileOptions
             leading = ranked_entries(values, options.max_modes * layers)
             values = leading.groupBy("column_id", "text").agg(*named(freq="max(freq)"))
         values = values.unionByName(regrouped.where("kind = 'clipped'").drop("kind"))
+    entries = patterns.withColumn("list", F.explode(F.lit(["popular_patterns", "rare_patterns"])))
     return _joined_lists(entries.unionByName(values.withColumn("list", F.lit("modes"))), options)
 
 

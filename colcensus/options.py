@@ -22,8 +22,8 @@ class ProfileOptions:
         inference: ``strict`` calls a column numeric or timestamp only if every row is.
             ``lenient`` ignores nulls and empty strings, and also takes bare dates, a ``T``
             separator and fractions of a second as timestamps.
-        collation: A Spark collation, such as ``UNICODE_CI_AI``, under which cardinality and
-            modes compare values. By default they compare bytes.
+        collation: A Spark collation, such as ``UNICODE_CI_AI``, under which cardinality, modes
+            and patterns are compared; the bytewise smallest spelling is shown. By default bytes are compared.
         exact_statistics: Give the seven numeric statistics as plain decimal text that keeps every
             digit, not as doubles. A column with a number of over 1,000 characters gets none.
         version: Label stored in the ``ver`` field.

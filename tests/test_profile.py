@@ -184,6 +184,13 @@ def test_comparison_is_bytewise_unless_a_collation_is_asked_for(spark):
     assert by_field(collated, "cardinality", "modes") == {"name": (3, "ZOE, Al, al ")}
 
 
+def test_a_collation_also_merges_patterns(spark):
+    names = ["Ann", "ANN", "ann", "Änn", "12", "34", "56", "x-1", None]
+    tables = {"people": table(spark, "name string", zip(names))}
+    collated = profile_tables(tables, "test", ProfileOptions(collation="UNICODE_CI_AI"))
+    assert by_field(collated, "popular_patterns", "rare_patterns") == {"name": ("AAA, 99, a-9", "a-9, 99, AAA")}
+
+
 def test_any_column_name_keeps_its_row(spark):
     names = ["a.b", "a b", "a`b", "value", "field", "freq", "text", "column_id", "c1", "slot_0", "x", "X", "'", "${a}"]
     rows = spark.range(3).selectExpr(*(f"id + {offset}" for offset in range(len(names)))).toDF(*names)
