@@ -27,6 +27,8 @@ ALLOW, BLOCK = "allow", "block"
 _ABSENT, _HOST_HAS_RULES, _ALLOWED, _BLOCKED = range(4)
 # The seed of Spark's xxhash64.
 _SEED = 42
+# An entry's digest, code and the offset of its key.
+_ENTRY_BYTES = 13
 
 
 def url_host(url: Column) -> Column:
@@ -49,24 +51,28 @@ class RuleIndex:
     most_labels: int
 
     @classmethod
-    def build(cls, rules: DataFrame, rules_per_file: int = 250_000) -> RuleIndex:
+    def build(cls, rules: DataFrame, rules_per_file: int = 250_000, max_bytes: int = 4 << 30) -> RuleIndex:
         """Index rules with the columns ``host``, ``path`` and ``verdict``.
 
         A null or empty path fits every path. Rules without a host are ignored, and of rules for the
         same host and path a blocking one wins. A verdict other than allow or block, or a path that
-        does not start with ``/``, is refused.
+        does not start with ``/``, is refused. Every executor keeps the index on its disk, so the rules
+        are measured first, and refused too if it could exceed ``max_bytes``.
         """
         rules = rules.select(_lower_ascii(text_of("host")).alias("host"), text_of("path").alias("path"), "verdict")
         rules = rules.where("host != ''")
         sound = f"verdict IN ('{ALLOW}', '{BLOCK}') AND path RLIKE '^(/|$)' AND host NOT LIKE '%/%'"
-        count, unsound, path_lengths, most_labels = rules.selectExpr(
+        count, size, unsound, path_lengths, most_labels = rules.selectExpr(
             "count(*)",
+            f"nvl(sum(2 * ({_ENTRY_BYTES} + octet_length(host)) + octet_length(path)), 0)",
             f"count_if(({sound}) IS NOT TRUE)",
             "sort_array(collect_set(length(path)))",
             "nvl(max(size(split(host, '[.]'))), 0)",
         ).first()
         if unsound:
             raise ValueError(f"{unsound} rules lack a plain host, a path that starts with / or a known verdict")
+        if size > max_bytes:
+            raise ValueError(f"the index could take {size} bytes on each executor, but max_bytes is {max_bytes}")
 
         file_count = count // rules_per_file + 1
         code = f"if(verdict = '{BLOCK}', {_BLOCKED}Y, {_ALLOWED}Y)"

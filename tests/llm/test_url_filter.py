@@ -70,5 +70,11 @@ def test_no_rules_and_unsound_rules(spark):
         RuleIndex.build(table(spark, RULES, [("a", "/", None), ("a", "b", "block")]))
 
 
+def test_an_index_too_large_for_the_executors_is_refused(spark):
+    rules = spark.range(1000).selectExpr("concat(id, '.example') AS host", "'/' AS path", "'block' AS verdict")
+    with pytest.raises(ValueError, match="max_bytes is 10000"):
+        RuleIndex.build(rules, max_bytes=10_000)
+
+
 def test_the_job_matches_its_statement(spark, duck, data_dir):
     assert_matches_sql(jobs.url_verdicts(spark, data_dir).toArrow(), duck, jobs_sql.URL_VERDICTS)
