@@ -6,6 +6,9 @@ import math
 
 import numpy as np
 
+# Up to this many labels, few array steps save more than the extra arithmetic of blocks costs.
+_FEW_LABELS = 16
+
 
 class Chain:
     """The label distribution of words laid end to end, where ``restarts`` marks each text's first word.
@@ -17,8 +20,9 @@ class Chain:
     def __init__(self, scores: np.ndarray, restarts: np.ndarray, transitions: np.ndarray) -> None:
         self._restarts, self._moves = restarts, np.exp(transitions - transitions.max())
         self._potentials = np.exp(scores - scores.max(axis=1, keepdims=True), dtype=np.float64)
-        self._forward = _messages(self._potentials, restarts, self._moves) * self._potentials
-        self._backward = _messages(self._potentials[::-1], np.roll(restarts, -1)[::-1], self._moves.T)[::-1]
+        messages = _messages_by_block if len(transitions) <= _FEW_LABELS else _messages_by_text
+        self._forward = messages(self._potentials, restarts, self._moves) * self._potentials
+        self._backward = messages(self._potentials[::-1], np.roll(restarts, -1)[::-1], self._moves.T)[::-1]
 
     def marginals(self) -> np.ndarray:
         """The probability of each label for each word, given its whole text."""
@@ -33,9 +37,23 @@ class Chain:
         return (behind / totals).T @ ahead * self._moves
 
 
-def _messages(potentials: np.ndarray, restarts: np.ndarray, moves: np.ndarray) -> np.ndarray:
+def _messages_by_text(potentials: np.ndarray, restarts: np.ndarray, moves: np.ndarray) -> np.ndarray:
     """What the words before each word say about its label, up to a factor.
 
+    The texts advance side by side, and a word costs the square of the number of labels.
+    """
+    messages, continued = np.ones_like(potentials), np.append(~restarts[1:], False)
+    words = np.flatnonzero(restarts)
+    while len(words := words[continued[words]]):
+        state = messages[words] * potentials[words]
+        words += 1
+        messages[words] = (state / state.sum(axis=1, keepdims=True)) @ moves
+    return messages
+
+
+def _messages_by_block(potentials: np.ndarray, restarts: np.ndarray, moves: np.ndarray) -> np.ndarray:
+    """The same messages, at the cube of the number of labels for each word.
+
     The chain is cut into blocks that advance side by side, so that even one very long text takes
     few array steps. A first pass finds how each block transforms the message entering it, which
     gives the true message at every cut; a second pass carries those through the blocks.

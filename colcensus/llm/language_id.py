@@ -31,6 +31,7 @@ _LETTER_BYTES = np.array([byte > 0x7F or chr(byte).isalpha() for byte in range(2
 _FEATURE_BITS = 17
 _LONGEST_GRAM = 3
 _LEXICON_WORDS = 500
+_LANGUAGES_PER_FULL_SLICE = 8
 
 _TRAINING_STEPS = 120
 _RUNS_PER_STEP = 200
@@ -75,6 +76,11 @@ class LanguageModel:
     weights: np.ndarray
     transitions: np.ndarray
 
+    @property
+    def memory_weight(self) -> float:
+        """Every word has a score for every language, so a model of many takes less text at a time."""
+        return max(len(self.languages) / _LANGUAGES_PER_FULL_SLICE, 1)
+
     def word_probabilities(self, words: pa.Array, texts: Ragged) -> np.ndarray:
         """The probability of each language for each word of the texts, which are rows of positions in ``words``."""
         if not self.languages or not len(words):
@@ -98,14 +104,16 @@ def fit_language_model(
     lang_col: str = "lang",
     sample_texts: int = 4000,
     excerpt_length: int = 1000,
+    max_languages: int = 200,
 ) -> LanguageModel:
     """Learn from at most ``sample_texts`` labelled texts, of each at most ``excerpt_length`` characters.
 
     The sample is drawn from all rows, gives the languages about equal shares, and depends on nothing
     but texts and labels. Rows without a label or a letter are left out, and copies count once. If
-    none remains, the model knows no language.
+    none remains, the model knows no language. It learns at most ``max_languages``, those with the most
+    texts, which bounds what is sent to the executors even if the labels are junk.
     """
-    sample = _sample(docs, text_col, lang_col, sample_texts, excerpt_length)
+    sample = _sample(docs, text_col, lang_col, sample_texts, excerpt_length, max_languages)
     words, texts = _lettered_words(sample["text"].combine_chunks())
     worded = np.flatnonzero(texts.lengths)
     languages, labels = np.unique(to_numpy(sample["lang"])[worded], return_inverse=True)
@@ -133,7 +141,7 @@ def identify_languages(docs: DataFrame, model: LanguageModel, *, text_col: str =
         expected = [np.bincount(owners, column, len(texts)) for column in model.word_probabilities(words, texts).T]
         return model.verdicts((expected / np.maximum(texts.lengths, 1)).T)
 
-    return with_computed(docs, [text_of(text_col)], "lang_pred string, score double", identify)
+    return with_computed(docs, [text_of(text_col)], "lang_pred string, score double", identify, model.memory_weight)
 
 
 def label_words(docs: DataFrame, model: LanguageModel, *, text_col: str = "text") -> DataFrame:
@@ -146,14 +154,15 @@ def label_words(docs: DataFrame, model: LanguageModel, *, text_col: str = "text"
         return [pa.ListArray.from_arrays(pa.array(texts.offsets, pa.int32()), labelled)]
 
     schema = "words array<struct<word: string, lang: string, probability: double>>"
-    return with_computed(docs, [text_of(text_col)], schema, label)
+    return with_computed(docs, [text_of(text_col)], schema, label, model.memory_weight)
 
 
-def _sample(docs: DataFrame, text_col: str, lang_col: str, size: int, excerpt_length: int) -> pa.Table:
+def _sample(docs: DataFrame, text_col: str, lang_col: str, size: int, excerpt_length: int, languages: int) -> pa.Table:
     labelled = docs.select(F.col(quoted(lang_col)).cast("string").alias("lang"), text_of(text_col).alias("text"))
     labelled = labelled.where(F.col("lang").isNotNull() & F.col("text").rlike(r"\p{L}"))
     with scratch_scope():
-        counts = stored(labelled.groupBy("lang").agg(F.approx_count_distinct("text").alias("texts")))
+        counts = labelled.groupBy("lang").agg(F.approx_count_distinct("text").alias("texts"))
+        counts = stored(counts.orderBy(F.desc("texts"), "lang").limit(languages))
         # About the text's rank within its language, in a random order, without sorting the corpus.
         turn = F.pmod(F.xxhash64("text"), F.col("texts"))
         drawn = lookup(labelled, counts, ["lang"]).withColumn("turn", turn).where(F.col("turn") < size)

@@ -86,19 +86,20 @@ def _release_memory() -> None:
 
 
 def with_computed(
-    rows: DataFrame, inputs: Sequence[Column], schema: str, compute: Callable[..., Sequence]
+    rows: DataFrame, inputs: Sequence[Column], schema: str, compute: Callable[..., Sequence], weight: float = 1
 ) -> DataFrame:
     """Add the columns of ``schema``, replacing any of the same names.
 
     ``compute`` gets one Arrow array for each input, sliced by the size of the first, and returns
-    one array for each new column. No other column leaves the JVM.
+    one array for each new column. No other column leaves the JVM. Work that needs ``weight`` times
+    the usual memory for each byte gets slices that much smaller.
     """
     ship_library(rows.sparkSession)
     result_type = T.StructType.fromDDL(schema)
-    arrow_schema = to_arrow_schema(result_type)
+    arrow_schema, slice_bytes = to_arrow_schema(result_type), math.ceil(_COMPUTED_SLICE_BYTES / weight)
 
     def compute_columns(batches: Iterator[pa.Array]) -> Iterator[pa.Array]:
-        for part in slices(map(pa.RecordBatch.from_struct_array, batches), 0, _COMPUTED_SLICE_BYTES):
+        for part in slices(map(pa.RecordBatch.from_struct_array, batches), 0, slice_bytes):
             yield pa.record_batch(list(compute(*part.columns)), schema=arrow_schema).to_struct_array()
 
     arguments = F.struct(*(column.alias(f"input{position}") for position, column in enumerate(inputs)))

@@ -20,14 +20,14 @@ def model(spark):
     return fit_language_model(table(spark, LABELLED, rows * 3))
 
 
-def test_forward_backward_equals_a_sum_over_all_labellings():
+@pytest.mark.parametrize("labels, lengths", [(3, [1, 7, 2, 1, 6, 5, 7, 3]), (20, [1, 3, 2, 4, 1, 3])])
+def test_forward_backward_equals_a_sum_over_all_labellings(labels, lengths):
     random = np.random.default_rng(0)
-    lengths = [1, 7, 2, 1, 6, 5, 7, 3]
-    scores, transitions = 2 * random.normal(size=(sum(lengths), 3)), 2 * random.normal(size=(3, 3))
-    marginals, changes = np.zeros_like(scores), np.zeros((3, 3))
+    scores, transitions = 2 * random.normal(size=(sum(lengths), labels)), 2 * random.normal(size=(labels, labels))
+    marginals, changes = np.zeros_like(scores), np.zeros_like(transitions)
     borders = np.cumsum([0, *lengths])
     for start, end in pairwise(borders):
-        paths = np.array(list(product(range(3), repeat=end - start)))
+        paths = np.array(list(product(range(labels), repeat=end - start)))
         weights = np.exp(scores[np.arange(start, end), paths].sum(1) + transitions[paths[:, :-1], paths[:, 1:]].sum(1))
         shares = (weights / weights.sum())[:, None]
         np.add.at(marginals, (np.arange(start, end), paths), shares)
@@ -74,6 +74,17 @@ def test_a_rare_language_has_its_share_of_a_small_sample(spark):
     assert fit_language_model(table(spark, LABELLED, rows), sample_texts=20).languages == ("de", "en")
 
 
+def test_many_languages_are_told_apart_and_junk_labels_do_not_swell_the_model(spark):
+    # The languages are made up for the test: each has one letter of its own.
+    letters = "abcdefghijklmnopqrst"
+    rows = [(f"{letter}y y{letter}{letter} " * count, letter) for letter in letters for count in range(5, 10)]
+    junk = [(ENGLISH, str(number)) for number in range(300)]
+    model = fit_language_model(table(spark, LABELLED, rows + junk), max_languages=20)
+    assert model.languages == tuple(letters)
+    found = identify_languages(table(spark, LABELLED, [*rows, (None, "und"), ("by " * 20_000, "b")]), model)
+    assert found.where("lang_pred != lang").isEmpty()
+
+
 def test_held_out_accuracy_and_that_held_out_labels_are_not_used(spark, data_dir, tmp_path):
     docs = spark.read.parquet(f"{data_dir}/documents.parquet")
     hidden = docs.selectExpr("doc_id", "text", "if(crc32(string(doc_id)) % 4 = 2, 'xx', lang) AS lang")
