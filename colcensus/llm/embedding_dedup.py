@@ -3,12 +3,18 @@
 Unit vectors are rotated so that the axes with the most energy come first. Dot products are summed
 a few axes at a time. The axes still to come can add no more than the product of the two vectors'
 remaining norms, and a pair is given up as soon as that cannot lift it to the threshold.
+
+Vectors travel in panels of many tiles, and are sent once for each panel of their group. Panels grow
+with the root of the table, as far as a task's memory allows. A task cuts its two panels into tiles
+along the first axis, and passes over the tiles that this axis alone shows to be too far apart.
 """
 
 from __future__ import annotations
 
+import math
 from collections.abc import Iterator
 from functools import partial
+from itertools import combinations_with_replacement, product
 
 import numpy as np
 import pyarrow as pa
@@ -28,6 +34,9 @@ _SPARSE_SHARE = 0.02
 # Far above the error of the rotation. Pairs this close to the threshold are decided on the original vectors.
 _MARGIN = 1e-9
 _CELLS_AT_ONCE = 1 << 20
+# The most vector components in a panel.
+_PANEL_VALUES = 1 << 21
+_PANEL_PAIRS_PER_TASK = 8
 
 
 def embedding_components(
@@ -37,7 +46,7 @@ def embedding_components(
     id_col: str = "vec_id",
     vector_col: str = "embedding",
     group_col: str | None = None,
-    tile_rows: int = 1024,
+    tile_rows: int = 512,
 ) -> DataFrame:
     """One row for each vector: ``vec_id``, ``n_links``, ``component_id`` and ``kept``.
 
@@ -96,28 +105,51 @@ def _label(vectors: DataFrame, threshold: float, tile_rows: int) -> DataFrame:
     digest = F.unhex(F.sha2(F.col("vector").cast("string"), 256))
     classes = graph.collapse_copies(stored(vectors.select("id", "label", digest.alias("digest"))), ["label", "digest"])
     nodes = stored(vectors.join(classes.where("id = node"), "id").withColumn("length", F.size("vector")))
-    members = nodes.selectExpr("struct(label, length) AS block", "node", f"1D / {tile_rows} AS load", "true AS open")
-    find_links = partial(_find_links, principal_axes(nodes), threshold)
-    return graph.label_items(classes, members, nodes.select("node", "copies", "vector"), find_links)
+    panel_rows = max(math.isqrt(nodes.count() * tile_rows) // 2, tile_rows)
+    load = f"greatest(1D / {panel_rows}, length / {_PANEL_VALUES}) AS load"
+    members = nodes.selectExpr("struct(label, length) AS block", "node", load, "true AS open")
+    find_links = partial(_find_links, principal_axes(nodes), threshold, tile_rows)
+    contents = nodes.select("node", "copies", "vector")
+    return graph.label_items(classes, members, contents, find_links, _PANEL_PAIRS_PER_TASK)
 
 
-def _find_links(axes: np.ndarray, threshold: float, rows: pa.Table, first: np.ndarray, second: np.ndarray) -> tuple:
+def _find_links(
+    axes: np.ndarray, threshold: float, tile_rows: int, rows: pa.Table, first: np.ndarray, second: np.ndarray
+) -> Iterator[tuple]:
     vectors = _scaled(matrix_of(rows["vector"]))
+    norms, floor = np.linalg.norm(vectors, axis=1), threshold - _MARGIN
     # The bound holds in any orthonormal basis, so vectors of an unusual length simply keep theirs.
     rotated = _directions(vectors) @ axes if len(axes) == vectors.shape[1] else _directions(vectors)
-    left, right, cosines = reaching_pairs(rotated, first, second, threshold - _MARGIN)
-    close = np.flatnonzero(cosines < threshold + _MARGIN)
-    norms = np.linalg.norm(vectors, axis=1)
-    cosines[close] = _dot_products(vectors, left[close], right[close]) / (norms[left[close]] * norms[right[close]])
-    return left[cosines >= threshold], right[cosines >= threshold]
+    stages = _stages(rotated)
+    for one, other in near_tiles(rotated[:, 0], first, second, tile_rows, reach=math.sqrt(2 - 2 * floor)):
+        left, right, cosines = _reaching_pairs(stages, one, other, floor)
+        close = np.flatnonzero(cosines < threshold + _MARGIN)
+        cosines[close] = _dot_products(vectors, left[close], right[close]) / (norms[left[close]] * norms[right[close]])
+        yield left[cosines >= threshold], right[cosines >= threshold]
+
+
+def near_tiles(
+    places: np.ndarray, first: np.ndarray, second: np.ndarray, tile_rows: int, reach: float
+) -> Iterator[tuple[np.ndarray, np.ndarray]]:
+    """Cut two panels into tiles by their rows' ``places`` on an axis, and pair those within ``reach`` on it."""
+    ones, others = (
+        np.array_split(panel[np.argsort(places[panel])], math.ceil(len(panel) / tile_rows)) for panel in (first, second)
+    )
+    for one, other in combinations_with_replacement(ones, 2) if first[0] == second[0] else product(ones, others):
+        if max(places[one[0]] - places[other[-1]], places[other[0]] - places[one[-1]]) <= reach:
+            yield one, other
 
 
-def reaching_pairs(rotated: np.ndarray, first: np.ndarray, second: np.ndarray, floor: float) -> tuple:
-    """The pairs of a ``first`` and a ``second`` row whose dot product reaches ``floor``, with that product."""
+def _stages(rotated: np.ndarray) -> list[tuple[np.ndarray, np.ndarray]]:
+    """The coordinates on a few axes at a time, each with the norm of all that follow."""
     stages = np.array_split(rotated, min(_STAGES, rotated.shape[1]), axis=1)
     ends = np.cumsum([stage.shape[1] for stage in stages])
-    pending = [(stage, np.linalg.norm(rotated[:, end:], axis=1)) for stage, end in zip(stages, ends)]
+    return [(stage, np.linalg.norm(rotated[:, end:], axis=1)) for stage, end in zip(stages, ends)]
 
+
+def _reaching_pairs(stages: list[tuple], first: np.ndarray, second: np.ndarray, floor: float) -> tuple:
+    """The pairs of a ``first`` and a ``second`` row whose dot product reaches ``floor``, with that product."""
+    pending = list(stages)
     sums = np.zeros((len(first), len(second)))
     open_pairs = first[:, None] < second if first[0] == second[0] else np.ones(sums.shape, bool)
     while pending and np.count_nonzero(open_pairs) > _SPARSE_SHARE * open_pairs.size:

@@ -7,7 +7,7 @@ it reaches. A block with a third of all items is thus spread over the whole clus
 
 from __future__ import annotations
 
-from collections.abc import Callable, Sequence
+from collections.abc import Callable, Iterable, Sequence
 from functools import partial
 
 import numpy as np
@@ -20,9 +20,9 @@ from colcensus.llm.arrays import to_numpy
 from colcensus.llm.tables import keeps_only_result, map_groups, stored
 from colcensus.operators.frames import lookup
 
-# Takes the rows of two tiles and the positions of each tile's rows; returns the positions of linked
-# rows. A tile is also compared with itself, and then gives each pair once, smaller position first.
-LinkFinder = Callable[[pa.Table, np.ndarray, np.ndarray], tuple[np.ndarray, np.ndarray]]
+# Takes the rows of two tiles and the positions of each tile's rows; yields the positions of linked rows,
+# in as many portions as it likes. A tile is also compared with itself, and then gives each pair once.
+LinkFinder = Callable[[pa.Table, np.ndarray, np.ndarray], Iterable[tuple[np.ndarray, np.ndarray]]]
 
 _TILE_PAIRS_PER_TASK = 64
 
@@ -35,14 +35,20 @@ def collapse_copies(items: DataFrame, keys: Sequence[str]) -> DataFrame:
     return stored(matched.selectExpr("id", "nvl(node, id) AS node", "nvl(copies, 1) AS copies"))
 
 
-def label_items(classes: DataFrame, members: DataFrame, contents: DataFrame, find_links: LinkFinder) -> DataFrame:
+def label_items(
+    classes: DataFrame,
+    members: DataFrame,
+    contents: DataFrame,
+    find_links: LinkFinder,
+    pairs_per_task: int = _TILE_PAIRS_PER_TASK,
+) -> DataFrame:
     """``id``, ``component_id`` and ``n_links`` for each item in the ``classes`` of :func:`collapse_copies`.
 
     ``members`` has ``block``, ``node``, ``load`` (the share of a tile that the node takes up) and
     ``open``. Two members of a block are compared if either is open. ``contents`` has ``node``,
-    ``copies`` and what ``find_links`` needs.
+    ``copies`` and what ``find_links`` needs. A task gets about ``pairs_per_task`` pairs of full tiles.
     """
-    findings = _compare_in_tiles(members, contents, find_links)
+    findings = _compare_in_tiles(members, contents, find_links, pairs_per_task)
     components = connected_components(findings.select("node", "root"))
     totals = findings.groupBy("node").agg(F.sum("links").alias("links"))
     labelled = lookup(classes, stored(totals.join(components, "node", "left")), ["node"])
@@ -94,7 +100,9 @@ def _fewest_open(members: DataFrame, components: DataFrame) -> DataFrame:
     return marked.selectExpr("block", "node", "load", "nvl(root != largest, open) AS open")
 
 
-def _compare_in_tiles(members: DataFrame, contents: DataFrame, find_links: LinkFinder) -> DataFrame:
+def _compare_in_tiles(
+    members: DataFrame, contents: DataFrame, find_links: LinkFinder, pairs_per_task: int = _TILE_PAIRS_PER_TASK
+) -> DataFrame:
     """Compare each ``open`` member with all of its block, giving rows of ``node``, ``root`` and ``links``.
 
     The root is a node that it reaches, and a link counts once for each copy at its other end.
@@ -118,7 +126,7 @@ def _compare_in_tiles(members: DataFrame, contents: DataFrame, find_links: LinkF
         .select("block", "low", "high", "tile", *contents.columns)
     )
     compare, schema = partial(_compare_tiles, find_links), "node long, root long, links long"
-    return stored(map_groups(paired, ["block", "low", "high"], compare, schema, full_tile_pairs / _TILE_PAIRS_PER_TASK))
+    return stored(map_groups(paired, ["block", "low", "high"], compare, schema, full_tile_pairs / pairs_per_task))
 
 
 def _compare_tiles(find_links: LinkFinder, rows: pa.Table) -> tuple:
@@ -127,20 +135,20 @@ def _compare_tiles(find_links: LinkFinder, rows: pa.Table) -> tuple:
     first, second = (np.flatnonzero(tiles == rows[side][0].as_py()) for side in ("low", "high"))
     if not len(first) or not len(second):
         return [], [], []
-    left, right = find_links(rows, first, second)
-    links = np.zeros(len(nodes), np.int64)
-    np.add.at(links, left, copies[right])
-    np.add.at(links, right, copies[left])
+    links, roots = np.zeros(len(nodes), np.int64), np.arange(len(nodes))
+    for left, right in find_links(rows, first, second):
+        np.add.at(links, left, copies[right])
+        np.add.at(links, right, copies[left])
+        roots = _smallest_reached(roots, left, right)
     linked = links > 0
-    return nodes[linked], nodes[_smallest_reached(len(nodes), left, right)[linked]], links[linked]
+    return nodes[linked], nodes[roots[linked]], links[linked]
 
 
-def _smallest_reached(size: int, left: np.ndarray, right: np.ndarray) -> np.ndarray:
-    roots = np.arange(size)
-    while len(left):
+def _smallest_reached(roots: np.ndarray, left: np.ndarray, right: np.ndarray) -> np.ndarray:
+    """The smallest position that each one reaches, given that for the links so far and some more links."""
+    while (apart := roots[left] != roots[right]).any():
+        left, right = roots[left[apart]], roots[right[apart]]
         np.minimum.at(roots, np.maximum(left, right), np.minimum(left, right))
         while (roots[roots] != roots).any():
             roots = roots[roots]
-        apart = roots[left] != roots[right]
-        left, right = roots[left[apart]], roots[right[apart]]
     return roots

@@ -16,7 +16,7 @@ separates no similar pair:
 from __future__ import annotations
 
 import hashlib
-from collections.abc import Callable
+from collections.abc import Callable, Iterator
 from fractions import Fraction
 from functools import partial
 
@@ -167,7 +167,7 @@ def _blocks(nodes: DataFrame, threshold: Fraction) -> DataFrame:
     return opened.groupBy("node", "n_shingles").agg(*named(blocks="collect_list(struct(leader AS block, open))"))
 
 
-def _find_links(threshold: Fraction, rows: pa.Table, first: np.ndarray, second: np.ndarray) -> tuple:
+def _find_links(threshold: Fraction, rows: pa.Table, first: np.ndarray, second: np.ndarray) -> Iterator[tuple]:
     sets = Ragged.of_lists(rows["shingles"])
     sizes = sets.lengths
     # The bound is tight when there are about as many groups as elements.
@@ -180,7 +180,7 @@ def _find_links(threshold: Fraction, rows: pa.Table, first: np.ndarray, second:
     first_meeting = ~_met_earlier(rows, left, right)
     left, right = left[first_meeting], right[first_meeting]
     linked = similar_enough(_overlaps(sets, left, right), sizes[left] + sizes[right], threshold)
-    return left[linked], right[linked]
+    yield left[linked], right[linked]
 
 
 def _met_earlier(rows: pa.Table, left: np.ndarray, right: np.ndarray) -> np.ndarray:

@@ -4,7 +4,7 @@ import numpy as np
 import pytest
 
 from colcensus.llm import jobs, jobs_sql
-from colcensus.llm.embedding_dedup import embedding_components, principal_axes
+from colcensus.llm.embedding_dedup import embedding_components, near_tiles, principal_axes
 from colcensus.llm.multiprobe import Hashing, HashTables, perturbation_order
 from colcensus.llm.neighbours import exact_neighbours, measured_recall, nearest_neighbours
 from tests.llm.support import link_labels
@@ -42,6 +42,23 @@ def test_links_across_many_tiles_and_a_crowd_of_copies_match_brute_force(spark,
     assert_same_rows(rows_of(found), expected)
 
 
+def test_chains_that_run_through_many_tiles_and_panels_stay_whole(spark):
+    steps = np.random.default_rng(0).permutation([step for step in range(600) if step % 200 < 190])
+    vectors = np.column_stack([np.cos(steps / 100), np.sin(steps / 100)])
+    links = [(i, j) for i, j in combinations(range(len(steps)), 2) if abs(steps[i] - steps[j]) <= 2]
+    expected = [(i, count, root, i == root) for i, (count, root) in link_labels(range(len(steps)), links).items()]
+    assert_same_rows(rows_of(embedding_components(embeddings(spark, vectors), np.cos(0.025), tile_rows=8)), expected)
+
+
+@pytest.mark.parametrize("second", [range(100), range(100, 200)])
+def test_far_tiles_are_passed_over_but_no_near_pair_is(second):
+    places = np.random.default_rng(0).random(200)
+    tiles = list(near_tiles(places, np.arange(100), np.array(second), tile_rows=10, reach=0.05))
+    met = {frozenset((i, j)) for one, other in tiles for i in one for j in other}
+    assert {frozenset((i, j)) for i in range(100) for j in second if abs(places[i] - places[j]) <= 0.05} <= met
+    assert len(tiles) < 35
+
+
 def test_odd_vectors_labels_and_ids_in_deduplication(spark):
     rows = [(10 + number, vector, 1) for number, vector in enumerate(UNUSABLE * 2)]
     alone = [(1, [3.0, 4.0], None), (2, [3.0, 4.0], None), (3, [3.0, 4.0], 2), (4, [3.0, 4.0, 0.0], 1)]
