@@ -21,7 +21,7 @@ from colcensus.llm.pii import find_personal_data, fit_span_model
 from colcensus.llm.pii_rules import RULE_KINDS
 from colcensus.llm.substring_dedup import remove_repeated_passages
 from colcensus.llm.token_counts import count_tokens
-from colcensus.llm.url_filter import ALLOW, BLOCK, RuleIndex, judge_urls
+from colcensus.llm.url_filter import ALLOW, BLOCK, apply_rules
 from colcensus.operators.frames import local_table
 
 WORD_TOKENIZER = "word_bpe_49k.json"
@@ -48,8 +48,8 @@ def repeated_passage_report(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def url_verdicts(spark: SparkSession, data_dir: str) -> DataFrame:
     """Whether each page may be used, and the rule that says so."""
-    index = RuleIndex.build(local_table(spark, URL_RULES, "host string, path string, verdict string"))
-    return judge_urls(read_table(spark, data_dir, "pages"), index).select("page_id", "host", "path", "rule", "verdict")
+    rules = local_table(spark, URL_RULES, "host string, path string, verdict string")
+    return apply_rules(read_table(spark, data_dir, "pages"), rules).select("page_id", "host", "path", "rule", "verdict")
 
 
 def encoding_report(spark: SparkSession, data_dir: str, tokenizer_dir: str | None = None) -> DataFrame:

@@ -1,7 +1,8 @@
 """Allowing or blocking URLs by host and path rules, held in a memory-mapped sorted array of digests.
 
 Spark hashes and sorts the rules into files of bounded size. Executors map those files, so a list
-of many millions of rules costs no heap and no shuffle of the URLs.
+of many millions of rules costs no heap and no shuffle of the URLs. A list that is too large for
+each executor to keep is joined to the URLs instead, with the same verdicts.
 """
 
 from __future__ import annotations
@@ -9,6 +10,7 @@ from __future__ import annotations
 import string
 from collections.abc import Mapping
 from dataclasses import dataclass
+from typing import NamedTuple
 
 import numpy as np
 import pyarrow as pa
@@ -17,9 +19,11 @@ import xxhash
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
+from colcensus.functions import named
 from colcensus.llm.arrays import distinct_of, ranges, to_numpy
 from colcensus.llm.shipping import MappedFile, file_image
-from colcensus.llm.tables import map_groups, text_of, with_computed
+from colcensus.llm.tables import map_groups, stored, text_of, with_computed
+from colcensus.operators.frames import lookup
 
 ALLOW, BLOCK = "allow", "block"
 
@@ -29,6 +33,8 @@ _ABSENT, _HOST_HAS_RULES, _ALLOWED, _BLOCKED = range(4)
 _SEED = 42
 # An entry's digest, code and the offset of its key.
 _ENTRY_BYTES = 13
+_RULES_PER_FILE = 250_000
+_MAX_INDEX_BYTES = 4 << 30
 
 
 def url_host(url: Column) -> Column:
@@ -41,6 +47,32 @@ def url_path(url: Column) -> Column:
     return F.regexp_extract(url, "://[^/?#]*([^?#]*)", 1)
 
 
+class _CheckedRules(NamedTuple):
+    """Rules in their normal form, known to be sound, and what one pass over them measured."""
+
+    rows: DataFrame
+    total: int
+    index_bytes: int
+    path_lengths: tuple[int, ...]
+    most_labels: int
+
+    @classmethod
+    def of(cls, rules: DataFrame) -> _CheckedRules:
+        rules = rules.select(_lower_ascii(text_of("host")).alias("host"), text_of("path").alias("path"), "verdict")
+        rules = rules.where("host != ''")
+        sound = f"verdict IN ('{ALLOW}', '{BLOCK}') AND left(path, 1) IN ('', '/') AND host NOT LIKE '%/%'"
+        total, index_bytes, unsound, path_lengths, most_labels = rules.selectExpr(
+            "count(*)",
+            f"nvl(sum(2 * ({_ENTRY_BYTES} + octet_length(host)) + octet_length(path)), 0)",
+            f"count_if(({sound}) IS NOT TRUE)",
+            "sort_array(collect_set(length(path)))",
+            "nvl(max(size(split(host, '[.]'))), 0)",
+        ).first()
+        if unsound:
+            raise ValueError(f"{unsound} rules lack a plain host, a path that starts with / or a known verdict")
+        return cls(rules, total, index_bytes, tuple(path_lengths), most_labels)
+
+
 @dataclass(frozen=True)
 class RuleIndex:
     """Keys (a host with a path, or a host alone) by digest, in files chosen by the digest's remainder."""
@@ -51,41 +83,38 @@ class RuleIndex:
     most_labels: int
 
     @classmethod
-    def build(cls, rules: DataFrame, rules_per_file: int = 250_000, max_bytes: int = 4 << 30) -> RuleIndex:
+    def build(
+        cls, rules: DataFrame, rules_per_file: int = _RULES_PER_FILE, max_bytes: int = _MAX_INDEX_BYTES
+    ) -> RuleIndex:
         """Index rules with the columns ``host``, ``path`` and ``verdict``.
 
         A null or empty path fits every path. Rules without a host are ignored, and of rules for the
         same host and path a blocking one wins. A verdict other than allow or block, or a path that
         does not start with ``/``, is refused. Every executor keeps the index on its disk, so the rules
-        are measured first, and refused too if it could exceed ``max_bytes``.
+        are measured first, and refused too if it could exceed ``max_bytes``; :func:`apply_rules` takes
+        rules of any number.
         """
-        rules = rules.select(_lower_ascii(text_of("host")).alias("host"), text_of("path").alias("path"), "verdict")
-        rules = rules.where("host != ''")
-        sound = f"verdict IN ('{ALLOW}', '{BLOCK}') AND path RLIKE '^(/|$)' AND host NOT LIKE '%/%'"
-        count, size, unsound, path_lengths, most_labels = rules.selectExpr(
-            "count(*)",
-            f"nvl(sum(2 * ({_ENTRY_BYTES} + octet_length(host)) + octet_length(path)), 0)",
-            f"count_if(({sound}) IS NOT TRUE)",
-            "sort_array(collect_set(length(path)))",
-            "nvl(max(size(split(host, '[.]'))), 0)",
-        ).first()
-        if unsound:
-            raise ValueError(f"{unsound} rules lack a plain host, a path that starts with / or a known verdict")
-        if size > max_bytes:
-            raise ValueError(f"the index could take {size} bytes on each executor, but max_bytes is {max_bytes}")
+        checked = _CheckedRules.of(rules)
+        if checked.index_bytes > max_bytes:
+            raise ValueError(
+                f"the index could take {checked.index_bytes} bytes on each executor, but max_bytes is {max_bytes}"
+            )
+        return cls._of_checked(checked, rules_per_file)
 
-        file_count = count // rules_per_file + 1
+    @classmethod
+    def _of_checked(cls, rules: _CheckedRules, rules_per_file: int) -> RuleIndex:
+        spark, file_count = rules.rows.sparkSession, rules.total // rules_per_file + 1
         code = f"if(verdict = '{BLOCK}', {_BLOCKED}Y, {_ALLOWED}Y)"
         entries = (
-            rules.selectExpr(f"stack(2, host || path, {code}, host, {_HOST_HAS_RULES}Y) AS (key, code)")
+            rules.rows.selectExpr(f"stack(2, host || path, {code}, host, {_HOST_HAS_RULES}Y) AS (key, code)")
             .groupBy("key")
             .agg(F.max("code").alias("code"))
             .withColumn("digest", F.xxhash64("key"))
             .withColumn("file", F.pmod("digest", F.lit(file_count)))
         )
         images = map_groups(entries, ["file"], _sorted_image, "file long, image binary", file_count)
-        files = {row.file: MappedFile.publish(rules.sparkSession, row.image) for row in images.toLocalIterator()}
-        return cls(files, file_count, tuple(path_lengths), most_labels)
+        files = {row.file: MappedFile.publish(spark, row.image) for row in images.toLocalIterator()}
+        return cls(files, file_count, rules.path_lengths, rules.most_labels)
 
     def longest_rules(self, hosts: pa.Array, paths: pa.Array) -> tuple[np.ndarray, np.ndarray]:
         """For each URL the longest rule that fits, or None, and whether that rule blocks."""
@@ -142,16 +171,59 @@ def judge_urls(rows: DataFrame, index: RuleIndex, *, url_col: str = "url", defau
     fits no rule; a very long one is judged like any other. Every row is returned, repeated ones too,
     and an empty table gives an empty result.
     """
-    if default not in (ALLOW, BLOCK):
-        raise ValueError(f"the default verdict must be {ALLOW} or {BLOCK}")
+    _check_default(default)
 
     def judge(paths: pa.Array, hosts: pa.Array) -> tuple:
         rules, blocked = index.longest_rules(hosts, paths)
         return rules, np.where(np.equal(rules, None), default, np.where(blocked, BLOCK, ALLOW))
 
+    return with_computed(_split(rows, url_col), [F.col("path"), F.col("host")], "rule string, verdict string", judge)
+
+
+def apply_rules(
+    rows: DataFrame, rules: DataFrame, *, url_col: str = "url", default: str = ALLOW, max_bytes: int = _MAX_INDEX_BYTES
+) -> DataFrame:
+    """The result of :func:`judge_urls` for a table of any number of rules, read as by :meth:`RuleIndex.build`.
+
+    The rules are measured. If their index fits ``max_bytes``, every executor maps it. Otherwise they
+    stay a table and meet the URLs in joins, which spread a very common host or path over many tasks.
+    """
+    _check_default(default)
+    checked = _CheckedRules.of(rules)
+    if checked.index_bytes <= max_bytes:
+        return judge_urls(rows, RuleIndex._of_checked(checked, _RULES_PER_FILE), url_col=url_col, default=default)
+
+    # No rule looks further into a path than the longest one, so URLs that agree so far are judged once.
+    start = F.left("path", F.lit(max(checked.path_lengths))).alias("start")
+    urls = _split(rows, url_col).drop("rule", "verdict").select(F.struct("*").alias("row"), "host", start)
+    winners = stored(_longest_by_join(stored(urls.select("host", "start").distinct()), checked))
+    return lookup(urls, winners, ["host", "start"]).selectExpr("row.*", "rule", f"nvl(verdict, '{default}') AS verdict")
+
+
+def _longest_by_join(places: DataFrame, rules: _CheckedRules) -> DataFrame:
+    """The winning ``rule`` and its ``verdict`` for each ``host`` and ``start`` of a path that any rule fits."""
+    settled = named(verdict=f"if(bool_or(verdict = '{BLOCK}'), '{BLOCK}', '{ALLOW}')")
+    verdicts = stored(rules.rows.groupBy(F.col("host").alias("domain"), "path").agg(*settled))
+    lengths = stored(verdicts.groupBy("domain").agg(*named(lengths="collect_set(length(path))")))
+
+    domains = f"transform(sequence(1, {rules.most_labels}), labels -> substring_index(host, '.', -labels))"
+    by_domain = places.selectExpr("host", "start", f"explode(array_distinct({domains})) AS domain")
+    listed = lookup(by_domain, lengths, ["domain"], "inner")
+    paths = "transform(filter(lengths, size -> size <= length(start)), size -> left(start, size))"
+    keys = stored(listed.selectExpr("host", "start", "domain", f"explode({paths}) AS path"))
+    fitting = lookup(keys, verdicts, ["domain", "path"], "inner").withColumn("rule", F.concat("domain", "path"))
+    longest = named(winner="max_by(struct(rule, verdict), struct(length(rule), length(domain)))")
+    return fitting.groupBy("host", "start").agg(*longest).select("host", "start", "winner.*")
+
+
+def _split(rows: DataFrame, url_col: str) -> DataFrame:
     url = text_of(url_col)
-    split = rows.withColumns({"host": url_host(url), "path": url_path(url)})
-    return with_computed(split, [F.col("path"), F.col("host")], "rule string, verdict string", judge)
+    return rows.withColumns({"host": url_host(url), "path": url_path(url)})
+
+
+def _check_default(default: str) -> None:
+    if default not in (ALLOW, BLOCK):
+        raise ValueError(f"the default verdict must be {ALLOW} or {BLOCK}")
 
 
 def _sorted_image(entries: pa.Table) -> tuple:

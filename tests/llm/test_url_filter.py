@@ -5,7 +5,7 @@ import pyarrow as pa
 import pytest
 
 from colcensus.llm import jobs, jobs_sql
-from colcensus.llm.url_filter import RuleIndex, judge_urls, probe
+from colcensus.llm.url_filter import RuleIndex, apply_rules, judge_urls, probe
 from tests.support import assert_matches_sql, assert_same_rows, plan_of, rows_of, table
 
 RULES = "host string, path string, verdict string"
@@ -36,8 +36,15 @@ def test_odd_urls_repeats_and_clashing_columns(spark):
     assert "Exchange" not in plan_of(judged)
     assert judge_urls(pages.limit(0), index).isEmpty()
 
+    rules = table(spark, RULES, jobs.URL_RULES)
+    joined = apply_rules(pages, rules, max_bytes=0)
+    assert_same_rows(rows_of(joined), cases)
+    assert joined.dtypes == judged.dtypes
+    assert apply_rules(pages.limit(0), rules, max_bytes=0).isEmpty()
+    assert "Exchange" not in plan_of(apply_rules(pages, rules))
 
-def test_many_rules_in_many_files_match_brute_force(spark):
+
+def test_many_rules_in_many_files_or_in_salted_joins_match_brute_force(spark, cramped):
     random = Random(0)
 
     def place():
@@ -55,6 +62,7 @@ def test_many_rules_in_many_files_match_brute_force(spark):
     index = RuleIndex.build(table(spark, RULES, [*rules, (None, "/", "allow")]), rules_per_file=10)
     pages = table(spark, "url string", [row[:1] for row in expected])
     assert_same_rows(rows_of(judge_urls(pages, index, default="block")), expected)
+    assert_same_rows(rows_of(apply_rules(pages, table(spark, RULES, rules), default="block", max_bytes=0)), expected)
 
 
 def test_colliding_digests_are_told_apart_by_their_strings():
@@ -68,6 +76,8 @@ def test_no_rules_and_unsound_rules(spark):
     assert rows_of(judge_urls(pages, without_rules)) == [("x://a/b", "a", "/b", None, "allow")]
     with pytest.raises(ValueError, match="2 rules"):
         RuleIndex.build(table(spark, RULES, [("a", "/", None), ("a", "b", "block")]))
+    with pytest.raises(ValueError, match="1 rules"):
+        apply_rules(pages, table(spark, RULES, [("a", "\n", "block")]), max_bytes=0)
 
 
 def test_an_index_too_large_for_the_executors_is_refused(spark):
