@@ -61,15 +61,16 @@ class SpanModel:
     def spans(self, texts: Sequence[str]) -> list[list[Span]]:
         """The entities in the best segmentation of each text."""
         found: list[list[Span]] = [[] for _ in texts]
-        places = [(row, start, end) for row, text in enumerate(texts) for start, end in passages(text)]
-        rows, starts, ends = np.array(places, np.int64).reshape(-1, 3).T
-        for part in slices_by_weight(ends - starts, _CHARACTERS_AT_ONCE):
-            segments = Segments([texts[row][start:end] for row, start, end in places[part]])
+        places = [(row, passage) for row, text in enumerate(texts) for passage in passages(text)]
+        lengths = np.array([passage.end - passage.start for _, passage in places], np.int64)
+        for part in slices_by_weight(lengths, _CHARACTERS_AT_ONCE):
+            segments = Segments([texts[row][passage.start : passage.end] for row, passage in places[part]])
             chosen, labels = segments.lattice.best(self._scores(segments), self.transitions)
             for segment, label in zip(chosen[labels > 0], labels[labels > 0]):
-                place = part.start + segments.passages[segment]
-                start, end = starts[place] + segments.starts[segment], starts[place] + segments.ends[segment]
-                found[rows[place]].append(Span(int(start), int(end), KINDS[label - 1]))
+                row, passage = places[part.start + segments.passages[segment]]
+                start, end = passage.start + segments.starts[segment], passage.start + segments.ends[segment]
+                if passage.own_start <= start < passage.own_end:
+                    found[row].append(Span(int(start), int(end), KINDS[label - 1]))
         return found
 
     def _scores(self, segments: Segments) -> np.ndarray:

@@ -67,6 +67,9 @@ _LOOK_ALIKES = (
     "19##-20##",
     "#.#",
     "##.##",
+    "##.## ##.## ###.## ##.##",
+    "{octet}.{octet} {octet}.{octet} {octet}.{octet}",
+    "{octet}.{octet}, {octet}.{octet}",
     "#,###,###",
     "# ### ###",
     "$###.##",

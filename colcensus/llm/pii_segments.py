@@ -33,6 +33,7 @@ TRIGGER = rf"[0-9@]+|\[at\]|\(at\)|{_CUES}"
 
 _TRIGGER = re.compile(TRIGGER)
 _TOKEN = re.compile(r"\[(?:at|dot)\]|\((?:at|dot)\)|[0-9A-Za-zÀ-ÖØ-öø-ɏ]+|[^\W0-9A-Za-z_]+|\S")
+_REST_OF_WORD = re.compile("[0-9A-Za-zÀ-ÖØ-öø-ɏ]*")
 _MARKS = "@.-+():/,=_\"'"
 _WORD_CLASSES = ("number", "mixed", "lower", "capital", "upper", "title", "secret", "street", "other")
 _CLASSES = (*_WORD_CLASSES, *_MARKS, "mark")
@@ -42,15 +43,34 @@ _CUE_TOKENS = 3
 _LONGEST_PASSAGE = 2000
 
 
-def passages(text: str) -> Iterator[tuple[int, int]]:
-    """The start and end of each stretch around triggers. Very long ones come in overlapping parts."""
+class Passage(NamedTuple):
+    """What the model reads at once. It answers for the spans that begin in its own part; the rest is context."""
+
+    start: int
+    end: int
+    own_start: int
+    own_end: int
+
+
+def passages(text: str) -> Iterator[Passage]:
+    """The stretches around triggers. Very long ones come in overlapping parts of a bounded number of tokens."""
+    for start, end in _around_triggers(text):
+        own_start = start
+        while own_start < end:
+            own_end = _REST_OF_WORD.match(text, min(own_start + _LONGEST_PASSAGE, end), end).end()
+            context_end = _REST_OF_WORD.match(text, min(own_end + 2 * _REACH, end), end).end()
+            yield Passage(max(own_start - _REACH, start), context_end, own_start, own_end)
+            own_start = own_end
+
+
+def _around_triggers(text: str) -> Iterator[tuple[int, int]]:
     start = end = 0
     for trigger in _TRIGGER.finditer(text):
         low, high = max(trigger.start() - _REACH, 0), min(trigger.end() + _REACH, len(text))
         low = max(low, text.rfind("\n", low, trigger.start()) + 1)
         if (line_end := text.find("\n", trigger.end(), high)) >= 0:
             high = line_end
-        if low >= end or high - start > _LONGEST_PASSAGE:
+        if low >= end:
             if end:
                 yield start, end
             start = low

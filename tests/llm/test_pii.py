@@ -13,6 +13,7 @@ from colcensus.llm import jobs
 from colcensus.llm.pii import find_personal_data, fit_span_model, redact_personal_data
 from colcensus.llm.pii_examples import made_up_examples
 from colcensus.llm.pii_rules import rule_spans
+from colcensus.llm.pii_segments import passages
 from colcensus.llm.semi_crf import Lattice
 from tests.llm.support import ODD_TEXTS, documents
 from tests.support import rows_of, table
@@ -52,8 +53,8 @@ def test_the_rules_find_what_their_plain_patterns_do(text):
 
 def test_the_lattice_equals_a_sum_over_all_segmentations():
     random = np.random.default_rng(0)
-    passages = [(0, 5), (5, 5), (5, 6), (6, 10)]
-    segments = [(a, b) for start, end in passages for a in range(start, end) for b in range(a, min(a + 3, end))]
+    bounds = [(0, 5), (5, 5), (5, 6), (6, 10)]
+    segments = [(a, b) for start, end in bounds for a in range(start, end) for b in range(a, min(a + 3, end))]
     scores, transitions = random.normal(size=(len(segments), 2)), random.normal(size=(2, 2))
 
     def total(path):
@@ -66,7 +67,7 @@ def test_the_lattice_equals_a_sum_over_all_segmentations():
         return [[step, *rest] for step in steps for rest in paths(segments[step[0]][1] + 1, end)]
 
     best, marginals, changes = [], np.zeros_like(scores), np.zeros((2, 2))
-    for options in (paths(*passage) for passage in passages):
+    for options in (paths(*passage) for passage in bounds):
         weights = np.exp([total(path) for path in options])
         best += options[weights.argmax()]
         for path, share in zip(options, weights / weights.sum()):
@@ -74,7 +75,7 @@ def test_the_lattice_equals_a_sum_over_all_segmentations():
                 marginals[step] += share
             for one, other in pairwise(path):
                 changes[one[1], other[1]] += share
-    lattice = Lattice(np.diff(passages).ravel(), *np.array(segments).T)
+    lattice = Lattice(np.diff(bounds).ravel(), *np.array(segments).T)
     assert list(zip(*lattice.best(scores, transitions))) == best
     assert all(map(np.allclose, lattice.expectations(scores, transitions), (marginals, changes)))
 
@@ -116,6 +117,28 @@ def test_very_long_texts_are_searched_to_their_end(spark, model):
         assert spans[-1] == {"kind": "email", "start": len(text) - 7, "end": len(text), "by_rule": True}
 
 
+@pytest.mark.parametrize("unit", ["@", "1@", "1 ", "1字"])
+def test_an_unbroken_run_of_triggers_is_read_whole_in_bounded_parts(unit):
+    text = unit * 50_000
+    parts = list(passages(text))
+    assert max(part.end - part.start for part in parts) < 2500
+    assert "".join(text[part.own_start : part.own_end] for part in parts) == text
+
+
+def test_cutting_a_long_line_neither_invents_nor_shortens_spans(model):
+    sentence = "barcode 1234567890123456789012345 was sent from 110.120.130.140 to (415) 555-0132 today, "
+    alone = sorted(model.spans([sentence])[0])
+    assert [span.kind for span in alone] == ["ip", "phone"]
+    shifts = range(0, 1500 * len(sentence), len(sentence))
+    expected = [(start + shift, end + shift, kind) for shift in shifts for start, end, kind in alone]
+    assert sorted(model.spans([sentence * 1500])[0]) == expected
+
+
+def test_a_table_of_measurements_is_left_alone(model):
+    measurements = np.random.default_rng(0).random((300, 10)) * 300
+    assert not any(model.spans([" ".join(f"{value:.2f}" for value in row) for row in measurements]))
+
+
 def test_odd_rows(spark, model):
     rows = [(None, text, "clash") for text in ODD_TEXTS * 2]
     docs = table(spark, "doc_id long, text string, spans string", rows)
