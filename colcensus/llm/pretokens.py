@@ -11,6 +11,7 @@ import json
 import re
 import string
 from functools import lru_cache
+from itertools import pairwise
 from typing import NamedTuple
 
 import numpy as np
@@ -87,8 +88,7 @@ class PreTokenizer:
         self._special = re.compile(f"({'|'.join(map(re.escape, specials)) or '(?!)'})")
         unsure_starts = _WIDE_SPACE_LEADS + bytes(special.encode()[0] for special in specials)
         self._starts_word = (np.arange(256) > 0x20) & ~_byte_set(unsure_starts)
-        self._is_letter = _byte_set(string.ascii_letters.encode())
-        self._ends_letters = _byte_set(string.punctuation.encode()) & ~_byte_set("".join(specials).encode())
+        self._ends_between = _ending_pairs(specials, single_digits=self._folds).ravel()
 
     def __call__(self, texts: pa.Array) -> PreTokens:
         text = Ragged.of_bytes(texts)
@@ -111,14 +111,14 @@ class PreTokenizer:
         return PreTokens(words, words_of_piece.expand(Ragged(occurrences, np.searchsorted(cuts, text.offsets))))
 
     def _sure_cuts(self, text: Ragged) -> np.ndarray:
-        """Before the last white space ahead of a word, after it unless it is a blank, and between letter and mark."""
+        """Before the last white space ahead of a word, after it unless it is a blank, and in an ending pair."""
         this, following = text.values[:-1], text.values[1:]
         cuts = np.zeros(len(text.values) + 1, bool)
         cuts[text.offsets] = True
         ahead_of_word = ~NOT_WHITE_SPACE.take(this) & self._starts_word.take(following) & ~cuts[1:-1]
         cuts[:-2] |= ahead_of_word
         cuts[1:-1] |= ahead_of_word & (this != ord(" "))
-        cuts[1:-1] |= self._is_letter.take(this) & self._ends_letters.take(following)
+        cuts[1:-1] |= self._ends_between.take(this.astype(np.uint16) << 8 | following)
         return np.flatnonzero(cuts)
 
     def _split(self, piece: str) -> list[bytes]:
@@ -137,5 +137,16 @@ def _is_plain(token: dict) -> bool:
     return not any(token[option] for option in options) and token["content"].split() == [token["content"]]
 
 
+def _ending_pairs(specials: list[str], single_digits: bool) -> np.ndarray:
+    """For each two bytes, whether a run of letters or of digits is certain to end between them."""
+    kinds = (string.ascii_letters, string.digits, string.punctuation)
+    letter, digit, mark = (_byte_set(kind.encode()) for kind in kinds)
+    ends = np.outer(letter, digit | mark) | np.outer(digit, letter | mark | (digit & single_digits))
+    for special in specials:
+        for this, following in pairwise(special.encode()):
+            ends[this, following] = False
+    return ends
+
+
 def _byte_set(members: bytes) -> np.ndarray:
     return np.isin(np.arange(256), list(members))

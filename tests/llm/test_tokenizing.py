@@ -1,5 +1,7 @@
 import json
+import tracemalloc
 from hashlib import sha256
+from itertools import product
 
 import pyarrow as pa
 import pytest
@@ -34,6 +36,25 @@ def test_any_text_is_split_merged_and_decoded_as_the_library_does(file, texts):
     assert vocabulary.decode(ids) == library_tokenizer(file).decode_batch(expected, skip_special_tokens=False)
 
 
+@both_tokenizers
+def test_every_meeting_of_letters_digits_and_marks_is_cut_as_the_library_does(file):
+    texts = list(map("".join, product([*"sA17' <|.\u0301", "<|endoftext|>"], repeat=4)))
+    vocabulary = Vocabulary.load(file)
+    words, occurrences = vocabulary.split(pa.array(texts))
+    ids = vocabulary.merge(words).expand(occurrences)
+    assert [row.tolist() for row in ids] == [library_ids(file, text) for text in texts]
+
+
+@both_tokenizers
+def test_a_long_hex_dump_is_split_without_an_object_for_each_pre_token(file):
+    vocabulary, text = Vocabulary.load(file), "0a1f" * 100_000
+    tracemalloc.start()
+    _, occurrences = vocabulary.split(pa.array([text]))
+    _, peak = tracemalloc.get_traced_memory()
+    tracemalloc.stop()
+    assert len(occurrences.values) == len(text) and peak < 100 * len(text)
+
+
 @given(st.dictionaries(st.binary(min_size=1, max_size=4), st.lists(st.integers(0, 2), max_size=4).map(tuple)))
 def test_the_transducer_accepts_its_words_and_no_others(lexicon):
     asked = [word + extra for word in [b"a", *lexicon, *(word[:-1] for word in lexicon)] for extra in (b"", b"\0")]
