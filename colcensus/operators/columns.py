@@ -16,11 +16,12 @@ from colcensus.functions import as_number, as_timestamp, column_named, looks_num
 from colcensus.functions.numbers import plain_number
 from colcensus.functions.text import is_plain, plain_type, plain_value
 from colcensus.operators.frames import local_table, union_all
-from colcensus.operators.parallelism import in_bounded_tasks, shuffles_sized_for, spread
+from colcensus.operators.parallelism import in_bounded_tasks, shuffles_sized_for, spread, spread_thinly
 from colcensus.workspace import materialize
 
 Tables = Mapping[str, DataFrame]
 Carried = Column | Callable[[DataFrame], Column]
+Deal = Callable[[DataFrame], DataFrame]
 
 _DIGEST_LENGTH = 64
 _SHARED_DIGITS = 30
@@ -206,6 +207,15 @@ class ColumnSet:
         with shuffles_sized_for(self.spark, self.frames):
             return materialize(counts)
 
+    def reduce_counts(self, summarize: Callable[[DataFrame], DataFrame], **groups: Carried) -> DataFrame:
+        """Compute what ``summarize`` makes of :meth:`counts` into a scratch table, in small tasks throughout.
+
+        That suits counts in many groups: a value is held once for each, so few cells combine.
+        """
+        with shuffles_sized_for(self.spark, self.frames):
+            counts = self._counted(self._stacked(groups, spread_thinly), groups)
+            return materialize(summarize(counts.withColumn("byte_length", self.byte_length)))
+
     @property
     def includes_row(self) -> Column:
         """Whether a row of a long table belongs to one of these columns."""
@@ -300,17 +310,17 @@ class ColumnSet:
         counted = cells.groupBy("column_id", *groups, *self._slots.values()).agg(F.expr("count(1) AS freq"))
         return counted.withColumn("text", self._text)
 
-    def _stacked(self, carried: Mapping[str, Carried]) -> DataFrame:
+    def _stacked(self, carried: Mapping[str, Carried], deal: Deal = spread) -> DataFrame:
         if not self._columns:
             blank = self._prepared(self.frames[0], [], carried).limit(0)
             return blank.selectExpr(*carried, "0 AS column_id", "string(NULL) AS slot_0")
         return union_all(
-            self._stack_table(self.frames[frame], list(columns), carried)
+            self._stack_table(self.frames[frame], list(columns), carried, deal)
             for frame, columns in groupby(self._columns, key=lambda column: column.frame)
         )
 
     def _stack_table(
-        self, table: DataFrame, columns: Sequence[SourceColumn], carried: Mapping[str, Carried]
+        self, table: DataFrame, columns: Sequence[SourceColumn], carried: Mapping[str, Carried], deal: Deal
     ) -> DataFrame:
         arguments = [str(len(columns))]
         for column in columns:
@@ -321,7 +331,7 @@ class ColumnSet:
         stack = f"stack({', '.join(arguments)}) AS (column_id, {', '.join(self._slots.values())})"
         selected = [f"c{column.position}" for column in columns]
         rows = self._prepared(table, columns, carried).selectExpr(*selected, *carried)
-        return spread(rows).selectExpr(*carried, stack)
+        return deal(rows).selectExpr(*carried, stack)
 
     @staticmethod
     def _prepared(table: DataFrame, columns: Sequence[SourceColumn], carried: Mapping[str, Carried]) -> DataFrame:

@@ -28,7 +28,7 @@ _PROFILE_CHANGES = {
 def profile_by_period(columns: ColumnSet, period: Carried) -> DataFrame:
     """Counts, lengths and the commonest value of each column in each ``period`` that has rows."""
     commonest = "min(if(text IS NULL, NULL, struct(-freq AS rank, text)))"
-    figures = sizes(columns.counts(period=period), ["period", "column_id"], top=commonest)
+    figures = columns.reduce_counts(lambda counts: sizes(counts, ["period", "column_id"], top=commonest), period=period)
     return columns.label(figures).selectExpr(
         "period", "table_name", "field", *SIZE_FIELDS, "top.text AS top_value", "nvl(-top.rank, 0) AS top_freq"
     )

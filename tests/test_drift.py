@@ -1,9 +1,12 @@
+import uuid
+
 import pytest
 from pyspark.sql import functions as F
 
 from colcensus import ColumnSet, ProfileOptions, profile_tables
-from colcensus.operators.drift import pattern_drift, profile_changes, value_drift
-from tests.support import assert_same_rows, by_field, rows_of, table
+from colcensus.operators.drift import pattern_drift, profile_by_period, profile_changes, value_drift
+from colcensus.operators.frames import ROWS_PER_TASK
+from tests.support import assert_same_rows, by_field, rows_of, settings, table
 
 IS_OLD = "period = 'old'"
 
@@ -13,6 +16,37 @@ def periods(spark, sql_type, old, new):
     return ColumnSet.of({"t": table(spark, f"period string, v {sql_type}", rows)}, {"t": ["v"]})
 
 
+def profile_by_parity(rows):
+    """The figures of ``v`` for even and odd ids, and the number of tasks in each stage that ran."""
+    context, group = rows.sparkSession.sparkContext, uuid.uuid4().hex
+    context.setLocalProperty("spark.jobGroup.id", group)
+    try:
+        profile = profile_by_period(ColumnSet.of({"t": rows}, {"t": ["v"]}), F.expr("id % 2"))
+        figures = rows_of(profile.select("period", "rec_count", "cardinality", "top_value", "top_freq"))
+    finally:
+        context.setLocalProperty("spark.jobGroup.id", None)
+    context._jsc.sc().listenerBus().waitUntilEmpty()
+    tracker = context.statusTracker()
+    stages = {stage for job in tracker.getJobIdsForGroup(group) for stage in tracker.getJobInfo(job).stageIds}
+    return sorted(figures), sorted(info.numCompletedTasks for info in map(tracker.getStageInfo, stages) if info)
+
+
+def test_the_periods_of_a_large_table_are_counted_and_merged_in_small_tasks(spark, tmp_path):
+    rows = spark.range(1_200_000, numPartitions=12).selectExpr("id", "if(id < 6, 'x', sha2(string(id), 256)) AS v")
+    rows.write.parquet(f"{tmp_path}/rows", compression="none")
+    figures, tasks = profile_by_parity(spark.read.parquet(f"{tmp_path}/rows"))
+    assert figures == [(0, 600_000, 599_998, "x", 3), (1, 600_000, 599_998, "x", 3)]
+    assert min(tasks[-2:]) >= 5
+
+
+def test_the_periods_of_a_large_row_group_are_counted_in_small_tasks(spark, tmp_path):
+    spark.range(200_000, numPartitions=1).selectExpr("id", "nullif(id, 0) AS v").write.parquet(f"{tmp_path}/rows")
+    with settings(spark, {ROWS_PER_TASK: "2000"}):
+        figures, tasks = profile_by_parity(spark.read.parquet(f"{tmp_path}/rows"))
+    assert figures == [(0, 100_000, 99_999, "10", 1), (1, 100_000, 100_000, "1", 1)]
+    assert tasks[-1] >= 20
+
+
 @pytest.mark.usefixtures("any_capacity")
 def test_a_shifted_distribution(spark):
     columns = periods(spark, "int", old=range(100), new=[*range(30, 130), *[None] * 100])

@@ -70,6 +70,20 @@ def test_shuffles_grow_with_the_input_and_the_session_is_restored(spark):
         assert partitions(small) == 8
 
 
+def test_tasks_stay_small_as_the_input_grows_and_smaller_ones_are_kept(spark):
+    names = ["spark.sql.files.maxPartitionBytes", "spark.sql.adaptive.advisoryPartitionSizeInBytes"]
+
+    def task_sizes(rows):
+        with shuffles_sized_for(spark, [spark.range(rows)]):
+            return list(map(spark.conf.get, names))
+
+    usual = list(map(spark.conf.get, names))
+    assert task_sizes(2**24) == task_sizes(2**30) == [str(8 << 20), str(16 << 20)]
+    assert task_sizes(10) == usual
+    with settings(spark, dict.fromkeys(names, "1m")):
+        assert task_sizes(2**30) == ["1m", "1m"]
+
+
 def test_only_a_file_too_small_to_split_but_worth_sharing_is_spread(spark, tmp_path):
     for size, files, is_spread in [(100, 1, False), (200_000, 1, True), (200_000, 8, False)]:
         path = f"{tmp_path}/{size}-{files}"
