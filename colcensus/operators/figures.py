Add up each layer of a running profile only once

Symptom: merge_batch_profiles read 65.4 million rows for 1.7 million payments, and even a tiny batch paid for adding up the whole history again.
Evidence: After every batch, the totals and the first cut for the median each scanned all stored layers, one scan per layer: 27.4 million rows over four batches.
Fix: Each layer keeps subtotals by frequency and by slice of magnitude, made in one pass over that layer. Totals and the first cut come from those, and the remaining passes read all layers in one scan.
Effect, together with 2 more commits on this code: at 1 GB of input CPU 1554 -> 1255 s, shuffle 1.77 -> 1.77 GB, spill 0.00 -> 0.00 GB, read 7.39 -> 5.53 GB, longest task 7 -> 7 s, peak JVM execution memory of a task 235 -> 235 MB; at 6 GB of input CPU 6486 -> 3928 s, shuffle 13.66 -> 13.67 GB, spill 0.00 -> 0.00 GB, read 42.19 -> 31.52 GB, longest task 12 -> 14 s, peak JVM execution memory of a task 361 -> 361 MB; with hot keys, at 1 GB of input CPU 1625 -> 990 s, shuffle 1.75 -> 1.75 GB, spill 0.00 -> 0.00 GB, read 7.31 -> 5.46 GB, longest task 6 -> 5 s, peak JVM execution memory of a task 235 -> 235 MB.

@@ -6,7 +6,7 @@ import logging
 import math
 from fractions import Fraction
 
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
@@ -15,7 +15,7 @@ from colcensus.functions.numbers import number_of_sortable, plain_number, sortab
 from colcensus.operators.columns import ColumnSet, SourceColumn
 from colcensus.operators.frames import local_table
 from colcensus.operators.moments import decimal_text, exact_sums, rounded, rounded_root
-from colcensus.operators.ranks import percentiles
+from colcensus.operators.ranks import magnitude_slice, percentiles
 from colcensus.options import ProfileOptions
 from colcensus.schema import LIST_FIELDS, NUMERIC_FIELDS, QUARTILES, TIMESTAMP_FIELDS, profile_layout
 
@@ -32,13 +32,22 @@ _NOT_HERE = ("ver", "table_schema", *LIST_FIELDS, *QUARTILES)
 
 
 class ColumnFigures:
-    """One record for each column, so few that the last steps of the arithmetic are done on exact fractions."""
+    """One record for each column, so few that the last steps of the arithmetic are done on exact fractions.
+
+    Given the ``subtotals`` of all parts of the summary, the totals and the quartiles' first cut come from those.
+    """
 
     def __init__(
-        self, summary: DataFrame, columns: ColumnSet, options: ProfileOptions, unrounded: bool = False
+        self,
+        summary: DataFrame,
+        columns: ColumnSet,
+        options: ProfileOptions,
+        unrounded: bool = False,
+        subtotals: DataFrame | None = None,
     ) -> None:
-        self._summary, self._options, self._unrounded = summary, options, unrounded
-        totals = {record["column_id"]: record for record in _totals(summary).toArrow().to_pylist()}
+        self._summary, self._options, self._unrounded, self._subtotals = summary, options, unrounded, subtotals
+        pools = _pools(summary) if subtotals is None else subtotals.where("freq IS NOT NULL")
+        totals = {record["column_id"]: record for record in _totals(pools).toArrow().to_pylist()}
         self._records = [self._judged(column, totals.get(column.id, _NO_ROWS)) for column in columns]
         self._numeric = {record["column_id"]: record for record in self._records if record["is_numeric"]}
         if options.exact_statistics:
@@ -62,7 +71,7 @@ class ColumnFigures:
         else:
             rows = [(key, r["numbers"], r["size"], r["low"], r["high"]) for key, r in self._numeric.items()]
             schema = "column_id int, value_count bigint, size bigint, low double, high double"
-            quartiles = percentiles(numbers, QUARTILES, local_table(numbers.sparkSession, rows, schema))
+            quartiles = percentiles(numbers, QUARTILES, local_table(numbers.sparkSession, rows, schema), self._slices())
         return self.table().join(F.broadcast(quartiles.drop("value_count")), "column_id", "left")
 
     def _judged(self, column: SourceColumn, totals: dict) -> dict:
@@ -111,6 +120,12 @@ class ColumnFigures:
     def _numbers(self, column_ids: list[int]) -> DataFrame:
         return self._summary.where(F.col("column_id").isin(column_ids) & F.col("num").isNotNull())
 
+    def _slices(self) -> DataFrame | None:
+        if self._subtotals is None:
+            return None
+        slices = self._subtotals.where(F.col("column_id").isin(list(self._numeric)) & F.col("slice").isNotNull())
+        return slices.selectExpr("column_id", "slice", "size", "low", "high", "row_count AS freq")
+
     def _as_double(self, number: Fraction) -> float:
         try:
             return float(number if self._unrounded else rounded(number, self._options.precision))
@@ -118,16 +133,28 @@ class ColumnFigures:
             return math.inf if number > 0 else -math.inf
 
 
-def _totals(summary: DataFrame) -> DataFrame:
-    """One row for each column that has rows.
+def subtotals_of(part: DataFrame) -> DataFrame:
+    """Part of a summary in few rows, from one pass: per column, one for each ``freq`` and one for each ``slice``."""
+    values = part.withColumns({"short": _short_number(), "slice": magnitude_slice()})
+    groups = values.groupingSets([["column_id", "freq"], ["column_id", "slice"]], "column_id", "freq", "slice")
+    return groups.agg(*_per_pool(), *named(row_count="sum(freq)"))
 
-    Values are first pooled by their frequency, of which N rows allow fewer than sqrt(2N). Within a
-    pool all weigh the same, so Spark's stable one-pass variance applies, and the pools are then
-    combined by weight.
+
+def _pools(summary: DataFrame) -> DataFrame:
+    """Each column's values pooled by their frequency, of which N rows allow fewer than sqrt(2N).
+
+    Within a pool all weigh the same, so Spark's stable one-pass variance applies.
     """
+    return summary.withColumn("short", _short_number()).groupBy("column_id", "freq").agg(*_per_pool())
+
+
+def _short_number() -> Column:
     few_decimals = f"instr(text, '.') = 0 OR octet_length(text) - instr(text, '.') <= {_SHORT_DECIMALS}"
-    short = F.expr(f"if(num IS NOT NULL AND ({few_decimals}), try_cast(text AS {_SHORT_TYPE}), NULL)")
-    per_pool = named(
+    return F.expr(f"if(num IS NOT NULL AND ({few_decimals}), try_cast(text AS {_SHORT_TYPE}), NULL)")
+
+
+def _per_pool() -> list[Column]:
+    return named(
         entries="count(1)",
         filled="count_if(byte_length > 0)",
         present="count(byte_length)",
@@ -145,6 +172,10 @@ def _totals(summary: DataFrame) -> DataFrame:
         earliest="min(ts)",
         latest="max(ts)",
     )
+
+
+def _totals(pools: DataFrame) -> DataFrame:
+    """One row for each column that has rows, with its pools combined by weight."""
     per_column = named(
         rec_count="sum(entries * freq)",
         fill_count="sum(filled * freq)",
@@ -166,5 +197,4 @@ def _totals(summary: DataFrame) -> DataFrame:
     )
     column = "OVER (PARTITION BY column_id)"
     mean = F.expr(f"try_divide(sum(size * freq * pool_mean) {column}, sum(size * freq) {column})")
-    pools = summary.withColumn("short", short).groupBy("column_id", "freq").agg(*per_pool)
     return pools.withColumn("mean", mean).groupBy("column_id").agg(*per_column)

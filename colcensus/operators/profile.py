@@ -38,10 +38,18 @@ def profile_tables(tables: Tables, table_schema: str, options: ProfileOptions =
 
 
 def profile_of_summary(
-    summary: DataFrame, columns: ColumnSet, table_schema: str, options: ProfileOptions, layers: int = 1
+    summary: DataFrame,
+    columns: ColumnSet,
+    table_schema: str,
+    options: ProfileOptions,
+    layers: int = 1,
+    subtotals: DataFrame | None = None,
 ) -> DataFrame:
-    """Both stages from a stored value summary of so many ``layers``, without touching the source tables."""
-    profile, _ = _described(summary, columns, options, layers)
+    """Both stages from a stored value summary of so many ``layers``, without touching the source tables.
+
+    The layers' ``subtotals`` save passes over the summary.
+    """
+    profile, _ = _described(summary, columns, options, layers, subtotals)
     labels = {"ver": F.lit(options.version), "table_schema": F.lit(table_schema)}
     return conform(profile.withColumns(labels), profile_layout(options.exact_statistics))
 
@@ -103,10 +111,10 @@ def columns_without_statistics(profile: DataFrame) -> DataFrame:
 
 
 def _described(
-    summary: DataFrame, columns: ColumnSet, options: ProfileOptions, layers: int
+    summary: DataFrame, columns: ColumnSet, options: ProfileOptions, layers: int, subtotals: DataFrame | None = None
 ) -> tuple[DataFrame, ColumnFigures]:
     with alongside(columns.spark, lambda: column_lists(summary, columns, options, layers)) as lists:
-        figures = ColumnFigures(summary, columns, options)
+        figures = ColumnFigures(summary, columns, options, subtotals=subtotals)
         described = figures.with_quartiles().join(F.broadcast(lists.result()), "column_id", "left")
     if options.collation:
         groups = collated_values(summary, columns, options.collation).groupBy("column_id")

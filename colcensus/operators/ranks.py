@@ -36,14 +36,25 @@ def _holds(rank: str) -> str:
     return f"{rank} BETWEEN cum_freq - freq + 1 AND cum_freq"
 
 
-def percentiles(counts: DataFrame, percents: Mapping[str, float], extents: DataFrame | None = None) -> DataFrame:
+def magnitude_slice() -> Column:
+    """A number that never falls as ``num`` rises. It needs no range, so slices counted at different times add up.
+
+    Slices widen with their numbers. Halfway through a range from zero they are as narrow as a pass would cut them.
+    """
+    return F.expr(f"rint(signum(num) * log1p(abs(num)) * {_SLICES // 2})")
+
+
+def percentiles(
+    counts: DataFrame, percents: Mapping[str, float], extents: DataFrame | None = None, slices: DataFrame | None = None
+) -> DataFrame:
     """For each ``column_id``, its ``value_count`` and the number at each named percentile.
 
     Nothing is interpolated. A column in which some ``num`` is null is not numeric and gets no
     row. ``counts`` is read several times, so pass a stored table. Each pass keeps only the slices
     that hold a wanted rank, a thousandth of the range, and only what is left is sorted.
     ``num`` may also be text that sorts as its number does. Passing the ``value_count``, ``size``,
-    ``low`` and ``high`` of each numeric column as ``extents`` saves the first pass.
+    ``low`` and ``high`` of each numeric column as ``extents`` saves the first pass. Passing the
+    ``freq``, ``size``, ``low`` and ``high`` in each :func:`magnitude_slice` of theirs as ``slices`` saves the second.
     """
     if not all(0 <= percent <= 100 for percent in percents.values()):
         raise ValueError("percentiles must lie between 0 and 100")
@@ -63,7 +74,8 @@ def percentiles(counts: DataFrame, percents: Mapping[str, float], extents: DataF
         crowded = [row for row in found if row["size"] > limit]
         if all(row["low"] == row["high"] for row in crowded):
             break
-        ranges = _ranges_holding_ranks(candidates, percents)
+        ranges = _ranges_holding_ranks(_cut(candidates) if slices is None else _added_up(slices), percents)
+        slices = None
 
     if crowded:
         # Many spellings of one number cannot be cut apart, but they add up to one row.
@@ -74,14 +86,28 @@ def percentiles(counts: DataFrame, percents: Mapping[str, float], extents: DataF
     return ranked.groupBy("column_id").agg(*named(value_count="max(value_count)", **wanted))
 
 
-def _ranges_holding_ranks(candidates: DataFrame, percents: Mapping[str, float]) -> DataFrame:
-    ranks = [f"greatest({rank_of(percent, 'value_count')}, 1)" for percent in percents.values()]
+def _cut(candidates: DataFrame) -> DataFrame:
     is_text = dict(candidates.dtypes)["num"] == "string"
     return (
         candidates.withColumn("slice", _text_slice() if is_text else _slice_number(str(_SLICES)))
         .groupBy("column_id", "value_count", "rows_before", "slice")
         .agg(*_extent(), *named(freq="sum(freq)"))
-        .withColumn("cum_freq", _rows_through("slice"))
+    )
+
+
+def _added_up(slices: DataFrame) -> DataFrame:
+    """The cut of whole columns, from slices that were counted in parts."""
+    return (
+        slices.groupBy("column_id", "slice")
+        .agg(*named(size="sum(size)", low="min(low)", high="max(high)", freq="sum(freq)"))
+        .selectExpr("*", "sum(freq) OVER (PARTITION BY column_id) AS value_count", "0L AS rows_before")
+    )
+
+
+def _ranges_holding_ranks(slices: DataFrame, percents: Mapping[str, float]) -> DataFrame:
+    ranks = [f"greatest({rank_of(percent, 'value_count')}, 1)" for percent in percents.values()]
+    return (
+        slices.withColumn("cum_freq", _rows_through("slice"))
         .where(" OR ".join(map(_holds, ranks)))
         .selectExpr("column_id", "value_count", "cum_freq - freq AS rows_before", "size", "low", "high")
     )

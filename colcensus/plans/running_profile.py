@@ -2,7 +2,10 @@
 
 from __future__ import annotations
 
+import hashlib
+import json
 import logging
+from collections.abc import Callable
 from dataclasses import replace
 
 from pyspark.sql import DataFrame, SparkSession
@@ -10,7 +13,7 @@ from pyspark.sql import functions as F
 
 from colcensus.functions import named
 from colcensus.operators.columns import ColumnSet
-from colcensus.operators.figures import ColumnFigures
+from colcensus.operators.figures import ColumnFigures, subtotals_of
 from colcensus.operators.frames import possibly_matching
 from colcensus.operators.parallelism import shuffles_sized_for
 from colcensus.operators.profile import profile_of_summary
@@ -34,7 +37,8 @@ class RunningProfile:
     Exact cardinalities and quartiles need every distinct value, so the summary grows with those,
     not with the rows. A batch adds a layer with only its own values, each with how often it occurred
     ``earlier``. All figures follow from the layers as they lie, so the stored values are scanned
-    but neither shuffled nor rewritten, except when layers of one size are merged.
+    but neither shuffled nor rewritten, except when layers of one size are merged. Each layer keeps its
+    subtotals, so earlier layers are not added up again.
 
     A layer and its batch's name are published together, so a batch that is submitted again counts
     once. If only the latest batches can come again, ``remembered`` says how many names to keep.
@@ -56,7 +60,7 @@ class RunningProfile:
             log.info("batch %s is already in the summary", batch_name)
             return False
         notes = {"options": self._shape, "batches": [batch_name, *included][: self._remembered]}
-        history = [self._store.read()] if included else []
+        history = [self._values()] if included else []
         with scratch_scope(), shuffles_sized_for(batch.spark, [*batch.frames, *history]):
             summarize = stored_summary if history else value_summary
             layer = batch.label(summarize(batch, self._options)).drop("column_id")
@@ -72,18 +76,43 @@ class RunningProfile:
 
     def profile(self, columns: ColumnSet, table_schema: str) -> DataFrame:
         """The full profile of ``columns`` over all batches so far, from the summary alone."""
-        layers = len(self._store.paths())
-        return profile_of_summary(self._summary(columns), columns, table_schema, self._options, layers)
+        layers, subtotals = len(self._store.paths()), self._per_layer("subtotals", columns, subtotals_of)
+        return profile_of_summary(self._summary(columns), columns, table_schema, self._options, layers, subtotals)
 
     def statistics(self, columns: ColumnSet) -> DataFrame:
         """Counts and lengths so far and, for numeric types, the unrounded mean, deviation and median."""
         ignoring_nulls = replace(self._options, inference="lenient", exact_statistics=False)
-        summary = self._summary(columns).withColumn("num", F.when(columns.numbers().includes_row, F.col("num")))
-        figures = ColumnFigures(summary, columns, ignoring_nulls, unrounded=True)
+        numbers = columns.numbers()
+
+        def by_type(summary: DataFrame) -> DataFrame:
+            return summary.withColumn("num", F.when(numbers.includes_row, F.col("num")))
+
+        subtotals = self._per_layer("subtotals", columns, lambda layer: subtotals_of(by_type(layer)), numbers.ids)
+        summary = by_type(self._summary(columns))
+        figures = ColumnFigures(summary, columns, ignoring_nulls, unrounded=True, subtotals=subtotals)
         return figures.with_quartiles().select(*RUNNING_STATISTICS)
 
     def _summary(self, columns: ColumnSet) -> DataFrame:
-        return self._store.read().join(F.broadcast(columns.labels), ["table_name", "field"]).drop("table_name", "field")
+        return _of_columns(self._values(), columns)
+
+    def _values(self) -> DataFrame:
+        """The layers all have the same types, so one scan reads them."""
+        return self._store.spark.read.schema(self._store.read().schema).parquet(*self._store.paths())
+
+    def _per_layer(
+        self, name: str, columns: ColumnSet, derive: Callable[[DataFrame], DataFrame], setting: object = None
+    ) -> DataFrame:
+        """What ``derive`` makes of each layer's summary of ``columns``, kept for just those and that ``setting``."""
+
+        def of_layer(layer: DataFrame) -> DataFrame:
+            return derive(_of_columns(layer, columns))
+
+        variant = hashlib.sha256(json.dumps([columns.ids, columns.names, setting]).encode()).hexdigest()[:16]
+        return self._store.per_layer(f"{name}-{variant}", of_layer)
+
+
+def _of_columns(values: DataFrame, columns: ColumnSet) -> DataFrame:
+    return values.join(F.broadcast(columns.labels), ["table_name", "field"]).drop("table_name", "field")
 
 
 def _one_row_per_value(layers: DataFrame) -> DataFrame:

@@ -83,6 +83,23 @@ class FolderStore(Store):
             raise FileNotFoundError(f"nothing is stored at {self.path}")
         return self._rows_of(layers)
 
+    def per_layer(self, name: str, derive: Callable[[DataFrame], DataFrame]) -> DataFrame:
+        """What ``derive`` makes of each layer's own rows, all in one table.
+
+        A layer never changes, so its share is computed once and kept under ``name`` in the layer's
+        subfolder, where readers of the rows pass over it. A name must always mean the same ``derive``.
+        """
+        layers, _ = self._current()
+        if not layers:
+            raise FileNotFoundError(f"nothing is stored at {self.path}")
+        paths = []
+        for layer in layers:
+            share = FolderStore(self.spark, f"{self.path}/{layer.name}/_{name}")
+            if not share.exists():
+                share.replace(derive(self._rows_of([layer])))
+            paths += share.paths()
+        return self.spark.read.schema(share.read().schema).parquet(*paths)
+
     def replace(self, rows: DataFrame) -> None:
         self._publish([self._write(rows)], {})
 

@@ -1,12 +1,14 @@
 from __future__ import annotations
 
 import os
+from collections import Counter
 from collections.abc import Iterator
 from pathlib import Path
+from urllib.parse import unquote, urlparse
 
 import duckdb
 import pytest
-from pyspark.sql import SparkSession
+from pyspark.sql import DataFrameWriter, SparkSession
 
 from colcensus import FolderStore
 from colcensus.operators.frames import BROADCAST_BYTES, ROWS_PER_TASK
@@ -58,6 +60,27 @@ def store(spark: SparkSession, tmp_path: Path):
     return lambda name="result": FolderStore(spark, str(tmp_path / name))
 
 
+@pytest.fixture
+def passes(spark: SparkSession, monkeypatch: pytest.MonkeyPatch) -> Counter[str]:
+    """For each Parquet folder, the number of queries so far that have read it."""
+    counted: Counter[str] = Counter()
+
+    def watch(owner: type, name: str) -> None:
+        action = getattr(owner, name)
+
+        def watched(self, *arguments, **options):
+            rows = self._df if owner is DataFrameWriter else self
+            counted.update({os.path.dirname(unquote(urlparse(file).path)) for file in rows.inputFiles()})
+            return action(self, *arguments, **options)
+
+        monkeypatch.setattr(owner, name, watched)
+
+    frame = type(spark.range(0))
+    for owner, name in [(frame, "collect"), (frame, "toArrow"), (DataFrameWriter, "parquet")]:
+        watch(owner, name)
+    return counted
+
+
 @pytest.fixture(params=["roomy", "cramped"])
 def any_capacity(request: pytest.FixtureRequest, spark: SparkSession) -> Iterator[None]:
     """Runs a test twice, the second time with limits so low that tiny inputs take the large-data paths."""
