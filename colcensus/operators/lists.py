Build a running profile's lists from each layer's entries

Symptom: stream_profile worked out its modes and patterns from the whole stored summary after every micro-batch, so each batch cost more than the one before.
Evidence: The two list passes read 2.3, 4.6 and 6.9 million rows for three equal batches, 13.8 million of the 33.9 million read in all.
Fix: Each layer keeps its pattern counts, its clipped values and its leading values, and the lists merge those. A value that leads overall also leads in the last layer that has it, so the lists stay exact.
Effect, together with 2 more commits on this code: at 1 GB of input CPU 1289 -> 852 s, shuffle 1.60 -> 1.60 GB, spill 0.00 -> 0.00 GB, read 5.51 -> 3.84 GB, longest task 7 -> 6 s, peak JVM execution memory of a task 201 -> 201 MB; at 6 GB of input CPU 5635 -> 4230 s, shuffle 11.95 -> 11.92 GB, spill 1.50 -> 1.53 GB, read 32.45 -> 22.64 GB, longest task 41 -> 51 s, peak JVM execution memory of a task 1451 -> 1653 MB; with hot keys, at 1 GB of input CPU 1086 -> 753 s, shuffle 1.56 -> 1.56 GB, spill 0.00 -> 0.00 GB, read 5.46 -> 3.80 GB, longest task 6 -> 5 s, peak JVM execution memory of a task 201 -> 201 MB.

@@ -19,28 +19,52 @@ _SAMPLED_ONE_IN = 100
 _STORED_ENTRY_BYTES = 32
 
 
-def column_lists(summary: DataFrame, columns: ColumnSet, options: ProfileOptions, layers: int = 1) -> DataFrame:
-    """``column_id`` and the lists, from two passes over a stored summary that has a value in up to ``layers`` rows."""
-    is_large = estimated_bytes(summary) >= rows_per_task(summary.sparkSession) * _STORED_ENTRY_BYTES
-    length = options.max_char_length
-    regrouped = materialize(_regrouped(summary, length, with_sample=is_large))
-    patterns = regrouped.where("kind = 'pattern'").drop("kind")
+def column_lists(
+    summary: DataFrame, columns: ColumnSet, options: ProfileOptions, entries: DataFrame | None = None
+) -> DataFrame:
+    """``column_id`` and the lists, from two passes over a stored summary.
+
+    A summary in layers needs the :func:`list_entries` of each as ``entries``, and is then read only for a collation.
+    """
+    if entries is None:
+        regrouped, intact = _candidates(summary, options)
+        entries = regrouped.unionByName(intact)
+    else:
+        # An intact value's frequency already includes the layers below.
+        total = named(freq="if(kind = 'intact', max(freq), sum(freq))")
+        entries = entries.groupBy("kind", "column_id", "text").agg(*total)
     if options.collation:
-        patterns = collated_values(patterns, columns, options.collation)
+        patterns = collated_values(entries.where("kind = 'pattern'").drop("kind"), columns, options.collation)
         leading = ranked_entries(collated_values(summary, columns, options.collation), options.max_modes)
         # Ranked on the whole texts and only then clipped, so the place stands in for the frequency.
-        values = leading.select("column_id", clip_value("text", length).alias("text"), *named(freq="-place"))
-    else:
-        intact = summary.where(f"(byte_length > {length}) IS NOT TRUE")
-        values = intact.selectExpr("column_id", "text", "earlier + freq AS freq")
-        if is_large:
-            values = contenders(values, regrouped.where("kind = 'sample'"), options.max_modes)
-        if layers > 1:
-            leading = ranked_entries(values, options.max_modes * layers)
-            values = leading.groupBy("column_id", "text").agg(*named(freq="max(freq)"))
-        values = values.unionByName(regrouped.where("kind = 'clipped'").drop("kind"))
-    entries = patterns.withColumn("list", F.explode(F.lit(["popular_patterns", "rare_patterns"])))
-    return _joined_lists(entries.unionByName(values.withColumn("list", F.lit("modes"))), options)
+        clipped = clip_value("text", options.max_char_length).alias("text")
+        values = leading.select("column_id", clipped, *named(freq="-place", kind="'clipped'"))
+        entries = patterns.withColumn("kind", F.lit("pattern")).unionByName(values)
+    lists = F.expr("if(kind = 'pattern', array('popular_patterns', 'rare_patterns'), array('modes'))")
+    return _joined_lists(entries.withColumn("list", F.explode(lists)), options)
+
+
+def list_entries(layer: DataFrame, options: ProfileOptions) -> DataFrame:
+    """All that the lists need of one layer of a summary: its patterns, its clipped values and its leading others.
+
+    A value that leads overall also leads in the last layer that has it, where its frequency is complete.
+    """
+    regrouped, intact = _candidates(layer, options)
+    if options.collation:
+        return regrouped
+    return regrouped.unionByName(ranked_entries(intact, options.max_modes).drop("place"))
+
+
+def _candidates(summary: DataFrame, options: ProfileOptions) -> tuple[DataFrame, DataFrame]:
+    """``(kind, column_id, text, freq)`` of the patterns and clipped values, and of the intact ones that may lead."""
+    is_large = estimated_bytes(summary) >= rows_per_task(summary.sparkSession) * _STORED_ENTRY_BYTES
+    length = options.max_char_length
+    regrouped = materialize(_regrouped(summary, length, with_sample=is_large))
+    intact = summary.where(f"(byte_length > {length}) IS NOT TRUE")
+    intact = intact.selectExpr("'intact' AS kind", "column_id", "text", "earlier + freq AS freq")
+    if is_large:
+        intact = contenders(intact, regrouped.where("kind = 'sample'"), options.max_modes)
+    return regrouped.where("kind != 'sample'"), intact
 
 
 def _joined_lists(entries: DataFrame, options: ProfileOptions) -> DataFrame:

@@ -42,14 +42,14 @@ def profile_of_summary(
     columns: ColumnSet,
     table_schema: str,
     options: ProfileOptions,
-    layers: int = 1,
+    entries: DataFrame | None = None,
     subtotals: DataFrame | None = None,
 ) -> DataFrame:
-    """Both stages from a stored value summary of so many ``layers``, without touching the source tables.
+    """Both stages from a stored value summary, without touching the source tables.
 
-    The layers' ``subtotals`` save passes over the summary.
+    A summary in layers needs their list ``entries``. Their ``subtotals`` save further passes over it.
     """
-    profile, _ = _described(summary, columns, options, layers, subtotals)
+    profile, _ = _described(summary, columns, options, entries, subtotals)
     labels = {"ver": F.lit(options.version), "table_schema": F.lit(table_schema)}
     return conform(profile.withColumns(labels), profile_layout(options.exact_statistics))
 
@@ -65,7 +65,7 @@ def first_stage(
     summary: DataFrame, columns: ColumnSet, table_schema: str, options: ProfileOptions
 ) -> tuple[DataFrame, ColumnFigures]:
     """Counts, lengths, type flags, quartiles, modes and patterns, and the figures that the second stage needs."""
-    described, figures = _described(summary, columns, options, layers=1)
+    described, figures = _described(summary, columns, options)
     stage = described.withColumn("table_schema", F.lit(table_schema))
     return conform(stage, first_stage_layout(options.exact_statistics)), figures
 
@@ -111,9 +111,13 @@ def columns_without_statistics(profile: DataFrame) -> DataFrame:
 
 
 def _described(
-    summary: DataFrame, columns: ColumnSet, options: ProfileOptions, layers: int, subtotals: DataFrame | None = None
+    summary: DataFrame,
+    columns: ColumnSet,
+    options: ProfileOptions,
+    entries: DataFrame | None = None,
+    subtotals: DataFrame | None = None,
 ) -> tuple[DataFrame, ColumnFigures]:
-    with alongside(columns.spark, lambda: column_lists(summary, columns, options, layers)) as lists:
+    with alongside(columns.spark, lambda: column_lists(summary, columns, options, entries)) as lists:
         figures = ColumnFigures(summary, columns, options, subtotals=subtotals)
         described = figures.with_quartiles().join(F.broadcast(lists.result()), "column_id", "left")
     if options.collation:

@@ -7,6 +7,7 @@ import json
 import logging
 from collections.abc import Callable
 from dataclasses import replace
+from functools import partial
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
@@ -15,10 +16,12 @@ from colcensus.functions import named
 from colcensus.operators.columns import ColumnSet
 from colcensus.operators.figures import ColumnFigures, subtotals_of
 from colcensus.operators.frames import possibly_matching
+from colcensus.operators.lists import list_entries
 from colcensus.operators.parallelism import shuffles_sized_for
 from colcensus.operators.profile import profile_of_summary
 from colcensus.operators.summary import SIZE_FIELDS, stored_summary, value_summary
 from colcensus.options import ProfileOptions
+from colcensus.session import alongside
 from colcensus.sinks import FolderStore
 from colcensus.workspace import scratch_scope
 
@@ -38,7 +41,7 @@ class RunningProfile:
     not with the rows. A batch adds a layer with only its own values, each with how often it occurred
     ``earlier``. All figures follow from the layers as they lie, so the stored values are scanned
     but neither shuffled nor rewritten, except when layers of one size are merged. Each layer keeps its
-    subtotals, so earlier layers are not added up again.
+    subtotals and list entries, so earlier layers are not added up again.
 
     A layer and its batch's name are published together, so a batch that is submitted again counts
     once. If only the latest batches can come again, ``remembered`` says how many names to keep.
@@ -76,8 +79,11 @@ class RunningProfile:
 
     def profile(self, columns: ColumnSet, table_schema: str) -> DataFrame:
         """The full profile of ``columns`` over all batches so far, from the summary alone."""
-        layers, subtotals = len(self._store.paths()), self._per_layer("subtotals", columns, subtotals_of)
-        return profile_of_summary(self._summary(columns), columns, table_schema, self._options, layers, subtotals)
+        options = self._options
+        listed = partial(list_entries, options=options)
+        with alongside(columns.spark, lambda: self._per_layer("lists", columns, listed, options.max_modes)) as entries:
+            subtotals = self._per_layer("subtotals", columns, subtotals_of)
+        return profile_of_summary(self._summary(columns), columns, table_schema, options, entries.result(), subtotals)
 
     def statistics(self, columns: ColumnSet) -> DataFrame:
         """Counts and lengths so far and, for numeric types, the unrounded mean, deviation and median."""

@@ -4,7 +4,7 @@ import statistics
 
 import pytest
 
-from colcensus import ColumnSet, profile_tables
+from colcensus import ColumnSet, ProfileOptions, profile_tables
 from colcensus.operators.frames import ROWS_PER_TASK
 from colcensus.plans.running_profile import RunningProfile
 from tests.support import assert_same_rows, by_field, column_of, plan_of, rows_of, settings, table
@@ -51,3 +51,29 @@ def test_subtotals_serve_only_the_columns_and_typing_that_they_were_made_for(spa
     expected = rows_of(profile_tables({"t": rows}, "s"))
     for selected in (columns, ColumnSet.of({"t": rows.select("code", "v")})):
         assert_same_rows(rows_of(running.profile(selected, "s")), expected)
+
+
+def test_lists_do_not_read_earlier_layers(spark, store, passes):
+    for name, values in {"first": ["a", "a", "B"], "second": ["B", "B", "c"]}.items():
+        running, batch = RunningProfile(spark, store().path), column_of(spark, "string", v=values)
+        running.add(name, batch)
+        passes.clear()
+        found = by_field(running.profile(batch, "s"), "modes", "popular_patterns")
+    first, second = store().paths()
+    assert passes[first] == 0 < passes[second]
+    assert found == {"v": ("B, a, c", "A, a")}
+
+
+@pytest.mark.usefixtures("any_capacity")
+@pytest.mark.parametrize("collation", [None, "UNICODE_CI_AI"])
+def test_lists_add_up_nulls_clipped_values_and_values_that_lead_no_batch(spark, store, collation):
+    def options(max_modes):
+        return ProfileOptions(max_char_length=3, max_modes=max_modes, max_patterns=2, collation=collation)
+
+    batches = [[*"aaazz", None, "", "long1"], [], [*"bbbzzZ", None, None, "long1", "long2", "éé", "7"]]
+    for number, values in enumerate(batches):
+        RunningProfile(spark, store().path, options(1)).add(str(number), column_of(spark, "string", v=values))
+    whole = {"v": table(spark, "v string", [(value,) for values in batches for value in values])}
+    for max_modes in (1, 6):
+        found = RunningProfile(spark, store().path, options(max_modes)).profile(ColumnSet.of(whole), "s")
+        assert_same_rows(rows_of(found), rows_of(profile_tables(whole, "s", options(max_modes))))
