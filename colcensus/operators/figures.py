Find exact quartiles and extremes by their doubles first

Symptom: profile_exact_statistics read 49.6 million rows for 2.0 million input rows, passing over each table's value summary eight or nine times.
Evidence: The extremes, the quartiles' ranges, every cut and the final ranking each built a sortable text for all numbers again. Those queries took about half of the CPU time, though the totals already held each column's range as doubles.
Fix: Quartiles are narrowed on the stored doubles, and only the numbers left are compared digit by digit; long numbers that share a double are still cut by their text. Extremes of up to 15 characters are read back from the totals, where no digit is lost.
Effect, together with 2 more commits on this code: at 1 GB of input CPU 1383 -> 1056 s, shuffle 0.80 -> 0.80 GB, spill 0.00 -> 0.00 GB, read 6.02 -> 4.11 GB, longest task 12 -> 10 s, peak JVM execution memory of a task 201 -> 134 MB; at 6 GB of input CPU 7014 -> 3867 s, shuffle 4.77 -> 4.78 GB, spill 0.00 -> 0.00 GB, read 36.36 -> 22.65 GB, longest task 27 -> 27 s, peak JVM execution memory of a task 470 -> 185 MB; with hot keys, at 1 GB of input CPU 1211 -> 687 s, shuffle 0.79 -> 0.79 GB, spill 0.00 -> 0.00 GB, read 5.96 -> 4.07 GB, longest task 13 -> 6 s, peak JVM execution memory of a task 201 -> 134 MB.

@@ -23,6 +23,8 @@ log = logging.getLogger(__name__)
 
 # Squaring costs the square of a number's length, so exact statistics stop at this many characters.
 LONGEST_EXACT_NUMBER = 1000
+# Any number of up to this many digits can be read back from its nearest double.
+_DOUBLE_DIGITS = 15
 
 # Most numbers fit this type, and are summed in the main pass. Columns with others take one more.
 _SHORT_DECIMALS = 6
@@ -51,7 +53,8 @@ class ColumnFigures:
         self._records = [self._judged(column, totals.get(column.id, _NO_ROWS)) for column in columns]
         self._numeric = {record["column_id"]: record for record in self._records if record["is_numeric"]}
         if options.exact_statistics:
-            self._add_exact_statistics()
+            self._add_exact_extremes(columns)
+            self._add_exact_moments()
         else:
             self._add_floating_statistics()
 
@@ -65,13 +68,10 @@ class ColumnFigures:
     def with_quartiles(self) -> DataFrame:
         """The :meth:`table` with the quartiles, for which only the numeric columns are read again."""
         numbers = self._numbers(list(self._numeric))
-        if self._options.exact_statistics:
-            ranked = percentiles(numbers.withColumn("num", sortable_number(F.col("text"))), QUARTILES)
-            quartiles = ranked.withColumns({name: number_of_sortable(name) for name in QUARTILES})
-        else:
-            rows = [(key, r["numbers"], r["size"], r["low"], r["high"]) for key, r in self._numeric.items()]
-            schema = "column_id int, value_count bigint, size bigint, low double, high double"
-            quartiles = percentiles(numbers, QUARTILES, local_table(numbers.sparkSession, rows, schema), self._slices())
+        rows = [(key, r["numbers"], r["size"], r["low"], r["high"]) for key, r in self._numeric.items()]
+        schema = "column_id int, value_count bigint, size bigint, low double, high double"
+        extents = local_table(numbers.sparkSession, rows, schema)
+        quartiles = percentiles(numbers, QUARTILES, extents, self._slices(), as_text=self._options.exact_statistics)
         return self.table().join(F.broadcast(quartiles.drop("value_count")), "column_id", "left")
 
     def _judged(self, column: SourceColumn, totals: dict) -> dict:
@@ -99,9 +99,22 @@ class ColumnFigures:
             mean = self._as_double(total / record["numbers"])
             record |= zip(NUMERIC_FIELDS, (record["low"], record["high"], mean, deviation))
 
-    def _add_exact_statistics(self) -> None:
+    def _add_exact_extremes(self, columns: ColumnSet) -> None:
+        """The totals have the extremes of short numbers. Columns with others take one more pass."""
+        # A float's double is not always the one nearest to its text.
+        floats = columns.where(lambda column: isinstance(column.dtype, T.FloatType)).ids
+        long_ones = []
+        for column_id, record in self._numeric.items():
+            if record["max_length"] > _DOUBLE_DIGITS or column_id in floats:
+                long_ones.append(column_id)
+            else:
+                low, high = (decimal_text(Fraction(repr(record[end])), _DOUBLE_DIGITS) for end in ("low", "high"))
+                record |= {"numeric_min": low, "numeric_max": high}
+        if not long_ones:
+            return
+
         key, length = sortable_number(F.col("text")), F.length(plain_number(F.col("text")))
-        by_column = self._numbers(list(self._numeric)).groupBy("column_id")
+        by_column = self._numbers(long_ones).groupBy("column_id")
         extremes = by_column.agg(number_of_sortable(F.min(key)), number_of_sortable(F.max(key)), F.max(length))
         for column_id, low, high, longest in extremes.collect():
             if longest <= LONGEST_EXACT_NUMBER:
@@ -110,6 +123,7 @@ class ColumnFigures:
                 record = self._numeric.pop(column_id)
                 log.warning("%(table_name)s.%(field)s has numbers too long for exact statistics", record)
 
+    def _add_exact_moments(self) -> None:
         sums, digits = exact_sums(self._numbers(list(self._numeric)), with_squares=True), self._options.precision
         for column_id, record in self._numeric.items():
             mean = sums[column_id].total / record["numbers"]

@@ -14,6 +14,7 @@ from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from colcensus.functions import named
+from colcensus.functions.numbers import number_of_sortable, sortable_number
 from colcensus.operators.frames import join_on, local_table, lookup, rows_per_task
 from colcensus.workspace import materialize
 
@@ -45,7 +46,11 @@ def magnitude_slice() -> Column:
 
 
 def percentiles(
-    counts: DataFrame, percents: Mapping[str, float], extents: DataFrame | None = None, slices: DataFrame | None = None
+    counts: DataFrame,
+    percents: Mapping[str, float],
+    extents: DataFrame | None = None,
+    slices: DataFrame | None = None,
+    as_text: bool = False,
 ) -> DataFrame:
     """For each ``column_id``, its ``value_count`` and the number at each named percentile.
 
@@ -55,17 +60,42 @@ def percentiles(
     ``num`` may also be text that sorts as its number does. Passing the ``value_count``, ``size``,
     ``low`` and ``high`` of each numeric column as ``extents`` saves the first pass. Passing the
     ``freq``, ``size``, ``low`` and ``high`` in each :func:`magnitude_slice` of theirs as ``slices`` saves the second.
+
+    With ``as_text``, each ``num`` is the double for a number's ``text``, and the results are plain decimal
+    text with every digit. Rounding keeps numbers in order, so only the texts that the doubles leave are compared.
     """
     if not all(0 <= percent <= 100 for percent in percents.values()):
         raise ValueError("percentiles must lie between 0 and 100")
-    spark = counts.sparkSession
-    # Another pass costs less than a large sort, so narrow down well below what a task could take.
-    limit = rows_per_task(spark) // 10
-    counts = counts.select("column_id", "num", "freq")
+    counts = counts.select("column_id", "num", "freq", *(["text"] if as_text else []))
     if extents is None:
         totals = named(value_count="sum(freq)", numbers="count(num)")
         extents = counts.groupBy("column_id").agg(*_extent(), *totals).where("numbers = size")
     ranges = extents.selectExpr("column_id", "value_count", "0L AS rows_before", "size", "low", "high")
+    candidates, crowded = _narrowed(counts, ranges, percents, slices)
+
+    if as_text:
+        candidates = candidates.withColumn("num", sortable_number(F.col("text")))
+        if crowded:
+            # Many long numbers round to one double, and only their digits can cut them apart.
+            ranges = candidates.groupBy("column_id", "value_count", "rows_before").agg(*_extent())
+            candidates, crowded = _narrowed(candidates.select("column_id", "num", "freq"), ranges, percents)
+    if crowded:
+        # Many spellings of one number cannot be cut apart, but they add up to one row.
+        same_number = candidates.groupBy("column_id", "value_count", "rows_before", "num")
+        candidates = same_number.agg(*named(freq="sum(freq)"))
+    wanted = {name: value_at(percent, "value_count") for name, percent in percents.items()}
+    ranked = candidates.repartition("column_id").withColumn("cum_freq", _rows_through("num"))
+    found = ranked.groupBy("column_id").agg(*named(value_count="max(value_count)", **wanted))
+    return found.withColumns({name: number_of_sortable(name) for name in percents}) if as_text else found
+
+
+def _narrowed(
+    counts: DataFrame, ranges: DataFrame, percents: Mapping[str, float], slices: DataFrame | None = None
+) -> tuple[DataFrame, bool]:
+    """The ``counts`` around the wanted ranks, each with its range, and whether a range is crowded by one ``num``."""
+    spark = counts.sparkSession
+    # Another pass costs less than a large sort, so narrow down well below what a task could take.
+    limit = rows_per_task(spark) // 10
     while True:
         # At most one range per column and percentile, however large the tables are.
         found = ranges.collect()
@@ -73,18 +103,10 @@ def percentiles(
         candidates = counts.join(ranges, "column_id").where("num >= low AND num <= high")
         crowded = [row for row in found if row["size"] > limit]
         if all(row["low"] == row["high"] for row in crowded):
-            break
+            return candidates, bool(crowded)
         ranges = _ranges_holding_ranks(_cut(candidates) if slices is None else _added_up(slices), percents)
         slices = None
 
-    if crowded:
-        # Many spellings of one number cannot be cut apart, but they add up to one row.
-        same_number = candidates.groupBy("column_id", "value_count", "rows_before", "num")
-        candidates = same_number.agg(*named(freq="sum(freq)"))
-    wanted = {name: value_at(percent, "value_count") for name, percent in percents.items()}
-    ranked = candidates.repartition("column_id").withColumn("cum_freq", _rows_through("num"))
-    return ranked.groupBy("column_id").agg(*named(value_count="max(value_count)", **wanted))
-
 
 def _cut(candidates: DataFrame) -> DataFrame:
     is_text = dict(candidates.dtypes)["num"] == "string"

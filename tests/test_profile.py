@@ -12,10 +12,13 @@ from hypothesis import strategies as st
 
 from colcensus import PROFILE_SCHEMA, ProfileOptions, profile_tables
 from colcensus.jobs.profiles import profile_exact_statistics
+from colcensus.operators.figures import ColumnFigures
+from colcensus.operators.frames import ROWS_PER_TASK
 from colcensus.operators.inference import route_by_type
 from colcensus.operators.profile import columns_without_statistics
+from colcensus.operators.summary import stored_summary
 from colcensus.schema import NUMERIC_FIELDS, QUARTILES
-from tests.support import assert_same_rows, by_field, rows_of, table
+from tests.support import assert_same_rows, by_field, column_of, rows_of, settings, table
 
 TEXT_FIGURES = ["rec_count", "fill_count", "cardinality", "min_length", "max_length", "ave_length"]
 LISTS = ["modes", "popular_patterns", "rare_patterns"]
@@ -126,6 +129,34 @@ def test_exact_statistics_keep_every_digit(spark):
     assert by_field(columns_without_statistics(result), "max_length") == {"too_long": (1001,)}
 
 
+def test_exact_statistics_of_short_numbers_take_four_passes(spark, passes):
+    texts = [f"{number}.25" for number in range(-1000, 3000)] + ["7.25"] * 900
+    columns, options = column_of(spark, "string", v=texts), ProfileOptions(exact_statistics=True)
+    with settings(spark, {ROWS_PER_TASK: "500"}):
+        result = ColumnFigures(stored_summary(columns, options), columns, options).with_quartiles()
+        assert by_field(result, *NUMERIC_FIELDS, *QUARTILES) == {"v": exact_by_hand(texts)}
+    assert list(passes.values()) == [4]
+
+
+@pytest.mark.usefixtures("any_capacity")
+def test_exact_statistics_owe_no_digit_to_a_double(spark):
+    cases = {
+        "one_double": [f"{sign}1.{step:030}" for step in range(12) for sign in ("", "-", "+0")],
+        "short": ["999999999999999", "-0.000000000001", "0.0000000000001", "+007.10", "7.1", "7.1"],
+        "just_too_long": ["9007199254740993", "9007199254740995"],
+        "infinite": [f"{sign}{'9' * 330}{step}" for step in range(3) for sign in ("", "-")],
+        "vanishing": [f"{sign}0.{'0' * 330}{step}" for step in range(3) for sign in ("", "-")],
+        "negative_zero": ["-0", "-0.0"],
+        "with_null": ["1", "1", None],
+        "with_blank": ["1", ""],
+    }
+    typed = {"single float": [1e11, 0.1, 1.4e-45], "wide double": [1e11, 0.1, -1e-7], "no_rows int": []}
+    result = profile(spark, {f"{name} string": texts for name, texts in cases.items()} | typed, exact_statistics=True)
+    cases |= {"single": ["100000000000", "0.1", f"0.{1:045}"], "wide": ["100000000000", "0.1", "-0.0000001"]}
+    expected = {name: exact_by_hand(texts) for name, texts in cases.items()} | {"no_rows": (None,) * 7}
+    assert by_field(result, *NUMERIC_FIELDS, *QUARTILES) == expected
+
+
 def test_exact_statistics_of_the_sample_tables(spark, duck, data_dir):
     expected = []
     for name in ("till_imports", "payments"):

@@ -77,3 +77,13 @@ def test_lists_add_up_nulls_clipped_values_and_values_that_lead_no_batch(spark,
     for max_modes in (1, 6):
         found = RunningProfile(spark, store().path, options(max_modes)).profile(ColumnSet.of(whole), "s")
         assert_same_rows(rows_of(found), rows_of(profile_tables(whole, "s", options(max_modes))))
+
+
+@pytest.mark.usefixtures("any_capacity")
+def test_exact_statistics_span_the_layers(spark, store):
+    options, long_ones = ProfileOptions(exact_statistics=True), [str(10**25 + step) for step in range(6)]
+    running, batches = RunningProfile(spark, store().path, options), [["-1.50", *long_ones[:4]], long_ones[2:]]
+    for number, values in enumerate(batches):
+        running.add(str(number), column_of(spark, "string", v=values))
+    whole = {"v": table(spark, "v string", [(value,) for values in batches for value in values])}
+    assert_same_rows(rows_of(running.profile(ColumnSet.of(whole), "s")), rows_of(profile_tables(whole, "s", options)))
